@@ -1,10 +1,43 @@
-"""Helpers for comparing results."""
+"""Helpers for feeding jobs and comparing their results."""
+
+import os
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tests import made_up
+
+
+def bar_frame(spark: SparkSession, deliveries: list[dict]) -> DataFrame:
+    """Deliveries of bars as a DataFrame."""
+    return spark.createDataFrame(pa.Table.from_pylist(deliveries, pa.schema(made_up.SCHEMAS["live_bars"])))
+
+
+def land(folder: Path, table: str, rows: list[dict], shares: tuple[float, ...]) -> None:
+    """Lands a file for each stretch between two shares of the rows, in arrival order. Polls land in any order."""
+    if table == "kline_polls":
+        rows = rows[::2][::-1] + rows[1::2]
+    else:
+        rows = sorted(rows, key=lambda row: (row["received_at"], row["ts"] or 0))
+    for start, stop in pairwise(round(share * len(rows)) for share in shares):
+        path = made_up.write_table(folder, table, rows[start:stop], part=f"from-{start}")
+        os.utime(path, (10**9 + start, 10**9 + start))
+
+
+def stored(folder: Path) -> pa.Table:
+    """A table that a job has written, read without Spark."""
+    return pq.read_table(folder, partitioning=None)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """How Spark means to compute the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def plain_table(table: pa.Table | DataFrame) -> pa.Table:

@@ -5,16 +5,26 @@ A formula is a Spark SQL expression over the bar's own columns and other formula
 * ``x_lag3``: ``x`` three bars earlier, and ``next_x``: ``x`` on the next bar, both null beyond the series' ends;
 * ``bar_no``: the bar's number, from 0, and ``bars_after``: how many bars follow it.
 
-Bars are counted, not timed, so gaps play no part. Columns that depend on the whole past are a ``Total``, a
-``Latest`` or a ``Decayed``. ``operators.series.measure`` computes formulas with window functions.
+Bars are counted, not timed, so gaps play no part. A column over the last few bars is a ``Rolling``; one that
+depends on the whole past is a ``Total``, a ``Latest`` or a ``Decayed``. ``operators.series.measure`` computes
+formulas with window functions.
 """
 
-import math
 from dataclasses import dataclass
 
 from wickline.functions.scalars import literal
 
 
+@dataclass(frozen=True)
+class Rolling:
+    """A Spark aggregate function of ``term`` over ``bars`` bars that end ``skip`` bars ago, or over all there are."""
+
+    function: str
+    term: str
+    bars: int
+    skip: int = 0
+
+
 @dataclass(frozen=True)
 class Total:
     """The sum of ``term`` from the first bar up to this one."""
@@ -45,7 +55,7 @@ class Decayed:
             raise ValueError("a smoothed average needs a period above 1")
 
 
-Formula = str | Total | Latest | Decayed
+Formula = str | Rolling | Total | Latest | Decayed
 Formulas = dict[str, Formula]
 
 
@@ -59,9 +69,16 @@ def from_bar(first: int, value: str) -> str:
     return f"IF(bar_no >= {first}, {value}, NULL)"
 
 
-def crossing(a: str, b: str) -> str:
-    """1 where line ``a`` crosses above line ``b``, -1 where it crosses below, else 0. Touching is not crossing."""
-    return f"CASE WHEN {a}_lag1 < {b}_lag1 AND {a} > {b} THEN 1 WHEN {a}_lag1 > {b}_lag1 AND {a} < {b} THEN -1 ELSE 0 END"
+def crossing(name: str, a: str, b: str) -> Formulas:
+    """Defines ``name``: 1 where line ``a`` crosses above line ``b``, -1 where it crosses below, else 0.
+
+    Touching is not crossing, and lines that differ only by rounding touch.
+    """
+    side = f"{name}_side"
+    return {
+        side: f"IF(abs({a} - {b}) <= 1e-14 * abs({b}), 0, int(sign({a} - {b})))",
+        name: f"IF({side} * {side}_lag1 = -1, {side}, 0)",
+    }
 
 
 def seeded_average(value: str, weight: float, seed_from: int, seed_at: int) -> Decayed:
@@ -85,50 +102,11 @@ def lead_over_average(step: str, period: int, seed_from: int, seed_at: int) -> D
     return Decayed(f"({step}) * {share}", keep)
 
 
-def _runs(bars: int) -> tuple[int, range, range]:
-    """Cuts a window into equal runs: their length, the lag of each run, and the lags of the bars left over.
+def rolling_mean(name: str, column: str, bars: int, skip: int = 0, first: int = 0) -> Formulas:
+    """Defines ``name``: the mean over ``bars`` bars that end ``skip`` bars ago.
 
-    Spark aggregates a sliding frame anew for every row. Adding up a few lagged sums of short runs is several
-    times cheaper, and is null by itself until the window is full.
+    It is null until the column, which begins on bar ``first``, has that many values.
     """
-    length = min(bars, max(5, math.isqrt(bars)))
-    covered = bars - bars % length
-    return length, range(0, covered, length), range(covered, bars)
-
-
-def rolling_sum(column: str, bars: int) -> Formulas:
-    """Defines ``<column>_sum<bars>``, the sum over the last bars, this one included."""
-    length, runs, rest = _runs(bars)
-    run_sum = f"{column}_sum{length}"
-    parts = [lagged(run_sum, lag) for lag in runs] + [lagged(column, lag) for lag in rest]
-    return {
-        f"{column}_sum{bars}": " + ".join(parts),
-        run_sum: " + ".join(lagged(column, lag) for lag in range(length)),
-    }
-
-
-def rolling_mean(name: str, column: str, bars: int) -> Formulas:
-    """Defines ``name``, the mean over the last bars, this one included."""
-    return rolling_sum(column, bars) | {name: f"{column}_sum{bars} / {bars}"}
-
-
-def rolling_offsets(column: str, bars: int) -> Formulas:
-    """Defines ``<column>_offsets<bars>`` and ``<column>_squares<bars>``.
-
-    They are the sums, over the last bars, of each value's offset from the current one and of its square. Means
-    and variances taken from them are exact for a constant price and keep their digits for a large one.
-    """
-    length, runs, rest = _runs(bars)
-    offsets, squares = f"{column}_offsets{length}", f"{column}_squares{length}"
-    gap = {lag: f"({lagged(column, lag)} - {column})" for lag in range(1, bars)}
-    moved_offsets = [f"({lagged(offsets, lag)} + {length} * {gap[lag]})" for lag in runs[1:]]
-    moved_squares = [
-        f"({lagged(squares, lag)} + {gap[lag]} * (2 * {lagged(offsets, lag)} + {length} * {gap[lag]}))"
-        for lag in runs[1:]
-    ]
-    return {
-        f"{column}_offsets{bars}": " + ".join([offsets, *moved_offsets, *(gap[lag] for lag in rest)]),
-        f"{column}_squares{bars}": " + ".join([squares, *moved_squares, *(f"{gap[lag]} * {gap[lag]}" for lag in rest)]),
-        offsets: " + ".join(gap[lag] for lag in range(1, length)) or "0D",
-        squares: " + ".join(f"{gap[lag]} * {gap[lag]}" for lag in range(1, length)) or "0D",
-    }
+    # A sliding frame is aggregated anew for every row, and a sum is half the work of an average.
+    total = f"{column}_sum{bars}_skip{skip}"
+    return {total: Rolling("sum", column, bars, skip), name: from_bar(first + skip + bars - 1, f"{total} / {bars}")}

@@ -3,12 +3,11 @@
 from wickline.functions.formulas import (
     Formulas,
     Latest,
+    Rolling,
     Total,
     from_bar,
     lead_over_average,
     rolling_mean,
-    rolling_offsets,
-    rolling_sum,
     seeded_average,
 )
 from wickline.functions.scalars import literal
@@ -18,7 +17,7 @@ _CHANGE = {"change": "close - close_lag1"}
 
 def moving_average(period: int) -> Formulas:
     """``ma<period>``: the mean close of the last bars."""
-    return rolling_offsets("close", period) | {f"ma{period}": f"close + close_offsets{period} / {period}"}
+    return rolling_mean(f"ma{period}", "close", period)
 
 
 def volume_average(period: int = 20) -> Formulas:
@@ -28,12 +27,11 @@ def volume_average(period: int = 20) -> Formulas:
 
 def bollinger_bands(period: int = 20, deviations: float = 2.0) -> Formulas:
     """``middle_band``, the mean close, with ``upper_band`` and ``lower_band`` some population deviations away."""
-    offsets, squares = f"close_offsets{period}", f"close_squares{period}"
-    return rolling_offsets("close", period) | {
-        "band_offsets": f"{literal(deviations)} * sqrt(abs({period} * {squares} - {offsets} * {offsets}))",
-        "middle_band": f"close + {offsets} / {period}",
-        "upper_band": f"close + ({offsets} + band_offsets) / {period}",
-        "lower_band": f"close + ({offsets} - band_offsets) / {period}",
+    return moving_average(period) | {
+        "close_deviation": Rolling("stddev_pop", "close", period),
+        "middle_band": from_bar(period - 1, f"IF(close_deviation = 0, close, ma{period})"),
+        "upper_band": f"middle_band + {literal(deviations)} * close_deviation",
+        "lower_band": f"middle_band - {literal(deviations)} * close_deviation",
     }
 
 
@@ -54,7 +52,7 @@ def rsi(period: int = 14) -> Formulas:
 
 def atr(period: int = 14, mean_period: int = 20) -> Formulas:
     """``true_range``, its smoothed average ``atr``, and ``mean_atr``, the recent mean of that average."""
-    return rolling_mean("mean_atr", "atr", mean_period) | {
+    return rolling_mean("mean_atr", "atr", mean_period, first=period) | {
         "true_range": from_bar(1, "greatest(high - low, abs(high - close_lag1), abs(low - close_lag1))"),
         "smoothed_range": seeded_average("true_range", 1 / period, 1, period),
         "atr": from_bar(period, "smoothed_range"),
@@ -74,7 +72,7 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Formulas:
         "macd_line": "close_over_slow - close_over_fast",
         "smoothed_macd": seeded_average("macd_line", 2 / (signal + 1), line_from, signal_from),
         "macd": from_bar(signal_from, "macd_line"),
-        "macd_signal": from_bar(signal_from, "IF(abs(macd - smoothed_macd) < 1e-15 * close, macd, smoothed_macd)"),
+        "macd_signal": from_bar(signal_from, "IF(abs(macd - smoothed_macd) < 1e-14 * close, macd, smoothed_macd)"),
         "macd_hist": "macd - macd_signal",
     }
 
@@ -100,14 +98,11 @@ def money_flow_index(period: int = 14) -> Formulas:
 
     Flows are summed at three times their size. That saves a division, whose rounding would part equal values.
     """
-    inflow, outflow = f"inflow_sum{period}", f"outflow_sum{period}"
     return {
         "typical_price": "(high + low + close) / 3",
-        "inflow": "IF(typical_price > typical_price_lag1, (high + low + close) * volume, 0)",
-        "outflow": "IF(typical_price < typical_price_lag1, (high + low + close) * volume, 0)",
-        **rolling_sum("inflow", period),
-        **rolling_sum("outflow", period),
-        "mfi": from_bar(period, f"IF({inflow} + {outflow} < 3, 0, 100 * try_divide({inflow}, {inflow} + {outflow}))"),
+        "inflow": Rolling("sum", "IF(typical_price > typical_price_lag1, (high + low + close) * volume, 0)", period),
+        "outflow": Rolling("sum", "IF(typical_price < typical_price_lag1, (high + low + close) * volume, 0)", period),
+        "mfi": from_bar(period, "IF(inflow + outflow < 3, 0, 100 * try_divide(inflow, inflow + outflow))"),
     }
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from wickline.functions.formulas import Formulas, rolling_mean, rolling_sum
+from wickline.functions.formulas import Formulas, rolling_mean
 
 # A candle's parts, and the yardsticks for them, which average the bars before the candle itself.
 _ANATOMY: Formulas = {
@@ -14,13 +14,13 @@ _ANATOMY: Formulas = {
     "upper_shadow": "high - greatest(open, close)",
     "lower_shadow": "least(open, close) - low",
     "shadows": "upper_shadow + lower_shadow",
-    **rolling_mean("usual_body", "body_lag1", 10),
-    **rolling_sum("span_lag1", 10),
-    **rolling_sum("span_lag1", 5),
-    **rolling_sum("shadows_lag1", 10),
-    "tiny": "0.1 * (span_lag1_sum10 / 10)",
-    "near": "0.2 * (span_lag1_sum5 / 5)",
-    "short_shadow": "0.5 * (shadows_lag1_sum10 / 10)",
+    **rolling_mean("usual_body", "body", 10, skip=1),
+    **rolling_mean("usual_span", "span", 10, skip=1),
+    **rolling_mean("recent_span", "span", 5, skip=1),
+    **rolling_mean("usual_shadows", "shadows", 10, skip=1),
+    "tiny": "0.1 * usual_span",
+    "near": "0.2 * recent_span",
+    "short_shadow": "0.5 * usual_shadows",
     "long_body": "body > usual_body",
     "doji": "body <= tiny",
     "hammer_shape": "body < usual_body AND lower_shadow > body AND upper_shadow < tiny",

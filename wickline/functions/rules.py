@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from wickline.functions.formulas import Formulas, crossing
+from wickline.functions.formulas import Formulas, crossing, lagged
 from wickline.functions.scalars import bit_mask, joined_labels
 
 BULLISH, BEARISH = 1, -1
@@ -57,10 +57,16 @@ def volatility_spike(atr_pct: int, volume_pct: int, rsi_max: int) -> str:
     return f"{atr_spike(atr_pct)} AND {volume_surge(volume_pct)} AND rsi < {rsi_max}"
 
 
+def rsi_rising(bars: int) -> str:
+    """RSI rose on each of the last bars. Only a rising close can raise it, whatever rounding may suggest."""
+    rises = (f"{lagged('change', lag)} > 0 AND {lagged('rsi', lag)} > rsi_lag{lag + 1}" for lag in range(bars))
+    return " AND ".join(rises)
+
+
 def strict_rules(rule_5_engulfing: int = -100) -> Family:
     """The strict family. Its rule 1 never fires, because RSI cannot rise on a falling close."""
     return (
-        Rule(1, BULLISH, "RSI Divergence + Hammer", "rsi_rose AND close < close_lag1 AND hammer = 100"),
+        Rule(1, BULLISH, "RSI Divergence + Hammer", f"{rsi_rising(1)} AND change < 0 AND hammer = 100"),
         Rule(2, BEARISH, "MACD Flip + ShootingStar", "macd_crossing = -1 AND shooting_star = -100"),
         Rule(
             3,
@@ -80,9 +86,8 @@ def strict_rules(rule_5_engulfing: int = -100) -> Family:
 
 def relaxed_rules(rule_5_engulfing: int = -100, rsi_rises: int = 2) -> Family:
     """The relaxed family: lower thresholds, and levels in place of crossings."""
-    rises = " AND ".join(["rsi_rose", *(f"rsi_rose_lag{lag}" for lag in range(1, rsi_rises))])
     return (
-        Rule(1, BULLISH, "RSI up 3 bars + Hammer", f"{rises} AND hammer = 100"),
+        Rule(1, BULLISH, "RSI up 3 bars + Hammer", f"{rsi_rising(rsi_rises)} AND hammer = 100"),
         Rule(2, BEARISH, "MACD < Signal + ShootingStar", "macd_hist < 0 AND shooting_star = -100"),
         Rule(
             3,
@@ -159,11 +164,10 @@ STRATEGIES = (STRATEGY_34, STRATEGY_25, STRATEGY_24)
 LOGGING_STRATEGIES = (STRATEGY_34, STRATEGY_25)
 
 SIGNALS: Formulas = {
-    "rsi_rose": "change > 0 AND rsi > rsi_lag1",
     "near_lower_band": "100 * close < 101 * lower_band",
-    "macd_crossing": crossing("macd", "macd_signal"),
-    "band_crossing": crossing("close", "lower_band"),
-    "ma_crossing": crossing("ma5", "ma20"),
+    **crossing("macd_crossing", "macd", "macd_signal"),
+    **crossing("band_crossing", "close", "lower_band"),
+    **crossing("ma_crossing", "ma5", "ma20"),
     **{f"{name}_mask": rule_mask(family) for name, family in FAMILIES.items()},
     **STRATEGY_34.formulas,
     **STRATEGY_25.formulas,

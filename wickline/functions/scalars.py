@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 LOCAL_ZONE = "Asia/Singapore"
 MINUTE_MICROS = 60_000_000
 DAY_MINUTES = 1440
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # The accepted spellings of a decimal number, a wall-clock time and a UTC offset.
 DECIMAL_PATTERN = "[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -42,8 +43,9 @@ def parse_decimal(text: str) -> str:
 
 def parse_time(text: str, allow_offset: bool = False) -> str:
     """The instant of ``yyyy-MM-dd HH:mm:ss``, in UTC unless an offset follows; null if it is not a real time."""
-    zoned = f"WHEN {matches(text, _TIME_PATTERN + _OFFSET_PATTERN)} THEN {text}" if allow_offset else ""
-    return f"try_cast(CASE WHEN {matches(text, _TIME_PATTERN)} THEN concat({text}, 'Z') {zoned} END AS TIMESTAMP)"
+    in_utc = f"timestamp_seconds((try_cast({text} AS TIMESTAMP_NTZ) - {_EPOCH}) DIV INTERVAL 1 SECOND)"
+    zoned = f"IF({matches(text, _TIME_PATTERN + _OFFSET_PATTERN)}, try_cast({text} AS TIMESTAMP), NULL)"
+    return f"IF({matches(text, _TIME_PATTERN)}, {in_utc}, {zoned if allow_offset else 'NULL'})"
 
 
 def floor_micros(ts: str, minutes: int) -> str:
@@ -58,12 +60,12 @@ def utc_date(ts: str) -> str:
 
 def local_time(ts: str, zone: str = LOCAL_ZONE, with_offset: bool = False) -> str:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` on the zone's clocks, optionally followed by an offset like +08:00."""
-    utc = f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds({ts}) * INTERVAL 1 SECOND)"
+    utc = f"({_EPOCH} + unix_seconds({ts}) * INTERVAL 1 SECOND)"
     wall = f"convert_timezone('UTC', {literal(zone)}, {utc})"
     if not with_offset:
         return f"string({wall})"
     # Offsets are written in whole minutes, so the clock time is derived from the offset as written.
-    minutes = f"timestampdiff(MINUTE, {utc}, {wall})"
+    minutes = f"(({wall} - {utc}) DIV INTERVAL 1 MINUTE)"
     offset = f"format_string('%s%02d:%02d', IF({minutes} < 0, '-', '+'), abs({minutes}) DIV 60, abs({minutes}) % 60)"
     return f"concat(string({utc} + {minutes} * INTERVAL 1 MINUTE), {offset})"
 

@@ -22,8 +22,8 @@ _MAX_TASK_ROWS = 500_000
 class Boosting:
     """How trees are grown. Every level of every tree is a pass over the rows, so the default is few, bold steps."""
 
-    trees: int = 20
-    depth: int = 4
+    trees: int = 15
+    depth: int = 3
     step: float = 0.3
     min_leaf_rows: int = 20
     bins: int = 64

@@ -70,11 +70,13 @@ def with_predicted(scored: DataFrame, spec: ModelSpec) -> DataFrame:
     return scored.withColumn("predicted", F.expr(f"IF(p_signal > 0.5, {spec.strategy.side}, 0)"))
 
 
-def write_evaluation(store: Store, predictions: DataFrame, spec: ModelSpec, by: tuple[str, ...] = ()) -> None:
-    """Writes the confusion matrix and the classification report of held-out predictions."""
+def write_evaluation(store: Store, name: str, predictions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Writes held-out predictions, their confusion matrix and their classification report. Returns the first."""
+    predictions = store.write(f"{name}_predictions", predictions)
     matrix = confusion_matrix(predictions.withColumnRenamed("target", "actual"), by)
-    matrix = store.write(f"confusion_matrix_{spec.key}", matrix)
-    store.write(f"classification_report_{spec.key}", classification_report(matrix, by))
+    matrix = store.write(f"{name}_confusion_matrix", matrix)
+    store.write(f"{name}_classification_report", classification_report(matrix, by))
+    return predictions
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:

@@ -15,26 +15,19 @@ from wickline.session import group_rows, task_count
 
 KEY = ("symbol", "ts")
 VALUES = ("open", "high", "low", "close", "volume")
-
-
-def is_valid(prefix: str = "") -> str:
-    """True for finite values with positive prices, open and close within the range, and no negative volume.
-
-    ``prefix`` qualifies the five columns, as in ``"bar."``.
-    """
-    open_, high, low, close, volume = (prefix + name for name in VALUES)
-    return f"""coalesce({low} > 0 AND {low} <= {open_} AND {open_} <= {high} AND {low} <= {close} AND {close} <= {high}
-        AND {volume} >= 0 AND {is_finite(high)} AND {is_finite(volume)}, false)"""
+# Finite values with positive prices, open and close within the range, and no negative volume. Never null.
+IS_VALID = f"""coalesce(low > 0 AND low <= open AND open <= high AND low <= close AND close <= high
+    AND volume >= 0 AND {is_finite("high")} AND {is_finite("volume")}, false)"""
 
 
 def valid_rows(deliveries: DataFrame) -> DataFrame:
     """The deliveries that can be bars."""
-    return deliveries.where(is_valid())
+    return deliveries.where(IS_VALID)
 
 
 def invalid_rows(deliveries: DataFrame) -> DataFrame:
     """The deliveries that cannot."""
-    return deliveries.where(f"NOT {is_valid()}")
+    return deliveries.where(f"NOT {IS_VALID}")
 
 
 def collapse_repeats(deliveries: DataFrame) -> DataFrame:

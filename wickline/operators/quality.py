@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import MINUTE_MICROS
-from wickline.operators.bars import KEY, VALUES, is_valid
+from wickline.operators.bars import IS_VALID, KEY, VALUES
 from wickline.operators.series import measure
 from wickline.sources.storage import stage
 
@@ -15,7 +15,7 @@ def quality_report(deliveries: DataFrame, bar_minutes: int = 1, late_minutes: in
     """Per symbol: its invalid, superseded and late rows, and the number, span and gaps of its bars."""
     delivered = deliveries.groupBy("symbol").agg(
         F.expr("count(*) AS raw_rows"),
-        F.expr(f"count_if(NOT {is_valid()}) AS invalid_rows"),
+        F.expr(f"count_if(NOT {IS_VALID}) AS invalid_rows"),
         F.expr(f"count_if(unix_micros(received_at) - unix_micros(ts) > {late_minutes * MINUTE_MICROS}) AS late_rows"),
     )
     spacing = {

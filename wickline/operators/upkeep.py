@@ -62,7 +62,7 @@ class IndicatorTable:
 
     _LINEAGE = {"received_at": "timestamp", "added_in": "string", "changed_in": "string"}
 
-    def __init__(self, store: Store, indicators: Sequence[str]):
+    def __init__(self, store: Store, indicators: Sequence[str] = ("rsi", "atr", "macd_hist", "obv", "adosc")):
         self._indicators = list(indicators)
         self._bar_columns = [*KEY, *VALUES, *self._LINEAGE]
         self._series = Continuation(indicators, values=[*VALUES, *self._LINEAGE])

@@ -17,14 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.formulas import Decayed, Formula, Latest, Total
+from wickline.functions.formulas import Decayed, Formula, Latest, Rolling, Total
 from wickline.functions.scalars import literal
 from wickline.operators.chunks import Chunks
 from wickline.operators.joins import attach
 from wickline.sources.storage import checkpoint
 
 _NAME = re.compile(r"'[^']*'|\b([a-z_]\w*+)(?!\()")
-_LAG = re.compile(r"(\w+?)((?:_lag\d+)+)")
+_LAG = re.compile(r"(\w+)_lag(\d+)")
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -118,11 +118,14 @@ class Recipe:
         formula = self._known.get(name)
         if isinstance(formula, Decayed | Total | Latest):
             return self._recurrence(name, formula)
+        if isinstance(formula, Rolling):
+            back = formula.skip + formula.bars - 1
+            frame = f"ROWS BETWEEN {back} PRECEDING AND {formula.skip} PRECEDING"
+            return _Windowed(f"{formula.function}({formula.term})", frame, back=back)
         if formula is not None:
             return formula
         if lag := _LAG.fullmatch(name):
-            bars = sum(map(int, lag[2].split("_lag")[1:]))
-            return _Windowed(f"lag({lag[1]}, {bars})", back=bars)
+            return _Windowed(f"lag({lag[1]}, {lag[2]})", back=int(lag[2]))
         if name.startswith("next_"):
             return _Windowed(f"lead({name.removeprefix('next_')})", ahead=1)
         return None
@@ -151,10 +154,9 @@ class Recipe:
 
     def _decayed(self, name: str, term: str, keep: float) -> str:
         bars = _segment_length(keep)
-        power = "power_" + re.sub(r"\W", "_", repr(keep))
+        power = f"exp({literal(math.log(keep))} * (bar_no - segment_{bars} * {bars} - {bars // 2}))"
         self._known |= {
             f"segment_{bars}": f"bar_no DIV {bars}",
-            power: f"pow({literal(keep)}, bar_no - segment_{bars} * {bars} - {bars // 2})",
             f"{name}_term": f"coalesce(({term}) / {power}, 0)",
             f"{name}_within": _Windowed(f"sum({name}_term)", _SO_FAR, segment=bars),
             f"{name}_before": _Windowed(f"last(IF(bar_no % {bars} = {bars - 1}, {name}_within, NULL), true)", _BEFORE),

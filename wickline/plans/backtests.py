@@ -26,6 +26,19 @@ from wickline.plans.bars import five_minute_bars, load_bar_files, merge_file_bar
 from wickline.sources.storage import Store
 from wickline.sources.tables import MINUTE_BARS
 
+__all__ = [
+    "backtest_strict_rules",
+    "backtest_relaxed_rules",
+    "backtest_strict_combos",
+    "backtest_relaxed_combos",
+    "research_run",
+    "strategy_scorecard",
+    "rule_accuracy_by_month",
+    "combo_search",
+    "rule_threshold_sweep",
+    "rule_relaxation",
+]
+
 
 def _write_scores(spark: SparkSession, data_dir: str, out_dir: str | None, card: Scorecard, *labels: str) -> DataFrame:
     scores = backtest(MINUTE_BARS.read(spark, data_dir), [card])

@@ -12,6 +12,18 @@ from wickline.sources.bar_files import latest_exports, loaded_bars, parse_lines,
 from wickline.sources.storage import Store, stage
 from wickline.sources.tables import BAR_CSV_LINES, MINUTE_BARS
 
+__all__ = [
+    "import_csv_files",
+    "load_bar_files",
+    "bar_file_rejects",
+    "merge_bar_files",
+    "clean_bars",
+    "bar_quality_report",
+    "resample_5min",
+    "resample_timeframes",
+    "series_head_and_tail",
+]
+
 
 def five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as 5-minute bars, staged for the jobs that go on to measure them."""

@@ -11,10 +11,25 @@ from wickline.plans.bars import five_minute_bars
 from wickline.sources.storage import Store
 from wickline.sources.tables import LIVE_BARS, MINUTE_BARS
 
+__all__ = [
+    "forward_returns",
+    "moving_averages",
+    "bollinger_bands",
+    "rsi_14",
+    "atr_14",
+    "macd_lines",
+    "on_balance_volume",
+    "ad_oscillator",
+    "money_flow_index",
+    "balance_of_power",
+    "indicator_table",
+    "refresh_indicators",
+    "fetch_window_drift",
+]
+
 _AVERAGES = ("ma5", "ma20", "volume_ma20", "upper_band", "lower_band")
 _MOMENTUM = ("rsi", "atr", "mean_atr", "macd", "macd_signal", "macd_hist")
 _VOLUME_FLOW = ("obv", "ad", "adosc", "mfi", "bop")
-_REFRESHED = ("rsi", "atr", "macd_hist", "obv", "adosc")
 # How many bars a live job fetches from the exchange.
 _FETCH_BARS = 1000
 
@@ -76,9 +91,10 @@ def indicator_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return Store(spark, out_dir, "indicator_table").write("indicator_table", enriched)
 
 
-def refresh_indicators(deliveries: DataFrame, load: str, out_dir: str) -> DataFrame:
-    """Brings the stored table ``indicators`` up to date with a named load of new, late and revised deliveries."""
-    return IndicatorTable(Store(deliveries.sparkSession, out_dir), _REFRESHED).apply(deliveries, load)
+def refresh_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Brings the stored table ``indicators`` up to date with one folder's load of new, late and revised bars."""
+    table = IndicatorTable(Store(spark, out_dir, "refresh_indicators"))
+    return table.apply(MINUTE_BARS.read(spark, data_dir), load=str(data_dir))
 
 
 def fetch_window_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,20 @@ from wickline.plans.bars import five_minute_bars
 from wickline.sources.storage import Store, stage
 from wickline.sources.tables import LIVE_BARS
 
+__all__ = [
+    "features_24",
+    "features_25",
+    "balanced_set_24",
+    "balanced_set_25",
+    "train_model_24",
+    "train_model_25",
+    "train_model_25_time_split",
+    "walk_forward_model_24",
+    "train_models_per_symbol",
+    "score_saved_models",
+    "model_feature_importance",
+]
+
 _FOLDS = 5
 # A symbol needs this many training rows of each class for a model of its own.
 _MIN_CLASS_ROWS = 10
@@ -75,9 +89,7 @@ def _train_and_test(store: Store, table: DataFrame, spec: ModelSpec, boosting: B
     """Saves the model with its test predictions, confusion matrix and report, and returns the predictions."""
     scored = fit_and_save(store, table, spec, boosting).score(table.where("split = 'test'"))
     predictions = with_predicted(scored.select(*KEY, "target", "p_signal"), spec)
-    predictions = store.write(f"test_predictions_{spec.key}", predictions)
-    write_evaluation(store, predictions, spec)
-    return predictions
+    return write_evaluation(store, f"model_{spec.key}", predictions)
 
 
 def train_model_24(
@@ -122,9 +134,7 @@ def walk_forward_model_24(
         return model.score(table.where(f"fold = {fold}")).select(*KEY, "fold", "target", "p_signal")
 
     scored = reduce(DataFrame.unionByName, side_by_side(spark, score_fold, range(1, _FOLDS)))
-    predictions = store.write("walk_forward_predictions", with_predicted(scored, MODEL_24))
-    write_evaluation(store, predictions, MODEL_24, by=("fold",))
-    return predictions
+    return write_evaluation(store, "walk_forward", with_predicted(scored, MODEL_24), by=("fold",))
 
 
 def train_models_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

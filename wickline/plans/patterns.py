@@ -9,6 +9,18 @@ from wickline.operators.signals import PATTERN_COLUMNS, pattern_rows
 from wickline.sources.storage import Store
 from wickline.sources.tables import MINUTE_BARS
 
+__all__ = [
+    "engulfing_patterns",
+    "hammer_patterns",
+    "single_candle_patterns",
+    "piercing_patterns",
+    "star_patterns",
+    "three_line_strike",
+    "pattern_signals",
+    "pattern_scorecard",
+    "pattern_priority_list",
+]
+
 
 def engulfing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds candles whose body swallows the opposite-coloured body before it."""

@@ -8,6 +8,8 @@ from wickline.sources.klines import decode_polls, kline_rows, unusable_polls, us
 from wickline.sources.storage import Store, cached
 from wickline.sources.tables import KLINE_POLLS
 
+__all__ = ["decode_klines", "dashboard_snapshot", "poll_coverage"]
+
 
 def decode_klines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every usable poll's bars to ``klines``, and sets the other polls aside in ``rejected_polls``."""

@@ -7,6 +7,8 @@ from wickline.operators.series import measure
 from wickline.sources.storage import Store, stage
 from wickline.sources.tables import LIVE_BARS, PENDING_PREDICTIONS, PREDICTION_CALLS
 
+__all__ = ["prediction_log", "prediction_hit_rate", "resolve_predictions", "confusion_matrix", "classification_report"]
+
 
 def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logs each directional call with its return and hit, in ``prediction_log_csv``, summed up in ``hit_rate``."""

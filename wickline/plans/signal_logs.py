@@ -23,6 +23,15 @@ from wickline.sources.signal_log import (
 from wickline.sources.storage import Store, cached
 from wickline.sources.tables import KLINE_POLLS, LIVE_BARS, SIGNAL_HISTORY
 
+__all__ = [
+    "read_signal_history",
+    "append_signal_log",
+    "export_signal_csv",
+    "compact_signal_log",
+    "backfill_signal_log",
+    "history_in_range",
+]
+
 # Entries that agree in these columns record the same signal, whatever their prices.
 _SAME_SIGNAL = [*KEY, "signal_type", "trigger_text"]
 _LOGGED_COLUMNS = ["close", *strategy_columns(LOGGING_STRATEGIES)]

@@ -11,6 +11,18 @@ from wickline.operators.series import measure
 from wickline.sources.storage import Store, stage
 from wickline.sources.tables import MINUTE_BARS
 
+__all__ = [
+    "volume_study",
+    "mfi_thresholds",
+    "mfi_thresholds_approx",
+    "volume_signals",
+    "mfi_signals_past_only",
+    "position_state",
+    "trade_log",
+    "equity_summary",
+    "equity_curve",
+]
+
 _INDICATORS = [name.lower() for name in VOLUME_INDICATORS]
 _SIGNALS = [f"signal_{name}" for name in _INDICATORS]
 

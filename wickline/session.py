@@ -3,7 +3,7 @@
 import math
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.wickline.groupRows"
@@ -16,7 +16,15 @@ _MAX_TASKS = 200_000
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session that suits the jobs. They also run on any other, whatever its time zone or ANSI mode."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Unlike the default encoding, this one has statistics, by which readers skip files outside a time range.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Every window frame is a few generated classes. Those that fall out of this cache have to warm up again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     builder = SparkSession.builder.appName("wickline").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -37,6 +45,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return min(max(1, to_fill_cores, math.ceil(rows / _TARGET_TASK_ROWS)), _MAX_TASKS)
 
 
+def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Spreads rows that are costly to parse over all cores, if their files are too few or too small to do that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import is_finite, matches, parse_decimal, parse_time
-from wickline.operators.bars import KEY, VALUES, is_valid
+from wickline.operators.bars import IS_VALID, KEY, VALUES
 from wickline.operators.joins import attach
+from wickline.session import fill_cores
 from wickline.sources.storage import stage
 
 # The header name of each column that a file must have.
@@ -74,10 +75,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN NOT has_shape THEN 'bad_shape'
         WHEN ts IS NULL THEN 'bad_time'
         WHEN ({" AND ".join(map(is_finite, VALUES))}) IS NOT TRUE THEN 'bad_number'
-        WHEN NOT {is_valid()} THEN 'bad_range'
+        WHEN NOT {IS_VALID} THEN 'bad_range'
         END"""
+    filled = fill_cores(lines.where("line_no > 1 AND trim(line_text) != ''"), "file_id", "line_no")
     return (
-        attach(lines.where("line_no > 1 AND trim(line_text) != ''"), layouts, ["file_id"], "left", spread_by="line_no")
+        attach(filled, layouts, ["file_id"], "left", spread_by="line_no")
         .withColumn("fields", F.expr(_FIELDS))
         .withColumn("has_shape", F.expr("size(fields) <=> field_count"))
         .withColumns({name: F.expr(_content(f"get(fields, {name}_at)")) for name in _HEADER_NAMES})

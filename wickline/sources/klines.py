@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.scalars import DECIMAL_PATTERN, matches
-from wickline.operators.bars import VALUES, is_valid
+from wickline.functions.scalars import DECIMAL_PATTERN, is_finite, matches
+from wickline.operators.bars import VALUES
+from wickline.session import fill_cores
 
 # A kline has 12 fields. The first six are its start in epoch milliseconds and its five values.
 _KLINE_FIELDS = 12
@@ -16,15 +17,21 @@ _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 _PARSED = """from_json(concat('[', payload, ', []]'), 'array<array<array<string>>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
+# A cast alone would also take text like '1f' or ' 1'.
 _NUMBERS = "concat(" + ", ',', ".join(f"kline[{index}]" for index in range(len(_USED_FIELDS))) + ")"
-_TYPED = f"""transform(IF(size(parsed) = 2, parsed[0], NULL), kline -> IF(
-    size(kline) = {_KLINE_FIELDS} AND {matches(_NUMBERS, ",".join([DECIMAL_PATTERN] * len(_USED_FIELDS)))},
-    struct({", ".join(f"double(kline[{index}]) AS {name}" for index, name in enumerate(_USED_FIELDS))}),
-    NULL))"""
+_ARE_DECIMALS = matches(_NUMBERS, ",".join([DECIMAL_PATTERN] * len(_USED_FIELDS)))
+_BAR = ", ".join(f"try_cast(kline[{index}] AS DOUBLE) AS {name}" for index, name in enumerate(_USED_FIELDS))
+_TYPED = f"""transform(IF(size(parsed) = 2, parsed[0], NULL),
+    kline -> IF(size(kline) = {_KLINE_FIELDS} AND {_ARE_DECIMALS}, struct({_BAR}), NULL))"""
 
-_USABLE = f"""size(klines) >= 2 AND size(klines) = size(filter(klines, (bar, index) -> {is_valid("bar.")}
-    AND bar.millis = rint(bar.millis) AND bar.millis >= {_FIRST_MILLIS} AND bar.millis <= {_LAST_MILLIS}
-    AND (index = 0 OR bar.millis > get(klines, index - 1).millis)))"""
+# Every kline is a valid bar, and starts rise. Lambdas are interpreted, so whole-array functions do what they can.
+_USABLE = f"""size(klines) >= 2
+    AND array_min(klines.low) > 0 AND {is_finite("array_max(klines.high)")}
+    AND array_min(klines.volume) >= 0 AND {is_finite("array_max(klines.volume)")}
+    AND array_min(klines.millis) >= {_FIRST_MILLIS} AND array_max(klines.millis) <= {_LAST_MILLIS}
+    AND klines.millis = array_distinct(sort_array(try_cast(klines.millis AS ARRAY<BIGINT>)))
+    AND forall(klines, bar -> bar.millis IS NOT NULL
+        AND bar.low <= bar.open AND bar.open <= bar.high AND bar.low <= bar.close AND bar.close <= bar.high)"""
 
 
 def decode_polls(polls: DataFrame) -> DataFrame:
@@ -33,7 +40,8 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     Parsing is the costly part of every poll job, so cache or stage the result before filtering it.
     """
     return (
-        polls.withColumn("parsed", F.expr(_PARSED))
+        fill_cores(polls, "poll_id")
+        .withColumn("parsed", F.expr(_PARSED))
         .withColumn("klines", F.expr(_TYPED))
         .withColumn("is_usable", F.expr(_USABLE))
         .selectExpr(

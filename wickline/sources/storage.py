@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,10 +26,15 @@ _CSV_OPTIONS = {
 _CSV_FILE_ROWS = 500_000
 
 
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -40,8 +45,12 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Computes a large result once, into a table in the shared folder, where it outlives any executor."""
-    return Store(rows.sparkSession, label="scratch").write("rows", rows)
+    """Computes a large result once, into a new table in the shared folder that lasts as long as the application."""
+    scratch = Store(rows.sparkSession, label="scratch")
+    staged = scratch.write("rows", rows)
+    file_system, location = _locate(rows.sparkSession, scratch.folder)
+    file_system.deleteOnExit(location)
+    return staged
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -60,6 +69,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """Times and measurements hardly repeat, and building dictionaries of them would double the cost of a write."""
+    plain = [name for name, kind in rows.dtypes if kind in ("double", "timestamp", "bigint")]
+    return rows.write.mode("overwrite").options(**{f"parquet.enable.dictionary#{name}": False for name in plain})
+
+
 class Store:
     """A job's output folder, holding named tables. Without a folder, a new one is taken in the shared folder."""
 
@@ -90,7 +105,7 @@ class Store:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Writes a table in place of an earlier one, and returns it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        _parquet_writer(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -167,5 +182,5 @@ class BarTable:
 
     def _write_months(self, rows: DataFrame, overwrite_mode: str) -> None:
         by_month = rows.withColumn("month", F.expr(self._MONTH)).hint("rebalance", "month")
-        writer = by_month.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = _parquet_writer(by_month).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy("month").parquet(self._store.path(self._name))

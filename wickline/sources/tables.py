@@ -36,7 +36,7 @@ class Table:
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a path to a single file, but takes a pattern that matches it.

@@ -9,10 +9,14 @@ from wickline.operators.series import Continuation
 from wickline.operators.signals import strategy_columns, strategy_entries
 from wickline.plans.models import both_models_scorer
 from wickline.sources.storage import Store
-from wickline.sources.tables import LIVE_BARS, MINUTE_BARS
-from wickline.streaming.feed import CLOSED_BARS, close_bars, continue_series, measure_feed
+from wickline.sources.tables import BAR_SCHEMA, LIVE_BARS, MINUTE_BARS
+from wickline.streaming.feed import close_bars, continue_series, measure_feed
 from wickline.streaming.runner import Batch, Output, Pace, run_stream
 
+__all__ = ["stream_closed_bars", "stream_indicators", "stream_signals", "stream_minutes_to_signals", "stream_scores"]
+
+_CLOSED_BARS = Output("closed_bars", f"{BAR_SCHEMA}, minute_count bigint")
+_SIGNALLED_BARS = Output("signalled_bars", _CLOSED_BARS.schema)
 _ENRICHED_BARS = Output(
     "enriched_bars",
     "symbol string, ts timestamp, close double, rsi double, atr double, mean_atr double, macd double, "
@@ -39,8 +43,12 @@ def stream_closed_bars(
 ) -> DataFrame:
     """Builds 5-minute bars from 1-minute deliveries, and appends each once, when it has closed."""
     store = Store(spark, out_dir, "stream_closed_bars")
-    run_stream(store, "stream_closed_bars", MINUTE_BARS.stream(spark, data_dir, pace.files_per_batch), close_bars, pace)
-    return CLOSED_BARS.read(store)
+
+    def handle(deliveries: DataFrame, batch: Batch) -> None:
+        batch.append(_CLOSED_BARS, close_bars(deliveries, batch))
+
+    run_stream(store, "stream_closed_bars", MINUTE_BARS.stream(spark, data_dir, pace.files_per_batch), handle, pace)
+    return _CLOSED_BARS.read(store)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -73,8 +81,8 @@ def stream_minutes_to_signals(
     store = Store(spark, out_dir, "stream_minutes_to_signals")
 
     def handle(deliveries: DataFrame, batch: Batch) -> None:
-        measured = continue_series(close_bars(deliveries, batch), _STRATEGY_SERIES, batch)
-        _record_signals(measured, _MINUTE_SIGNALS, batch)
+        closed = batch.append(_SIGNALLED_BARS, close_bars(deliveries, batch))
+        _record_signals(continue_series(closed, _STRATEGY_SERIES, batch), _MINUTE_SIGNALS, batch)
 
     minutes = MINUTE_BARS.stream(spark, data_dir, pace.files_per_batch)
     run_stream(store, "stream_minutes_to_signals", minutes, handle, pace)

@@ -4,18 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import DAY_MINUTES, MINUTE_MICROS, floor_micros
-from wickline.operators.bars import KEY, VALUES, is_valid, latest_bars, resample, valid_rows
+from wickline.operators.bars import IS_VALID, KEY, VALUES, latest_bars, resample, valid_rows
 from wickline.operators.joins import attach
 from wickline.operators.series import Continuation
-from wickline.sources.tables import BAR_SCHEMA, DELIVERY_SCHEMA
+from wickline.sources.tables import DELIVERY_SCHEMA
 from wickline.streaming.runner import Batch, Output
 
-CLOSED_BARS = Output("closed_bars", f"{BAR_SCHEMA}, minute_count bigint")
 SET_ASIDE = Output("set_aside_deliveries", f"{DELIVERY_SCHEMA}, reason string")
 
 
 def close_bars(deliveries: DataFrame, batch: Batch, minutes: int = 5, grace_minutes: int = 10) -> DataFrame:
-    """Appends the wider bars that this batch closes to ``CLOSED_BARS``, and returns them.
+    """The wider bars that this batch closes.
 
     A delivery counts if it is valid and landed between its own ts and the end of its bucket's grace period; the
     others go to ``SET_ASIDE``. The watermark trails the greatest counted ts of any symbol by the grace period, and
@@ -24,7 +23,7 @@ def close_bars(deliveries: DataFrame, batch: Batch, minutes: int = 5, grace_minu
     deadline = f"{floor_micros('ts', minutes)} + {(minutes + grace_minutes) * MINUTE_MICROS}"
     waiting = batch.recall("open_deliveries")
     fault = f"""CASE
-        WHEN NOT {is_valid()} THEN 'invalid'
+        WHEN NOT {IS_VALID} THEN 'invalid'
         WHEN received_at < ts THEN 'early'
         WHEN {deadline} <= greatest(unix_micros(received_at), {_greatest_micros(waiting)}) THEN 'late'
         END"""
@@ -36,7 +35,7 @@ def close_bars(deliveries: DataFrame, batch: Batch, minutes: int = 5, grace_minu
         counted = counted.unionByName(waiting)
     is_closed = F.expr(f"{deadline} <= {_greatest_micros(counted)}")
     batch.remember("open_deliveries", counted.where(~is_closed))
-    return batch.append(CLOSED_BARS, resample(latest_bars(counted.where(is_closed)), minutes))
+    return resample(latest_bars(counted.where(is_closed)), minutes)
 
 
 def _greatest_micros(rows: DataFrame | None) -> str:

@@ -16,6 +16,15 @@ from wickline.sources.storage import BarTable, Store, cached
 from wickline.sources.tables import BAR_SCHEMA, KLINE_POLLS
 from wickline.streaming.runner import Batch, Handler, Output, Pace, run_stream
 
+__all__ = [
+    "live_strategy_34",
+    "live_strategy_25",
+    "live_strategy_24",
+    "live_pattern_scan",
+    "live_rule_alerts",
+    "stream_poll_upsert",
+]
+
 _TESTED_BAR = ["poll_id", *KEY]
 _TESTED_BAR_SCHEMA = "poll_id bigint, symbol string, ts timestamp"
 _VERDICT_SCHEMA = "bullish_combined int, trigger_text string"

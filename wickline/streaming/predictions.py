@@ -13,6 +13,8 @@ from wickline.sources.tables import LIVE_BARS, PENDING_PREDICTIONS
 from wickline.streaming.feed import measure_feed
 from wickline.streaming.runner import Batch, Output, Pace, run_stream
 
+__all__ = ["stream_hit_rate", "stream_settle_predictions"]
+
 _SETTLED_SIGNALS = Output(
     "settled_signals", "symbol string, ts timestamp, strategy string, prediction string, bar_return double, hit int"
 )

@@ -89,7 +89,7 @@ class Batch:
         return f"streams/{self.job}/{name}-{number % 2}"
 
 
-Handler = Callable[[DataFrame, Batch], object]
+Handler = Callable[[DataFrame, Batch], None]
 
 
 def run_stream(store: Store, job: str, stream: DataFrame, handle: Handler, pace: Pace) -> None:
