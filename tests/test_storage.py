@@ -29,17 +29,17 @@ def test_an_upsert_rewrites_only_its_months_and_survives_a_stop(spark, tmp_path,
     january, february, kept = (made_up.bar("A", made_up.START + days * made_up.DAY, 2, 3, 1, 2, 1) for days in range(3))
     revised, added = february | {"volume": 9.0}, february | {"symbol": "B"}
     table.upsert(bar_frame(spark, [january, february, kept]))
-    untouched = files(tmp_path / "bars" / "month=2025-01-01")
+    untouched = files(tmp_path / "bars" / "period=2025-01-01")
 
     def lose_month_and_crash(*_):
-        spark.createDataFrame([], BAR_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/bars/month=2025-02-01")
+        spark.createDataFrame([], BAR_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/bars/period=2025-02-01")
         crash()
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(table, "_write_months", lose_month_and_crash)
+        patch.setattr(table, "_write_periods", lose_month_and_crash)
         table.upsert(bar_frame(spark, [revised, added]))
     assert_same_rows(table.read(), [january, revised, kept, added])
-    assert untouched and untouched == files(tmp_path / "bars" / "month=2025-01-01")
+    assert untouched and untouched == files(tmp_path / "bars" / "period=2025-01-01")
 
 
 def test_research_resumes_after_its_finished_stages(spark, data_dir, expected, tmp_path, monkeypatch):
@@ -63,12 +63,12 @@ def test_a_refresh_equals_a_rebuild_and_leaves_earlier_bars_alone(spark, tables,
     second = bar_frame(spark, [row for row in tables["minute_bars"] if row["received_at"] > cut])
     table = IndicatorTable(Store(spark, str(tmp_path)))
     table.apply(bar_frame(spark, first), "first")
-    january = files(tmp_path / "indicators" / "month=2025-01-01")
+    january = files(tmp_path / "indicators" / "period=2025-01-01")
 
     refreshed = table.apply(second, "second").toArrow()
     assert set(refreshed["outcome"].to_pylist()) == {"new", "revised", "kept"}
     assert_same_rows(refreshed, expected.refreshed_after(first))
-    assert january and january == files(tmp_path / "indicators" / "month=2025-01-01")
+    assert january and january == files(tmp_path / "indicators" / "period=2025-01-01")
 
     everything = files(tmp_path / "indicators")
     assert_same_rows(table.apply(second, "second"), plain_rows(refreshed))

@@ -20,6 +20,11 @@ class ModelSpec:
     features: tuple[str, ...]
     quiet_ratio: int
 
+    @property
+    def name(self) -> str:
+        """What the model is saved as."""
+        return f"model_{self.key}"
+
     @property
     def target(self) -> str:
         """The column with the next bar's signal."""

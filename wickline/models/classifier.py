@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.sampling import SEED
-from wickline.sources.storage import cached
+from wickline.sources.storage import Store, cached
 
 _MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 500_000
@@ -65,16 +65,22 @@ class SignalModel:
             return cls(PipelineModel([assembler, learner.fit(assembler.transform(laid_out))]))
 
     @classmethod
-    def load(cls, path: str, features: Sequence[str]) -> "SignalModel":
+    def load(cls, store: Store, name: str, features: Sequence[str]) -> "SignalModel":
         """A saved model. It must have been trained on exactly these features, in this order."""
-        model = cls(PipelineModel.load(path))
+        model = cls(PipelineModel.load(store.path(name)))
         if model.features != list(features):
-            raise ValueError(f"the model at {path} takes the features {model.features}, not {list(features)}")
+            raise ValueError(f"{store.path(name)} takes the features {model.features}, not {list(features)}")
         return model
 
-    def save(self, path: str) -> None:
+    def save(self, store: Store, name: str) -> None:
         """Saves the model in place of an earlier one."""
-        self._stages.write().overwrite().save(path)
+        self._stages.write().overwrite().save(store.path(name))
+        store.mark_complete(f"{name}/saved")
+
+    @staticmethod
+    def is_saved(store: Store, name: str) -> bool:
+        """Whether a model has been saved in full."""
+        return store.is_complete(f"{name}/saved")
 
     def score(self, rows: DataFrame, name: str = "p_signal") -> DataFrame:
         """Adds the probability as a column, null where a feature is."""

@@ -48,23 +48,12 @@ def standard_split(table: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def fit_and_save(store: Store, split_table: DataFrame, spec: ModelSpec, boosting: Boosting) -> SignalModel:
-    """Fits the model on the 'train' rows, and saves it as ``model_<key>``."""
+    """Fits the model on the 'train' rows, and saves it."""
     model = SignalModel.fit(split_table.where("split = 'train'"), spec.features, boosting)
-    model.save(store.path(f"model_{spec.key}"))
-    store.mark_complete(f"model_{spec.key}/saved")
+    model.save(store, spec.name)
     return model
 
 
-def has_model(store: Store, spec: ModelSpec) -> bool:
-    """Whether the model has been saved in full."""
-    return store.is_complete(f"model_{spec.key}/saved")
-
-
-def load_model(store: Store, spec: ModelSpec) -> SignalModel:
-    """The saved model, checked against the features that it will be given."""
-    return SignalModel.load(store.path(f"model_{spec.key}"), spec.features)
-
-
 def with_predicted(scored: DataFrame, spec: ModelSpec) -> DataFrame:
     """Adds ``predicted``: the strategy's side where a signal is more likely than not, else 0."""
     return scored.withColumn("predicted", F.expr(f"IF(p_signal > 0.5, {spec.strategy.side}, 0)"))

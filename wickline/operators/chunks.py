@@ -5,6 +5,7 @@ where every slot lies in its series, and so which chunks need the slot's rows. T
 straight to their chunks. Overlaps are counted in bars, so gaps of any length do no harm.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -22,22 +23,31 @@ _SLOT = floor_micros("ts", SLOT_MINUTES)
 
 
 @dataclass(frozen=True)
-class Chunks:
-    """Bars partitioned by ``keys``, each group small enough for one task.
+class Cuts:
+    """How long series were cut: chunk k owns the bars from position ``k * size``, and holds some of its neighbours'.
 
-    ``size`` is None when every group is a whole series. Otherwise chunk k owns the bars from position ``k * size``
-    and also holds some of its neighbours', and each row has these columns:
+    Each row then has these columns:
 
     * ``chunk``, and ``first_position``, the position in the series of the first bar that the chunk holds;
     * ``series_length``, null for a series that was not cut;
     * ``stands_still``: true unless the close is known to move within ``margin`` bars before each of its chunks.
+
+    ``rows_where`` gives the rows of the chunks that meet a condition on those columns, and shuffles no others.
     """
 
+    size: int
+    margin: int
+    any_stands_still: bool
+    rows_where: Callable[[str], DataFrame]
+
+
+@dataclass(frozen=True)
+class Chunks:
+    """Bars partitioned by ``keys``, each group small enough for one task. Without ``cuts``, a group is a series."""
+
     rows: DataFrame
     keys: tuple[str, ...]
-    size: int | None = None
-    margin: int = 0
-    any_stands_still: bool = False
+    cuts: Cuts | None = None
 
 
 def split_into_chunks(bars: DataFrame, lookback: int, lookahead: int, with_margin: bool) -> Chunks:
@@ -82,7 +92,8 @@ def split_into_chunks(bars: DataFrame, lookback: int, lookahead: int, with_margi
     )
     keys = ("symbol", "chunk")
     placed = placed.drop("slot").fillna(0, ["chunk", "first_position"])
-    return Chunks(partitioned(placed, keys), keys, size, margin, bool(any_stands_still))
+    cuts = Cuts(size, margin, bool(any_stands_still), lambda condition: partitioned(placed.where(condition), keys))
+    return Chunks(partitioned(placed, keys), keys, cuts)
 
 
 def census(rows: DataFrame) -> DataFrame:

@@ -10,45 +10,52 @@ from wickline.operators.joins import attach
 from wickline.session import group_rows
 from wickline.sources.storage import checkpoint
 
-_BIN = "floor(sqrt(candidates) * try_divide(value / 2 - low / 2, high / 2 - low / 2))"
+_BIN = "floor(sqrt(inside) * try_divide(value / 2 - low / 2, high / 2 - low / 2))"
 
 
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """One row per group, with ``value_count`` and the non-null ``value`` at each named rank, or null if there is none.
 
     A rank counts from 0 and is an aggregate over the group, such as ``count(value) DIV 2``. Each pass over the rows
-    builds a histogram of the range known to hold a rank, and keeps only the bin that does. Two passes are usual.
+    builds histograms of the ranges known to hold a rank, and keeps only the bins that do. Two passes are usual.
     """
     groups = checkpoint(
         rows.groupBy(*keys).agg(
-            F.count("value").alias("candidates"),
+            F.count("value").alias("value_count"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
             F.expr(f"array({', '.join(ranks.values())})").alias("ranks"),
         )
     )
-    searches = groups.selectExpr(*keys, "candidates", "low", "high", "posexplode(ranks) AS (index, rank)")
+    sought = groups.drop("low", "high")
+    ranges = groups.selectExpr(*keys, "low", "high", "0L AS below", "value_count AS inside")
     values = rows.select(*keys, "ts", "value").where("value IS NOT NULL")
-    # The first pass bins the values unless all searches together are small; later ones, unless each is.
+    # The first pass bins the values unless all ranges together are small; later ones, unless each is.
     workload = "sum"
     while True:
-        count, load = searches.selectExpr("count(*)", f"{workload}(IF(low < high, candidates, 0))").first()
-        in_range = attach(values, searches, keys, lookup_rows=count).where("low <= value AND value <= high")
+        count, load = ranges.selectExpr("count(*)", f"{workload}(IF(low < high, inside, 0))").first()
+        in_range = attach(values, ranges, keys, lookup_rows=count).where("low <= value AND value <= high")
         if (load or 0) <= group_rows(rows.sparkSession):
             break
-        searches, workload = checkpoint(_narrow(in_range, keys, _BIN)), "max"
-    by_name = [F.expr(f"max(IF(index = {index}, low, NULL)) AS {name}") for index, name in enumerate(ranks)]
-    found = _narrow(in_range, keys, "value").groupBy(*keys).agg(*by_name)
-    return groups.selectExpr(*keys, "candidates AS value_count").join(found, list(keys), "left")
+        bins = _histograms(in_range, keys, _BIN).join(sought, list(keys))
+        ranges = checkpoint(bins.where(f"exists(ranks, rank -> {_holds('rank')})").select(*ranges.columns))
+        workload = "max"
+    found = [F.expr(f"max(IF({_holds(f'ranks[{at}]')}, low, NULL)) AS {name}") for at, name in enumerate(ranks)]
+    distinct_values = sought.join(_histograms(in_range, keys, "value"), list(keys), "left")
+    return distinct_values.groupBy(*keys, "value_count").agg(*found)
 
 
-def _narrow(in_range: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
-    """For each search, the bin that holds its rank, and the rank within that bin."""
-    bins = in_range.groupBy(*keys, "index", "rank", F.expr(bin_of_value).alias("bin")).agg(
-        F.count("*").alias("candidates"), F.min("value").alias("low"), F.max("value").alias("high")
+def _holds(rank: str) -> str:
+    return f"below <= {rank} AND {rank} < below + inside"
+
+
+def _histograms(in_range: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
+    """Cuts ranges into bins, each with its extremes and the number of the group's values ``inside`` and ``below`` it."""
+    bins = in_range.groupBy(*keys, "below", F.expr(bin_of_value).alias("bin")).agg(
+        F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    below = F.sum("candidates").over(Window.partitionBy(*keys, "index").orderBy("bin")) - F.col("candidates")
-    return bins.withColumn("rank", F.col("rank") - below).where("0 <= rank AND rank < candidates").drop("bin")
+    through_bin = F.sum("inside").over(Window.partitionBy(*keys, "below").orderBy("bin"))
+    return bins.withColumn("below", F.col("below") + through_bin - F.col("inside"))
 
 
 def quantiles(rows: DataFrame, column: str, shares: Mapping[str, float]) -> DataFrame:
@@ -67,7 +74,7 @@ def quantiles(rows: DataFrame, column: str, shares: Mapping[str, float]) -> Data
 
 
 def approximate_quantiles(
-    rows: DataFrame, column: str, shares: Mapping[str, float], rank_error: float = 0.0005
+    rows: DataFrame, column: str, shares: Mapping[str, float], rank_error: float = 0.00025
 ) -> DataFrame:
     """Like ``quantiles``, from one pass with mergeable sketches. Ranks may be off by this share of the values."""
     sketch = F.percentile_approx(column, list(shares.values()), round(1 / rank_error))

@@ -29,10 +29,10 @@ def measure(bars: DataFrame, columns: Sequence[str], formulas: Mapping[str, Form
     recipe = Recipe(columns, formulas, bars.columns)
     has_running = any(not isinstance(formulas[name], Decayed) for name in recipe.state)
     chunks = split_into_chunks(bars, recipe.lookback(), recipe.lookahead(), with_margin=has_running)
-    if chunks.size is None:
+    if chunks.cuts is None:
         return add_columns(chunks, columns, formulas)
     held = add_columns(chunks, [*columns, "position"], formulas)
-    return held.where(f"position DIV {chunks.size} = chunk").select(*dict.fromkeys([*KEY, *columns]))
+    return held.where(f"position DIV {chunks.cuts.size} = chunk").select(*dict.fromkeys([*KEY, *columns]))
 
 
 class Continuation:

@@ -17,7 +17,7 @@ _SAME_VALUES = " AND ".join(f"{name} = stored.{name}" for name in VALUES)
 
 def _beside_stored(incoming: DataFrame, table: BarTable, columns: Sequence[str]) -> DataFrame:
     """Each incoming bar with the struct ``stored``, its stored version's values and some more columns, or null."""
-    stored = table.months_of(incoming).select(*KEY, F.struct(*VALUES, *columns).alias("stored"))
+    stored = table.periods_of(incoming).select(*KEY, F.struct(*VALUES, *columns).alias("stored"))
     return incoming.join(stored, list(KEY), "left")
 
 

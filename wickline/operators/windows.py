@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.formulas import Decayed, Formula, Latest, Rolling, Total
 from wickline.functions.scalars import literal
-from wickline.operators.chunks import Chunks
+from wickline.operators.chunks import Chunks, Cuts
 from wickline.operators.joins import attach
 from wickline.sources.storage import checkpoint
 
@@ -64,10 +64,10 @@ class Recipe:
         wanted: Iterable[str],
         formulas: Mapping[str, Formula],
         given: Collection[str],
-        chunks: Chunks | None = None,
+        cuts: Cuts | None = None,
     ):
         self._given = set(given)
-        self._chunks = chunks if chunks and chunks.size else None
+        self._cuts = cuts
         self._known: dict[str, Formula | _Step] = {**self._numbering(), **formulas}
         self.steps: dict[str, _Step] = {}
         self.inputs: dict[str, set[str]] = {}
@@ -131,11 +131,11 @@ class Recipe:
         return None
 
     def _numbering(self) -> dict[str, _Step]:
-        length = "coalesce(series_length, rows_held)" if self._chunks else "rows_held"
+        length = "coalesce(series_length, rows_held)" if self._cuts else "rows_held"
         return {
             "place_in_chunk": _Windowed("row_number()"),
             "rows_held": _Windowed("count(1)", _WHOLE),
-            "position": f"place_in_chunk - 1L + {'first_position' if self._chunks else 0}",
+            "position": f"place_in_chunk - 1L + {'first_position' if self._cuts else 0}",
             "bar_no": f"position + {'first_stored_no' if 'last_stored_no' in self._given else 0}",
             "bars_after": f"{length} - 1 - position",
         }
@@ -164,15 +164,15 @@ class Recipe:
         return f"{power} * ({name}_within + {literal(keep**bars)} * coalesce({name}_before, 0))"
 
     def _running(self, name: str, term: str, formula: Total | Latest) -> str:
-        chunks = self._chunks
-        if chunks:
-            term = f"IF(position >= chunk * {chunks.size} - {chunks.margin}, {term}, NULL)"
+        cuts = self._cuts
+        if cuts:
+            term = f"IF(position >= chunk * {cuts.size} - {cuts.margin}, {term}, NULL)"
         self._known |= {
             f"{name}_term": term,
             f"{name}_within": _Windowed(_running_call(formula, f"{name}_term"), _SO_FAR),
             f"{name}_before": _Handover(f"{name}_term", formula),
         }
-        needs_handover = chunks and (chunks.any_stands_still or not _set_by_moves(formula))
+        needs_handover = cuts and (cuts.any_stands_still or not _set_by_moves(formula))
         before = f"{name}_before" if needs_handover else "NULL"
         if isinstance(formula, Total):
             return f"coalesce({before}, 0) + coalesce({name}_within, 0)"
@@ -208,7 +208,8 @@ def _turn(step: _Step) -> tuple[int, int]:
 def add_columns(chunks: Chunks, wanted: Iterable[str], formulas: Mapping[str, Formula]) -> DataFrame:
     """The chunks' keys, ts and the wanted columns, for every row that they hold, overlaps included."""
     wanted = list(wanted)
-    return _Evaluation(chunks, Recipe(wanted, formulas, chunks.rows.columns, chunks)).select(chunks.rows, wanted)
+    recipe = Recipe(wanted, formulas, chunks.rows.columns, chunks.cuts)
+    return _Evaluation(chunks, recipe).select(chunks.rows, wanted)
 
 
 class _Evaluation:
@@ -259,15 +260,16 @@ class _Evaluation:
 
     def _summarize(self, handovers: dict[str, _Handover]) -> DataFrame:
         """One row per chunk, with the running aggregates as they stand where its margin begins."""
-        size, margin = self._chunks.size, self._chunks.margin
-        givers = self._chunks.rows.where(f"(chunk + 1) * {size} < series_length")
+        cuts = self._chunks.cuts
+        next_start = f"(chunk + 1) * {cuts.size}"
+        hands_over = f"{next_start} < series_length"
         if all(_set_by_moves(step.formula) for step in handovers.values()):
-            givers = givers.where("stands_still")
-        terms = self.select(givers, ["position", *(step.call for step in handovers.values())])
+            hands_over += " AND stands_still"
+        terms = self.select(cuts.rows_where(hands_over), ["position", *(step.call for step in handovers.values())])
         own, running = [], []
         for name, step in handovers.items():
             latest = f"max_by({step.call}, IF({step.call} IS NULL, NULL, position))"
             own.append(F.expr(f"sum({step.call})" if isinstance(step.formula, Total) else latest).alias(name))
             running.append(f"{_running_call(step.formula, name)} OVER (PARTITION BY symbol ORDER BY chunk) AS {name}")
-        per_chunk = terms.where(f"position < (chunk + 1) * {size} - {margin}").groupBy("symbol", "chunk").agg(*own)
+        per_chunk = terms.where(f"position < {next_start} - {cuts.margin}").groupBy("symbol", "chunk").agg(*own)
         return per_chunk.withColumn("chunk", F.col("chunk") + 1).selectExpr("symbol", "chunk", *running)

@@ -12,9 +12,7 @@ from wickline.models.per_symbol import fit_per_symbol, score_per_symbol
 from wickline.models.training import (
     feature_rows,
     fit_and_save,
-    has_model,
     labelled_rows,
-    load_model,
     side_by_side,
     standard_split,
     with_predicted,
@@ -89,7 +87,7 @@ def _train_and_test(store: Store, table: DataFrame, spec: ModelSpec, boosting: B
     """Saves the model with its test predictions, confusion matrix and report, and returns the predictions."""
     scored = fit_and_save(store, table, spec, boosting).score(table.where("split = 'test'"))
     predictions = with_predicted(scored.select(*KEY, "target", "p_signal"), spec)
-    return write_evaluation(store, f"model_{spec.key}", predictions)
+    return write_evaluation(store, spec.name, predictions)
 
 
 def train_model_24(
@@ -166,7 +164,7 @@ def saved_models(
     store: Store, data_dir: str, specs: tuple[ModelSpec, ...], boosting: Boosting = Boosting()
 ) -> list[SignalModel]:
     """Loads models from an output folder. Those that it lacks are first trained on the archive and saved there."""
-    missing = tuple(spec for spec in specs if not has_model(store, spec))
+    missing = tuple(spec for spec in specs if not SignalModel.is_saved(store, spec.name))
     if missing:
         features = stage(feature_rows(five_minute_bars(store.spark, data_dir), missing))
 
@@ -174,7 +172,7 @@ def saved_models(
             fit_and_save(store, standard_split(labelled_rows(features, spec), spec), spec, boosting)
 
         side_by_side(store.spark, train, missing)
-    return side_by_side(store.spark, lambda spec: load_model(store, spec), specs)
+    return side_by_side(store.spark, lambda spec: SignalModel.load(store, spec.name, spec.features), specs)
 
 
 def both_models_scorer(store: Store, data_dir: str) -> Callable[[DataFrame], DataFrame]:

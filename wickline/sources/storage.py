@@ -130,12 +130,12 @@ class Store:
 
 
 class BarTable:
-    """A stored table with one row per symbol and ts, partitioned by UTC month."""
+    """A stored table with one row per symbol and ts, partitioned by ``period``: the UTC month or, if ``daily``, day."""
 
     _KEY = ["symbol", "ts"]
-    _MONTH = f"trunc({utc_date('ts')}, 'month')"
 
-    def __init__(self, store: Store, name: str, schema: Schema):
+    def __init__(self, store: Store, name: str, schema: Schema, daily: bool = False):
+        self._period = utc_date("ts") if daily else f"trunc({utc_date('ts')}, 'month')"
         self._store = store
         self._name = name
         self._fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -148,39 +148,39 @@ class BarTable:
 
     def read(self) -> DataFrame:
         """The whole table. An upsert that was stopped half-way is finished first."""
-        return self._with_month().drop("month") if self.exists() else empty_table(self._store.spark, self._fields)
+        return self._with_period().drop("period") if self.exists() else empty_table(self._store.spark, self._fields)
 
-    def months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months that ``rows`` touch. Other months' files are not opened."""
+    def periods_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the periods that ``rows`` touch. Other periods' files are not opened."""
         if not self.exists():
             return self.read()
-        months = rows.selectExpr(f"collect_set({self._MONTH})").first()[0]
-        return self._with_month().where(F.col("month").isin(months)).drop("month")
+        periods = rows.selectExpr(f"collect_set({self._period})").first()[0]
+        return self._with_period().where(F.col("period").isin(periods)).drop("period")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Adds the rows, replacing stored ones of the same key. Only the months touched are rewritten.
+        """Adds the rows, replacing stored ones of the same key. Only the periods touched are rewritten.
 
-        Those months are first written aside in full, so a stop while they are swapped in loses nothing.
+        Those periods are first written aside in full, so a stop while they are swapped in loses nothing.
         """
         rows = rows.select(*self._fields.names)
         if not self.exists():
-            self._write_months(rows, "static")
+            self._write_periods(rows, "static")
             return
-        kept = self.months_of(rows).join(rows, self._KEY, "left_anti")
+        kept = self.periods_of(rows).join(rows, self._KEY, "left_anti")
         self._store.write(self._pending, kept.unionByName(rows))
         self._publish_pending()
 
-    def _with_month(self) -> DataFrame:
+    def _with_period(self) -> DataFrame:
         self._publish_pending()
-        schema = StructType(list(self._fields)).add("month", "date")
+        schema = StructType(list(self._fields)).add("period", "date")
         return self._store.spark.read.schema(schema).parquet(self._store.path(self._name))
 
     def _publish_pending(self) -> None:
         if self._store.is_complete(self._pending) and not self._store.is_complete(self._published):
-            self._write_months(self._store.read(self._pending, self._fields), "dynamic")
+            self._write_periods(self._store.read(self._pending, self._fields), "dynamic")
             self._store.mark_complete(self._published)
 
-    def _write_months(self, rows: DataFrame, overwrite_mode: str) -> None:
-        by_month = rows.withColumn("month", F.expr(self._MONTH)).hint("rebalance", "month")
-        writer = _parquet_writer(by_month).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("month").parquet(self._store.path(self._name))
+    def _write_periods(self, rows: DataFrame, overwrite_mode: str) -> None:
+        by_period = rows.withColumn("period", F.expr(self._period)).hint("rebalance", "period")
+        writer = _parquet_writer(by_period).option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy("period").parquet(self._store.path(self._name))

@@ -160,14 +160,14 @@ def stream_poll_upsert(
 ) -> DataFrame:
     """Keeps the table ``polled_bars`` of closed bars current from overlapping polls. The latest poll wins."""
     store = Store(spark, out_dir, "stream_poll_upsert")
-    table = BarTable(store, "polled_bars", _POLLED_BAR_SCHEMA)
+    table = BarTable(store, "polled_bars", _POLLED_BAR_SCHEMA, daily=True)
 
     def handle(polls: DataFrame, batch: Batch) -> None:
         closed = kline_rows(polls).where(f"bars_after != {FORMING_BAR}").withColumn("first_seen_at", F.col("polled_at"))
         bars = _latest_sightings(closed)
         if table.exists():
             bars = batch.stage("sightings", bars)
-            stored = table.months_of(bars).join(bars, list(KEY), "left_semi")
+            stored = table.periods_of(bars).join(bars, list(KEY), "left_semi")
             bars = batch.stage("merged", _latest_sightings(bars.unionByName(stored)))
         table.upsert(bars)
 
