@@ -1,8 +1,8 @@
 """A small boosted model for each symbol, all fitted side by side.
 
 Spark ML would fit thousands of symbols one after another. Here each task fits whole models, and a model is a table
-row that Spark SQL can score. Its trees are *oblivious*: all nodes of a level share one split, which suits the few
-hundred rows that most symbols have.
+row. Its trees are *oblivious*: all nodes of a level share one split, which suits the few hundred rows that most
+symbols have.
 """
 
 import sys
@@ -16,51 +16,63 @@ from pyspark.sql import functions as F
 
 from wickline.operators.joins import attach
 from wickline.session import group_rows
+from wickline.sources.storage import checkpoint
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TREES, _DEPTH, _STEP, _BINS, _RIDGE = 40, 3, 0.1, 16, 5.0
-_MODEL_SCHEMA = """symbol string, shard int, shards int,
+_MODEL_SCHEMA = """symbol string, feature_names array<string>,
     trees array<struct<features: array<int>, thresholds: array<double>, leaves: array<double>>>"""
-_MODEL_BYTES = _TREES * 256
 
 
 def fit_per_symbol(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The trees that tell, for each symbol, whether ``target`` is other than 0.
 
     A symbol with more rows than a task may hold is dealt into random shards, each with a row of trees. Its model is
-    all those trees together, with their log-odds averaged.
+    all those trees together, with the shards' log-odds averaged.
     """
-    sizes = rows.groupBy("symbol").agg(F.expr(f"int(ceil(count(*) / {group_rows(rows.sparkSession)})) AS shards"))
-    sharded = attach(rows.select("symbol", "ts", "target", *features), sizes, ["symbol"])
 
-    def fit_shard(shard: pd.DataFrame) -> pd.DataFrame:
+    def fit(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("ts")
-        labels = (shard["target"] != 0).to_numpy(float)
-        trees = _boost(shard[list(features)].to_numpy(float), labels, weight=1 / shard["shards"].iloc[0])
-        return shard[["symbol", "shard", "shards"]].head(1).assign(trees=[trees])
+        trees = _boost(shard[list(features)].to_numpy(float), (shard["target"] != 0).to_numpy(float))
+        return shard[["symbol"]].head(1).assign(feature_names=[list(features)], trees=[trees])
 
-    by_shard = sharded.withColumn("shard", F.expr("pmod(hash(ts), shards)")).groupBy("symbol", "shard")
-    return by_shard.applyInPandas(fit_shard, _MODEL_SCHEMA)
+    sharded, _ = _sharded(rows.select("symbol", "ts", "target", *features))
+    return sharded.groupBy("symbol", "shard").applyInPandas(fit, _MODEL_SCHEMA)
 
 
-def score_per_symbol(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The rows of the symbols that have a model, with its ``p_signal``. The feature columns are dropped."""
-    kept = [name for name in rows.columns if name not in features]
-    inputs = rows.selectExpr(*kept, f"array({', '.join(f'double({name})' for name in features)}) AS inputs")
-    leaf = " + ".join(
-        f"IF(inputs[tree.features[{level}]] > tree.thresholds[{level}], {1 << level}, 0)" for level in range(_DEPTH)
-    )
+def score_per_symbol(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """The rows of the symbols that have a model, with its ``p_signal``."""
+
+    def score(shard: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if model.empty:
+            return shard.head(0).assign(p_signal=0.0)
+        inputs = shard[list(model["feature_names"].iloc[0])].to_numpy(float)
+        log_odds = sum(_leaf_values(tree, inputs) for trees in model["trees"] for tree in trees) / len(model)
+        return shard.assign(p_signal=1 / (1 + np.exp(-log_odds)))
+
+    sharded, shards = _sharded(rows)
+    pairs = sharded.groupBy("symbol", "shard").cogroup(models.join(shards, "symbol").groupBy("symbol", "shard"))
+    return pairs.applyInPandas(score, sharded.withColumn("p_signal", F.lit(0.0)).schema).drop("shard")
+
+
+def _sharded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``shard`` number that keeps groups within a task's limit, and each symbol's shard numbers."""
+    limit = group_rows(rows.sparkSession)
+    counts = checkpoint(rows.groupBy("symbol").agg(F.expr(f"int(ceil(count(*) / {limit})) AS shards")))
+    counted = attach(rows, counts, ["symbol"], lookup_rows=counts.count())
     return (
-        attach(inputs, models.select("symbol", "trees"), ["symbol"], lookup_rows=models.count(), row_bytes=_MODEL_BYTES)
-        .withColumn("log_odds", F.expr(f"aggregate(trees, 0D, (total, tree) -> total + tree.leaves[{leaf}])"))
-        .groupBy(*kept)
-        .agg(F.expr("1 / (1 + exp(-sum(log_odds))) AS p_signal"))
+        counted.withColumn("shard", F.expr("pmod(hash(ts), shards)")).drop("shards"),
+        counts.selectExpr("symbol", "explode(sequence(0, shards - 1)) AS shard"),
     )
 
 
-def _boost(inputs: np.ndarray, labels: np.ndarray, weight: float) -> list[dict]:
+def _leaf_values(tree: dict, inputs: np.ndarray) -> np.ndarray:
+    return tree["leaves"][(inputs[:, tree["features"]] > tree["thresholds"]) @ (1 << np.arange(_DEPTH))]
+
+
+def _boost(inputs: np.ndarray, labels: np.ndarray) -> list[dict]:
     """Newton boosting of the logistic loss on quantile bins. The first tree's leaves include the prior."""
     rows, width = inputs.shape
     thresholds = np.quantile(inputs, np.arange(1, _BINS) / _BINS, axis=0).T
@@ -84,7 +96,7 @@ def _boost(inputs: np.ndarray, labels: np.ndarray, weight: float) -> list[dict]:
             {
                 "features": [int(feature) for feature, _ in splits],
                 "thresholds": [float(thresholds[split]) for split in splits],
-                "leaves": (weight * (leaves + (0 if trees else prior))).tolist(),
+                "leaves": (leaves + (0 if trees else prior)).tolist(),
             }
         )
     return trees

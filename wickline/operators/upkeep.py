@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from wickline.operators.bars import KEY, VALUES, latest_bars
 from wickline.operators.joins import attach
 from wickline.operators.series import Continuation, measure
-from wickline.sources.storage import BarTable, Store, stage
+from wickline.sources.storage import BarTable, Store, checkpoint, stage
 from wickline.sources.tables import BAR_SCHEMA
 
 _SAME_VALUES = " AND ".join(f"{name} = stored.{name}" for name in VALUES)
@@ -34,7 +35,7 @@ class BarArchive:
     def start(self, bars: DataFrame) -> None:
         """Stores the first bars."""
         unmerged = ("bigint(NULL) AS file_id", "string(NULL) AS merge_id", "string(NULL) AS outcome")
-        self._table.upsert(bars.selectExpr(*KEY, *VALUES, *unmerged))
+        self._table.replace_periods(bars.selectExpr(*KEY, *VALUES, *unmerged))
 
     def bars(self) -> DataFrame:
         """All bars."""
@@ -77,10 +78,10 @@ class IndicatorTable:
         A symbol is computed again only from its earliest change on. Applying a load twice changes nothing.
         """
         if self._table.exists():
-            self._table.upsert(stage(self._recompute(self._changes(deliveries, load))))
+            self._table.replace_periods(self._refreshed_periods(self._changes(deliveries, load)))
         else:
             labelled = deliveries.withColumns({"added_in": F.lit(load), "changed_in": F.lit(load)})
-            self._table.upsert(measure(labelled, self._columns))
+            self._table.replace_periods(measure(labelled, self._columns))
         outcome = F.when(F.col("added_in") == load, "new").when(F.col("changed_in") == load, "revised")
         return self._table.read().select(*KEY, "close", *self._indicators, outcome.otherwise("kept").alias("outcome"))
 
@@ -93,10 +94,14 @@ class IndicatorTable:
             .select(*self._bar_columns)
         )
 
-    def _recompute(self, changes: DataFrame) -> DataFrame:
-        """Every bar from its symbol's earliest change on, continued from the stored bars just before that."""
-        earliest = changes.groupBy("symbol").agg(F.min("ts").alias("first_change"))
-        touched = attach(self._table.read(), earliest, ["symbol"])
-        history = self._series.history(touched.where("ts < first_change"))
-        later = touched.where("ts >= first_change").select(*self._bar_columns).join(changes, list(KEY), "left_anti")
-        return self._series.measure(stage(later).unionByName(changes), stage(history)).where("is_new")
+    def _refreshed_periods(self, changes: DataFrame) -> DataFrame:
+        """The periods that the changes reach. Each symbol is continued from just before its earliest change."""
+        earliest = checkpoint(changes.groupBy("symbol").agg(F.min("ts").alias("first_change")))
+        with_first_change = partial(attach, lookup=earliest, on=["symbol"], how="left", lookup_rows=earliest.count())
+        stored = with_first_change(self._table.read())
+        history = stage(self._series.history(stored.where("ts < first_change")))
+        unchanged = stored.where("ts >= first_change").select(*self._bar_columns).join(changes, list(KEY), "left_anti")
+        outdated = stage(unchanged).unionByName(changes)
+        intact = with_first_change(self._table.periods_of(outdated)).where("first_change IS NULL OR ts < first_change")
+        recomputed = self._series.measure(outdated, history).where("is_new")
+        return intact.select(*self._columns).unionByName(recomputed.select(*self._columns))

@@ -154,10 +154,9 @@ def train_models_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | N
     store.write("symbols_without_model", counts.where(~has_enough))
 
     table = attach(table, counts.where(has_enough), ["symbol"])
-    models = fit_per_symbol(table.where("split = 'train'"), MODEL_25.features)
-    models = store.write("symbol_models", models.withColumn("feature_names", F.lit(list(MODEL_25.features))))
+    models = store.write("symbol_models", fit_per_symbol(table.where("split = 'train'"), MODEL_25.features))
     test_rows = table.where("split = 'test'").select(*KEY, "train_signals", "target", *MODEL_25.features)
-    return with_predicted(score_per_symbol(test_rows, models, MODEL_25.features), MODEL_25)
+    return with_predicted(score_per_symbol(test_rows, models).drop(*MODEL_25.features), MODEL_25)
 
 
 def saved_models(

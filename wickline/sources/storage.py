@@ -158,7 +158,12 @@ class BarTable:
         return self._with_period().where(F.col("period").isin(periods)).drop("period")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Adds the rows, replacing stored ones of the same key. Only the periods touched are rewritten.
+        """Adds the rows, replacing stored ones of the same key. Only the periods touched are rewritten."""
+        kept = self.periods_of(rows).join(rows, self._KEY, "left_anti")
+        self.replace_periods(kept.unionByName(rows.select(*kept.columns)))
+
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Makes the rows the whole content of the periods that they fall in.
 
         Those periods are first written aside in full, so a stop while they are swapped in loses nothing.
         """
@@ -166,8 +171,8 @@ class BarTable:
         if not self.exists():
             self._write_periods(rows, "static")
             return
-        kept = self.periods_of(rows).join(rows, self._KEY, "left_anti")
-        self._store.write(self._pending, kept.unionByName(rows))
+        self._publish_pending()
+        self._store.write(self._pending, rows)
         self._publish_pending()
 
     def _with_period(self) -> DataFrame:
