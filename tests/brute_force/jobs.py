@@ -101,7 +101,8 @@ def strategy_scores(measured):
         fired = [bar for bar in bars[:-1] if bar[f"signal_{key}"]]
         found = Row(scores([bar[f"signal_{key}"] * bar.next_return > 0 for bar in fired]), symbol=symbol, strategy=name)
         found.mean_return = mean(bar.next_return for bar in fired) if fired else None
-        rows.append(Row(found, settled=len(fired), hit_rate=found.accuracy or 0.0, is_waiting=bars[-1][f"signal_{key}"] != 0))
+        found.is_waiting = bars[-1][f"signal_{key}"] != 0
+        rows.append(Row(found, settled=len(fired), hit_rate=found.accuracy or 0.0))
     return rows
 
 
@@ -210,7 +211,7 @@ class Expected:
         rows = []
         for symbol, deliveries in grouped(self.table("minute_bars"), "symbol").items():
             times = [bar.ts for bar in self.minutes.get(symbol, [])]
-            gaps = [(later - earlier) // 10**6 for earlier, later in itertools.pairwise(times) if later - earlier > MINUTE]
+            gaps = [(end - start) // 10**6 for start, end in itertools.pairwise(times) if end - start > MINUTE]
             valid = sum(map(series.is_valid, deliveries))
             rows.append(
                 {
@@ -269,7 +270,8 @@ class Expected:
         left, picks = [found for found in self.pattern_signals() if not found["is_last"]], []
         while options := [finds for _, finds in sorted(grouped(left, "pattern").items()) if len(finds) >= 20]:
             best = max(options, key=lambda finds: (Fraction(sum(f["hit"] for f in finds), len(finds)), len(finds)))
-            picks.append(Row(scores([found["hit"] for found in best]), pattern=best[0]["pattern"], round_no=len(picks) + 1))
+            outcomes = [found["hit"] for found in best]
+            picks.append(Row(scores(outcomes), pattern=best[0]["pattern"], round_no=len(picks) + 1))
             covered = grouped(best, "symbol", "ts")
             left = [found for found in left if (found["symbol"], found["ts"]) not in covered]
         return picks

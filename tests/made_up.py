@@ -19,16 +19,15 @@ CLOCK_CHANGE = instant("2026-03-07 12:00:00")
 
 _TIME, _TEXT, _NUMBER, _ID = pa.timestamp("us", "UTC"), pa.string(), pa.float64(), pa.int64()
 _DELIVERY = {"symbol": _TEXT, "ts": _TIME, **dict.fromkeys(VALUES, _NUMBER), "received_at": _TIME}
+_PREDICTION = {"symbol": _TEXT, "ts": _TIME, "prediction": _TEXT}
 SCHEMAS = {
     "minute_bars": _DELIVERY | {"number_of_trades": pa.int32()},
     "live_bars": _DELIVERY,
     "bar_csv_lines": {"file_id": _ID, "symbol": _TEXT, "line_no": _ID, "line_text": _TEXT},
     "kline_polls": {"poll_id": _ID, "symbol": _TEXT, "polled_at": _TIME, "payload": _TEXT},
-    "signal_history": {"symbol": _TEXT, "ts_text": _TEXT, "signal_type": _TEXT, "price": _NUMBER, "trigger_text": _TEXT},
-    "prediction_calls": {"call_id": _ID, "symbol": _TEXT, "ts": _TIME, "prediction": _TEXT}
-    | {"close_now": _NUMBER, "close_prev": _NUMBER},
-    "pending_predictions": {"prediction_id": _ID, "symbol": _TEXT, "ts": _TIME, "prediction": _TEXT}
-    | {"received_at": _TIME},
+    "signal_history": dict(symbol=_TEXT, ts_text=_TEXT, signal_type=_TEXT, price=_NUMBER, trigger_text=_TEXT),
+    "prediction_calls": {"call_id": _ID, **_PREDICTION, "close_now": _NUMBER, "close_prev": _NUMBER},
+    "pending_predictions": {"prediction_id": _ID, **_PREDICTION, "received_at": _TIME},
 }
 PREDICTIONS = ["UP", "DOWN", "NONE"] * 4 + ["UP_STRONG", "DOWN ", " UP", "up", "UP↑", "", None]
 FAULTS = [
@@ -197,8 +196,8 @@ def kline_polls() -> list[dict]:
 
 def signal_history() -> list[dict]:
     rng = random.Random(0)
-    odd = [None, "", " padded ", 'a,"b"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "\r", "#", "\t"]
-    triggers = [*odd, "\u00e9", "e\u0301", "ATR↑", "x" * 9000, "null", "\0", "a\0b"]
+    odd = [None, "", " padded ", 'a,"b"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "\r"]
+    triggers = [*odd, "#", "\t", "\u00e9", "e\u0301", "ATR↑", "x" * 9000, "null", "\0", "a\0b"]
     entries = []
     for number in range(1200):
         ts = CLOCK_CHANGE + number * 5 * MINUTE
@@ -243,5 +242,6 @@ def pending_predictions() -> list[dict]:
 
 def all_tables() -> dict[str, list[dict]]:
     """Every input table by name."""
-    builders = (minute_bars, live_bars, bar_csv_lines, kline_polls, signal_history, prediction_calls, pending_predictions)
-    return {build.__name__: build() for build in builders}
+    market_data = (minute_bars, live_bars, bar_csv_lines, kline_polls)
+    logs = (signal_history, prediction_calls, pending_predictions)
+    return {build.__name__: build() for build in market_data + logs}

@@ -62,7 +62,7 @@ def test_a_constant_price_gives_exact_values_and_no_crossings(spark):
 
 
 def test_a_volume_exactly_on_its_threshold_fails(spark):
-    # The mean is 45, and 1.4 * 45 rounds to just under 63.
+    # The mean is 45, and as a double 1.4 * 45 is just under 63.
     bars = series(spark, [(1, 1, 1, 1, volume) for volume in [45] * 18 + [27, 63]])
     found = columns(measure(bars, ["on", "under"], {"on": volume_surge(140), "under": volume_surge(139)}))
     assert (found["on"][-1], found["under"][-1]) == (False, True)
@@ -78,7 +78,8 @@ def test_resampling_skips_empty_buckets(spark):
 
 
 def test_percentages_take_exact_halves_to_even(spark):
-    counts = spark.createDataFrame([(17, 32), (3, 32), (1, 160), (2, 3), (5, 5), (0, 4), (0, 0)], ["hits", "signal_count"])
+    pairs = [(17, 32), (3, 32), (1, 160), (2, 3), (5, 5), (0, 4), (0, 0)]
+    counts = spark.createDataFrame(pairs, ["hits", "signal_count"])
     texts = [row[0] for row in counts.selectExpr(ACCURACY_TEXT).collect()]
     assert texts == ["53.12%", "9.38%", "0.62%", "66.67%", "100.00%", "0.00%", "N/A"]
     assert spark.sql(f"SELECT {percent_text('0.0725D')}").first()[0] == "7.25%"

@@ -12,9 +12,9 @@ from tests.brute_force import parsing, series
 from tests.brute_force.jobs import Expected, flat, strategy_entries
 from tests.plain_sql import STATEMENTS, run_sql
 from tests.support import assert_same_rows, plain_rows, stored
-from wickline.cli import jobs
+from wickline.jobs import all_jobs
 
-JOBS = {name: job for name, job in jobs().items() if hasattr(Expected, name)}
+JOBS = {name: job for name, job in all_jobs().items() if hasattr(Expected, name)}
 # These need trained models, and are tested with them.
 for name in ("live_strategy_24", "live_strategy_25", "score_saved_models", "stream_scores"):
     del JOBS[name]
@@ -76,11 +76,9 @@ def test_bad_lines_are_quarantined(run, expected, name):
     assert_same_rows(stored(run(name).out_dir / "rejected_lines"), expected.bar_file_rejects())
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [("decode_klines", "rejected_polls"), ("live_strategy_34", "unusable_polls"), ("stream_poll_upsert", "unusable_polls")],
-)
-def test_unusable_polls_are_quarantined_with_their_payload(run, tables, name, table):
+@pytest.mark.parametrize("name", ["decode_klines", "live_strategy_34", "stream_poll_upsert"])
+def test_unusable_polls_are_quarantined_with_their_payload(run, tables, name):
+    table = "rejected_polls" if name == "decode_klines" else "unusable_polls"
     unusable = {poll["poll_id"]: poll for poll in tables["kline_polls"] if not parsing.klines(poll["payload"])}
     assert_same_rows(stored(run(name).out_dir / table), list(unusable.values()))
 
@@ -110,8 +108,9 @@ def test_prediction_log_is_exported_and_summed_up(run, expected):
 def test_unsettled_predictions_are_kept(run, tables):
     finished = run("resolve_predictions")
     calls = {row["prediction_id"]: row["prediction"] or "" for row in tables["pending_predictions"]}
-    ids = [part["prediction_id"].to_pylist() for part in (finished.result, stored(finished.out_dir / "waiting_predictions"))]
-    assert sorted(ids[0] + ids[1]) == [key for key, text in calls.items() if text.startswith(("UP", "DOWN"))]
+    waiting = stored(finished.out_dir / "waiting_predictions")
+    ids = finished.result["prediction_id"].to_pylist() + waiting["prediction_id"].to_pylist()
+    assert sorted(ids) == [key for key, text in calls.items() if text.startswith(("UP", "DOWN"))]
 
 
 def test_live_jobs_fill_the_signal_log(run, expected):

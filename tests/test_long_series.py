@@ -11,7 +11,7 @@ from wickline.operators.bars import latest_bars
 from wickline.operators.chunks import SLOT_MINUTES, split_into_chunks
 from wickline.operators.series import measure
 from wickline.session import BROADCAST_BYTES, GROUP_ROWS
-from wickline.sources.storage import stage
+from wickline.sources.scratch import stage
 from wickline.sources.tables import MINUTE_BARS
 
 CHUNK = 2500

@@ -1,6 +1,7 @@
 """Stored tables under reruns and stops, and where jobs read and write."""
 
 import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from wickline import cli
 from wickline.operators.upkeep import IndicatorTable
 from wickline.plans import backtests, bars, signal_logs
 from wickline.session import GROUP_ROWS, SHARED_FOLDER, shared_folder
+from wickline.sources.scratch import run_and_tidy, stage
 from wickline.sources.storage import BarTable, Store
 from wickline.sources.tables import BAR_SCHEMA
 
@@ -103,20 +105,28 @@ def test_csv_files_are_imported_in_splits_from_the_command_line(spark, tmp_path,
     exports = {
         "AAA_1min_b.csv": ["\ufeff" + header, *lines[:50], "cut off", *lines[50:]],
         "AAA_1min_a.csv": [header, "2025-01-01 00:00:00,2,3,1,2,99"],
-        "B B.csv": [header, lines[1]],
+        "B B+.csv": [header, lines[1]],
     }
     (tmp_path / "csv").mkdir()
     for age, (name, content) in enumerate(exports.items()):
         (tmp_path / "csv" / name).write_text("\r\n".join(content), encoding="utf-8")
         os.utime(tmp_path / "csv" / name, (1000 + age, 1000 + age))
 
-    cli.main(["import_csv_files", str(tmp_path / "csv"), "--out", str(tmp_path / "out"), "--save", str(tmp_path / "all")])
+    cli.main(["import_csv_files", f"{tmp_path}/csv", "--out", f"{tmp_path}/out", "--save", f"{tmp_path}/all"])
     volumes = [(row["symbol"], row["volume"]) for row in plain_rows(stored(tmp_path / "all"))]
-    assert sorted(volumes) == [*(("AAA", volume) for volume in [*range(1, 60), 99]), ("B B", 1)]
+    assert sorted(volumes) == [*(("AAA", volume) for volume in [*range(1, 60), 99]), ("B B+", 1)]
     (rejected,) = plain_rows(stored(tmp_path / "out" / "rejected_lines"))
     assert (rejected["line_no"], rejected["line_text"], rejected["reason"]) == (52, "cut off", "bad_shape")
 
 
+def test_scratch_tables_are_removed_unless_the_result_reads_them(spark):
+    folder = Path(spark.conf.get(SHARED_FOLDER), "wickline")
+    before = set(folder.glob("scratch-*"))
+    result = run_and_tidy(spark, lambda: stage(stage(spark.range(5)).where("id > 1")))
+    assert len(set(folder.glob("scratch-*")) ^ before) == 1
+    assert result.count() == 3
+
+
 def test_outputs_go_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster(spark):
     assert Store(spark).folder.startswith(spark.conf.get(SHARED_FOLDER))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.brute_force.jobs import strategy_entries
 from tests.support import assert_same_rows, land, stored
-from wickline.cli import jobs
+from wickline.jobs import all_jobs
 from wickline.sources.storage import Store
 from wickline.streaming import bars, polls, predictions, runner
 from wickline.streaming.runner import Pace
@@ -54,7 +54,7 @@ def replayed(spark, tables, crash_once, pool, tmp_path_factory):
         def run(*shares):
             for table in INPUTS[name]:
                 land(landing, table, tables[table], shares)
-            return jobs()[name](spark, str(landing), str(out_dir), Pace(files_per_batch=1))
+            return all_jobs()[name](spark, str(landing), str(out_dir), Pace(files_per_batch=1))
 
         # The first stop falls within the indicators' warm-up.
         run(0, 0.015)

@@ -22,7 +22,8 @@ def test_following_a_signal_long_or_flat(spark):
 
 def test_balances_that_differ_by_rounding_keep_the_indicators_order(spark):
     balances = {"BOP": 20_000.000001, "MFI": 20_000.0, "ADOSC": 9.0, "AD": 20_001.0, "OBV": 19_999.999999}
-    summary = spark.createDataFrame([("A", *item) for item in balances.items()], ["symbol", "indicator", "final_balance"])
+    rows = [("A", name, balance) for name, balance in balances.items()]
+    summary = spark.createDataFrame(rows, ["symbol", "indicator", "final_balance"])
     assert [row.indicator for row in trading.best_balances(summary).orderBy("place").collect()] == ["AD", "OBV", "MFI"]
 
 

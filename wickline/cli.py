@@ -1,33 +1,19 @@
 """The command line: one sub-command per job."""
 
 import argparse
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from wickline import plans, streaming
+from wickline.jobs import all_jobs
 from wickline.models.classifier import Boosting
 from wickline.session import build_session
 from wickline.streaming.runner import Pace
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: what the modules of ``plans`` and ``streaming`` list in ``__all__``."""
-    found = {}
-    for package in (plans, streaming):
-        for info in pkgutil.iter_modules(package.__path__):
-            module = importlib.import_module(f"{package.__name__}.{info.name}")
-            found |= {name: getattr(module, name) for name in getattr(module, "__all__", ())}
-    return found
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description="Market-signal analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in all_jobs().items():
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.sampling import SEED
-from wickline.sources.storage import Store, cached
+from wickline.sources.scratch import cached
+from wickline.sources.storage import Store
 
 _MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 500_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.joins import attach
 from wickline.session import group_rows
-from wickline.sources.storage import checkpoint
+from wickline.sources.scratch import checkpoint
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

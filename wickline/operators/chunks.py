@@ -15,11 +15,13 @@ from wickline.functions.scalars import MINUTE_MICROS, floor_micros
 from wickline.operators.bars import collapse_repeats, keep_latest, valid_rows
 from wickline.operators.joins import attach
 from wickline.session import group_rows, task_count
-from wickline.sources.storage import checkpoint
+from wickline.sources.scratch import checkpoint
 
 SLOT_MINUTES = 1024
 _MINUTE = f"({floor_micros('ts', 1)} DIV {MINUTE_MICROS})"
-_SLOT = floor_micros("ts", SLOT_MINUTES)
+_SLOT = f"({floor_micros('ts', SLOT_MINUTES)} DIV {SLOT_MINUTES * MINUTE_MICROS})"
+# Rows find their chunks by eras of 64 slots, so the layout has only a few rows for each chunk.
+_ERA = "shiftright(slot, 6)"
 
 
 @dataclass(frozen=True)
@@ -80,18 +82,8 @@ def split_into_chunks(bars: DataFrame, lookback: int, lookahead: int, with_margi
         "count(*)", f"any(repeats > {size})", "any(stands_still)"
     ).first()
 
-    if flooded:
-        rows = collapse_repeats(rows)
-    placed = attach(
-        rows.withColumn("slot", F.expr(_SLOT)),
-        layout.drop("repeats"),
-        ["symbol", "slot"],
-        "left",
-        spread_by=None,
-        lookup_rows=layout_rows,
-    )
+    placed = _place(collapse_repeats(rows) if flooded else rows, layout, layout_rows)
     keys = ("symbol", "chunk")
-    placed = placed.drop("slot").fillna(0, ["chunk", "first_position"])
     cuts = Cuts(size, margin, bool(any_stands_still), lambda condition: partitioned(placed.where(condition), keys))
     return Chunks(partitioned(placed, keys), keys, cuts)
 
@@ -128,19 +120,34 @@ def census(rows: DataFrame) -> DataFrame:
 
 
 def _layout(slots: DataFrame, size: int, lookback: int, lookahead: int, margin: int) -> DataFrame:
-    """One row per slot and chunk that needs it."""
+    """The slots that each chunk needs, from ``first_slot`` to ``last_slot``, listed under every era that they touch."""
     first_chunk = f"greatest(start - {lookahead}, 0) DIV {size}"
     last_chunk = f"(least(stop + {margin + lookback}, series_length) - 1) DIV {size}"
     moved_in_margin = f"moved AND start >= chunk * {size} - {margin} AND stop <= chunk * {size} - {lookback}"
     return (
-        slots.selectExpr("*", f"explode(sequence({first_chunk}, {last_chunk})) AS chunk")
-        .selectExpr(
-            "*",
-            "min(start) OVER (PARTITION BY symbol, chunk) AS first_position",
-            f"max(chunk * {size} <= {margin} OR {moved_in_margin}) OVER (PARTITION BY symbol, chunk) AS self_contained",
+        slots.withColumn("chunk", F.expr(f"explode(sequence({first_chunk}, {last_chunk}))"))
+        .groupBy("symbol", "chunk", "series_length")
+        .agg(
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
+            F.min("start").alias("first_position"),
+            F.sum("repeats").alias("repeats"),
+            F.expr(f"chunk * {size} > {margin} AND NOT any({moved_in_margin}) AS stands_still"),
+            F.expr(f"collect_set({_ERA}) AS era"),
         )
-        .withColumn("stands_still", F.expr("NOT min(self_contained) OVER (PARTITION BY symbol)"))
-        .select("symbol", "slot", "chunk", "first_position", "series_length", "stands_still", "repeats")
+        .withColumn("stands_still", F.max("stands_still").over(Window.partitionBy("symbol")))
+        .withColumn("era", F.explode("era"))
+    )
+
+
+def _place(rows: DataFrame, layout: DataFrame, layout_rows: int) -> DataFrame:
+    """A copy of each row for every chunk that needs it. A series that is not in the layout is all chunk 0."""
+    timed = rows.withColumn("slot", F.expr(_SLOT)).withColumn("era", F.expr(_ERA))
+    return (
+        attach(timed, layout, ["symbol", "era"], "left", spread_by=None, lookup_rows=layout_rows)
+        .where("chunk IS NULL OR first_slot <= slot AND slot <= last_slot")
+        .select(*rows.columns, "chunk", "first_position", "series_length", "stands_still")
+        .fillna(0, ["chunk", "first_position"])
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.session import broadcast_bytes
-from wickline.sources.storage import checkpoint
+from wickline.sources.scratch import checkpoint
 
 _NARROW_ROW_BYTES = 128
 _SALTS = 64

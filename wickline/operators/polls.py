@@ -13,7 +13,7 @@ from wickline.operators.joins import attach
 from wickline.operators.series import CATALOG
 from wickline.operators.windows import Recipe, add_columns
 from wickline.sources.klines import decode_polls, kline_rows
-from wickline.sources.storage import stage
+from wickline.sources.scratch import stage
 
 FORMING_BAR, LAST_CLOSED_BAR = 0, 1
 CHART_BARS = 50

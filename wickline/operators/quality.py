@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.scalars import MINUTE_MICROS
 from wickline.operators.bars import IS_VALID, KEY, VALUES
 from wickline.operators.series import measure
-from wickline.sources.storage import stage
+from wickline.sources.scratch import stage
 
 
 def quality_report(deliveries: DataFrame, bar_minutes: int = 1, late_minutes: int = 10) -> DataFrame:

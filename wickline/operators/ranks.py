@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.scalars import literal
 from wickline.operators.joins import attach
 from wickline.session import group_rows
-from wickline.sources.storage import checkpoint
+from wickline.sources.scratch import checkpoint
 
 _BIN = "floor(sqrt(inside) * try_divide(value / 2 - low / 2, high / 2 - low / 2))"
 
@@ -50,7 +50,7 @@ def _holds(rank: str) -> str:
 
 
 def _histograms(in_range: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
-    """Cuts ranges into bins, each with its extremes and the number of the group's values ``inside`` and ``below`` it."""
+    """Cuts ranges into bins, each with its extremes and how many values lie ``inside`` and ``below`` it."""
     bins = in_range.groupBy(*keys, "below", F.expr(bin_of_value).alias("bin")).agg(
         F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")
     )

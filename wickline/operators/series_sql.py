@@ -44,7 +44,8 @@ def windowed_sql(bars: str, series: str = "symbol") -> str:
             (lead(close) OVER w - close) / close AS next_return, close - lag(close) OVER w AS change,
             CASE WHEN row_number() OVER w > 1
                 THEN greatest(high, lag(close) OVER w) - least(low, lag(close) OVER w) END AS true_range,
-            sign((high + low + close) / 3 - lag((high + low + close) / 3) OVER w) * (high + low + close) * volume AS flow,
+            sign((high + low + close) / 3 - lag((high + low + close) / 3) OVER w)
+                * (high + low + close) * volume AS flow,
             CASE WHEN high > low THEN ((close - low) - (high - close)) / (high - low) * volume ELSE 0 END AS ad_step,
             CASE WHEN high > low THEN (close - open) / (high - low) ELSE 0 END AS bop,
             (close - open) / (high - low + 1e-9) AS bop_model,
@@ -67,14 +68,16 @@ def windowed_sql(bars: str, series: str = "symbol") -> str:
         FROM shaped WINDOW w AS (PARTITION BY series ORDER BY ts)
     ), beside AS (
         SELECT *, lag(b, 1) OVER w AS b1, lag(b, 2) OVER w AS b2, lag(b, 3) OVER w AS b3
-        FROM (SELECT *, struct_pack(open, high, low, close, white, top, bottom, body, usual, tiny, near) AS b FROM averaged)
+        FROM (SELECT *, struct_pack(open, high, low, close, white, top, bottom, body, usual, tiny, near) AS b
+            FROM averaged)
         WINDOW w AS (PARTITION BY series ORDER BY ts)
     )
     SELECT * EXCLUDE (b, b1, b2, b3),
         ma20 AS middle_band, ma20 + 2 * deviation AS upper_band, ma20 - 2 * deviation AS lower_band,
         CASE WHEN bar_no < 14 THEN NULL WHEN all_flow / 3 < 1 THEN 0 ELSE 100 * (rising_flow / all_flow) END AS mfi,
         IF(bar_no >= 2 AND white AND NOT b1.white AND close > b1.open AND open < b1.close, 100, 0) AS bullish_engulfing,
-        IF(bar_no >= 2 AND b1.white AND NOT white AND open > b1.close AND close < b1.open, -100, 0) AS bearish_engulfing,
+        IF(bar_no >= 2 AND b1.white AND NOT white AND open > b1.close AND close < b1.open, -100, 0)
+            AS bearish_engulfing,
         bullish_engulfing + bearish_engulfing AS engulfing,
         bar_no >= 11 AND body < usual AND below > body AND above < tiny AS hangs,
         bar_no >= 11 AND body < usual AND above > body AND below < tiny AS points_up,
@@ -98,8 +101,10 @@ def windowed_sql(bars: str, series: str = "symbol") -> str:
         CASE WHEN bar_no < 8 OR white IN (b1.white, b2.white, b3.white)
                 OR b1.open NOT BETWEEN b2.bottom - b2.near AND b2.top + b2.near
                 OR b2.open NOT BETWEEN b3.bottom - b3.near AND b3.top + b3.near THEN 0
-            WHEN NOT white AND b1.close > b2.close AND b2.close > b3.close AND open > b1.close AND close < b3.open THEN 100
-            WHEN white AND b1.close < b2.close AND b2.close < b3.close AND open < b1.close AND close > b3.open THEN -100
+            WHEN NOT white AND b1.close > b2.close AND b2.close > b3.close
+                AND open > b1.close AND close < b3.open THEN 100
+            WHEN white AND b1.close < b2.close AND b2.close < b3.close
+                AND open < b1.close AND close > b3.open THEN -100
             ELSE 0 END AS three_line_strike
     FROM beside)"""
 
@@ -120,7 +125,8 @@ def measured_sql(bars: str, series: str = "symbol") -> str:
             ranges + (true_range - ranges) / least(i.bar_no, 14),
             fast + (close - fast) * IF(i.bar_no > 25, 2 / 13, 1 / greatest(i.bar_no - 13, 1)) AS new_fast,
             slow + (close - slow) * IF(i.bar_no > 25, 2 / 27, 1 / (i.bar_no + 1)) AS new_slow,
-            signal_line + (new_fast - new_slow - signal_line) * IF(i.bar_no > 33, 2 / 10, 1 / greatest(i.bar_no - 24, 1)),
+            signal_line + (new_fast - new_slow - signal_line)
+                * IF(i.bar_no > 33, 2 / 10, 1 / greatest(i.bar_no - 24, 1)),
             ad_fast + (ad - ad_fast) / 2,
             ad_slow + (ad - ad_slow) * 2 / 11
         FROM smoothed s JOIN inputs i ON i.series = s.series AND i.bar_no = s.bar_no + 1
@@ -128,7 +134,8 @@ def measured_sql(bars: str, series: str = "symbol") -> str:
         SELECT *,
             CASE WHEN bar_no >= 14 THEN IF(gains + losses = 0, 0, 100 * (gains / (gains + losses))) END AS rsi,
             CASE WHEN bar_no >= 14 THEN ranges END AS atr,
-            CASE WHEN bar_no >= 33 THEN avg(ranges) OVER (PARTITION BY series ORDER BY ts ROWS 19 PRECEDING) END AS mean_atr,
+            CASE WHEN bar_no >= 33
+                THEN avg(ranges) OVER (PARTITION BY series ORDER BY ts ROWS 19 PRECEDING) END AS mean_atr,
             CASE WHEN bar_no >= 33 THEN fast - slow END AS macd,
             CASE WHEN bar_no >= 33 THEN signal_line END AS macd_signal,
             macd - macd_signal AS macd_hist,
@@ -156,7 +163,8 @@ def measured_sql(bars: str, series: str = "symbol") -> str:
         IF(relaxed[3] OR relaxed[4], 1, 0) AS signal_34,
         CASE WHEN relaxed[3] THEN 'Strategy 3' WHEN relaxed[4] THEN 'Strategy 4' ELSE '' END AS trigger_34,
         IF(macd_hist > 0 AND engulfing = 100, 1, 0) AS signal_25,
-        CASE WHEN signal_25 = 0 THEN '' WHEN rsi > 65 THEN 'Strategy 2 + Strategy 5' ELSE 'Strategy 2' END AS trigger_25,
+        CASE WHEN signal_25 = 0 THEN ''
+            WHEN rsi > 65 THEN 'Strategy 2 + Strategy 5' ELSE 'Strategy 2' END AS trigger_25,
         IF(relaxed[2] OR relaxed[4], -1, 0) AS signal_24
     FROM conditions)"""
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wickline.operators.bars import KEY, VALUES, latest_bars
 from wickline.operators.joins import attach
 from wickline.operators.series import Continuation, measure
-from wickline.sources.storage import BarTable, Store, checkpoint, stage
+from wickline.sources.scratch import checkpoint, stage
+from wickline.sources.storage import BarTable, Store
 from wickline.sources.tables import BAR_SCHEMA
 
 _SAME_VALUES = " AND ".join(f"{name} = stored.{name}" for name in VALUES)

@@ -21,7 +21,7 @@ from wickline.functions.formulas import Decayed, Formula, Latest, Rolling, Total
 from wickline.functions.scalars import literal
 from wickline.operators.chunks import Chunks, Cuts
 from wickline.operators.joins import attach
-from wickline.sources.storage import checkpoint
+from wickline.sources.scratch import checkpoint
 
 _NAME = re.compile(r"'[^']*'|\b([a-z_]\w*+)(?!\()")
 _LAG = re.compile(r"(\w+)_lag(\d+)")

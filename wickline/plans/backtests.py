@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.rules import STRATEGIES
+from wickline.jobs import job
 from wickline.operators.scorecards import (
     ACCURACY_TEXT,
     RELAXED_COMBOS,
@@ -26,19 +27,6 @@ from wickline.plans.bars import five_minute_bars, load_bar_files, merge_file_bar
 from wickline.sources.storage import Store
 from wickline.sources.tables import MINUTE_BARS
 
-__all__ = [
-    "backtest_strict_rules",
-    "backtest_relaxed_rules",
-    "backtest_strict_combos",
-    "backtest_relaxed_combos",
-    "research_run",
-    "strategy_scorecard",
-    "rule_accuracy_by_month",
-    "combo_search",
-    "rule_threshold_sweep",
-    "rule_relaxation",
-]
-
 
 def _write_scores(spark: SparkSession, data_dir: str, out_dir: str | None, card: Scorecard, *labels: str) -> DataFrame:
     scores = backtest(MINUTE_BARS.read(spark, data_dir), [card])
@@ -46,26 +34,31 @@ def _write_scores(spark: SparkSession, data_dir: str, out_dir: str | None, card:
     return Store(spark, out_dir, card.name).write(card.name, rows)
 
 
+@job
 def backtest_strict_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes how often each strict rule fires and calls the next bar right, per symbol, to ``strict_rules``."""
     return _write_scores(spark, data_dir, out_dir, STRICT_RULES, "entry_no AS rule_no")
 
 
+@job
 def backtest_relaxed_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes how often each relaxed rule fires and calls the next bar right, per symbol, to ``relaxed_rules``."""
     return _write_scores(spark, data_dir, out_dir, RELAXED_RULES, "entry_no AS rule_no")
 
 
+@job
 def backtest_strict_combos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scores five either-or combinations of the strict rules, per symbol, into ``strict_combos``."""
     return _write_scores(spark, data_dir, out_dir, STRICT_COMBOS)
 
 
+@job
 def backtest_relaxed_combos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scores five either-or combinations of the relaxed rules, per symbol, into ``relaxed_combos``."""
     return _write_scores(spark, data_dir, out_dir, RELAXED_COMBOS)
 
 
+@job
 def research_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads the CSV files, merges them into the archive, and writes all four scorecards to ``scorecards``.
 
@@ -83,11 +76,13 @@ def research_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.read("scorecards")
 
 
+@job
 def strategy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures how often each live strategy is followed by the move that it calls, on 5-minute bars."""
     return score_strategies(five_minute_bars(spark, data_dir), STRATEGIES)
 
 
+@job
 def rule_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows whether the rules' accuracy holds from month to month, over all symbols together."""
     families = [replace(STRICT_RULES, name="strict"), replace(RELAXED_RULES, name="relaxed")]
@@ -95,11 +90,13 @@ def rule_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.withColumnsRenamed({"scorecard": "family", "entry_no": "rule_no"})
 
 
+@job
 def combo_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks all 31 either-or combinations of each family per symbol, crediting each only with its own members."""
     return search_combinations(MINUTE_BARS.read(spark, data_dir))
 
 
+@job
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the volatility-spike rule at 72 settings between its relaxed and its strict form."""
     grid = [
@@ -111,6 +108,7 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_spike_settings(MINUTE_BARS.read(spark, data_dir), grid).drop("tested_bars")
 
 
+@job
 def rule_relaxation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loosens the volatility-spike rule per symbol until it fires on 2 percent of the bars."""
     return relax_spike_rule(MINUTE_BARS.read(spark, data_dir))

@@ -55,8 +55,8 @@ STRATEGY_SCORECARD_SQL = f"""
     FROM {strategy_calls_sql(measured_sql(FIVE_MINUTES_SQL))} GROUP BY symbol, strategy"""
 
 MONTHLY_ACCURACY_SQL = f"""
-    SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month_start, split_part(scorecard, '_', 1) AS family,
-        rule_no, count(DISTINCT symbol) AS symbols, {_SCORES}
+    SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month_start,
+        split_part(scorecard, '_', 1) AS family, rule_no, count(DISTINCT symbol) AS symbols, {_SCORES}
     FROM {_entries_sql(_MEASURED)} WHERE single AND flags[rule_no] AND next_return IS NOT NULL GROUP BY 1, 2, 3"""
 
 COMBINATION_RANKING_SQL = f"""
@@ -65,7 +65,8 @@ COMBINATION_RANKING_SQL = f"""
     FROM (
         SELECT symbol, family, array_to_string(judges, '+') AS members, {_SCORES} FROM (
             SELECT *, judges AS members FROM (
-                SELECT *, unnest([[n FOR n IN range(1, 6) IF bits >> (n - 1) & 1 = 1] FOR bits IN range(1, 32)]) AS judges
+                SELECT *,
+                    unnest([[n FOR n IN range(1, 6) IF bits >> (n - 1) & 1 = 1] FOR bits IN range(1, 32)]) AS judges
                 FROM (
                     SELECT symbol, next_return, unnest(['strict', 'relaxed']) AS family,
                         list_where([1, 2, 3, 4, 5], unnest([strict, relaxed])) AS fired
@@ -80,7 +81,8 @@ THRESHOLD_SWEEP_SQL = f"""
     GROUP BY symbol, atr_pct, volume_pct, rsi_max"""
 
 RELAXATION_SQL = f"""
-    SELECT symbol, tested_bars, step_no, 50 * signal_count >= tested_bars AS reached, signal_count, hits, accuracy FROM (
+    SELECT symbol, tested_bars, step_no, 50 * signal_count >= tested_bars AS reached, signal_count, hits, accuracy
+    FROM (
         SELECT symbol, step_no, count(*) AS tested_bars, {_SPIKE_SCORES} FROM (
             SELECT *, 130 - 4 * step_no AS atr_pct, 150 - 6 * step_no AS volume_pct, 30 + step_no AS rsi_max FROM (
                 SELECT *, CAST(unnest(range(16)) AS INTEGER) AS step_no

@@ -3,33 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.jobs import job
 from wickline.operators.bars import KEY, VALUES, invalid_rows, latest_bars, resample, resample_many
 from wickline.operators.chunks import series_edges
 from wickline.operators.quality import quality_report
 from wickline.operators.series import measure
 from wickline.operators.upkeep import BarArchive
 from wickline.sources.bar_files import latest_exports, loaded_bars, parse_lines, read_csv_lines, rejected_lines
-from wickline.sources.storage import Store, stage
+from wickline.sources.scratch import stage
+from wickline.sources.storage import Store
 from wickline.sources.tables import BAR_CSV_LINES, MINUTE_BARS
 
-__all__ = [
-    "import_csv_files",
-    "load_bar_files",
-    "bar_file_rejects",
-    "merge_bar_files",
-    "clean_bars",
-    "bar_quality_report",
-    "resample_5min",
-    "resample_timeframes",
-    "series_head_and_tail",
-]
-
 
 def five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as 5-minute bars, staged for the jobs that go on to measure them."""
     return stage(resample(latest_bars(MINUTE_BARS.read(spark, data_dir)), 5).drop("minute_count"))
 
 
+@job
 def import_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turns a folder of exported CSV files into the input tables ``bar_csv_lines`` and ``minute_bars``."""
     store = Store(spark, out_dir, "import_csv_files")
@@ -38,6 +29,7 @@ def import_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.write(MINUTE_BARS.file_name, bars.withColumn("received_at", F.expr("ts + INTERVAL 1 MINUTE")))
 
 
+@job
 def load_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads exported CSV lines into the table ``file_bars``, and sets bad lines aside in ``rejected_lines``."""
     store = Store(spark, out_dir, "load_bar_files")
@@ -46,6 +38,7 @@ def load_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store.write("file_bars", loaded_bars(parsed))
 
 
+@job
 def bar_file_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lists the CSV lines that cannot be loaded in ``rejected_lines``, each with the first reason that applies."""
     parsed = stage(parse_lines(BAR_CSV_LINES.read(spark, data_dir)).drop("ts", *VALUES))
@@ -60,12 +53,14 @@ def merge_file_bars(store: Store, data_dir: str, file_bars: DataFrame) -> DataFr
     return archive.merge(latest_exports(file_bars))
 
 
+@job
 def merge_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upserts exported bars into the stored archive ``bars``, and tells for every bar what the merge did to it."""
     store = Store(spark, out_dir, "merge_bar_files")
     return merge_file_bars(store, data_dir, load_bar_files(spark, data_dir, store.folder))
 
 
+@job
 def clean_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes each bar's latest valid delivery, numbered, to ``clean_bars``, and invalid ones to ``invalid_bars``."""
     store = Store(spark, out_dir, "clean_bars")
@@ -74,22 +69,26 @@ def clean_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return store.write("clean_bars", measure(deliveries, ["bar_no", *VALUES]))
 
 
+@job
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports each symbol's invalid, superseded and late deliveries, and the span and gaps of its bars."""
     return quality_report(MINUTE_BARS.read(spark, data_dir))
 
 
+@job
 def resample_5min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the 5-minute bars that strategies and models use to ``bars_5min``."""
     bars = resample(latest_bars(MINUTE_BARS.read(spark, data_dir)), 5)
     return Store(spark, out_dir, "resample_5min").write("bars_5min", bars)
 
 
+@job
 def resample_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds 15-minute, hourly, 4-hour and daily bars in one pass."""
     return resample_many(latest_bars(MINUTE_BARS.read(spark, data_dir)), [15, 60, 240, 1440])
 
 
+@job
 def series_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previews every series by its first 5 and its latest 50 bars."""
     edges = series_edges(MINUTE_BARS.read(spark, data_dir), head=5, tail=50)

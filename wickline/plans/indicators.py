@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.indicators import INDICATORS
+from wickline.jobs import job
 from wickline.operators.bars import KEY, VALUES, latest_bars
 from wickline.operators.quality import restart_drift
 from wickline.operators.series import measure
@@ -11,22 +12,6 @@ from wickline.plans.bars import five_minute_bars
 from wickline.sources.storage import Store
 from wickline.sources.tables import LIVE_BARS, MINUTE_BARS
 
-__all__ = [
-    "forward_returns",
-    "moving_averages",
-    "bollinger_bands",
-    "rsi_14",
-    "atr_14",
-    "macd_lines",
-    "on_balance_volume",
-    "ad_oscillator",
-    "money_flow_index",
-    "balance_of_power",
-    "indicator_table",
-    "refresh_indicators",
-    "fetch_window_drift",
-]
-
 _AVERAGES = ("ma5", "ma20", "volume_ma20", "upper_band", "lower_band")
 _MOMENTUM = ("rsi", "atr", "mean_atr", "macd", "macd_signal", "macd_hist")
 _VOLUME_FLOW = ("obv", "ad", "adosc", "mfi", "bop")
@@ -34,69 +19,82 @@ _VOLUME_FLOW = ("obv", "ad", "adosc", "mfi", "bop")
 _FETCH_BARS = 1000
 
 
+@job
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each bar the return to the next close, by which all signals are judged."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["close", "next_ts", "next_close", "next_return"])
 
 
+@job
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean close of 5 and 20 bars, and the mean volume of 20."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["ma5", "ma20", "volume_ma20"])
 
 
+@job
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean close of 20 bars, plus and minus two standard deviations."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["middle_band", "upper_band", "lower_band"])
 
 
+@job
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["rsi"])
 
 
+@job
 def atr_14(spark: SparkSession, data_dir: str) -> DataFrame:
     """True range, its smoothed 14-bar average and the 20-bar mean of that, which show volatility spikes."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["true_range", "atr", "mean_atr"])
 
 
+@job
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12/26 MACD line, its 9-bar signal line and the histogram."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["macd", "macd_signal", "macd_hist"])
 
 
+@job
 def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of volume, signed by the move of the close."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["obv"])
 
 
+@job
 def ad_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulation/distribution line and its 3/10 oscillator."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["ad", "adosc"])
 
 
+@job
 def money_flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar money flow index."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["mfi"])
 
 
+@job
 def balance_of_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance of power, in the volume study's form and in the models' padded form."""
     bars = latest_bars(MINUTE_BARS.read(spark, data_dir))
     return bars.selectExpr(*KEY, *(f"{INDICATORS[name]} AS {name}" for name in ("bop", "bop_model")))
 
 
+@job
 def indicator_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the 5-minute bars with every price and volume indicator to ``indicator_table``."""
     enriched = measure(five_minute_bars(spark, data_dir), [*VALUES, *_AVERAGES, *_MOMENTUM, *_VOLUME_FLOW])
     return Store(spark, out_dir, "indicator_table").write("indicator_table", enriched)
 
 
+@job
 def refresh_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Brings the stored table ``indicators`` up to date with one folder's load of new, late and revised bars."""
     table = IndicatorTable(Store(spark, out_dir, "refresh_indicators"))
     return table.apply(MINUTE_BARS.read(spark, data_dir), load=str(data_dir))
 
 
+@job
 def fetch_window_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how indicators restarted on a 1,000-bar fetch differ from the full-history values that models learn."""
     return restart_drift(LIVE_BARS.read(spark, data_dir), ["rsi", "atr", "obv", "ad"], _FETCH_BARS)

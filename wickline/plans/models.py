@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.features import MODEL_24, MODEL_25, MODELS, ModelSpec
+from wickline.jobs import job
 from wickline.models.classifier import Boosting, SignalModel
 from wickline.models.per_symbol import fit_per_symbol, score_per_symbol
 from wickline.models.training import (
@@ -22,23 +23,10 @@ from wickline.operators.bars import KEY
 from wickline.operators.joins import attach
 from wickline.operators.sampling import split_then_balance, undersample
 from wickline.plans.bars import five_minute_bars
-from wickline.sources.storage import Store, stage
+from wickline.sources.scratch import stage
+from wickline.sources.storage import Store
 from wickline.sources.tables import LIVE_BARS
 
-__all__ = [
-    "features_24",
-    "features_25",
-    "balanced_set_24",
-    "balanced_set_25",
-    "train_model_24",
-    "train_model_25",
-    "train_model_25_time_split",
-    "walk_forward_model_24",
-    "train_models_per_symbol",
-    "score_saved_models",
-    "model_feature_importance",
-]
-
 _FOLDS = 5
 # A symbol needs this many training rows of each class for a model of its own.
 _MIN_CLASS_ROWS = 10
@@ -52,12 +40,14 @@ def _write_features(store: Store, name: str, rows: DataFrame, spec: ModelSpec) -
     return store.write(f"{name}_{spec.key}", rows.select(*KEY, *spec.features, "target"))
 
 
+@job
 def features_24(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the bearish model's table, ``features_24``: 14 measures at three lags, and the next bar's 2+4 signal."""
     store = Store(spark, out_dir, "features_24")
     return _write_features(store, "features", _training_table(spark, data_dir, MODEL_24), MODEL_24)
 
 
+@job
 def features_25(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the bullish model's table, ``features_25``: 11 features, and the next bar's 2+5 signal."""
     store = Store(spark, out_dir, "features_25")
@@ -71,12 +61,14 @@ def _write_balanced_set(store: Store, data_dir: str, spec: ModelSpec) -> DataFra
     return table
 
 
+@job
 def balanced_set_24(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Splits the bearish table by time into ``test_rows_24`` and, balanced one to one, ``train_rows_24``."""
     table = _write_balanced_set(Store(spark, out_dir, "balanced_set_24"), data_dir, MODEL_24)
     return table.selectExpr(*KEY, "target", "split = 'test' AS is_test", "split = 'train' AS in_training")
 
 
+@job
 def balanced_set_25(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Balances the bullish table one to three, then shuffles it into ``train_rows_25`` and ``test_rows_25``."""
     table = _write_balanced_set(Store(spark, out_dir, "balanced_set_25"), data_dir, MODEL_25)
@@ -90,6 +82,7 @@ def _train_and_test(store: Store, table: DataFrame, spec: ModelSpec, boosting: B
     return write_evaluation(store, spec.name, predictions)
 
 
+@job
 def train_model_24(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -98,6 +91,7 @@ def train_model_24(
     return _train_and_test(Store(spark, out_dir, "train_model_24"), table, MODEL_24, boosting)
 
 
+@job
 def train_model_25(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -108,6 +102,7 @@ def train_model_25(
     return others.unionByName(tested.withColumn("split", F.lit("test")), allowMissingColumns=True)
 
 
+@job
 def train_model_25_time_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -116,6 +111,7 @@ def train_model_25_time_split(
     return _train_and_test(Store(spark, out_dir, "train_model_25_time_split"), table, MODEL_25, boosting)
 
 
+@job
 def walk_forward_model_24(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -135,6 +131,7 @@ def walk_forward_model_24(
     return write_evaluation(store, "walk_forward", with_predicted(scored, MODEL_24), by=("fold",))
 
 
+@job
 def train_models_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trains a bullish model for each symbol with enough signals, and scores that symbol's latest fifth.
 
@@ -186,6 +183,7 @@ def both_models_scorer(store: Store, data_dir: str) -> Callable[[DataFrame], Dat
     return score
 
 
+@job
 def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scores every bar of the live feed with both saved models, beside what came next, into ``batch_scores``."""
     store = Store(spark, out_dir, "score_saved_models")
@@ -194,6 +192,7 @@ def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.write("batch_scores", scored.selectExpr(*KEY, *targets, "p_signal_24", "p_signal_25"))
 
 
+@job
 def model_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranks each model's features by their share of the gain of its splits."""
     models = saved_models(Store(spark, out_dir, "model_feature_importance"), data_dir, MODELS)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.jobs import job
 from wickline.operators.bars import KEY
 from wickline.operators.scorecards import prioritize_patterns, score_patterns
 from wickline.operators.series import measure
@@ -9,60 +10,57 @@ from wickline.operators.signals import PATTERN_COLUMNS, pattern_rows
 from wickline.sources.storage import Store
 from wickline.sources.tables import MINUTE_BARS
 
-__all__ = [
-    "engulfing_patterns",
-    "hammer_patterns",
-    "single_candle_patterns",
-    "piercing_patterns",
-    "star_patterns",
-    "three_line_strike",
-    "pattern_signals",
-    "pattern_scorecard",
-    "pattern_priority_list",
-]
-
 
+@job
 def engulfing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds candles whose body swallows the opposite-coloured body before it."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["engulfing", "bullish_engulfing", "bearish_engulfing"])
 
 
+@job
 def hammer_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds small bodies with one long shadow: hammer, hanging man, inverted hammer and shooting star."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["hammer", "hanging_man", "inverted_hammer", "shooting_star"])
 
 
+@job
 def single_candle_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds dragonfly doji, gravestone doji and long line candles."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["dragonfly_doji", "gravestone_doji", "long_line"])
 
 
+@job
 def piercing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the two-bar reversals piercing line and dark cloud cover."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["piercing_line", "dark_cloud_cover"])
 
 
+@job
 def star_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the three-bar reversals morning star, evening star and evening doji star."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["morning_star", "evening_star", "evening_doji_star"])
 
 
+@job
 def three_line_strike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds three steps in one direction that a fourth bar undoes at once."""
     return measure(MINUTE_BARS.read(spark, data_dir), ["code"], {"code": "three_line_strike"})
 
 
+@job
 def pattern_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every find of the 15 patterns, with the direction that it calls, to ``pattern_signals``."""
     finds = pattern_rows(measure(MINUTE_BARS.read(spark, data_dir), PATTERN_COLUMNS), KEY).where("code != 0")
     return Store(spark, out_dir, "pattern_signals").write("pattern_signals", finds)
 
 
+@job
 def pattern_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, per symbol, how often each pattern calls the next bar right."""
     return score_patterns(MINUTE_BARS.read(spark, data_dir))
 
 
+@job
 def pattern_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders the patterns by the accuracy each adds, so that a bar with conflicting ones gets one prediction."""
     return prioritize_patterns(MINUTE_BARS.read(spark, data_dir))

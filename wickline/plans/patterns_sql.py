@@ -8,7 +8,8 @@ _WINDOWED = windowed_sql(MINUTES_SQL)
 def pattern_rows_sql(windowed: str) -> str:
     """A row per bar and pattern, found or not."""
     return f"""(
-    SELECT *, IF(pattern = 'GravestoneDoji', -code, code) // 100 AS signal, ['DOWN', 'NONE', 'UP'][signal + 2] AS direction
+    SELECT *, IF(pattern = 'GravestoneDoji', -code, code) // 100 AS signal,
+        ['DOWN', 'NONE', 'UP'][signal + 2] AS direction
     FROM {windowed} UNPIVOT (code FOR pattern IN (
         hammer AS Hammer, hanging_man AS HangingMan, inverted_hammer AS InvertedHammer, shooting_star AS ShootingStar,
         bullish_engulfing AS BullishEngulfing, bearish_engulfing AS BearishEngulfing, piercing_line AS PiercingLine,

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.jobs import job
 from wickline.operators.polls import FORMING_BAR, chart_rows, coverage, latest_usable_polls
 from wickline.sources.klines import decode_polls, kline_rows, unusable_polls, usable_polls
-from wickline.sources.storage import Store, cached
+from wickline.sources.scratch import cached
+from wickline.sources.storage import Store
 from wickline.sources.tables import KLINE_POLLS
 
-__all__ = ["decode_klines", "dashboard_snapshot", "poll_coverage"]
-
 
+@job
 def decode_klines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every usable poll's bars to ``klines``, and sets the other polls aside in ``rejected_polls``."""
     store = Store(spark, out_dir, "decode_klines")
@@ -20,12 +21,14 @@ def decode_klines(spark: SparkSession, data_dir: str, out_dir: str | None = None
         return store.write("klines", klines.drop("bars_after"))
 
 
+@job
 def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replaces ``dashboard_snapshot``, the table behind the charts: the last 50 bars of each symbol's latest poll."""
     charts = chart_rows(latest_usable_polls(KLINE_POLLS.read(spark, data_dir)))
     return Store(spark, out_dir, "dashboard_snapshot").write("dashboard_snapshot", charts)
 
 
+@job
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audits the polling: failed polls, bars tested twice, and bars never tested, whose signals were lost."""
     return coverage(decode_polls(KLINE_POLLS.read(spark, data_dir)))

@@ -22,7 +22,8 @@ KLINES_SQL = f"""
                     SELECT DISTINCT poll_id, symbol, polled_at, json_extract(try_cast(payload AS JSON), '$[*]') AS parts
                     FROM kline_polls WHERE NOT regexp_matches(payload, ',\\s*]')))))
     QUALIFY klines >= 2 AND bool_and(
-        (json_array_length(kline) = 12 AND millis % 1 = 0 AND rises AND {VALID_SQL}) IS TRUE) OVER (PARTITION BY poll_id)"""
+        (json_array_length(kline) = 12 AND millis % 1 = 0 AND rises AND {VALID_SQL}) IS TRUE
+    ) OVER (PARTITION BY poll_id)"""
 
 TESTED_BARS_SQL = f"(SELECT * FROM {measured_sql(f'({KLINES_SQL})', 'poll_id')} WHERE bars_after = 1)"
 
@@ -31,7 +32,8 @@ _LATEST_POLLS = f"""(SELECT * FROM ({KLINES_SQL})
 
 CHART_ROWS_SQL = f"""
     SELECT *, IF(trigger_34 || trigger_25 != '', 1.005 * close, NULL) AS marker_price FROM (
-        SELECT symbol, ts, open, high, low, close, volume, is_forming, rsi, atr, mean_atr, volume_ma20, macd, macd_signal,
+        SELECT symbol, ts, open, high, low, close, volume, is_forming,
+            rsi, atr, mean_atr, volume_ma20, macd, macd_signal,
             IF(bars_after = 1, trigger_34, '') AS trigger_34, IF(bars_after = 1, trigger_25, '') AS trigger_25
         FROM {measured_sql(_LATEST_POLLS)} WHERE bars_after < 50)"""
 

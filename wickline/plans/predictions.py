@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.jobs import job
 from wickline.operators import metrics, predictions
 from wickline.operators.series import measure
-from wickline.sources.storage import Store, stage
+from wickline.sources.scratch import stage
+from wickline.sources.storage import Store
 from wickline.sources.tables import LIVE_BARS, PENDING_PREDICTIONS, PREDICTION_CALLS
 
-__all__ = ["prediction_log", "prediction_hit_rate", "resolve_predictions", "confusion_matrix", "classification_report"]
-
 
+@job
 def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logs each directional call with its return and hit, in ``prediction_log_csv``, summed up in ``hit_rate``."""
     store = Store(spark, out_dir, "prediction_log")
@@ -20,11 +21,13 @@ def prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return log
 
 
+@job
 def prediction_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of each symbol's logged calls."""
     return predictions.hit_rates(PREDICTION_CALLS.read(spark, data_dir), by=["symbol"])
 
 
+@job
 def resolve_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settles waiting predictions against their bar's close and the next, into ``settled_predictions``.
 
@@ -38,11 +41,13 @@ def resolve_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.write("settled_predictions", predictions.settled(matched))
 
 
+@job
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts each symbol's calls by actual and predicted direction, empty cells included."""
     return metrics.confusion_matrix(predictions.call_outcomes(PREDICTION_CALLS.read(spark, data_dir)), by=["symbol"])
 
 
+@job
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per symbol and direction, with accuracy and the macro and weighted means."""
     return metrics.classification_report(confusion_matrix(spark, data_dir), by=["symbol"])

@@ -28,7 +28,8 @@ HIT_RATES_SQL = f"""
 
 CONFUSION_MATRIX_SQL = """
     WITH used AS (
-        SELECT symbol, call_id, ['DOWN', 'NONE', 'UP'][sign(close_now - close_prev) + 2] AS actual, prediction AS predicted
+        SELECT symbol, call_id, ['DOWN', 'NONE', 'UP'][sign(close_now - close_prev) + 2] AS actual,
+            prediction AS predicted
         FROM prediction_calls
         WHERE prediction IN ('UP', 'DOWN', 'NONE')
             AND isfinite(close_now) AND isfinite(close_prev) AND close_now > 0 AND close_prev > 0

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.rules import LOGGING_STRATEGIES
 from wickline.functions.scalars import is_finite, local_time
+from wickline.jobs import job
 from wickline.operators.bars import KEY
 from wickline.operators.chunks import series_edges
 from wickline.operators.joins import attach
@@ -12,6 +13,7 @@ from wickline.operators.polls import CHART_BARS, measure_bar
 from wickline.operators.series import measure
 from wickline.operators.signals import strategy_columns, strategy_entries
 from wickline.sources.klines import decode_polls, usable_polls
+from wickline.sources.scratch import cached
 from wickline.sources.signal_log import (
     ENTRY_COLUMNS,
     SignalLog,
@@ -20,23 +22,15 @@ from wickline.sources.signal_log import (
     readable_entries,
     unreadable_entries,
 )
-from wickline.sources.storage import Store, cached
+from wickline.sources.storage import Store
 from wickline.sources.tables import KLINE_POLLS, LIVE_BARS, SIGNAL_HISTORY
 
-__all__ = [
-    "read_signal_history",
-    "append_signal_log",
-    "export_signal_csv",
-    "compact_signal_log",
-    "backfill_signal_log",
-    "history_in_range",
-]
-
 # Entries that agree in these columns record the same signal, whatever their prices.
 _SAME_SIGNAL = [*KEY, "signal_type", "trigger_text"]
 _LOGGED_COLUMNS = ["close", *strategy_columns(LOGGING_STRATEGIES)]
 
 
+@job
 def read_signal_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reads the history, whose writers mixed time zones, and sets what it cannot aside in ``unreadable_signals``."""
     history = SIGNAL_HISTORY.read(spark, data_dir)
@@ -44,6 +38,7 @@ def read_signal_history(spark: SparkSession, data_dir: str, out_dir: str | None
     return readable_entries(history).selectExpr(*KEY, f"{local_time('ts')} AS local_time", *ENTRY_COLUMNS[2:])
 
 
+@job
 def append_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Appends the 3+4 and 2+5 signals of every poll to ``signal_log``, each once, and returns the whole log."""
     log = SignalLog(Store(spark, out_dir, "append_signal_log"))
@@ -54,6 +49,7 @@ def append_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return log.read().drop("poll_id")
 
 
+@job
 def export_signal_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports the history to ``signal_log_csv`` without loss, and returns what reads back from the files."""
     store = Store(spark, out_dir, "export_signal_csv")
@@ -61,6 +57,7 @@ def export_signal_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_exported_entries(store)
 
 
+@job
 def compact_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes each signal once to ``compact_signal_log``, with how often and at which prices it was logged."""
     price = F.expr(f"IF({is_finite('price')}, price, NULL)")
@@ -72,6 +69,7 @@ def compact_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Store(spark, out_dir, "compact_signal_log").write("compact_signal_log", signals)
 
 
+@job
 def backfill_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replays 3+4 and 2+5 over the live feed, and adds and returns the signals that ``signal_log`` lacks."""
     log = SignalLog(Store(spark, out_dir, "backfill_signal_log"))
@@ -80,6 +78,7 @@ def backfill_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None
     return log.append_missing(replayed, _SAME_SIGNAL).select(*ENTRY_COLUMNS)
 
 
+@job
 def history_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged signals that fall within their symbol's chart, its last 50 bars."""
     charts = series_edges(LIVE_BARS.read(spark, data_dir), head=0, tail=CHART_BARS)

@@ -3,26 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.volume import MFI_QUANTILES, VOLUME_INDICATORS, volume_signal_formulas
+from wickline.jobs import job
 from wickline.operators import trading
 from wickline.operators.bars import KEY, VALUES
 from wickline.operators.ranks import approximate_quantiles
 from wickline.operators.sampling import in_last_part
 from wickline.operators.series import measure
-from wickline.sources.storage import Store, stage
+from wickline.sources.scratch import stage
+from wickline.sources.storage import Store
 from wickline.sources.tables import MINUTE_BARS
 
-__all__ = [
-    "volume_study",
-    "mfi_thresholds",
-    "mfi_thresholds_approx",
-    "volume_signals",
-    "mfi_signals_past_only",
-    "position_state",
-    "trade_log",
-    "equity_summary",
-    "equity_curve",
-]
-
 _INDICATORS = [name.lower() for name in VOLUME_INDICATORS]
 _SIGNALS = [f"signal_{name}" for name in _INDICATORS]
 
@@ -32,6 +22,7 @@ def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.apply_mfi_thresholds(measured, trading.fit_mfi_thresholds(measured))
 
 
+@job
 def volume_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the whole study, and returns the three signals with the best final balance for each symbol.
 
@@ -46,21 +37,25 @@ def volume_study(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return trading.best_balances(store.write("balances", trading.balances(signals)))
 
 
+@job
 def mfi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's buy and sell thresholds: the exact 20% and 80% quantiles of its money flow index."""
     return trading.fit_mfi_thresholds(stage(measure(MINUTE_BARS.read(spark, data_dir), ["mfi"])))
 
 
+@job
 def mfi_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money flow thresholds from a single pass, off by under 0.1 percent in rank."""
     return approximate_quantiles(measure(MINUTE_BARS.read(spark, data_dir), ["mfi"]), "mfi", MFI_QUANTILES)
 
 
+@job
 def volume_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five signals, given on every third bar. The money flow thresholds know the whole series, so look ahead."""
     return _signals(spark, data_dir).select(*KEY, *_SIGNALS)
 
 
+@job
 def mfi_signals_past_only(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Money flow signals on each series' last fifth, from ``past_mfi_thresholds`` fitted on the bars before it."""
     formulas = volume_signal_formulas() | {"is_later": in_last_part("bar_no", "bar_no + bars_after + 1")}
@@ -71,21 +66,25 @@ def mfi_signals_past_only(spark: SparkSession, data_dir: str, out_dir: str | Non
     return signals.selectExpr(*KEY, "mfi", *MFI_QUANTILES, "signal_mfi AS signal")
 
 
+@job
 def position_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each volume strategy is long or flat after every bar."""
     return trading.positions(_signals(spark, data_dir))
 
 
+@job
 def trade_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every buy and sell of the volume strategies, and the return of each sell, to ``trades``."""
     return Store(spark, out_dir, "trade_log").write("trades", trading.trades(_signals(spark, data_dir)))
 
 
+@job
 def equity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final balance and the trade counts of each volume strategy, per symbol."""
     return trading.balances(_signals(spark, data_dir))
 
 
+@job
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily value of each volume strategy, with its running peak and a buy-and-hold comparison."""
     return trading.daily_equity(_signals(spark, data_dir))

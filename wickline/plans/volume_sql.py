@@ -39,7 +39,8 @@ MFI_THRESHOLDS_SQL = f"""
     SELECT symbol, count(mfi) AS value_count, {_THRESHOLDS} FROM {windowed_sql(MINUTES_SQL)} GROUP BY symbol"""
 
 PAST_ONLY_SIGNALS_SQL = f"""
-    WITH bars AS (SELECT *, bars_after < ceil((bar_no + bars_after + 1) / 5) AS is_later FROM {windowed_sql(MINUTES_SQL)})
+    WITH bars AS (
+        SELECT *, bars_after < ceil((bar_no + bars_after + 1) / 5) AS is_later FROM {windowed_sql(MINUTES_SQL)})
     SELECT symbol, ts, mfi, mfi_low, mfi_high, {_MFI_SIGNAL} AS signal
     FROM bars LEFT JOIN (SELECT symbol, {_THRESHOLDS} FROM bars WHERE NOT is_later GROUP BY symbol) USING (symbol)
     WHERE is_later AND bar_no > 0 AND bar_no % 3 = 0"""

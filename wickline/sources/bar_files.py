@@ -11,7 +11,7 @@ from wickline.functions.scalars import is_finite, matches, parse_decimal, parse_
 from wickline.operators.bars import IS_VALID, KEY, VALUES
 from wickline.operators.joins import attach
 from wickline.session import fill_cores
-from wickline.sources.storage import stage
+from wickline.sources.scratch import stage
 
 # The header name of each column that a file must have.
 _HEADER_NAMES = {"ts": "timestamp", **{name: name for name in VALUES}}
@@ -36,10 +36,12 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A file's name up to the first underscore or its extension is its symbol. Later files get greater ids.
     """
+    # Spark reports names percent-encoded, with a plus sign standing for itself.
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     lines = stage(
         spark.read.text(str(path), pathGlobFilter="*.csv*", recursiveFileLookup=True).select(
             F.col("value").alias("line_text"),
-            F.regexp_extract("_metadata.file_name", r"^(.*?)(_|\.csv)", 1).alias("symbol"),
+            F.regexp_extract(file_name, r"^(.*?)(_|\.csv)", 1).alias("symbol"),
             "_metadata.file_path",
             "_metadata.file_modification_time",
             "_metadata.file_block_start",

@@ -1,8 +1,6 @@
 """Where jobs put their results: plain Parquet and CSV folders on shared storage, written so that a retry is safe."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -26,14 +25,15 @@ _CSV_OPTIONS = {
 _CSV_FILE_ROWS = 500_000
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -44,31 +44,6 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Computes a large result once, into a new table in the shared folder that lasts as long as the application."""
-    scratch = Store(rows.sparkSession, label="scratch")
-    staged = scratch.write("rows", rows)
-    file_system, location = _locate(rows.sparkSession, scratch.folder)
-    file_system.deleteOnExit(location)
-    return staged
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Computes a small result once, into a reliable checkpoint in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keeps rows in the executors' cache for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """Times and measurements hardly repeat, and building dictionaries of them would double the cost of a write."""
     plain = [name for name, kind in rows.dtypes if kind in ("double", "timestamp", "bigint")]
@@ -108,16 +83,13 @@ class Store:
         _parquet_writer(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Builds and writes a table, unless an earlier run has finished it."""
-        return self.read(name) if self.is_complete(name) else self.write(name, build())
-
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Adds rows to a table and returns them as stored.
 
         Each append has a folder of its own, so writers cannot disturb each other. A named part is added only once.
         """
-        return self.write_once(f"{name}/part={part or uuid.uuid4().hex}", lambda: rows)
+        folder = f"{name}/part={part or uuid.uuid4().hex}"
+        return self.read(folder) if self.is_complete(folder) else self.write(folder, rows)
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Writes UTF-8 CSV files with a header, in place of an earlier export."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.features import FEATURE_FORMULAS, FIRST_COMPLETE_BAR, MODELS, feature_names
 from wickline.functions.rules import STRATEGIES
+from wickline.jobs import job
 from wickline.operators.bars import KEY
 from wickline.operators.series import Continuation
 from wickline.operators.signals import strategy_columns, strategy_entries
@@ -13,8 +14,6 @@ from wickline.sources.tables import BAR_SCHEMA, LIVE_BARS, MINUTE_BARS
 from wickline.streaming.feed import close_bars, continue_series, measure_feed
 from wickline.streaming.runner import Batch, Output, Pace, run_stream
 
-__all__ = ["stream_closed_bars", "stream_indicators", "stream_signals", "stream_minutes_to_signals", "stream_scores"]
-
 _CLOSED_BARS = Output("closed_bars", f"{BAR_SCHEMA}, minute_count bigint")
 _SIGNALLED_BARS = Output("signalled_bars", _CLOSED_BARS.schema)
 _ENRICHED_BARS = Output(
@@ -38,6 +37,7 @@ def _record_signals(measured: DataFrame, output: Output, batch: Batch) -> None:
     batch.log_signals(signals.withColumnRenamed("strategy", "source"))
 
 
+@job
 def stream_closed_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -51,6 +51,7 @@ def stream_closed_bars(
     return _CLOSED_BARS.read(store)
 
 
+@job
 def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Appends each new bar of the feed with its indicators and candle codes over the whole series so far."""
     store = Store(spark, out_dir, "stream_indicators")
@@ -63,6 +64,7 @@ def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _ENRICHED_BARS.read(store)
 
 
+@job
 def stream_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Tests the three strategies on each new bar of the feed, and logs every signal exactly once."""
     store = Store(spark, out_dir, "stream_signals")
@@ -74,6 +76,7 @@ def stream_signals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _FEED_SIGNALS.read(store)
 
 
+@job
 def stream_minutes_to_signals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -89,6 +92,7 @@ def stream_minutes_to_signals(
     return _MINUTE_SIGNALS.read(store)
 
 
+@job
 def stream_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Scores each new bar of the feed, past the warm-up, with both saved models."""
     store = Store(spark, out_dir, "stream_scores")

@@ -7,6 +7,7 @@ from wickline.functions.scalars import DAY_MINUTES, MINUTE_MICROS, floor_micros
 from wickline.operators.bars import IS_VALID, KEY, VALUES, latest_bars, resample, valid_rows
 from wickline.operators.joins import attach
 from wickline.operators.series import Continuation
+from wickline.sources.scratch import stage
 from wickline.sources.tables import DELIVERY_SCHEMA
 from wickline.streaming.runner import Batch, Output
 
@@ -76,12 +77,12 @@ def _first_later_landing(order: str, *groups: str) -> Column:
 
 def continue_series(bars: DataFrame, series: Continuation, batch: Batch) -> DataFrame:
     """Measures a batch's new bars from the remembered end of each series, and remembers the new ends."""
-    measured = batch.stage("measured", series.measure(bars, batch.recall("series_ends")))
+    measured = stage(series.measure(bars, batch.recall("series_ends")))
     batch.remember("series_ends", series.history(measured))
     return measured.where("is_new")
 
 
 def measure_feed(deliveries: DataFrame, series: Continuation, batch: Batch) -> DataFrame:
     """Measures the bars that a batch of deliveries adds to their series. Repeats and overtaken bars add nothing."""
-    accepted = batch.stage("accepted", accept_in_order(deliveries, batch.recall("series_ends")))
+    accepted = stage(accept_in_order(deliveries, batch.recall("series_ends")))
     return continue_series(accepted, series, batch)

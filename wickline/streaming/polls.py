@@ -6,25 +6,18 @@ from pyspark.sql import functions as F
 from wickline.functions.features import FEATURE_FORMULAS, FIRST_COMPLETE_BAR, MODEL_24, MODEL_25
 from wickline.functions.rules import SIGNAL_TYPES, STRATEGY_25, STRATEGY_34, Strategy
 from wickline.functions.scalars import local_time, percent_text
+from wickline.jobs import job
 from wickline.operators.bars import KEY, VALUES
 from wickline.operators.polls import FORMING_BAR, measure_bar
 from wickline.operators.signals import PATTERN_COLUMNS, RULE_COLUMNS, family_rows, pattern_rows, rule_entries
 from wickline.plans.models import saved_models
 from wickline.sources.klines import decode_polls, kline_rows, unusable_polls, usable_polls
+from wickline.sources.scratch import cached, stage
 from wickline.sources.signal_log import SignalLog, export_entries
-from wickline.sources.storage import BarTable, Store, cached
+from wickline.sources.storage import BarTable, Store
 from wickline.sources.tables import BAR_SCHEMA, KLINE_POLLS
 from wickline.streaming.runner import Batch, Handler, Output, Pace, run_stream
 
-__all__ = [
-    "live_strategy_34",
-    "live_strategy_25",
-    "live_strategy_24",
-    "live_pattern_scan",
-    "live_rule_alerts",
-    "stream_poll_upsert",
-]
-
 _TESTED_BAR = ["poll_id", *KEY]
 _TESTED_BAR_SCHEMA = "poll_id bigint, symbol string, ts timestamp"
 _VERDICT_SCHEMA = "bullish_combined int, trigger_text string"
@@ -50,13 +43,13 @@ _RULE_ALERTS = Output(
 )
 
 
-def _watch_polls(store: Store, job: str, data_dir: str, pace: Pace, handle: Handler) -> None:
+def _watch_polls(store: Store, name: str, data_dir: str, pace: Pace, handle: Handler) -> None:
     """Hands each batch's usable polls to the handler, leaving out those that an earlier batch held.
 
     Unusable polls are set aside in ``unusable_polls``. A poll can land again at any time, so no watermark could
     bound the ids to remember. They are kept in a table, of which a batch reads only the range of its own ids.
     """
-    seen = Output(f"streams/{job}/seen_polls", "poll_id bigint, batch_no bigint")
+    seen = Output(f"streams/{name}/seen_polls", "poll_id bigint, batch_no bigint")
 
     def handle_new(polls: DataFrame, batch: Batch) -> None:
         with cached(decode_polls(polls)) as decoded:
@@ -68,7 +61,7 @@ def _watch_polls(store: Store, job: str, data_dir: str, pace: Pace, handle: Hand
             batch.append(_UNUSABLE_POLLS, unusable_polls(decoded))
             handle(usable_polls(decoded), batch)
 
-    run_stream(store, job, KLINE_POLLS.stream(store.spark, data_dir, pace.files_per_batch), handle_new, pace)
+    run_stream(store, name, KLINE_POLLS.stream(store.spark, data_dir, pace.files_per_batch), handle_new, pace)
 
 
 def _verdicts(polls: DataFrame, strategy: Strategy, also: tuple[str, ...]) -> DataFrame:
@@ -82,6 +75,7 @@ def _log_fired(batch: Batch, verdicts: DataFrame, strategy: Strategy) -> None:
     batch.log_signals(verdicts.where("bullish_combined != 0").withColumns(entry))
 
 
+@job
 def live_strategy_34(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Tests 3+4 on each poll's last closed bar, logs what fires, and exports the signal log as CSV on stopping."""
     store = Store(spark, out_dir, "live_strategy_34")
@@ -97,6 +91,7 @@ def live_strategy_34(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _STRATEGY_34.read(store)
 
 
+@job
 def live_strategy_25(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Tests 2+5 on each poll's last closed bar, logs what fires, and scores the bar with the saved bullish model."""
     store = Store(spark, out_dir, "live_strategy_25")
@@ -110,6 +105,7 @@ def live_strategy_25(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _STRATEGY_25.read(store)
 
 
+@job
 def live_strategy_24(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Scores the forming bar of each poll that is long enough with the saved bearish model."""
     store = Store(spark, out_dir, "live_strategy_24")
@@ -124,6 +120,7 @@ def live_strategy_24(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _STRATEGY_24.read(store)
 
 
+@job
 def live_pattern_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Tests each poll's last closed bar for the 15 candle patterns, and gives each a signal and a direction."""
     store = Store(spark, out_dir, "live_pattern_scan")
@@ -135,12 +132,13 @@ def live_pattern_scan(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _PATTERN_SCAN.read(store)
 
 
+@job
 def live_rule_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Tests the strict and the relaxed rules on each poll's last closed bar, and logs every rule that fires."""
     store = Store(spark, out_dir, "live_rule_alerts")
 
     def handle(polls: DataFrame, batch: Batch) -> None:
-        tested = batch.stage("tested", measure_bar(polls, RULE_COLUMNS))
+        tested = stage(measure_bar(polls, RULE_COLUMNS))
         batch.append(_RULE_ALERTS, family_rows(tested, [*_TESTED_BAR, "close"]))
         batch.log_signals(rule_entries(tested, _TESTED_BAR).withColumnRenamed("family", "source"))
 
@@ -155,6 +153,7 @@ def _latest_sightings(sightings: DataFrame) -> DataFrame:
     return merged.select(*KEY, "newest.*", "first_seen_at")
 
 
+@job
 def stream_poll_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -166,9 +165,9 @@ def stream_poll_upsert(
         closed = kline_rows(polls).where(f"bars_after != {FORMING_BAR}").withColumn("first_seen_at", F.col("polled_at"))
         bars = _latest_sightings(closed)
         if table.exists():
-            bars = batch.stage("sightings", bars)
+            bars = stage(bars)
             stored = table.periods_of(bars).join(bars, list(KEY), "left_semi")
-            bars = batch.stage("merged", _latest_sightings(bars.unionByName(stored)))
+            bars = stage(_latest_sightings(bars.unionByName(stored)))
         table.upsert(bars)
 
     _watch_polls(store, "stream_poll_upsert", data_dir, pace, handle)

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from wickline.functions.rules import STRATEGIES
 from wickline.functions.scalars import literal, unfold
+from wickline.jobs import job
 from wickline.operators import predictions
 from wickline.operators.series import Continuation
 from wickline.operators.signals import direction
+from wickline.sources.scratch import stage
 from wickline.sources.storage import Store
 from wickline.sources.tables import LIVE_BARS, PENDING_PREDICTIONS
 from wickline.streaming.feed import measure_feed
 from wickline.streaming.runner import Batch, Output, Pace, run_stream
 
-__all__ = ["stream_hit_rate", "stream_settle_predictions"]
-
 _SETTLED_SIGNALS = Output(
     "settled_signals", "symbol string, ts timestamp, strategy string, prediction string, bar_return double, hit int"
 )
@@ -30,6 +30,7 @@ _PREVIOUS_BAR = ["ts_lag1", "close_lag1"]
 _COMPLETED_MOVE = ["symbol", "ts_lag1 AS ts", "close_lag1 AS close_prev", "close AS close_now"]
 
 
+@job
 def stream_hit_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Settles each strategy's signals by the next bar, and keeps ``strategy_hit_rates`` current.
 
@@ -79,6 +80,7 @@ def _add_up(earlier: DataFrame | None, calls: DataFrame, settled: DataFrame) ->
     )
 
 
+@job
 def stream_settle_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -103,7 +105,7 @@ def stream_settle_predictions(
             logged = _PREDICTION_LOG.read(store).where(is_recent & (F.col("batch_no") < batch.number))
             unsettled = unsettled.join(logged, "prediction_id", "left_anti").unionByName(waiting).distinct()
             moves = _MOVES.read(store).where(is_recent)
-        matched = batch.stage("matched", predictions.settle(unsettled, moves))
+        matched = stage(predictions.settle(unsettled, moves))
         batch.remember("waiting", predictions.unsettled(matched).where("ts IS NOT NULL"))
         batch.append(_PREDICTION_LOG, predictions.settled(matched).withColumn("batch_no", F.lit(batch.number)))
 

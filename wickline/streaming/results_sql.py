@@ -22,7 +22,8 @@ _COUNTED_MINUTES = latest_sql(
 
 def _signals_sql(measured: str) -> str:
     return f"""
-    SELECT symbol, ts, strategy, signal_type, price, trigger_text FROM {strategy_calls_sql(measured)} WHERE signal != 0"""
+    SELECT symbol, ts, strategy, signal_type, price, trigger_text
+    FROM {strategy_calls_sql(measured)} WHERE signal != 0"""
 
 
 CLOSED_BARS_SQL = f"""
@@ -54,8 +55,10 @@ PATTERN_SCAN_SQL = f"""
 
 RULE_ALERTS_SQL = f"""
     SELECT poll_id, family, symbol, ts, close,
-        coalesce(array_to_string(list_where([1, 2, 3, 4, 5], flags), ','), '') AS fired_rules, {combined_flags_sql("flags")}
-    FROM (SELECT *, unnest(['strict', 'relaxed']) AS family, unnest([strict, relaxed]) AS flags FROM {TESTED_BARS_SQL})"""
+        coalesce(array_to_string(list_where([1, 2, 3, 4, 5], flags), ','), '') AS fired_rules,
+        {combined_flags_sql("flags")}
+    FROM (SELECT *, unnest(['strict', 'relaxed']) AS family, unnest([strict, relaxed]) AS flags
+        FROM {TESTED_BARS_SQL})"""
 
 POLLED_BARS_SQL = f"""
     SELECT symbol, ts, open, high, low, close, volume, poll_id,

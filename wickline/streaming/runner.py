@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wickline.sources.scratch import run_and_tidy
 from wickline.sources.signal_log import SignalLog
 from wickline.sources.storage import Store
 
@@ -68,10 +69,6 @@ class Batch:
         """Adds this batch's entries to the signal log."""
         SignalLog(self.store).append(entries, self._part)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Computes rows once for several uses. The next batch reuses their folder."""
-        return self.store.write(f"streams/{self.job}/{name}", rows)
-
     def recall(self, name: str) -> DataFrame | None:
         """What the previous batch remembered; None in the first."""
         return self.store.read(self._state(name, self.number - 1)) if self.number else None
@@ -96,7 +93,7 @@ def run_stream(store: Store, job: str, stream: DataFrame, handle: Handler, pace:
     """Feeds the stream to the handler, from where the job last stopped, until the stream ends."""
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(store, job, number))
+        run_and_tidy(store.spark, lambda: handle(rows, Batch(store, job, number)))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
