@@ -11,7 +11,7 @@ from tests.brute_force.series import MINUTE
 from tests.support import assert_same_rows, bar_frame, plain_rows, stored
 from wickline import cli
 from wickline.operators.upkeep import IndicatorTable
-from wickline.plans import backtests, bars, signal_logs
+from wickline.plans import backtests, bars, predictions, signal_logs
 from wickline.session import GROUP_ROWS, SHARED_FOLDER, shared_folder
 from wickline.sources.scratch import run_and_tidy, stage
 from wickline.sources.storage import BarTable, Store
@@ -89,6 +89,25 @@ def test_reruns_add_nothing_to_the_signal_log(spark, data_dir, expected, tmp_pat
     assert_same_rows(stored(tmp_path / "backfill" / "signal_log"), backfilled)
 
 
+def test_waiting_predictions_are_settled_by_a_later_run(spark, tables, expected, tmp_path):
+    early_bars = [row for row in tables["live_bars"] if row["ts"] < made_up.CLOCK_CHANGE + 200 * MINUTE]
+    loads = {"early": (early_bars, slice(None)), "late": (tables["live_bars"], slice(50))}
+    sizes = []
+    for name, (live_bars, repeated) in loads.items():
+        made_up.write_table(tmp_path / name, "live_bars", live_bars)
+        made_up.write_table(tmp_path / name, "pending_predictions", tables["pending_predictions"][repeated])
+        log = predictions.resolve_predictions(spark, tmp_path / name, tmp_path / "out")
+        sizes.append(log.count())
+    assert 0 < sizes[0] < sizes[1]
+    assert_same_rows(log, expected.resolve_predictions())
+
+
+def test_a_table_whose_write_was_stopped_comes_back_from_its_backup(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.write("waiting_backup", spark.range(3))
+    assert store.read_backed_up("waiting", "id bigint").count() == 3
+
+
 def test_a_missing_log_is_empty_but_missing_bars_are_an_error(spark, tmp_path):
     history = signal_logs.read_signal_history(spark, str(tmp_path))
     assert history.isEmpty()

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from wickline.functions.formulas import Formulas, rolling_mean
 
-# A candle's parts, and the yardsticks for them, which average the bars before the candle itself.
+# A candle's parts, and the yardsticks for them, which average the bars before the candle itself. What is "near" the
+# previous candle is measured by the bars before that one.
 _ANATOMY: Formulas = {
     "white": "close >= open",
     "top": "greatest(open, close)",
@@ -16,7 +17,7 @@ _ANATOMY: Formulas = {
     "shadows": "upper_shadow + lower_shadow",
     **rolling_mean("usual_body", "body", 10, skip=1),
     **rolling_mean("usual_span", "span", 10, skip=1),
-    **rolling_mean("recent_span", "span", 5, skip=1),
+    **rolling_mean("recent_span", "span", 5, skip=2),
     **rolling_mean("usual_shadows", "shadows", 10, skip=1),
     "tiny": "0.1 * usual_span",
     "near": "0.2 * recent_span",
@@ -27,7 +28,7 @@ _ANATOMY: Formulas = {
     "inverted_shape": "body < usual_body AND upper_shadow > body AND lower_shadow < tiny",
     "gaps_up": "bottom > top_lag1",
     "gaps_down": "top < bottom_lag1",
-    "opens_near_body": "open >= bottom_lag1 - near_lag1 AND open <= top_lag1 + near_lag1",
+    "opens_near_body": "open >= bottom_lag1 - near AND open <= top_lag1 + near",
     "step_up": "white AND white_lag1 AND close > close_lag1 AND opens_near_body",
     "step_down": "NOT white AND NOT white_lag1 AND close < close_lag1 AND opens_near_body",
     "morning_shape": """NOT white_lag2 AND long_body_lag2 AND gaps_down_lag1
@@ -49,8 +50,8 @@ PATTERN_CODES: Formulas = _ANATOMY | {
     ),
     "bullish_engulfing": "greatest(engulfing, 0)",
     "bearish_engulfing": "least(engulfing, 0)",
-    "hammer": _code(11, plus="hammer_shape AND bottom <= low_lag1 + near_lag1"),
-    "hanging_man": _code(11, minus="hammer_shape AND bottom >= high_lag1 - near_lag1"),
+    "hammer": _code(11, plus="hammer_shape AND bottom <= low_lag1 + near"),
+    "hanging_man": _code(11, minus="hammer_shape AND bottom >= high_lag1 - near"),
     "inverted_hammer": _code(11, plus="inverted_shape AND gaps_down"),
     "shooting_star": _code(11, minus="inverted_shape AND gaps_up"),
     "dragonfly_doji": _code(10, plus="doji AND upper_shadow < tiny AND lower_shadow > tiny"),

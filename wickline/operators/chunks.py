@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wickline.functions.scalars import MINUTE_MICROS, floor_micros
 from wickline.operators.bars import collapse_repeats, keep_latest, valid_rows
 from wickline.operators.joins import attach
-from wickline.session import group_rows, task_count
+from wickline.session import chunk_rows, task_count
 from wickline.sources.scratch import checkpoint
 
 SLOT_MINUTES = 1024
@@ -59,24 +59,26 @@ def split_into_chunks(bars: DataFrame, lookback: int, lookahead: int, with_margi
     overlap by a margin, in which values handed over from earlier chunks take effect.
     """
     spark = bars.sparkSession
-    size = group_rows(spark)
     is_raw = "received_at" in bars.columns
     rows = valid_rows(bars) if is_raw else bars
 
     lengths = bars.groupBy("symbol").count()
-    total, long_count = lengths.selectExpr("coalesce(sum(count), 0)", f"count_if(count > {size})").first()
+    symbols, total, longest = lengths.selectExpr(
+        "count(*)", "coalesce(sum(count), 0)", "coalesce(max(count), 0)"
+    ).first()
+    size = chunk_rows(spark, total)
 
     def partitioned(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         frame = frame.repartition(task_count(spark, total), *keys)
         return keep_latest(frame, keys) if is_raw else frame
 
-    if not long_count:
+    if longest <= size:
         return Chunks(partitioned(rows, ("symbol",)), ("symbol",))
 
     # Two slots of margin always hold one whole slot, whose closes can show that the price moved.
     margin = lookback + 2 * SLOT_MINUTES if with_margin else 0
     long_series = lengths.where(f"count > {size}").select("symbol")
-    slots = census(attach(rows, long_series, ["symbol"], "left_semi", lookup_rows=long_count))
+    slots = census(attach(rows, long_series, ["symbol"], "left_semi", lookup_rows=min(symbols, total // size)))
     layout = checkpoint(_layout(slots, size, lookback, lookahead, margin))
     layout_rows, flooded, any_stands_still = layout.selectExpr(
         "count(*)", f"any(repeats > {size})", "any(stands_still)"

@@ -29,16 +29,20 @@ def prediction_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def resolve_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Settles waiting predictions against their bar's close and the next, into ``settled_predictions``.
+    """Settles predictions against their bar's close and the next, and returns the log ``settled_predictions``.
 
-    The rest go to ``waiting_predictions``, in the form in which a later run takes them.
+    The rest are kept in ``waiting_predictions``, and the next run tries them again. None is logged twice.
     """
     store = Store(spark, out_dir, "resolve_predictions")
+    waiting = store.read_backed_up("waiting_predictions", PENDING_PREDICTIONS.schema)
+    logged = store.read("settled_predictions", predictions.SETTLED_SCHEMA)
+    pending = predictions.directional(PENDING_PREDICTIONS.read(spark, data_dir).unionByName(waiting))
     closes = {"close_prev": "close", "close_now": "next_close"}
     moves = measure(LIVE_BARS.read(spark, data_dir), list(closes), closes)
-    matched = stage(predictions.settle(predictions.directional(PENDING_PREDICTIONS.read(spark, data_dir)), moves))
-    store.write("waiting_predictions", predictions.unsettled(matched))
-    return store.write("settled_predictions", predictions.settled(matched))
+    matched = stage(predictions.settle(pending.join(logged, "prediction_id", "left_anti"), moves))
+    store.append("settled_predictions", predictions.settled(matched))
+    store.write_backed_up("waiting_predictions", predictions.unsettled(matched))
+    return store.read("settled_predictions", predictions.SETTLED_SCHEMA)
 
 
 @job

@@ -9,6 +9,8 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.wickline.groupRows"
 BROADCAST_BYTES = "spark.wickline.broadcastBytes"
 
+# Chunks overlap by a few thousand bars, so much smaller ones would mostly repeat each other's work.
+_MIN_CHUNK_ROWS = 32_768
 _MIN_TASK_ROWS = 20_000
 _TARGET_TASK_ROWS = 400_000
 _MAX_TASKS = 200_000
@@ -34,6 +36,12 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, str(128 * 1024)))
 
 
+def chunk_rows(spark: SparkSession, rows: int) -> int:
+    """How many bars a chunk owns: ``group_rows``, or fewer if that would leave cores idle on this many rows."""
+    fair_share = rows // (2 * spark.sparkContext.defaultParallelism)
+    return min(group_rows(spark), max(_MIN_CHUNK_ROWS, fair_share))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which a lookup table is broadcast. Larger ones are shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import local_time, parse_time
-from wickline.sources.storage import Store
+from wickline.sources.storage import Store, read_csv
 
 ENTRY_COLUMNS = ("symbol", "ts", "signal_type", "price", "trigger_text")
 
@@ -75,5 +75,5 @@ def export_entries(store: Store, entries: DataFrame) -> None:
 
 def read_exported_entries(store: Store) -> DataFrame:
     """The exported entries, with ``ts_text``, the time as it was written."""
-    rows = store.read_csv(_CSV_TABLE, _CSV_SCHEMA).toDF("symbol", "ts_text", *ENTRY_COLUMNS[2:])
+    rows = read_csv(store.spark, store.path(_CSV_TABLE), _CSV_SCHEMA).toDF("symbol", "ts_text", *ENTRY_COLUMNS[2:])
     return _with_instant(rows.fillna("", ["symbol", "trigger_text"])).select("symbol", "ts_text", *ENTRY_COLUMNS[1:])

@@ -44,6 +44,12 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """CSV files like those of ``Store.export_csv``. It fails on a wrong header or a malformed line."""
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
+    return reader.schema(schema).csv(path)
+
+
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """Times and measurements hardly repeat, and building dictionaries of them would double the cost of a write."""
     plain = [name for name, kind in rows.dtypes if kind in ("double", "timestamp", "bigint")]
@@ -83,6 +89,16 @@ class Store:
         _parquet_writer(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def read_backed_up(self, name: str, schema: Schema) -> DataFrame:
+        """A table of ``write_backed_up``. It is restored first if its last write was stopped."""
+        if not self.is_complete(name) and self.is_complete(f"{name}_backup"):
+            self.write(name, self.read(f"{name}_backup"))
+        return self.read(name, schema)
+
+    def write_backed_up(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``write``, for rows that could not be built again: a copy is written first."""
+        return self.write(name, self.write(f"{name}_backup", rows))
+
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Adds rows to a table and returns them as stored.
 
@@ -95,11 +111,6 @@ class Store:
         """Writes UTF-8 CSV files with a header, in place of an earlier export."""
         rows.write.mode("overwrite").options(maxRecordsPerFile=_CSV_FILE_ROWS, **_CSV_OPTIONS).csv(self.path(name))
 
-    def read_csv(self, name: str, schema: Schema) -> DataFrame:
-        """An export, read back. It fails on a wrong header or a malformed line."""
-        reader = self.spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
-        return reader.schema(schema).csv(self.path(name))
-
 
 class BarTable:
     """A stored table with one row per symbol and ts, partitioned by ``period``: the UTC month or, if ``daily``, day."""
