@@ -138,6 +138,18 @@ def test_csv_files_are_imported_in_splits_from_the_command_line(spark, tmp_path,
     assert (rejected["line_no"], rejected["line_text"], rejected["reason"]) == (52, "cut off", "bad_shape")
 
 
+def test_csv_signal_logs_are_imported_in_either_time_zone(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    lines = ["timestamp,type,price,trigger", "1990-01-01 00:00:00,bullish,1.5,", "1990-01-01 08:00:00+08:00,bearish,,↑"]
+    (tmp_path / "logs" / "AAA_signals.csv").write_text("\r\n".join(lines), encoding="utf-8")
+    signal_logs.import_signal_csv(spark, tmp_path / "logs", tmp_path)
+    entries = signal_logs.read_signal_history(spark, tmp_path).drop("ts").collect()
+    assert sorted(map(tuple, entries)) == [
+        ("AAA", "1990-01-01 08:00:00", "bearish", None, "↑"),
+        ("AAA", "1990-01-01 08:00:00", "bullish", 1.5, ""),
+    ]
+
+
 def test_scratch_tables_are_removed_unless_the_result_reads_them(spark):
     folder = Path(spark.conf.get(SHARED_FOLDER), "wickline")
     before = set(folder.glob("scratch-*"))

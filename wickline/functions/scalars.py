@@ -66,8 +66,8 @@ def local_time(ts: str, zone: str = LOCAL_ZONE, with_offset: bool = False) -> st
         return f"string({wall})"
     # Offsets are written in whole minutes, so the clock time is derived from the offset as written.
     minutes = f"(({wall} - {utc}) DIV INTERVAL 1 MINUTE)"
-    offset = f"format_string('%s%02d:%02d', IF({minutes} < 0, '-', '+'), abs({minutes}) DIV 60, abs({minutes}) % 60)"
-    return f"concat(string({utc} + {minutes} * INTERVAL 1 MINUTE), {offset})"
+    offset = f"lpad(abs({minutes}) DIV 60, 2, '0'), ':', lpad(abs({minutes}) % 60, 2, '0')"
+    return f"concat(string({utc} + {minutes} * INTERVAL 1 MINUTE), IF({minutes} < 0, '-', '+'), {offset})"
 
 
 def percent_text(share: str) -> str:

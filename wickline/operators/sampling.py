@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.joins import attach
 from wickline.operators.ranks import values_at_ranks
+from wickline.sources.scratch import stage
 
 SEED = 42
 # One part in five is held out for testing.
@@ -74,6 +75,6 @@ def balance_then_split(table: DataFrame, ratio: int, seed: int = SEED) -> DataFr
     """
     drawn = undersample(table, ratio, seed=seed)
     split = f"IF({in_last_part('shuffle_no - 1', 'shuffle_count')}, 'test', 'train')"
-    kept = shuffle(drawn.where("is_kept"), seed).withColumn("split", F.expr(split)).drop("shuffle_count")
+    kept = stage(shuffle(drawn.where("is_kept"), seed).withColumn("split", F.expr(split)).drop("shuffle_count"))
     unused = drawn.where("NOT is_kept").withColumn("split", F.lit("unused"))
     return kept.unionByName(unused, allowMissingColumns=True).drop("is_kept")

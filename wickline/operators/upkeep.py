@@ -76,7 +76,8 @@ class IndicatorTable:
     def apply(self, deliveries: DataFrame, load: str) -> DataFrame:
         """Brings the table up to date with a named load. Returns all bars, each 'new', 'revised' or 'kept' by it.
 
-        A symbol is computed again only from its earliest change on. Applying a load twice changes nothing.
+        Loads are applied in the order in which they landed; applying one twice changes nothing. A symbol is computed
+        again only from its earliest change on.
         """
         if self._table.exists():
             self._table.replace_periods(self._refreshed_periods(self._changes(deliveries, load)))

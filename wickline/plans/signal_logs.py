@@ -12,6 +12,7 @@ from wickline.operators.joins import attach
 from wickline.operators.polls import CHART_BARS, measure_bar
 from wickline.operators.series import measure
 from wickline.operators.signals import strategy_columns, strategy_entries
+from wickline.session import fill_cores
 from wickline.sources.klines import decode_polls, usable_polls
 from wickline.sources.scratch import cached
 from wickline.sources.signal_log import (
@@ -19,6 +20,7 @@ from wickline.sources.signal_log import (
     SignalLog,
     export_entries,
     read_exported_entries,
+    read_symbol_logs,
     readable_entries,
     unreadable_entries,
 )
@@ -30,6 +32,12 @@ _SAME_SIGNAL = [*KEY, "signal_type", "trigger_text"]
 _LOGGED_COLUMNS = ["close", *strategy_columns(LOGGING_STRATEGIES)]
 
 
+@job
+def import_signal_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turns a folder of per-symbol CSV logs of timestamp, type, price and trigger into the table ``signal_history``."""
+    return Store(spark, out_dir, "import_signal_csv").write(SIGNAL_HISTORY.file_name, read_symbol_logs(spark, data_dir))
+
+
 @job
 def read_signal_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reads the history, whose writers mixed time zones, and sets what it cannot aside in ``unreadable_signals``."""
@@ -53,7 +61,7 @@ def append_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_signal_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports the history to ``signal_log_csv`` without loss, and returns what reads back from the files."""
     store = Store(spark, out_dir, "export_signal_csv")
-    export_entries(store, readable_entries(SIGNAL_HISTORY.read(spark, data_dir)))
+    export_entries(store, readable_entries(fill_cores(SIGNAL_HISTORY.read(spark, data_dir))))
     return read_exported_entries(store)
 
 

@@ -4,7 +4,7 @@ Spark's CSV reader applies one header to all files and hides where a bad line st
 table of lines, with ``file_id``, ``line_no``, ``symbol`` and ``line_text``, and every line gets a verdict.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import is_finite, matches, parse_decimal, parse_time
@@ -31,17 +31,19 @@ def _content(field: str) -> str:
     return f"""IF(startswith({bare}, '"'), trim(substring({bare}, 2, length({bare}) - 2)), {bare})"""
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files under a path. Large files are read in parallel splits.
-
-    A file's name up to the first underscore or its extension is its symbol. Later files get greater ids.
-    """
+def symbol_of_file() -> Column:
+    """The symbol that a row's CSV file is named for: the name up to its first underscore or its extension."""
     # Spark reports names percent-encoded, with a plus sign standing for itself.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return F.regexp_extract(name, r"^(.*?)(_|\.csv)", 1).alias("symbol")
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the CSV files under a path, read in parallel splits. Files written later get greater ids."""
     lines = stage(
         spark.read.text(str(path), pathGlobFilter="*.csv*", recursiveFileLookup=True).select(
             F.col("value").alias("line_text"),
-            F.regexp_extract(file_name, r"^(.*?)(_|\.csv)", 1).alias("symbol"),
+            symbol_of_file(),
             "_metadata.file_path",
             "_metadata.file_modification_time",
             "_metadata.file_block_start",

@@ -1,17 +1,19 @@
 """The signal log: the history that earlier writers left as text, the stored log, and its CSV form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import local_time, parse_time
+from wickline.sources.bar_files import symbol_of_file
 from wickline.sources.storage import Store, read_csv
 
 ENTRY_COLUMNS = ("symbol", "ts", "signal_type", "price", "trigger_text")
 
 _READABLE = "ts IS NOT NULL AND coalesce(signal_type IN ('bullish', 'bearish'), false)"
 _CSV_TABLE = "signal_log_csv"
-# The columns of an exported log.
-_CSV_SCHEMA = "symbol string, timestamp string, type string, price double, trigger string"
+# The columns of one symbol's log as CSV. An export of all symbols has the symbol before them.
+_CSV_SCHEMA = "timestamp string, type string, price double, trigger string"
+_HISTORY_COLUMNS = ("symbol", "ts_text", *ENTRY_COLUMNS[2:])
 
 
 def _with_instant(entries: DataFrame) -> DataFrame:
@@ -61,6 +63,12 @@ class SignalLog:
         return self.append(entries.join(self.read().select(*identity).distinct(), identity, "left_anti"))
 
 
+def read_symbol_logs(spark: SparkSession, path: str) -> DataFrame:
+    """A history from a folder of CSV logs that each hold the entries of the symbol that they are named for."""
+    with_any_line_ends = read_csv(spark, str(path), _CSV_SCHEMA, lineSep=None)
+    return with_any_line_ends.select(symbol_of_file(), "*").toDF(*_HISTORY_COLUMNS)
+
+
 def export_entries(store: Store, entries: DataFrame) -> None:
     """Writes entries as CSV, in place of an earlier export, with local times that carry their offset."""
     rows = entries.selectExpr(
@@ -75,5 +83,5 @@ def export_entries(store: Store, entries: DataFrame) -> None:
 
 def read_exported_entries(store: Store) -> DataFrame:
     """The exported entries, with ``ts_text``, the time as it was written."""
-    rows = read_csv(store.spark, store.path(_CSV_TABLE), _CSV_SCHEMA).toDF("symbol", "ts_text", *ENTRY_COLUMNS[2:])
+    rows = read_csv(store.spark, store.path(_CSV_TABLE), f"symbol string, {_CSV_SCHEMA}").toDF(*_HISTORY_COLUMNS)
     return _with_instant(rows.fillna("", ["symbol", "trigger_text"])).select("symbol", "ts_text", *ENTRY_COLUMNS[1:])

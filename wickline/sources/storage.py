@@ -44,16 +44,18 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """CSV files like those of ``Store.export_csv``. It fails on a wrong header or a malformed line."""
-    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_OPTIONS)
-    return reader.schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
+    """CSV files like those of ``Store.export_csv``, but for ``options``. A wrong header or line is an error."""
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(path, **_CSV_OPTIONS | options)
 
 
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """Times and measurements hardly repeat, and building dictionaries of them would double the cost of a write."""
+    # Times and measurements hardly repeat, and building dictionaries of them would double the cost of a write.
     plain = [name for name, kind in rows.dtypes if kind in ("double", "timestamp", "bigint")]
-    return rows.write.mode("overwrite").options(**{f"parquet.enable.dictionary#{name}": False for name in plain})
+    writer = rows.write.mode("overwrite").options(**{f"parquet.enable.dictionary#{name}": False for name in plain})
+    # Some clusters turn off the marker file by which ``Store.is_complete`` knows a finished write.
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 class Store:

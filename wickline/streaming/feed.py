@@ -45,15 +45,20 @@ def _greatest_micros(rows: DataFrame | None) -> str:
     return "NULL" if greatest is None else f"{greatest}L"
 
 
-def accept_in_order(deliveries: DataFrame, accepted_before: DataFrame | None) -> DataFrame:
+def reached_before(batch: Batch) -> DataFrame | None:
+    """Per symbol, the ts that its series had ``reached`` when the batch began; None in the first batch."""
+    ends = batch.recall("series_ends")
+    return None if ends is None else ends.groupBy("symbol").agg(F.max("ts").alias("reached"))
+
+
+def accept_in_order(deliveries: DataFrame, reached: DataFrame | None) -> DataFrame:
     """The valid deliveries whose ts is later than that of everything accepted before them for their symbol.
 
     Arrival order is by ``received_at``, then ts. A bar's first delivery is thus accepted unless a later bar landed
     before it. That is checked within its day, and against one figure for all later days.
     """
     valid = valid_rows(deliveries)
-    if accepted_before is not None:
-        reached = accepted_before.groupBy("symbol").agg(F.max("ts").alias("reached"))
+    if reached is not None:
         valid = attach(valid, reached, ["symbol"], "left").where("reached IS NULL OR ts > reached")
     valid = valid.withColumn("day", F.expr(floor_micros("ts", DAY_MINUTES)))
 
@@ -84,5 +89,5 @@ def continue_series(bars: DataFrame, series: Continuation, batch: Batch) -> Data
 
 def measure_feed(deliveries: DataFrame, series: Continuation, batch: Batch) -> DataFrame:
     """Measures the bars that a batch of deliveries adds to their series. Repeats and overtaken bars add nothing."""
-    accepted = stage(accept_in_order(deliveries, batch.recall("series_ends")))
+    accepted = stage(accept_in_order(deliveries, reached_before(batch)))
     return continue_series(accepted, series, batch)

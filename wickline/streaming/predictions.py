@@ -7,12 +7,13 @@ from wickline.functions.rules import STRATEGIES
 from wickline.functions.scalars import literal, unfold
 from wickline.jobs import job
 from wickline.operators import predictions
+from wickline.operators.joins import attach
 from wickline.operators.series import Continuation
 from wickline.operators.signals import direction
 from wickline.sources.scratch import stage
 from wickline.sources.storage import Store
 from wickline.sources.tables import LIVE_BARS, PENDING_PREDICTIONS
-from wickline.streaming.feed import measure_feed
+from wickline.streaming.feed import measure_feed, reached_before
 from wickline.streaming.runner import Batch, Output, Pace, run_stream
 
 _SETTLED_SIGNALS = Output(
@@ -98,12 +99,12 @@ def stream_settle_predictions(
         new_bars = measure_feed(rows.where("prediction_id IS NULL").select(*bars.columns), series, batch)
         moves = batch.append(_MOVES, new_bars.where("ts_lag1 IS NOT NULL").selectExpr(*_COMPLETED_MOVE))
         unsettled = predictions.directional(rows.where("prediction_id IS NOT NULL").select(*pending.columns))
-        waiting = batch.recall("waiting")
-        if waiting is not None:
+        if batch.number:
             oldest = unsettled.select("ts").union(moves.select("ts")).selectExpr("min(unix_micros(ts))").first()[0]
             is_recent = F.col("ts") >= F.timestamp_micros(F.lit(oldest))
             logged = _PREDICTION_LOG.read(store).where(is_recent & (F.col("batch_no") < batch.number))
-            unsettled = unsettled.join(logged, "prediction_id", "left_anti").unionByName(waiting).distinct()
+            unlogged = unsettled.join(logged, "prediction_id", "left_anti")
+            unsettled = unlogged.unionByName(_still_waiting(batch)).distinct()
             moves = _MOVES.read(store).where(is_recent)
         matched = stage(predictions.settle(unsettled, moves))
         batch.remember("waiting", predictions.unsettled(matched).where("ts IS NOT NULL"))
@@ -111,3 +112,10 @@ def stream_settle_predictions(
 
     run_stream(store, "stream_settle_predictions", bars.unionByName(pending, allowMissingColumns=True), handle, pace)
     return _PREDICTION_LOG.read(store).drop("batch_no")
+
+
+def _still_waiting(batch: Batch) -> DataFrame:
+    """The waiting predictions that can yet be settled. A bar that the series has passed over will never be accepted."""
+    waiting = batch.recall("waiting")
+    beside_series = attach(waiting, reached_before(batch), ["symbol"], "left", spread_by="prediction_id")
+    return beside_series.where("reached IS NULL OR ts >= reached").select(*waiting.columns)
