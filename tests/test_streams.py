@@ -11,7 +11,9 @@ from tests.brute_force.jobs import strategy_entries
 from tests.support import assert_same_rows, land, stored
 from wickline.jobs import all_jobs
 from wickline.sources.storage import Store
+from wickline.sources.tables import MINUTE_BARS
 from wickline.streaming import bars, polls, predictions, runner
+from wickline.streaming.feed import close_bars
 from wickline.streaming.runner import Pace
 
 INPUTS = {
@@ -90,8 +92,8 @@ def test_a_closed_bar_is_not_rewritten_by_a_file_that_lands_out_of_order(spark,
     store = Store(spark, str(tmp_path))
     for number, rows in enumerate([minutes[1:], minutes[:1]]):
         made_up.write_table(tmp_path / str(number), "minute_bars", rows)
-        deliveries = bars.MINUTE_BARS.read(spark, tmp_path / str(number))
-        closed = bars.close_bars(deliveries, runner.Batch(store, "closing", number))
+        deliveries = MINUTE_BARS.read(spark, tmp_path / str(number))
+        closed = close_bars(deliveries, runner.Batch(store, "closing", number))
         assert closed.count() == [9, 0][number]
     assert stored(tmp_path / "set_aside_deliveries")["reason"].to_pylist() == ["late"]
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -71,5 +72,5 @@ def write_evaluation(store: Store, name: str, predictions: DataFrame, by: tuple[
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Runs a few fits at once. Boosting is a chain of short jobs, which leaves a cluster idle in between."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -15,14 +15,16 @@ from wickline.session import group_rows, task_count
 
 KEY = ("symbol", "ts")
 VALUES = ("open", "high", "low", "close", "volume")
-# Finite values with positive prices, open and close within the range, and no negative volume. Never null.
-IS_VALID = f"""coalesce(low > 0 AND low <= open AND open <= high AND low <= close AND close <= high
-    AND volume >= 0 AND {is_finite("high")} AND {is_finite("volume")}, false)"""
+
+# Finite values with positive prices, open and close within the range, and no negative volume.
+_VALIDITY = f"""low > 0 AND low <= open AND open <= high AND low <= close AND close <= high
+    AND volume >= 0 AND {is_finite("high")} AND {is_finite("volume")}"""
+IS_VALID = f"coalesce({_VALIDITY}, false)"
 
 
 def valid_rows(deliveries: DataFrame) -> DataFrame:
     """The deliveries that can be bars."""
-    return deliveries.where(IS_VALID)
+    return deliveries.where(_VALIDITY)
 
 
 def invalid_rows(deliveries: DataFrame) -> DataFrame:

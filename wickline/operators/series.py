@@ -50,10 +50,11 @@ class Continuation:
         self._state = recipe.state
         self._history_bars = max(1, recipe.lookback(from_state=True))
         self.history_columns = [*self._values, "bar_no", *self._state]
-        self._columns = [*self.history_columns, *columns]
+        self._formulas["is_history"] = f"bars_after < {self._history_bars}"
+        self._columns = [*self.history_columns, *columns, "is_history"]
 
     def history(self, measured: DataFrame) -> DataFrame:
-        """The end of each measured series: all that is needed to continue it."""
+        """The end of each series in any part of a result: all that is needed to continue from there."""
         last_numbers = measured.groupBy("symbol").agg(F.max("bar_no").alias("last_no"))
         ends = attach(measured, last_numbers, ["symbol"]).where(f"last_no - bar_no < {self._history_bars}")
         return ends.select(*self.history_columns)
@@ -61,7 +62,7 @@ class Continuation:
     def measure(self, bars: DataFrame, history: DataFrame | None) -> DataFrame:
         """The history's rows and the new bars, told apart by ``is_new``. New bars must follow their history.
 
-        On the history's rows, only the ``history_columns`` can be relied on.
+        On the history's rows, only the ``history_columns`` can be relied on. ``is_history`` marks the next history.
         """
         bars = bars.select(*self._values)
         if history is None:

@@ -11,7 +11,7 @@ BROADCAST_BYTES = "spark.wickline.broadcastBytes"
 
 # Chunks overlap by a few thousand bars, so much smaller ones would mostly repeat each other's work.
 _MIN_CHUNK_ROWS = 32_768
-_MIN_TASK_ROWS = 20_000
+_MIN_TASK_ROWS = 8_000
 _TARGET_TASK_ROWS = 400_000
 _MAX_TASKS = 200_000
 

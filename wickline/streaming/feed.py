@@ -83,7 +83,7 @@ def _first_later_landing(order: str, *groups: str) -> Column:
 def continue_series(bars: DataFrame, series: Continuation, batch: Batch) -> DataFrame:
     """Measures a batch's new bars from the remembered end of each series, and remembers the new ends."""
     measured = stage(series.measure(bars, batch.recall("series_ends")))
-    batch.remember("series_ends", series.history(measured))
+    batch.remember("series_ends", measured.where("is_history").select(*series.history_columns))
     return measured.where("is_new")
 
 
