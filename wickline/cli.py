@@ -4,16 +4,16 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from wickline.jobs import all_jobs
+from wickline.jobs import Job, all_jobs
 from wickline.models.classifier import Boosting
 from wickline.session import build_session
 from wickline.streaming.runner import Pace
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description="Market-signal analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -31,9 +31,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Runs the job that the arguments name."""
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Runs the job that the arguments name: one of ``jobs``, by default of the market jobs."""
+    args = _parser(jobs or all_jobs()).parse_args(argv)
     options = {}
     if "out" in args:
         options["out_dir"] = args.out

@@ -2,8 +2,9 @@
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +27,11 @@ def job(function: Job) -> Job:
     return run
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job of ``plans`` and ``streaming``, by name."""
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__):
-            importlib.import_module(f"{package.__name__}.{module.name}")
-    return dict(_JOBS)
+def all_jobs(packages: Sequence[ModuleType] = (plans, streaming)) -> dict[str, Job]:
+    """Every job of some packages, by name."""
+    modules = {
+        importlib.import_module(f"{package.__name__}.{module.name}").__name__
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__)
+    }
+    return {name: function for name, function in _JOBS.items() if function.__module__ in modules}

@@ -1,4 +1,4 @@
-"""Joins of a large table with a lookup table that is usually, but not always, small."""
+"""Joins of a large table with a lookup table, in which no hot key is sent to one task."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,9 @@ from wickline.session import broadcast_bytes
 from wickline.sources.scratch import checkpoint
 
 _NARROW_ROW_BYTES = 128
-_SALTS = 64
+# A key that is not among this many heaviest ones holds a smaller share of the rows than one in this many.
+_HOT_KEYS = 8192
+_ROWS_PER_SALT = 256
 
 
 def attach(
@@ -22,18 +24,46 @@ def attach(
     lookup_rows: int | None = None,
     row_bytes: int = _NARROW_ROW_BYTES,
 ) -> DataFrame:
-    """Joins ``lookup`` to ``rows`` without sending a hot key to one task.
+    """Joins a ``lookup`` that is usually, but not always, small to ``rows``.
 
-    The lookup is counted, unless the caller knows ``lookup_rows``, and is broadcast if it is small enough.
-    Otherwise each key's rows are salted by the column ``spread_by``; pass None if no key can be hot.
+    The lookup is counted and its texts are measured, unless the caller knows ``lookup_rows``. It is broadcast if it
+    is small enough. Otherwise hot keys are salted by the column ``spread_by``; pass None if no key can be hot.
     """
     if lookup_rows is None:
         lookup = checkpoint(lookup)
-        lookup_rows = lookup.count()
-    if lookup_rows * row_bytes <= broadcast_bytes(rows.sparkSession):
+        size = _measured_bytes(lookup, row_bytes)
+    else:
+        size = lookup_rows * row_bytes
+    if size <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     if spread_by is None:
         return rows.join(lookup, list(on), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    return join_salted(rows, lookup, on, how, spread_by=spread_by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """A shuffle join that deals the rows of hot keys over many tasks, by a hash of the column ``spread_by``.
+
+    Only the lookup rows of those keys are copied. The keys of ``rows`` are read once more, to count them.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*on).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > _ROWS_PER_SALT)
+    heaviest = counts.orderBy(F.desc("key_rows"), *on).limit(_HOT_KEYS)
+    hot = checkpoint(heaviest.select(*on, F.expr(f"int(least(ceil(key_rows / {_ROWS_PER_SALT}), {tasks})) AS salts")))
+    if hot.isEmpty():
+        return rows.join(lookup, list(on), how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(F.broadcast(hot), list(on), "left").withColumn("salt", F.expr(salt)).drop("salts")
+
+    dealt = salted(rows, f"pmod(hash({spread_by}), coalesce(salts, 1))")
+    copies = salted(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return dealt.join(copies, [*on, "salt"], how).drop("salt")
+
+
+def _measured_bytes(lookup: DataFrame, row_bytes: int) -> int:
+    """``row_bytes`` for each row, and the bytes of all its texts."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind in ("string", "binary"))
+    return lookup.agg(F.sum(sum(texts, F.lit(row_bytes).cast("long")))).first()[0] or 0
