@@ -81,8 +81,8 @@ class _SourcePlan:
         return self._with_odds(rows).withColumn("copies", F.expr(f"whole_copies + if({is_drawn}, 1, 0)"))
 
     def _beside(self, rows: DataFrame, per_source: DataFrame, spread_by: str) -> DataFrame:
-        row_bytes = _SOURCE_ROW_BYTES + self._key_bytes
-        return attach(rows, per_source, ["source_key"], spread_by=spread_by, lookup_rows=self._count, row_bytes=row_bytes)
+        size = {"lookup_rows": self._count, "row_bytes": _SOURCE_ROW_BYTES + self._key_bytes}
+        return attach(rows, per_source, ["source_key"], spread_by=spread_by, **size)
 
     def _with_odds(self, rows: DataFrame) -> DataFrame:
         chances = self._beside(rows, self._sources, "lot").withColumn("chance", F.expr("chance_per_word * size"))
@@ -107,24 +107,25 @@ class _SourcePlan:
 
 def _with_weights(sources: DataFrame, count: int, weights: Sequence[float]) -> DataFrame:
     in_order = sources.repartitionByRange(task_count(sources.sparkSession, count), "source_key")
-    ranked = total_before(checkpoint(in_order.withColumn("bucket", F.spark_partition_id())), [], ["source_key"], F.lit(1))
+    bucketed = checkpoint(in_order.withColumn("bucket", F.spark_partition_id()))
+    ranked = total_before(bucketed, [], ["source_key"], F.lit(1))
     weight = F.lit([float(weight) for weight in weights])[(F.col("before") % len(weights)).cast("int")]
     return checkpoint(ranked.select("source_key", "source_size", weight.alias("weight")))
 
 
 def _with_targets(sources: DataFrame, words: float, max_copies: int) -> DataFrame:
     """Raises the words per unit of weight until no further source reaches its limit."""
-    limit = F.col("source_size") * max_copies
+    limit, weight = F.col("source_size") * max_copies, F.col("weight")
     level = 0.0
     while True:
-        is_full = limit <= F.col("weight") * level
-        given, open_weight = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        is_full = limit <= weight * level
+        given, open_weight = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))).first()
         raised = (words - (given or 0)) / open_weight if open_weight else level
         if raised <= level:
             break
         level = raised
     return (
-        sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * level))
+        sources.withColumn("target", F.least(limit.cast("double"), weight * level))
         .withColumn("whole_copies", F.expr("int(coalesce(try_divide(target, source_size), 0))"))
         .withColumn("missing", F.expr("greatest(target - whole_copies * source_size, 0)"))
         .drop("weight")

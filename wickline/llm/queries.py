@@ -8,15 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.jobs import job
+from wickline.llm.de_bruijn import remove_repeated_words
+from wickline.llm.embedding_dedup import embedding_components
 from wickline.llm.exact_dedup import mark_exact_copies
 from wickline.llm.mixing import plan_copies
 from wickline.llm.packing import cut_pieces, place_pieces
 from wickline.llm.secret_scan import BASE_RULES, find_secrets
 from wickline.llm.simhash import simhash_components
+from wickline.llm.suffix_dedup import remove_repeated_bytes
+from wickline.llm.toxicity import TOXIC_FROM, ToxicityModel, score_toxicity, train_toxicity
 from wickline.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
 # The standing URL policy, as (verdict, host, path).
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+# A third of the documents, whose labels are never learned from, so that they can measure the toxicity model.
+_IS_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+@job
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95, and the first vector of its group."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
 @job
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
@@ -36,6 +53,13 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+@job
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word sequences of earlier ones."""
+    cut = remove_repeated_words(read_table(spark, data_dir, "documents"))
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
+
+
 @job
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first one with the same text but for white space."""
@@ -43,6 +67,20 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 
+@job
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", F.expr(_IS_HELD_OUT).alias("held_out"), "score", predicted)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen none of the held-out labels."""
+    return train_toxicity(docs, labels.where(~F.expr(_IS_HELD_OUT)))
+
+
 @job
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix with source weights of 5, 2 and 1 in turn takes from each document."""
@@ -82,6 +120,14 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+@job
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier ones."""
+    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    spans = "bigint(size(removed)) AS n_spans"
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", spans, "sha2(kept, 256) AS kept_sha256")
+
+
 def _checksums(ids: pa.Array) -> pa.Array:
     words = ids.flatten().to_numpy().astype("<u4")
     ends = np.cumsum(ids.value_lengths().to_numpy())
