@@ -77,12 +77,21 @@ def targets(source_sizes, weights=(5, 2, 1), max_copies=3):
         open_names = [name for name in names if name not in full]
         words = sum(source_sizes.values()) - sum(full.values())
         shares = {name: Fraction(words * weight[name], sum(map(weight.get, open_names))) for name in open_names}
-        over = {name: max_copies * source_sizes[name] for name in open_names if shares[name] > max_copies * source_sizes[name]}
+        limits = {name: max_copies * source_sizes[name] for name in open_names}
+        over = {name: limit for name, limit in limits.items() if shares[name] > limit}
         if not over:
             return full | shares
         full |= over
 
 
+def shortest_pack_first(lengths, limit):
+    """How full the packs get when each length, from the longest down, goes to the shortest pack if it fits."""
+    packs = []
+    for length in sorted(lengths, reverse=True):
+        packs = sorted([packs[0] + length, *packs[1:]] if packs and packs[0] + length <= limit else [length, *packs])
+    return packs
+
+
 def base_secrets(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]

@@ -51,15 +51,17 @@ def documents():
     texts += [f"{prose(chance, 30)}\n{passage}\n{prose(chance, 5)}" for _ in range(40)]
     texts += [edited(chance, popular, chance.randint(1, 3)) for _ in range(120)]
     texts += [passage] * 300 + chance.choices(texts, k=30) + [long, edited(chance, long, 25)]
-    texts += [passage.replace(" ", " \t\r\n"), f" {passage}", passage.upper(), passage.replace(" ", " ")]
-    texts += [None, None, "", " ", "\n\x0b\x0c", "a" * 3000, "a" * 70, "ab " * 900, "ab " * 20, "\0" * 60, "x" + "\0" * 50]
+    texts += [passage.replace(" ", " \t\r\n"), f" {passage}", passage.upper(), passage.replace(" ", "\xa0")]
+    texts += [None, None, "", " ", "\n\x0b\x0c"]
+    texts += ["a" * 3000, "a" * 70, "ab " * 900, "ab " * 20, "\0" * 60, "x" + "\0" * 50]
     texts += ["😀" * 40, "é" + "😀" * 13, "<|endoftext|>  it's\n\n <|endoftext|>", f"{passage} {passage}"]
     chance.shuffle(texts)
-    sources = ["hot"] * 5 + ["", "Zed", "null", "é", "😀", "￿", None]
+    sources = ["hot"] * 5 + ["", "Zed", "null", "é", "😀", "\uffff", None]
     rows = [(7 * number - 50, text, chance.choice(sources)) for number, text in enumerate(texts)]
     rows += [(2**63 - 1, popular, "tiny"), (-(2**63), prose(chance, 20), "hot"), (3, None, "wordless")]
     twin = prose(chance, 80)
-    return rows + rows[:5] + [(None, passage, "hot"), (None, prose(chance, 30), None), (1, twin, ""), (1, f"so {twin}", "")]
+    odd_ids = [(None, passage, "hot"), (None, prose(chance, 30), None), (1, twin, ""), (1, f"so {twin}", "")]
+    return rows + rows[:5] + odd_ids
 
 
 def frame(spark, rows, schema=DOCUMENT):

@@ -1,3 +1,4 @@
+import itertools
 import math
 from collections import Counter
 
@@ -52,9 +53,10 @@ def result(start, spark):
 @pytest.fixture(scope="module")
 def expected():
     ids, vectors = zip(*clear_cases())
-    usable = {row: np.array(v) for row, v in enumerate(vectors) if v and None not in v and 0 < np.abs(v).sum() < math.inf}
-    units = {row: vector / np.linalg.norm(vector) for row, vector in usable.items()}
-    links = [(i, j) for i, a in units.items() for j, b in units.items() if i != j and len(a) == len(b) and a @ b >= 0.95]
+    whole = {row: np.array(vector) for row, vector in enumerate(vectors) if vector and None not in vector}
+    units = {row: each / np.linalg.norm(each) for row, each in whole.items() if 0 < np.abs(each).sum() < math.inf}
+    pairs = itertools.permutations(units.items(), 2)
+    links = [(i, j) for (i, one), (j, other) in pairs if len(one) == len(other) and one @ other >= 0.95]
     degrees, firsts = Counter(one for one, _ in links), brute_force.component_ids(ids, links)
     return Counter((ids[row], degrees[row], firsts[row], ids[row] == firsts[row]) for row in range(len(ids)))
 

@@ -13,7 +13,7 @@ def size_of(text):
 
 @pytest.fixture(scope="module")
 def result(start, spark, docs, no_docs):
-    two_sizes = spark.range(6000).selectExpr("id AS doc_id", "repeat('a ', 1 + 2 * (id % 2)) AS text", "'one' AS source")
+    two_sizes = spark.range(6000).selectExpr("id AS doc_id", "repeat('a ', 1 + 2 * (id % 2)) AS text", "'a' AS source")
     return start(
         plan=lambda: plan_copies(docs),
         mixed=lambda: mix_sources(docs.repartition(5)),
@@ -39,12 +39,13 @@ def test_sizes_and_targets(result, rows, source_sizes):
     assert Counter((*row[:3], round(row.target, 4)) for row in result("plan")) == Counter(expected)
 
 
-def test_each_source_meets_its_target(result, source_sizes):
+def test_each_source_meets_its_target_also_beside_a_document_that_is_larger(result, source_sizes):
     taken = Counter()
     for row in result("mixed"):
         taken[row.source] += size_of(row.text)
     for source, target in brute_force.targets(source_sizes).items():
-        assert taken[source] == pytest.approx(float(target), rel=0.02)
+        assert taken[source] == pytest.approx(float(target), rel=0.01)
+    assert any(row.size > row.target > 0 for row in result("plan"))
 
 
 def test_copies_are_the_whole_ones_and_at_most_one_more(result):

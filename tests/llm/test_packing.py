@@ -8,6 +8,7 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.llm import brute_force
 from wickline.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_patterns
 from wickline.llm.tokens import Encoder, encodes_words_alone, read_definition
 
@@ -49,12 +50,13 @@ def test_every_id_lies_in_one_piece(result, rows, tokenizer):
     assert all(piece.length == len(piece.ids) for piece in result("pieces"))
 
 
-def test_sequences_have_no_gaps_and_little_padding(result, by_sequence):
+def test_sequences_have_no_gaps_and_are_filled_as_piece_by_piece(result, by_sequence):
     assert sorted(by_sequence) == list(range(len(by_sequence)))
     for pieces in by_sequence.values():
         assert [piece.offset for piece in pieces] == [0] + [piece.offset + piece.length for piece in pieces[:-1]]
         assert pieces[-1].offset + pieces[-1].length <= 2048
-    assert sum(piece.length for piece in result("pieces")) >= 0.97 * 2048 * len(by_sequence)
+    filled = sorted(sum(piece.length for piece in pieces) for pieces in by_sequence.values())
+    assert filled == brute_force.shortest_pack_first([piece.length for piece in result("pieces")], 2048)
 
 
 def test_assembled_sequences_agree_with_another_run(result, by_sequence):
@@ -76,7 +78,8 @@ def test_patterns_hold_every_length_as_often_as_it_occurs(histogram):
         assert pattern.filled == sum(length * times for length, times in pattern.runs) <= 32
         placed.update({length: times * pattern.sequences for length, times in pattern.runs})
     assert placed == histogram and len(patterns) <= 2 * len(histogram)
-    assert sum(pattern.sequences for pattern in patterns if pattern.filled <= 16) <= 1
+    filled = sorted(pattern.filled for pattern in patterns for _ in range(pattern.sequences))
+    assert filled == brute_force.shortest_pack_first(placed.elements(), 32)
 
 
 def test_a_trillion_equal_pieces_share_their_sequences():
@@ -89,7 +92,7 @@ def test_a_piece_that_is_too_long_is_refused():
 
 
 @examples(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*" \n\t\x1c\x85\xa0 ᠎.7é😀", "  ", "'s", "'", "the", "<|endoftext|>"])))
+@given(st.lists(st.sampled_from([*" \n\t\x1c\x85\xa0\u2003\u180e.7é😀", "  ", "'s", "'", "the", "<|endoftext|>"])))
 def test_words_encode_as_they_do_in_their_text(tokenizer, encoder, parts):
     text = "".join(parts)
     assert encoder.encode([text], 1)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]

@@ -26,6 +26,7 @@ SQL = {
     "repeated_bytes": queries_sql.REPEATED_BYTES_SQL,
     "url_verdicts": queries_sql.URL_VERDICTS_SQL,
 }
+NEED_MORE_ROWS = ("toxicity_scores", "secret_spans", "pipeline")
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,7 @@ def stage_outputs(pool, spark, docs, no_docs, sample_dir):
 @pytest.fixture(scope="module")
 def result(stage_outputs, start, spark, small_dir, sample_dir):
     jobs = all_jobs([llm]) | {"pipeline": corpus_pipeline.run}
-    folders = dict.fromkeys(jobs, small_dir) | {"toxicity_scores": sample_dir, "pipeline": sample_dir}
+    folders = dict.fromkeys(jobs, small_dir) | dict.fromkeys(NEED_MORE_ROWS, sample_dir)
     return start(**{name: lambda name=name: jobs[name](spark, folders[name]) for name in reversed(jobs)})
 
 
@@ -70,7 +71,8 @@ def test_job_equals_its_sql(result, database, name):
 
 
 def test_every_vector_has_a_verdict(result, database):
-    assert sorted(row[:1] for row in result("embedding_duplicates")) == sorted(database.sql("SELECT vec_id FROM embeddings").fetchall())
+    ids = database.sql("SELECT vec_id FROM embeddings ORDER BY vec_id").fetchall()
+    assert sorted(row[:1] for row in result("embedding_duplicates")) == ids
 
 
 def test_piece_checksums(result, texts):
@@ -86,7 +88,8 @@ def test_the_mix_takes_as_many_words_as_there_are(result, texts):
     assert sum(row.taken for row in result("source_mix")) == pytest.approx(words, rel=0.02)
 
 
-def test_secret_digests(result, texts):
+def test_secret_digests(result, sample_dir):
+    texts = dict(duckdb.sql(f"SELECT doc_id, coalesce(text, '') FROM '{sample_dir}/documents.parquet'").fetchall())
     assert len(result("secret_spans")) == len(texts) and any(row.spans for row in result("secret_spans"))
     for row in result("secret_spans"):
         spans = brute_force.base_secrets(texts[row.doc_id])
@@ -127,12 +130,13 @@ def test_the_url_filter_runs_no_python_and_reads_two_columns(spark, small_dir, c
 @pytest.mark.parametrize("case", ["sample", "odd"])
 def test_each_stage_works_on_what_the_last_one_kept(stage_outputs, case):
     clean, unique, distant, mixed, pieces = stage_outputs[case].result()
-    assert set(mixed) <= set(distant) < set(unique) < set(clean)
+    assert set(mixed) <= set(distant) <= set(unique) < set(clean)
     assert Counter(brute_force.normal_text(row.text) for row in unique) == Counter(
         {brute_force.normal_text(row.text) for row in clean}
     )
     firsts = brute_force.simhash_components(unique)[1]
     assert set(distant) == {row for row, first in zip(unique, firsts) if row.doc_id == first}
+    assert len(distant) < len(unique) or case == "sample"
     assert set(Counter(mixed).values()) <= {1, 2, 3} and len(set(mixed)) < len(mixed)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
 

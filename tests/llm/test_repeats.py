@@ -16,6 +16,7 @@ from wickline.llm.windows import ByteWindows, WordWindows
 # The small shards spread the large groups of copies over many shards. The short windows repeat by chance and branch.
 WORD_CASES = {"words": (13, 2_000_000), "words_in_small_shards": (13, 20_000), "short_words": (3, 50_000)}
 BYTE_CASES = {"bytes": (50, 2_000_000), "bytes_in_small_shards": (50, 20_000), "short_bytes": (17, 50_000)}
+WINDOWS = [ByteWindows(8), ByteWindows(50), WordWindows(2), WordWindows(13)]
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +73,7 @@ def test_suffix_array_and_common_prefixes(text, depth):
 
 
 @examples(deadline=None)
-@given(st.text("ab c", max_size=200), st.sampled_from([ByteWindows(8), ByteWindows(50), WordWindows(2), WordWindows(13)]))
+@given(st.text("ab c", max_size=200), st.sampled_from(WINDOWS))
 def test_an_anchor_depends_on_its_window_alone(text, windows):
     units = windows.split(text.encode())
     starts = range(len(units) - windows.size + 1)

@@ -12,9 +12,9 @@ from wickline.llm.simhash import close_pairs, drop_near_copies, simhash_componen
 def crowded_values():
     """Clusters that vary in few bits, side by side or far apart, so that buckets overflow at several levels."""
     chance, values = random.Random(2), set()
-    for loose_bits in (range(8), range(0, 64, 7), range(55, 64), range(64)):
+    for loose in (range(8), range(0, 64, 7), range(55, 64), range(64)):
         centre = chance.getrandbits(64)
-        values |= {centre ^ sum(1 << bit for bit in chance.sample(loose_bits, chance.randint(0, 4))) for _ in range(120)}
+        values |= {centre ^ sum(1 << bit for bit in chance.sample(loose, chance.randint(0, 4))) for _ in range(120)}
     return sorted(value - (value >> 63 << 64) for value in values)
 
 

@@ -36,7 +36,8 @@ def models(pool, spark, training, no_docs):
 
 def test_new_toxic_texts_go_and_clean_ones_stay_whole(spark, models):
     chance = random.Random(9)
-    clean = [made_up.prose(chance, chance.randint(1, 300)) for _ in range(300)] + [None, "", made_up.prose(chance, 80_000)]
+    clean = [made_up.prose(chance, chance.randint(1, 300)) for _ in range(300)]
+    clean += [None, "", made_up.prose(chance, 80_000)]
     toxic = [made_up.insulting(chance, 150, 1) for _ in range(100)] + [made_up.prose(chance, 80_000) + " Grobwit."]
     rows = [(None, text, "clean") for text in clean + clean[:5]] + [(1, text, "toxic") for text in toxic]
     kept = drop_toxic(made_up.frame(spark, rows), models["full"].result()).collect()

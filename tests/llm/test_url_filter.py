@@ -14,7 +14,8 @@ RULE = "verdict string, host string, path string"
 # All addresses here are made up for the test.
 HOSTS = ["net", "a.net", "anet", "EXAMPLE.net", "x.example.net", "myexample.net", "example.com", "a.org", "É.org", ""]
 HOSTS += ["a.net:80", "user@a.net", "a.net.", ".net", "a..org"]
-PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/x", "/de/é", "/fr/\n", "?/en/", "#/", "/de/?q=http://a.org/fr/", "/" * 5000]
+PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/x", "/de/é", "/fr/\n", "?/en/", "#/"]
+PATHS += ["/de/?q=http://a.org/fr/", "/" * 5000]
 
 
 def pages():

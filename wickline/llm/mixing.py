@@ -3,7 +3,7 @@
 A source first gives whole copies of all its documents, as many as fit its target. The words still missing are a
 sample whose size, in words, is fixed before the draw. A document's chance to be in it is in proportion to its size,
 and those whose chance reaches 1 are certain. The others are ranked by their random odds divided by their inclusion
-odds, and taken in that order while they fit. One more document, the nearest in size, closes the remaining gap.
+odds, and taken in that order as far as they fit. One more document, the nearest in size, closes the remaining gap.
 """
 
 import math
@@ -19,7 +19,10 @@ from wickline.operators.joins import attach
 from wickline.session import task_count
 from wickline.sources.scratch import checkpoint, stage
 
-_SOURCE_ROW_BYTES = 160
+_SOURCE_ROW_BYTES = 320
+# A source that lacks at most this share of its target takes only the closing document.
+_NEAR_ENOUGH = 0.01
+_IS_DRAWN = "exists(steps, step -> ratio <= step.last_ratio AND size <= step.room)"
 
 
 @dataclass(frozen=True)
@@ -71,46 +74,66 @@ class _SourcePlan:
         sources = checkpoint(sized.groupBy("source_key").agg(*totals))
         census = sources.selectExpr("count(*)", "sum(source_size)", "sum(documents)", "max(octet_length(source_key))")
         self._count, words, documents, self._key_bytes = (value or 0 for value in census.first())
-        targets = _with_targets(_with_weights(sources, self._count, mix.weights), mix.budget * words, mix.max_copies)
-        self._sources = checkpoint(_with_chances(targets, sized))
-        self._sources = checkpoint(self._sources.join(self._draw(sized, documents), "source_key", "left"))
+        self._tasks = task_count(sized.sparkSession, self._count)
+        targets = _with_targets(_with_weights(sources, self._tasks, mix.weights), mix.budget * words, mix.max_copies)
+        self._sources = checkpoint(_with_chances(targets, sized).repartition(self._tasks))
+        self._draw(self._candidates(sized, documents))
 
     def with_copies(self, rows: DataFrame) -> DataFrame:
         """Adds the source's columns and ``copies``."""
-        is_drawn = "chance >= 1 OR odds_ratio <= last_ratio OR odds_ratio = closing_ratio"
-        return self._with_odds(rows).withColumn("copies", F.expr(f"whole_copies + if({is_drawn}, 1, 0)"))
+        copies = F.expr(f"whole_copies + if({_IS_DRAWN} OR ratio = closing_ratio, 1, 0)")
+        return self._with_ratio(rows).withColumn("copies", copies)
 
-    def _beside(self, rows: DataFrame, per_source: DataFrame, spread_by: str) -> DataFrame:
+    def _beside_source(self, rows: DataFrame, spread_by: str) -> DataFrame:
         size = {"lookup_rows": self._count, "row_bytes": _SOURCE_ROW_BYTES + self._key_bytes}
-        return attach(rows, per_source, ["source_key"], spread_by=spread_by, **size)
-
-    def _with_odds(self, rows: DataFrame) -> DataFrame:
-        chances = self._beside(rows, self._sources, "lot").withColumn("chance", F.expr("chance_per_word * size"))
-        ratio = "if(chance > 0 AND chance < 1, (lot / (1 - lot)) / (chance / (1 - chance)), NULL)"
-        return chances.withColumn("odds_ratio", F.expr(ratio))
-
-    def _draw(self, sized: DataFrame, documents: int) -> DataFrame:
-        """Per source, the odds ratio of the last document that fits the sample, and of the one that closes the gap."""
-        candidates = self._with_odds(sized).where("chance > 0")
-        # The certain documents come first, as one unit, and so do repeated rows at their place.
-        units = candidates.groupBy("source_key", "missing", F.coalesce("odds_ratio", F.lit(0.0)).alias("ratio"))
+        return attach(rows, self._sources, ["source_key"], spread_by=spread_by, **size)
+
+    def _with_ratio(self, rows: DataFrame) -> DataFrame:
+        """Adds the ``ratio`` of random odds to inclusion odds: 0 if a document is certain, null if it has no chance."""
+        chances = self._beside_source(rows, "lot").withColumn("chance", F.expr("least(chance_per_word * size, 1)"))
+        return chances.withColumn("ratio", F.expr("try_divide(lot / (1 - lot) * (1 - chance), chance)"))
+
+    def _candidates(self, sized: DataFrame, documents: int) -> DataFrame:
+        """The documents that have a chance, in buckets of rising ratio. Repeated rows add up their ``words``."""
+        rows = self._with_ratio(sized).where("ratio IS NOT NULL")
+        units = rows.groupBy("source_key", "ratio", "size").agg(F.sum("size").alias("words"))
         bucket = f"floor(log2(greatest(ratio, 1e-300)) * {math.ceil(math.sqrt(documents) / 8)})"
-        bucketed = checkpoint(units.agg(F.sum("size").alias("size")).withColumn("bucket", F.expr(bucket)))
-        ranked = total_before(bucketed, ["source_key"], ["ratio"], F.col("size"))
-        ranked = checkpoint(ranked.withColumn("fits", F.expr("ratio = 0 OR before + size <= missing")))
-        gap = F.expr("max(missing) - sum(if(fits, size, 0)) AS gap")
-        cuts = checkpoint(ranked.groupBy("source_key").agg(F.expr("max(if(fits, ratio, 0)) AS last_ratio"), gap))
-        spare = self._beside(ranked.where("NOT fits"), cuts, "ratio").where("abs(size - gap) < gap")
-        closing = spare.groupBy("source_key").agg(F.expr("min(struct(abs(size - gap), ratio)).ratio AS closing_ratio"))
-        return cuts.drop("gap").join(closing, "source_key", "left")
-
-
-def _with_weights(sources: DataFrame, count: int, weights: Sequence[float]) -> DataFrame:
-    in_order = sources.repartitionByRange(task_count(sources.sparkSession, count), "source_key")
+        return checkpoint(units.withColumn("bucket", F.expr(bucket)))
+
+    def _draw(self, candidates: DataFrame) -> None:
+        """Adds each source's ``steps`` and its ``closing_ratio``.
+
+        A step takes documents in order up to the first that does not fit. If that leaves much ``room``, the next goes
+        on from there with the documents that are small enough. One step is enough for a large source.
+        """
+        no_steps = F.array().cast("array<struct<last_ratio: double, room: double>>")
+        self._sources = self._sources.withColumns({"steps": no_steps, "room": F.col("missing"), "is_open": F.lit(True)})
+        while self._sources.where("is_open").count():
+            waiting = self._beside_source(candidates, "ratio").where(f"is_open AND size <= room AND NOT {_IS_DRAWN}")
+            ranked = total_before(waiting, ["source_key"], ["ratio", "size"], F.col("words"))
+            fitting = ranked.where("before + words <= room").groupBy("source_key")
+            self._update(
+                fitting.agg(F.max("ratio").alias("last_ratio"), F.sum("words").alias("taken")),
+                steps="if(taken IS NULL, steps, array_append(steps, struct(last_ratio, room)))",
+                room="room - coalesce(taken, 0)",
+                is_open=f"coalesce(room - taken > {_NEAR_ENOUGH} * target, false)",
+            )
+        spare = self._beside_source(candidates, "ratio").where(f"abs(words - room) < room AND NOT {_IS_DRAWN}")
+        nearest = F.expr("min(struct(abs(words - room), ratio)) AS nearest")
+        self._update(spare.groupBy("source_key").agg(nearest), closing_ratio="nearest.ratio")
+
+    def _update(self, findings: DataFrame, **columns: str) -> None:
+        joined = self._sources.join(findings, "source_key", "left")
+        updated = joined.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+        self._sources = checkpoint(updated.drop(*findings.drop("source_key").columns).coalesce(self._tasks))
+
+
+def _with_weights(sources: DataFrame, tasks: int, weights: Sequence[float]) -> DataFrame:
+    in_order = sources.repartitionByRange(tasks, "source_key")
     bucketed = checkpoint(in_order.withColumn("bucket", F.spark_partition_id()))
     ranked = total_before(bucketed, [], ["source_key"], F.lit(1))
     weight = F.lit([float(weight) for weight in weights])[(F.col("before") % len(weights)).cast("int")]
-    return checkpoint(ranked.select("source_key", "source_size", weight.alias("weight")))
+    return checkpoint(ranked.select("source_key", "source_size", weight.alias("weight")).coalesce(tasks))
 
 
 def _with_targets(sources: DataFrame, words: float, max_copies: int) -> DataFrame:
