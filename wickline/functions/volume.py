@@ -1,6 +1,6 @@
-"""The five signals of the volume study, and the long-or-flat positions that follow any signal."""
+"""The five signals of the volume study."""
 
-from wickline.functions.formulas import Formulas, Latest, Total, lagged
+from wickline.functions.formulas import Formulas, lagged
 
 # The study's indicators, in the order that settles ties.
 VOLUME_INDICATORS = ("OBV", "AD", "ADOSC", "MFI", "BOP")
@@ -29,19 +29,3 @@ def volume_signal_formulas(stride: int = STRIDE) -> Formulas:
     }
     signals = {name: f"IF(on_stride, int(sign({value})), 0)" for name, value in evidence.items()}
     return signals | {"on_stride": f"bar_no > 0 AND bar_no % {stride} = 0"}
-
-
-def position_formulas(key: str) -> Formulas:
-    """What comes of trading ``signal_<key>`` at the close, with all cash and without fees, from the second bar on."""
-    return {
-        f"last_call_{key}": Latest(f"IF(bar_no > 0 AND signal_{key} != 0, signal_{key}, NULL)"),
-        f"long_{key}": f"last_call_{key} <=> 1",
-        f"was_long_{key}": f"long_{key}_lag1 <=> true",
-        f"buys_{key}": f"long_{key} AND NOT was_long_{key}",
-        f"sells_{key}": f"was_long_{key} AND NOT long_{key}",
-        f"trade_no_{key}": Total(f"int(buys_{key} OR sells_{key})"),
-        f"entry_price_{key}": Latest(f"IF(buys_{key}, close, NULL)"),
-        "log_return": "ln(close / close_lag1)",
-        f"log_gain_{key}": f"IF(was_long_{key}, log_return, 0)",
-        f"log_equity_{key}": Total(f"log_gain_{key}"),
-    }

@@ -1,6 +1,6 @@
 """Cuts long series into overlapping chunks, so that no task ever holds a whole history.
 
-A census counts each long series' distinct bars per time slot without shuffling them. Its running total tells
+A census counts each series' distinct bars per time slot without shuffling them. Its running total tells
 where every slot lies in its series, and so which chunks need the slot's rows. The bars are then shuffled once,
 straight to their chunks. Overlaps are counted in bars, so gaps of any length do no harm.
 """
@@ -28,7 +28,7 @@ _ERA = "shiftright(slot, 6)"
 class Cuts:
     """How long series were cut: chunk k owns the bars from position ``k * size``, and holds some of its neighbours'.
 
-    Each row then has these columns:
+    There are at most ``most_chunks`` of them. Each row then has these columns:
 
     * ``chunk``, and ``first_position``, the position in the series of the first bar that the chunk holds;
     * ``series_length``, null for a series that was not cut;
@@ -39,6 +39,7 @@ class Cuts:
 
     size: int
     margin: int
+    most_chunks: int
     any_stands_still: bool
     rows_where: Callable[[str], DataFrame]
 
@@ -63,9 +64,7 @@ def split_into_chunks(bars: DataFrame, lookback: int, lookahead: int, with_margi
     rows = valid_rows(bars) if is_raw else bars
 
     lengths = bars.groupBy("symbol").count()
-    symbols, total, longest = lengths.selectExpr(
-        "count(*)", "coalesce(sum(count), 0)", "coalesce(max(count), 0)"
-    ).first()
+    total, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
     size = chunk_rows(spark, total)
 
     def partitioned(frame: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -77,8 +76,8 @@ def split_into_chunks(bars: DataFrame, lookback: int, lookahead: int, with_margi
 
     # Two slots of margin always hold one whole slot, whose closes can show that the price moved.
     margin = lookback + 2 * SLOT_MINUTES if with_margin else 0
-    long_series = lengths.where(f"count > {size}").select("symbol")
-    slots = census(attach(rows, long_series, ["symbol"], "left_semi", lookup_rows=min(symbols, total // size)))
+    series_rows = F.expr("sum(bars + repeats) OVER (PARTITION BY symbol)")
+    slots = census(rows).withColumn("series_rows", series_rows).where(f"series_rows > {size}")
     layout = checkpoint(_layout(slots, size, lookback, lookahead, margin))
     layout_rows, flooded, any_stands_still = layout.selectExpr(
         "count(*)", f"any(repeats > {size})", "any(stands_still)"
@@ -86,7 +85,11 @@ def split_into_chunks(bars: DataFrame, lookback: int, lookahead: int, with_margi
 
     placed = _place(collapse_repeats(rows) if flooded else rows, layout, layout_rows)
     keys = ("symbol", "chunk")
-    cuts = Cuts(size, margin, bool(any_stands_still), lambda condition: partitioned(placed.where(condition), keys))
+
+    def rows_where(condition: str) -> DataFrame:
+        return partitioned(placed.where(condition), keys)
+
+    cuts = Cuts(size, margin, layout_rows, bool(any_stands_still), rows_where)
     return Chunks(partitioned(placed, keys), keys, cuts)
 
 

@@ -41,7 +41,7 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, st
         ranges = checkpoint(bins.where(f"exists(ranks, rank -> {_holds('rank')})").select(*ranges.columns))
         workload = "max"
     found = [F.expr(f"max(IF({_holds(f'ranks[{at}]')}, low, NULL)) AS {name}") for at, name in enumerate(ranks)]
-    distinct_values = sought.join(_histograms(in_range, keys, "value"), list(keys), "left")
+    distinct_values = sought.join(_histograms(in_range, keys, "value").hint("merge"), list(keys), "left")
     return distinct_values.groupBy(*keys, "value_count").agg(*found)
 
 
@@ -50,12 +50,12 @@ def _holds(rank: str) -> str:
 
 
 def _histograms(in_range: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
-    """Cuts ranges into bins, each with its extremes and how many values lie ``inside`` and ``below`` it."""
+    """Cuts ranges into bins, each with its extremes and how many values lie ``inside`` and ``below`` it, by group."""
     bins = in_range.groupBy(*keys, "below", F.expr(bin_of_value).alias("bin")).agg(
         F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     through_bin = F.sum("inside").over(Window.partitionBy(*keys, "below").orderBy("bin"))
-    return bins.withColumn("below", F.col("below") + through_bin - F.col("inside"))
+    return bins.repartition(*keys).withColumn("below", F.col("below") + through_bin - F.col("inside"))
 
 
 def quantiles(rows: DataFrame, column: str, shares: Mapping[str, float]) -> DataFrame:

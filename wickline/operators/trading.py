@@ -9,7 +9,7 @@ each indicator name in lower case.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import literal, unfold, utc_date
@@ -19,12 +19,14 @@ from wickline.functions.volume import (
     STARTING_CASH,
     STRIDE,
     VOLUME_INDICATORS,
-    position_formulas,
     volume_signal_formulas,
 )
+from wickline.operators.bars import KEY
 from wickline.operators.joins import attach
 from wickline.operators.ranks import quantiles
 from wickline.operators.series import measure
+from wickline.session import group_rows
+from wickline.sources.scratch import stage
 
 
 def measure_volume(bars: DataFrame, also: Sequence[str] = (), stride: int = STRIDE) -> DataFrame:
@@ -38,42 +40,50 @@ def fit_mfi_thresholds(measured: DataFrame) -> DataFrame:
     return quantiles(measured, "mfi", MFI_QUANTILES)
 
 
-def apply_mfi_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Adds each symbol's thresholds and ``signal_mfi``, which is 0 where there are none."""
-    with_thresholds = attach(measured, thresholds.select("symbol", *MFI_QUANTILES), ["symbol"], "left")
+def apply_mfi_thresholds(measured: DataFrame, thresholds: DataFrame, symbols: int | None = None) -> DataFrame:
+    """Adds each symbol's thresholds and ``signal_mfi``, which is 0 where there are none.
+
+    Thresholds that are stored already need no copy if the number of their ``symbols`` is given.
+    """
+    lookup = thresholds.select("symbol", *MFI_QUANTILES)
+    with_thresholds = attach(measured, lookup, ["symbol"], "left", lookup_rows=symbols)
     return with_thresholds.withColumn("signal_mfi", F.expr(MFI_SIGNAL))
 
 
 def positions(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS) -> DataFrame:
     """Per bar, ``long_<name>``: whether each strategy is long after it."""
-    return _follow(signals, names, ["long"]).drop("close")
+    return _follow(signals, names).select(*KEY, *_each(names, "long_{0}"))
 
 
 def trades(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS) -> DataFrame:
     """Every buy and sell, numbered per symbol and indicator. A sell has the return since the buy before it."""
-    followed = _follow(_eventful(signals, names), names, ["buys", "sells", "trade_no", "entry_price"])
-    trade = _per_indicator(
-        names,
-        lambda key: {
-            "trade_no": f"trade_no_{key}",
-            "side": f"CASE WHEN buys_{key} THEN 'buy' WHEN sells_{key} THEN 'sell' END",
-            "trade_return": f"IF(sells_{key}, (close - entry_price_{key}) / entry_price_{key}, NULL)",
-        },
-    )
-    return (
-        followed.selectExpr("symbol", "ts", "close AS price", trade)
-        .where("side IS NOT NULL")
-        .select("symbol", "indicator", "trade_no", "ts", "side", "price", "trade_return")
+    change = _per_indicator(names, lambda key: {"buys": f"long_{key}", "is_trade": f"long_{key} != was_long_{key}"})
+    changes = _follow(_eventful(signals, names), names).selectExpr(*KEY, "chunk", "close AS price", change)
+    made = stage(changes.where("is_trade").withColumn("trades", F.lit(1).cast("long")).drop("is_trade"))
+    series = ["symbol", "indicator"]
+    so_far = _in_chunk(series).rowsBetween(Window.unboundedPreceding, 0)
+    entry_price = F.lag("price").over(_in_chunk(series))
+    numbered = _with_handovers(made, series, latest=["price"], totals=["trades"]).select(
+        *series,
+        F.sum("trades").over(so_far).alias("trade_no"),
+        "ts",
+        F.expr("IF(buys, 'buy', 'sell') AS side"),
+        "price",
+        F.when(~F.col("buys"), (F.col("price") - entry_price) / entry_price).alias("trade_return"),
     )
+    return numbered.where("ts IS NOT NULL")
 
 
 def balances(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH) -> DataFrame:
     """Per symbol and indicator, the trade counts and the final balance, an open position at the last close."""
-    followed = _follow(_eventful(signals, names), names, ["log_gain", "buys", "sells"])
-    totals = followed.groupBy("symbol").agg(
-        *_each(names, "sum(log_gain_{0}) AS log_equity_{0}"),
-        *_each(names, "count_if(buys_{0}) AS buys_{0}"),
-        *_each(names, "count_if(sells_{0}) AS sells_{0}"),
+    totals = (
+        _follow(_eventful(signals, names), names)
+        .groupBy("symbol")
+        .agg(
+            *_each(names, "sum(log_gain_{0}) AS log_equity_{0}"),
+            *_each(names, "count_if(long_{0} AND NOT was_long_{0}) AS buys_{0}"),
+            *_each(names, "count_if(was_long_{0} AND NOT long_{0}) AS sells_{0}"),
+        )
     )
     summary = _per_indicator(
         names,
@@ -86,24 +96,50 @@ def balances(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash:
     return totals.selectExpr("symbol", summary)
 
 
+def balances_after(
+    made: DataFrame, signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH
+) -> DataFrame:
+    """The same as ``balances``, from the ``trades`` that were made. Of the signals, only each last bar is read."""
+    indicators = F.explode(F.lit(list(names))).alias("indicator")
+    ends = signals.where("bars_after = 0").select("symbol", indicators, F.col("close").alias("last_close"))
+    open_gain = "IF(max(trade_no) % 2 = 1, max(last_close) / max_by(price, trade_no), 1)"
+    return (
+        made.unionByName(ends, allowMissingColumns=True)
+        .groupBy("symbol", "indicator")
+        .agg(
+            F.expr(f"{literal(cash)} * exp(coalesce(sum(log1p(trade_return)), 0)) * {open_gain} AS final_balance"),
+            F.expr("count_if(side = 'buy') AS buy_count"),
+            F.expr("count_if(side = 'sell') AS sell_count"),
+        )
+    )
+
+
 def daily_equity(
     signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH
 ) -> DataFrame:
-    """Per symbol, indicator and UTC day: the closing value, the peak after any bar so far, and buy-and-hold."""
-    days = (
-        _follow(signals, names, ["log_equity"])
-        .groupBy("symbol", F.expr(f"{utc_date('ts')} AS trade_date"))
+    """Per symbol, indicator and UTC day: the closing value, the peak after any bar so far, and buy-and-hold.
+
+    Gains are first added up within each chunk. The levels that chunks start from are then found among the days.
+    """
+    in_chunk = "OVER (PARTITION BY symbol, chunk ORDER BY ts ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (PARTITION BY symbol ORDER BY trade_date, chunk ROWS UNBOUNDED PRECEDING)"
+    stretches = (
+        _follow(signals, names)
+        .select("*", *_each(names, f"sum(log_gain_{{0}}) {in_chunk} AS risen_{{0}}"))
+        .groupBy("symbol", "chunk", F.expr(f"{utc_date('ts')} AS trade_date"))
         .agg(
-            F.min_by("close", "ts").alias("first_close"),
+            F.min_by("close", "ts").alias("opening"),
             F.max_by("close", "ts").alias("last_close"),
-            *_each(names, "max_by(log_equity_{0}, ts) AS closing_{0}"),
-            *_each(names, "max(log_equity_{0}) AS peak_{0}"),
+            *_each(names, "sum(log_gain_{0}) AS gain_{0}"),
+            *_each(names, "max(risen_{0}) - max_by(risen_{0}, ts) AS off_peak_{0}"),
         )
     )
-    so_far = Window.partitionBy("symbol").orderBy("trade_date")
-    peaks = [f"peak_{name.lower()}" for name in names]
-    days = days.withColumns(
-        {"first_close": F.first("first_close").over(so_far), **{peak: F.max(peak).over(so_far) for peak in peaks}}
+    days = (
+        stretches.select("*", *_each(names, f"sum(gain_{{0}}) {so_far} AS closing_{{0}}"))
+        .select("*", *_each(names, f"greatest(max(closing_{{0}} + off_peak_{{0}}) {so_far}, 0) AS peak_{{0}}"))
+        .withColumn("first_close", F.expr(f"first(opening) {so_far}"))
+        .withColumn("next_date", F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date", "chunk")))
+        .where("NOT next_date <=> trade_date")
     )
     curve = _per_indicator(
         names,
@@ -135,12 +171,42 @@ def _eventful(signals: DataFrame, names: Sequence[str]) -> DataFrame:
     return signals.where(" OR ".join(["bars_after = 0", *(f"signal_{name.lower()} != 0" for name in names)]))
 
 
-def _follow(signals: DataFrame, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The close, and some of the ``position_formulas`` for every indicator."""
-    keys = [name.lower() for name in names]
-    formulas = {name: formula for key in keys for name, formula in position_formulas(key).items()}
-    series = signals.select("symbol", "ts", "bar_no", "close", *(f"signal_{key}" for key in keys))
-    return measure(series, ["close", *(f"{column}_{key}" for column in columns for key in keys)], formulas)
+def _follow(signals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What comes of trading each signal at the close, with all cash and without fees, from the second bar on.
+
+    Each bar gets ``was_long_<name>``, ``long_<name>`` and ``log_gain_<name>``. Bars are numbered already, so they find
+    their chunks without a census, and are shuffled once.
+    """
+    chunk = F.expr(f"bar_no DIV {group_rows(signals.sparkSession)} AS chunk")
+    calls = _each(names, "IF(bar_no > 0 AND signal_{0} != 0, signal_{0} = 1, NULL) AS call_{0}")
+    bars = signals.select(*KEY, chunk, "close", *calls)
+    rows = _with_handovers(bars, ["symbol"], latest=bars.drop(*KEY, "chunk").columns)
+    before = _in_chunk(["symbol"]).rowsBetween(Window.unboundedPreceding, -1)
+    log_return = F.ln(F.col("close") / F.lag("close").over(_in_chunk(["symbol"])))
+    columns = {}
+    for key in map(str.lower, names):
+        was_long = columns[f"was_long_{key}"] = F.last(f"call_{key}", True).over(before).eqNullSafe(True)
+        columns[f"long_{key}"] = F.coalesce(f"call_{key}", was_long)
+        columns[f"log_gain_{key}"] = F.when(was_long, log_return).otherwise(0.0)
+    return rows.withColumns(columns).where("ts IS NOT NULL")
+
+
+def _with_handovers(
+    rows: DataFrame, series: Sequence[str], latest: Sequence[str], totals: Sequence[str] = ()
+) -> DataFrame:
+    """Opens each chunk with a row, of null ts, that has the ``latest`` values and the ``totals`` of those before it."""
+    ends = rows.groupBy(*series, "chunk").agg(
+        *(F.expr(f"max_by({name}, IF({name} IS NULL, NULL, ts)) AS {name}") for name in latest),
+        *(F.sum(name).alias(name) for name in totals),
+    )
+    earlier = Window.partitionBy(*series).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: F.last(name, True).over(earlier) for name in latest}
+    carried |= {name: F.sum(name).over(earlier) for name in totals}
+    return rows.unionByName(ends.withColumns(carried), allowMissingColumns=True)
+
+
+def _in_chunk(series: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*series, "chunk").orderBy("ts")
 
 
 def _each(names: Sequence[str], template: str) -> list[Column]:

@@ -218,7 +218,7 @@ class _Evaluation:
     def __init__(self, chunks: Chunks, recipe: Recipe):
         self._chunks = chunks
         self._recipe = recipe
-        self._summaries: dict[frozenset[str], tuple[DataFrame, int]] = {}
+        self._summaries: dict[frozenset[str], DataFrame] = {}
 
     def select(self, rows: DataFrame, wanted: Iterable[str]) -> DataFrame:
         wanted = list(dict.fromkeys([*self._chunks.keys, "ts", *wanted]))
@@ -253,9 +253,8 @@ class _Evaluation:
     def _hand_over(self, rows: DataFrame, handovers: dict[str, _Handover]) -> DataFrame:
         names = frozenset(handovers)
         if names not in self._summaries:
-            summary = checkpoint(self._summarize(handovers))
-            self._summaries[names] = summary, summary.count()
-        summary, count = self._summaries[names]
+            self._summaries[names] = checkpoint(self._summarize(handovers))
+        summary, count = self._summaries[names], self._chunks.cuts.most_chunks
         return attach(rows, summary, self._chunks.keys, "left", spread_by=None, lookup_rows=count)
 
     def _summarize(self, handovers: dict[str, _Handover]) -> DataFrame:

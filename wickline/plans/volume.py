@@ -31,10 +31,10 @@ def volume_study(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = Store(spark, out_dir, "volume_study")
     measured = stage(trading.measure_volume(MINUTE_BARS.read(spark, data_dir), also=[*VALUES, *_INDICATORS]))
     thresholds = store.write("mfi_thresholds", trading.fit_mfi_thresholds(measured))
-    signals = trading.apply_mfi_thresholds(measured, thresholds)
+    signals = trading.apply_mfi_thresholds(measured, thresholds, thresholds.count())
     signals = store.write("volume_bars", signals.select(*KEY, "bar_no", "bars_after", *VALUES, *_INDICATORS, *_SIGNALS))
-    store.write("trades", trading.trades(signals))
-    return trading.best_balances(store.write("balances", trading.balances(signals)))
+    trades = store.write("trades", trading.trades(signals))
+    return trading.best_balances(store.write("balances", trading.balances_after(trades, signals)))
 
 
 @job
