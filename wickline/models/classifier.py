@@ -15,6 +15,8 @@ from wickline.operators.sampling import SEED
 from wickline.sources.scratch import cached
 from wickline.sources.storage import Store
 
+# The rows alone decide the number of tasks: small ones up to this many, and more only as they fill up.
+_SMALL_TASKS = 64
 _MIN_TASK_ROWS = 5_000
 _MAX_TASK_ROWS = 500_000
 
@@ -26,7 +28,7 @@ class Boosting:
     trees: int = 15
     depth: int = 3
     step: float = 0.3
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 5
     bins: int = 64
 
 
@@ -51,15 +53,14 @@ class SignalModel:
             count, signals = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
             if signals in (0, count):
                 return cls(PipelineModel([assembler]))
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            tasks = max(min(cores, count // _MIN_TASK_ROWS), math.ceil(count / _MAX_TASK_ROWS))
+            tasks = max(min(_SMALL_TASKS, count // _MIN_TASK_ROWS), math.ceil(count / _MAX_TASK_ROWS))
             # Split points are sampled by position, so a fixed layout makes the same rows give the same model.
             laid_out = labelled.repartition(tasks, "symbol", "ts").sortWithinPartitions("ts", "symbol")
             learner = GBTClassifier(
                 maxIter=boosting.trees,
                 maxDepth=boosting.depth,
                 stepSize=boosting.step,
-                minInstancesPerNode=max(1, min(boosting.min_leaf_rows, count // 20)),
+                minInstancesPerNode=boosting.min_leaf_rows,
                 maxBins=boosting.bins,
                 seed=SEED,
             )

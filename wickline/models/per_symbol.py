@@ -15,57 +15,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.joins import attach
+from wickline.operators.sampling import SEED
 from wickline.session import group_rows
 from wickline.sources.scratch import checkpoint
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_TRAINING_ROWS = 200_000
+
 _TREES, _DEPTH, _STEP, _BINS, _RIDGE = 40, 3, 0.1, 16, 5.0
 _MODEL_SCHEMA = """symbol string, feature_names array<string>,
     trees array<struct<features: array<int>, thresholds: array<double>, leaves: array<double>>>"""
 
 
-def fit_per_symbol(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The trees that tell, for each symbol, whether ``target`` is other than 0.
+def fit_per_symbol(rows: DataFrame, features: Sequence[str], max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """One row for each symbol, with the trees that tell whether its ``target`` is other than 0.
 
-    A symbol with more rows than a task may hold is dealt into random shards, each with a row of trees. Its model is
-    all those trees together, with the shards' log-odds averaged.
+    A symbol with more than ``max_training_rows`` learns from a seeded sample of about that many. Every row has the
+    same chance, so the sample keeps the class ratio.
     """
 
-    def fit(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("ts")
-        trees = _boost(shard[list(features)].to_numpy(float), (shard["target"] != 0).to_numpy(float))
-        return shard[["symbol"]].head(1).assign(feature_names=[list(features)], trees=[trees])
+    def fit(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("ts")
+        trees = _boost(own[list(features)].to_numpy(float), (own["target"] != 0).to_numpy(float))
+        return own[["symbol"]].head(1).assign(feature_names=[list(features)], trees=[trees])
 
-    sharded, _ = _sharded(rows.select("symbol", "ts", "target", *features))
-    return sharded.groupBy("symbol", "shard").applyInPandas(fit, _MODEL_SCHEMA)
+    counted = attach(rows, rows.groupBy("symbol").agg(F.count("*").alias("symbol_rows")), ["symbol"])
+    sample = counted.where(f"pmod(xxhash64({SEED}, 'bound', symbol, ts), symbol_rows) < {max_training_rows}")
+    return sample.select("symbol", "ts", "target", *features).groupBy("symbol").applyInPandas(fit, _MODEL_SCHEMA)
 
 
 def score_per_symbol(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """The rows of the symbols that have a model, with its ``p_signal``."""
+    """The rows of the symbols that have a model, with its ``p_signal``. A large symbol is scored by many tasks."""
 
     def score(shard: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         if model.empty:
             return shard.head(0).assign(p_signal=0.0)
         inputs = shard[list(model["feature_names"].iloc[0])].to_numpy(float)
-        log_odds = sum(_leaf_values(tree, inputs) for trees in model["trees"] for tree in trees) / len(model)
+        log_odds = sum(_leaf_values(tree, inputs) for tree in model["trees"].iloc[0])
         return shard.assign(p_signal=1 / (1 + np.exp(-log_odds)))
 
-    sharded, shards = _sharded(rows)
-    pairs = sharded.groupBy("symbol", "shard").cogroup(models.join(shards, "symbol").groupBy("symbol", "shard"))
-    return pairs.applyInPandas(score, sharded.withColumn("p_signal", F.lit(0.0)).schema).drop("shard")
-
-
-def _sharded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with a ``shard`` number that keeps groups within a task's limit, and each symbol's shard numbers."""
     limit = group_rows(rows.sparkSession)
     counts = checkpoint(rows.groupBy("symbol").agg(F.expr(f"int(ceil(count(*) / {limit})) AS shards")))
     counted = attach(rows, counts, ["symbol"], lookup_rows=counts.count())
-    return (
-        counted.withColumn("shard", F.expr("pmod(hash(ts), shards)")).drop("shards"),
-        counts.selectExpr("symbol", "explode(sequence(0, shards - 1)) AS shard"),
-    )
+    sharded = counted.withColumn("shard", F.expr("pmod(hash(ts), shards)")).drop("shards")
+    copies = models.join(counts.selectExpr("symbol", "explode(sequence(0, shards - 1)) AS shard"), "symbol")
+    pairs = sharded.groupBy("symbol", "shard").cogroup(copies.groupBy("symbol", "shard"))
+    return pairs.applyInPandas(score, sharded.withColumn("p_signal", F.lit(0.0)).schema).drop("shard")
 
 
 def _leaf_values(tree: dict, inputs: np.ndarray) -> np.ndarray:
