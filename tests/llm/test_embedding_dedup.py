@@ -20,10 +20,11 @@ def turned(chance, vector, cosine):
 
 
 def clear_cases():
-    """Single vectors, a large group of near copies and one of copies, a chain, two widths, and unusable vectors."""
+    """Single vectors, a tight group with a looser rim, many copies, a chain, other widths, and unusable vectors."""
     chance = np.random.default_rng(4)
     vectors = list(chance.standard_normal((150, 64)))
     vectors += [turned(chance, vectors[0], 0.997) for _ in range(150)] + [vectors[1]] * 300
+    vectors += [turned(chance, vectors[0], 0.985) for _ in range(45)]
     vectors += [turned(chance, vectors[1], 0.99), vectors[2] * 1e30, vectors[2] * 1e-30, -vectors[2]]
     vectors += [math.cos(0.18 * step) * np.eye(64)[0] + math.sin(0.18 * step) * np.eye(64)[1] for step in range(20)]
     listed = [vector.astype(np.float32).tolist() for vector in vectors] + [[1.0, 2.0], [2.0, 4.0], [1.0, 2.0, 0.0]]
@@ -42,28 +43,54 @@ def borderline_pairs():
 @pytest.fixture(scope="module")
 def result(start, spark):
     clear = made_up.frame(spark, clear_cases(), VECTOR)
+    near_copy = "transform(sequence(1, 64), i -> float(hash(i) / 2e9 + hash(id, i) / 4e10)) AS embedding"
+    flood = spark.range(30_000).selectExpr("id AS vec_id", near_copy)
     return start(
         clear=lambda: embedding_components(clear),
         in_small_tiles=lambda: embedding_components(clear, index=PivotIndex(tile_rows=40)),
+        without_balls=lambda: embedding_components(clear, index=PivotIndex(tile_rows=40, sample_rows=1)),
+        flood=lambda: embedding_components(flood).groupBy("n_links", "component_id").count(),
         borderline=lambda: embedding_components(made_up.frame(spark, borderline_pairs(), VECTOR)),
         none=lambda: embedding_components(made_up.frame(spark, [], VECTOR)),
     )
 
 
 @pytest.fixture(scope="module")
-def expected():
-    ids, vectors = zip(*clear_cases())
-    whole = {row: np.array(vector) for row, vector in enumerate(vectors) if vector and None not in vector}
+def true_links():
+    whole = {row: np.array(vector) for row, (_, vector) in enumerate(clear_cases()) if vector and None not in vector}
     units = {row: each / np.linalg.norm(each) for row, each in whole.items() if 0 < np.abs(each).sum() < math.inf}
     pairs = itertools.permutations(units.items(), 2)
-    links = [(i, j) for (i, one), (j, other) in pairs if len(one) == len(other) and one @ other >= 0.95]
+    return [(i, j) for (i, one), (j, other) in pairs if len(one) == len(other) and one @ other >= 0.95]
+
+
+@pytest.fixture(scope="module")
+def indexed_links(true_links):
+    """The true links whose signatures are alike enough that the index must find them."""
+    rows, cases = sorted({one for one, _ in true_links}), clear_cases()
+    signatures = dict(zip(rows, PivotIndex().signatures(pa.array([cases[row][1] for row in rows])).to_pylist()))
+    return [(one, other) for one, other in true_links if are_alike(PivotIndex(), signatures[one], signatures[other])]
+
+
+def are_alike(index, one, other):
+    return len({*one[: index.listed]} & {*other[: index.listed]}) >= 2 and len({*one} & {*other}) >= index.min_shared
+
+
+def verdicts(links):
+    ids = [vec_id for vec_id, _ in clear_cases()]
     degrees, firsts = Counter(one for one, _ in links), brute_force.component_ids(ids, links)
-    return Counter((ids[row], degrees[row], firsts[row], ids[row] == firsts[row]) for row in range(len(ids)))
+    return in_order((ids[row], degrees[row], firsts[row], ids[row] == firsts[row]) for row in range(len(ids)))
+
+
+def in_order(rows):
+    return sorted(map(tuple, rows), key=lambda row: (str(row[0]), str(row[2]), row[1]))
 
 
-@pytest.mark.parametrize("case", ["clear", "in_small_tiles"])
-def test_links_and_components(result, expected, case):
-    assert Counter(map(tuple, result(case))) == expected
+@pytest.mark.parametrize("case", ["clear", "in_small_tiles", "without_balls"])
+def test_all_links_with_alike_signatures_are_counted_and_no_false_one(result, true_links, indexed_links, case):
+    assert len(indexed_links) >= 0.99 * len(true_links)
+    bounds = zip(verdicts(indexed_links), verdicts(true_links))
+    for found, (least, most) in zip(in_order(result(case)), bounds, strict=True):
+        assert least[1] <= found[1] <= most[1] and (found[0], *found[2:]) == (most[0], *most[2:])
 
 
 def test_recall_at_the_threshold_and_no_link_below_it(result):
@@ -72,6 +99,10 @@ def test_recall_at_the_threshold_and_no_link_below_it(result):
     assert links[1000:].sum() == 0
 
 
+def test_a_flood_of_near_copies_is_counted_in_full(result):
+    assert list(map(tuple, result("flood"))) == [(29_999, 0, 30_000)]
+
+
 def test_no_vectors(result):
     assert result("none") == []
 
@@ -79,8 +110,4 @@ def test_no_vectors(result):
 def test_the_largest_index_keeps_its_recall():
     index = PivotIndex.for_rows(10**11)
     signatures = index.signatures(pa.array([vector for _, vector in borderline_pairs()[:400]])).to_pylist()
-    is_found = [
-        len({*one[: index.listed]} & {*other[: index.listed]}) >= 2 and len({*one} & {*other}) >= index.min_shared
-        for one, other in zip(signatures[::2], signatures[1::2])
-    ]
-    assert np.mean(is_found) >= 0.95
+    assert np.mean([are_alike(index, *pair) for pair in itertools.batched(signatures, 2)]) >= 0.95

@@ -4,6 +4,9 @@ A vector's signature lists its nearest pivots in order. It is filed in the inver
 few pivots. Within a list, only signatures travel: a vector is a candidate if another there shares enough of its
 pivots. Only candidates fetch their components. Long lists are cut into tiles, and a tile reports counts and a
 spanning forest rather than its pairs.
+
+A large, tight group would still cost the square of its size. Such groups show in a sample, and get a *ball* whose
+radius is half the greatest angle of a link. All vectors in a ball are linked, so they are counted and not compared.
 """
 
 import itertools
@@ -20,9 +23,11 @@ from wickline.llm.components import smallest_reachable_id, star_links
 from wickline.operators.joins import attach, join_salted
 from wickline.sources.scratch import checkpoint, stage
 
+_ENTRY = ["node", "ball", "signature"]
 _TILE = ["list", "low", "high"]
 # Spark sorts NaN above infinity.
 _IS_USABLE = "coalesce(forall(embedding, x -> abs(x) < double('Infinity')) AND exists(embedding, x -> x != 0), false)"
+_MIN_BALL_SAMPLES = 4
 _SCORES_AT_ONCE = 1 << 21
 _GROUP_COMPONENTS = 1 << 21
 
@@ -33,6 +38,7 @@ class PivotIndex:
 
     Pivots are seeded random directions, so the chance of finding a pair depends on its cosine alone and not on the
     other vectors. With these settings it is over 0.95 at a cosine of 0.95. Lower thresholds need more ``listed``.
+    Only the balls are fitted, on ``sample_rows`` vectors; they find true links alone, and hide none.
     """
 
     pivots: int = 4096
@@ -40,6 +46,7 @@ class PivotIndex:
     listed: int = 8
     min_shared: int = 5
     tile_rows: int = 1024
+    sample_rows: int = 2048
     seed: int = 42
 
     @classmethod
@@ -50,10 +57,8 @@ class PivotIndex:
     def signatures(self, vectors: pa.Array) -> pa.Array:
         """The numbers of each vector's nearest pivots, the nearest first."""
         nearest = np.empty((len(vectors), self.signature), np.int32)
-        widths = vectors.value_lengths().to_numpy()
-        for width in np.unique(widths):
+        for width, rows in _rows_by_width(vectors):
             pivots = _normalised(np.random.default_rng(self.seed).standard_normal((self.pivots, width), np.float32))
-            rows = np.flatnonzero(widths == width)
             for some in np.array_split(rows, math.ceil(len(rows) * self.pivots / _SCORES_AT_ONCE)):
                 distances = -_unit_rows(vectors.take(some)).astype(np.float32) @ pivots.T
                 closest = np.argpartition(distances, self.signature - 1)[:, : self.signature]
@@ -61,6 +66,37 @@ class PivotIndex:
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * self.signature, nearest.ravel())
 
 
+@dataclass(frozen=True)
+class _Balls:
+    """The ``centres`` of some dense places, and the cosine to a centre from which a vector lies in its ball."""
+
+    centres: list[np.ndarray]
+    cosine: float
+
+    @classmethod
+    def fit(cls, sample: pa.Array, threshold: float) -> "_Balls":
+        centres = []
+        for _, rows in _rows_by_width(sample):
+            units = _unit_rows(sample.take(rows))
+            is_near, is_free = units @ units.T >= threshold, np.ones(len(rows), bool)
+            for row in np.argsort(-is_near.sum(axis=1), kind="stable"):
+                if (group := is_near[row] & is_free).sum() >= _MIN_BALL_SAMPLES:
+                    centres.extend(_normalised(units[group].sum(axis=0, keepdims=True)))
+                    is_free &= ~group
+        # The margin keeps rounding from linking two vectors on opposite edges.
+        return cls(centres, math.sqrt((1 + threshold) / 2) + 1e-9)
+
+    def locate(self, vectors: pa.Array) -> pa.Array:
+        """The number of the first ball in which each vector lies, or -1."""
+        balls = np.full(len(vectors), -1, np.int32)
+        for width, rows in _rows_by_width(vectors):
+            units = _unit_rows(vectors.take(rows))
+            for number, centre in reversed(list(enumerate(self.centres))):
+                if len(centre) == width:
+                    balls[rows[units @ centre >= self.cosine]] = number
+        return pa.array(balls)
+
+
 def embedding_components(embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex | None = None) -> DataFrame:
     """One row per row of ``embeddings``: vec_id, ``n_links`` to other rows, the smallest reachable id, and ``kept``.
 
@@ -77,9 +113,13 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.95, index:
     distinct = usable.groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
+    distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
+    sample = distinct.orderBy("key").limit(index.sample_rows).select("embedding").toArrow()
+    balls = _Balls.fit(sample["embedding"].combine_chunks(), threshold)
     signature = F.arrow_udf(lambda vectors: index.signatures(vectors), "array<int>")("embedding")
-    nodes = stage(distinct.withColumns({"node": F.monotonically_increasing_id(), "signature": signature}))
-    found = stage(_verify(_candidates(nodes, index), nodes, index, threshold, width))
+    ball = F.arrow_udf(lambda vectors: balls.locate(vectors), "int")("embedding")
+    nodes = stage(distinct.withColumns({"signature": signature, "ball": ball}))
+    found = stage(_verify(_candidates(nodes, index), nodes, index, threshold, width).union(_links_in_balls(nodes)))
 
     labels = smallest_reachable_id(nodes.select("node", "id", "key", "copies"), found.select("node", "other"))
     degrees = found.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -91,29 +131,51 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.95, index:
     return linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _candidates(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    """The entries of each tile that share enough pivots with another there.
+def _links_in_balls(nodes: DataFrame) -> DataFrame:
+    """Each node in a ball, the ball's first node, and the ball's other rows. The sample bounds the number of balls."""
+    members = nodes.where("ball >= 0")
+    balls = members.groupBy("ball").agg(F.min("node").alias("other"), F.sum("copies").alias("ball_rows"))
+    return members.join(F.broadcast(balls), "ball").selectExpr("node", "other", "ball_rows - copies AS partners")
 
-    A list is dealt into ``parts`` of about ``tile_rows``, and a tile holds the two parts ``low`` and ``high``.
-    """
+
+def _candidates(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+    """The entries of each tile that share enough pivots with one there from outside their ball."""
     pairs = ", ".join(f"struct(listed[{i}], listed[{j}])" for i, j in itertools.combinations(range(index.listed), 2))
     postings = (
         nodes.withColumn("listed", F.sort_array(F.slice("signature", 1, index.listed)))
-        .selectExpr("node", "signature", "size(embedding) AS width", f"inline(array({pairs})) AS (one, other)")
-        .selectExpr("node", "signature", f"(bigint(width) * {index.pivots} + one) * {index.pivots} + other AS list")
-    )
-    lengths = postings.groupBy("list").agg(F.expr(f"int(ceil(count(*) / {index.tile_rows})) AS parts"))
-    entries = (
-        attach(postings, lengths.where("parts > 1"), ["list"], "left", spread_by="node")
-        .withColumn("part", F.expr("pmod(hash(node), coalesce(parts, 1))"))
-        .withColumn("across", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
-        .selectExpr("list", "least(part, across) AS low", "greatest(part, across) AS high", "part", "node", "signature")
+        .selectExpr(*_ENTRY, "size(embedding) AS width", f"inline(array({pairs})) AS (one, other)")
+        .selectExpr(*_ENTRY, f"(bigint(width) * {index.pivots} + one) * {index.pivots} + other AS list")
     )
+    entries = _in_tiles(postings, index.tile_rows)
     is_match = f"""a.list = b.list AND a.low = b.low AND a.high = b.high AND a.part + b.part = a.low + a.high
-        AND a.node != b.node AND size(array_intersect(a.signature, b.signature)) >= {index.min_shared}"""
+        AND a.node != b.node AND (a.ball < 0 OR a.ball != b.ball)
+        AND size(array_intersect(a.signature, b.signature)) >= {index.min_shared}"""
     return entries.alias("a").join(entries.alias("b"), F.expr(is_match), "semi").drop("signature")
 
 
+def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
+    """Deals a long list into parts, each of one ball or of none. A tile holds the two parts ``low`` and ``high``.
+
+    There is a tile for any two parts that are not of the same ball. A short list is one part and one tile.
+    """
+    sections = postings.groupBy("list", "ball").count().withColumn("parts", F.expr(f"int(ceil(count / {tile_rows}))"))
+    layout = sections.selectExpr(
+        "*",
+        "sum(parts) OVER (PARTITION BY list ORDER BY ball) - parts AS first_part",
+        "sum(parts) OVER (PARTITION BY list) AS all_parts",
+        "sum(count) OVER (PARTITION BY list) AS length",
+        "if(ball < 0, 0, parts) AS own_ball_parts",
+    )
+    return (
+        attach(postings, layout.where(f"length > {tile_rows}"), ["list", "ball"], "left", spread_by="node")
+        .fillna({"parts": 1, "first_part": 0, "all_parts": 1, "own_ball_parts": 0})
+        .withColumn("part", F.expr("first_part + pmod(hash(node), parts)"))
+        .selectExpr("*", "posexplode(array_repeat(0, int(all_parts - own_ball_parts))) AS (nth, unused)")
+        .withColumn("across", F.expr("if(nth < first_part, nth, nth + own_ball_parts)"))
+        .selectExpr("list", "least(part, across) AS low", "greatest(part, across) AS high", "part", *_ENTRY)
+    )
+
+
 def _verify(candidates: DataFrame, nodes: DataFrame, index: PivotIndex, threshold: float, width: int) -> DataFrame:
     """Rows of a linked ``node``, an ``other`` of its component, and ``partners`` that no other row counts."""
 
@@ -130,7 +192,8 @@ def _verify(candidates: DataFrame, nodes: DataFrame, index: PivotIndex, threshol
 
 def _link_tiles(tiles: pa.Table, index: PivotIndex, threshold: float) -> pa.Table:
     tiles = tiles.sort_by([(name, "ascending") for name in (*_TILE, "part", "node")])
-    lists, low, high, part, node, copies = (tiles[name].to_numpy() for name in (*_TILE, "part", "node", "copies"))
+    lists, low, high, part = (tiles[name].to_numpy() for name in (*_TILE, "part"))
+    node, ball, copies = (tiles[name].to_numpy() for name in ("node", "ball", "copies"))
     listed = tiles["signature"].combine_chunks().flatten().to_numpy().reshape(len(tiles), -1)[:, : index.listed]
     partners, links = np.zeros(len(tiles), np.int64), [(node[:0], node[:0])]
     for first, last in zip(*run_bounds(lists // index.pivots**2)):
@@ -140,6 +203,7 @@ def _link_tiles(tiles: pa.Table, index: PivotIndex, threshold: float) -> pa.Tabl
             left, right = rows[part[rows] == low[rows]], rows[part[rows] == high[rows]]
             is_linked = (left[:, None] < right) & (units[left - first] @ units[right - first].T >= threshold)
             is_linked &= _shared_up_to(listed[left], listed[right], lists[rows[0]] % index.pivots) == 2
+            is_linked &= (ball[left, None] < 0) | (ball[left, None] != ball[right])
             if is_linked.any():
                 partners[left] += is_linked @ copies[right]
                 partners[right] += copies[left] @ is_linked
@@ -161,6 +225,11 @@ def _shared_up_to(left: np.ndarray, right: np.ndarray, highest: int) -> np.ndarr
     return has_left @ has_right.T
 
 
+def _rows_by_width(vectors: pa.Array) -> list[tuple[int, np.ndarray]]:
+    widths = vectors.value_lengths().to_numpy()
+    return [(width, np.flatnonzero(widths == width)) for width in np.unique(widths)]
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     rows = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
     # Scaling first keeps the squares of very large or very small components finite.
