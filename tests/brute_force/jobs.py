@@ -32,6 +32,7 @@ TRIGGERS = {
     ],
 }
 COMBOS = {"1 + 3": {1, 3}, "2 + 5": {2, 5}, "2 + 4": {2, 4}, "3 + 4": {3, 4}, "1 + 2 + 4": {1, 2, 4}}
+SCORECARDS = ("strict_rules", "relaxed_rules", "strict_combos", "relaxed_combos")
 STRATEGIES = {"3+4": "34", "2+5": "25", "2+4": "24"}
 INDICATORS = ["OBV", "AD", "ADOSC", "MFI", "BOP"]
 DIRECTIONS = {1: "UP", -1: "DOWN", 0: "NONE"}
@@ -55,11 +56,12 @@ def called_right(bar, rules):
     return bool(rules & {1: BULLISH, -1: BEARISH, 0: set()}[sign(bar.next_return)])
 
 
-def scorecard(measured, name):
+def scorecard(measured, name, times=None):
     rows = []
     for symbol, bars in measured.items():
-        fired = [bar for bar in bars[:-1] if bar[name]]
-        labels = {"symbol": symbol, "scorecard": name}
+        tested = [bar for bar in bars[:-1] if times is None or bar.ts in times]
+        fired = [bar for bar in tested if bar[name]]
+        labels = {"symbol": symbol, "scorecard": name, "tested_bars": len(tested)}
         if name.endswith("rules"):
             for number, strategy in enumerate(RULE_NAMES, start=1):
                 outcomes = [called_right(bar, {number}) for bar in fired if number in bar[name]]
@@ -325,8 +327,15 @@ class Expected:
 
     def research_run(self):
         merged = measure_all(self.merge_bar_files())
-        names = ("strict_rules", "relaxed_rules", "strict_combos", "relaxed_combos")
-        return [found for name in names for found in scorecard(merged, name)]
+        return [found for name in SCORECARDS for found in scorecard(merged, name)]
+
+    def backtest_timeframes(self, widths=(5, 15, 60, 240, 1440), times=None):
+        measured = {width: measure_all(series.resample(self.archive, width)) for width in widths}
+        return [
+            Row(row, width_minutes=width)
+            for width, name in itertools.product(widths, SCORECARDS)
+            for row in scorecard(measured[width], name, times)
+        ]
 
     def strategy_scorecard(self):
         return strategy_scores(self.five_minutes)
@@ -461,6 +470,14 @@ class Expected:
                 rows.append(Row(bar, is_forming=bar.bars_after == 0, marker_price=marker, **triggers))
         return rows
 
+    def dashboard_scores(self):
+        return [
+            {"symbol": forming.symbol, "poll_id": forming.poll_id, "klines": forming.bar_no + 1}
+            | {f"forming_{name}": forming[name] for name in ("ts", "close", "rsi")}
+            | {f"closed_{name}": closed[name] for name in ("ts", "close", "macd_hist")}
+            for *_, closed, forming in grouped(self.dashboard_snapshot(), "symbol").values()
+        ]
+
     def poll_coverage(self):
         rows = []
         for symbol, polls in grouped(self.polls, "symbol").items():
@@ -508,6 +525,16 @@ class Expected:
         entries = strategy_entries(flat(self.live), ("3+4", "2+5"))
         return [entry for entry in entries if (entry.symbol, entry.ts, "bullish", entry.trigger_text) not in logged]
 
+    def signal_log_scorecard(self):
+        returns = {(bar.symbol, bar.ts): bar.next_return for bar in flat(self.live) if bar.bars_after}
+        rows = []
+        for signals in grouped(self.compact_signal_log(), "symbol", "signal_type", "trigger_text").values():
+            known = [returns[each.symbol, each.ts] for each in signals if (each.symbol, each.ts) in returns]
+            hits = sum(sign(each) == (1 if signals[0].signal_type == "bullish" else -1) for each in known)
+            rates = {"hit_rate": hits / max(len(known), 1), "mean_return": mean(known) if known else None}
+            rows.append(Row(signals[0], signal_count=len(signals), settled=len(known), hits=hits, **rates))
+        return rows
+
     def history_in_range(self):
         charts = {symbol: range(bars[-50:][0].ts, bars[-1].ts + 1) for symbol, bars in self.live.items()}
         return [entry for entry in self.read_signal_history() if entry.ts in charts.get(entry.symbol, ())]

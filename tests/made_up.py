@@ -178,6 +178,7 @@ def kline_polls() -> list[dict]:
     bad = [None, "", "[]", "[[]]", "null", '{"error":"try later"}', "<html></html>", json.dumps(_klines(bars[:1]))]
     bad += [good[:-1], good[:-40], good + "x", good + "]", f"{good},{good}", good.replace('"', "'"), f"[{good}]"]
     bad += [good[:-1] + tail for tail in (",1]", ",null]", ",{}]", ",]")]
+    bad += [good + tail for tail in (",[]] <html>", ',[["0"]]]')]
     bad += [json.dumps(_klines(order)) for order in (bars[:3][::-1], [bars[0], bars[0]])]
     changes = [(0, 1.5), (0, None), (1, "n/a"), (1, "1e9"), (2, "1e999"), (3, "0"), (4, True), (5, "-1"), (5, "1f")]
     for place, value in [*changes, (slice(11, 12), []), (slice(12, 12), ["0"])]:

@@ -23,6 +23,7 @@ STATEMENTS = {
     "backtest_relaxed_rules": backtests_sql.RELAXED_RULES_SQL,
     "backtest_strict_combos": backtests_sql.STRICT_COMBOS_SQL,
     "backtest_relaxed_combos": backtests_sql.RELAXED_COMBOS_SQL,
+    "backtest_timeframes": backtests_sql.TIMEFRAME_SCORECARDS_SQL,
     "research_run": backtests_sql.ALL_SCORECARDS_SQL,
     "strategy_scorecard": backtests_sql.STRATEGY_SCORECARD_SQL,
     "rule_accuracy_by_month": backtests_sql.MONTHLY_ACCURACY_SQL,
@@ -72,6 +73,7 @@ STATEMENTS = {
     "compact_signal_log": signal_logs_sql.COMPACTED_LOG_SQL,
     "backfill_signal_log": signal_logs_sql.MISSING_SIGNALS_SQL,
     "history_in_range": signal_logs_sql.CHARTED_HISTORY_SQL,
+    "signal_log_scorecard": signal_logs_sql.LOG_SCORECARD_SQL,
     "crossovers": signals_sql.CROSSOVERS_SQL,
     "strict_signals": signals_sql.STRICT_SIGNALS_SQL,
     "relaxed_signals": signals_sql.RELAXED_SIGNALS_SQL,

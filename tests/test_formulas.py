@@ -1,5 +1,7 @@
 """Formulas on cases small enough to work out by hand."""
 
+import math
+
 import pandas as pd
 import pytest
 
@@ -61,6 +63,23 @@ def test_a_constant_price_gives_exact_values_and_no_crossings(spark):
     assert set(found["lower_band"][19:] + found["upper_band"][19:]) == {0.1}
 
 
+def test_an_average_forgets_what_is_older_than_two_segments(spark):
+    bars = made_up.walk("A", 2100)
+    made_up.stand_still(bars, 100, 2000)
+    found = columns(measure(bar_frame(spark, bars), ["atr"]))["atr"]
+    assert 0 < found[2047] < 1e-60 and set(found[2048:]) == {0}
+
+
+def test_an_average_stays_finite_for_values_up_to_1e150(spark):
+    bars = made_up.walk("A", 40) + made_up.walk("B", 40)
+    for first, volume in ((0, 1e150), (40, 1e160)):
+        bars[first].update(close=bars[first]["high"], volume=volume)
+    # The last bar of a segment is scaled up most.
+    late = {"bar_no": "position + 1023"}
+    found = measure(bar_frame(spark, bars), ["adosc"], late).collect()
+    assert {row.symbol for row in found if not math.isfinite(row.adosc)} == {"B"}
+
+
 def test_a_volume_exactly_on_its_threshold_fails(spark):
     # The mean is 45, and as a double 1.4 * 45 is just under 63.
     bars = series(spark, [(1, 1, 1, 1, volume) for volume in [45] * 18 + [27, 63]])

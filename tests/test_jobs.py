@@ -13,11 +13,15 @@ from tests.brute_force.jobs import Expected, flat, strategy_entries
 from tests.plain_sql import STATEMENTS, run_sql
 from tests.support import assert_same_rows, plain_rows, stored
 from wickline.jobs import all_jobs
+from wickline.session import GROUP_ROWS
 
 JOBS = {name: job for name, job in all_jobs().items() if hasattr(Expected, name)}
 # These need trained models, and are tested with them.
-for name in ("live_strategy_24", "live_strategy_25", "score_saved_models", "stream_scores"):
+for name in ("live_strategy_24", "live_strategy_25", "score_saved_models", "stream_scores", "dashboard_scores"):
     del JOBS[name]
+_SERIES_MODULES = ("backtests", "indicators", "models", "patterns", "signals", "volume", "streaming.bars")
+SERIES_JOBS = [name for name, job in JOBS.items() if job.__module__.endswith(_SERIES_MODULES)]
+SERIES_JOBS += ["clean_bars", "backfill_signal_log", "signal_log_scorecard", "resolve_predictions", "stream_hit_rate"]
 
 
 @dataclass
@@ -38,6 +42,14 @@ def run(spark, data_dir, pool, tmp_path_factory):
     return lambda name: runs[name].result()
 
 
+@pytest.fixture(scope="module")
+def run_in_chunks(spark, data_dir, pool):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS, 450)
+    runs = {name: pool.submit(lambda name: JOBS[name](session, data_dir).toArrow(), name) for name in SERIES_JOBS}
+    return lambda name: runs[name].result()
+
+
 def read_csv(folder):
     return pd.concat(pd.read_csv(path, keep_default_na=False) for path in folder.glob("*.csv"))
 
@@ -139,3 +151,8 @@ def test_settled_signals_are_logged_and_exported(run, expected):
 def test_deliveries_that_do_not_count_are_set_aside(run):
     reasons = stored(run("stream_closed_bars").out_dir / "set_aside_deliveries")["reason"]
     assert set(reasons.to_pylist()) == {"invalid", "early", "late"}
+
+
+@pytest.mark.parametrize("name", SERIES_JOBS)
+def test_job_equals_brute_force_when_series_are_cut_into_chunks(run_in_chunks, expected, name):
+    assert_same_rows(run_in_chunks(name), getattr(expected, name)())

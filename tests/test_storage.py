@@ -1,21 +1,22 @@
 """Stored tables under reruns and stops, and where jobs read and write."""
 
-import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests import made_up
+from tests.brute_force.jobs import Expected
 from tests.brute_force.series import MINUTE
 from tests.support import assert_same_rows, bar_frame, plain_rows, stored
-from wickline import cli
 from wickline.operators.upkeep import IndicatorTable
-from wickline.plans import backtests, bars, predictions, signal_logs
-from wickline.session import GROUP_ROWS, SHARED_FOLDER, shared_folder
+from wickline.plans import backtests, bars, indicators, predictions, signal_logs
+from wickline.session import GROUP_ROWS, SHARED_FOLDER, SYMBOL_BUCKETS, shared_folder
 from wickline.sources.scratch import run_and_tidy, stage
 from wickline.sources.storage import BarTable, Store
 from wickline.sources.tables import BAR_SCHEMA
+from wickline.streaming.polls import live_strategy_34
 
 
 def crash(*_):
@@ -26,22 +27,26 @@ def files(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
-def test_an_upsert_rewrites_only_its_months_and_survives_a_stop(spark, tmp_path, monkeypatch):
+def test_an_upsert_rewrites_only_its_cells_and_survives_a_stop(spark, tmp_path, monkeypatch, settings):
     table = BarTable(Store(spark, str(tmp_path)), "bars", BAR_SCHEMA)
-    january, february, kept = (made_up.bar("A", made_up.START + days * made_up.DAY, 2, 3, 1, 2, 1) for days in range(3))
-    revised, added = february | {"volume": 9.0}, february | {"symbol": "B"}
-    table.upsert(bar_frame(spark, [january, february, kept]))
-    untouched = files(tmp_path / "bars" / "period=2025-01-01")
-
-    def lose_month_and_crash(*_):
-        spark.createDataFrame([], BAR_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/bars/period=2025-02-01")
+    days = [made_up.START + day * made_up.DAY for day in range(3)]
+    *others, last = (made_up.bar(symbol, ts, 2, 3, 1, 2, 1) for symbol in "ABCDEF" for ts in days)
+    revised = last | {"volume": 9.0}
+    table.upsert(bar_frame(spark, [*others, last]))
+    before = files(tmp_path / "bars")
+    (cell,) = {Path(urlparse(file).path).parent for file in table.cells_of(bar_frame(spark, [last])).inputFiles()}
+
+    def lose_cell_and_crash(*_):
+        spark.createDataFrame([], BAR_SCHEMA).write.mode("overwrite").parquet(str(cell))
         crash()
 
+    settings(SYMBOL_BUCKETS, 3)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(table, "_write_periods", lose_month_and_crash)
-        table.upsert(bar_frame(spark, [revised, added]))
-    assert_same_rows(table.read(), [january, revised, kept, added])
-    assert untouched and untouched == files(tmp_path / "bars" / "period=2025-01-01")
+        patch.setattr(table, "_write_cells", lose_cell_and_crash)
+        table.upsert(bar_frame(spark, [revised]))
+    assert_same_rows(table.read(), [*others, revised])
+    assert {path.parent for path, _ in before.items() ^ files(tmp_path / "bars").items()} == {cell}
+    assert len(list(cell.parent.iterdir())) > 1
 
 
 def test_research_resumes_after_its_finished_stages(spark, data_dir, expected, tmp_path, monkeypatch):
@@ -77,6 +82,47 @@ def test_a_refresh_equals_a_rebuild_and_leaves_earlier_bars_alone(spark, tables,
     assert everything == files(tmp_path / "indicators")
 
 
+def test_a_folder_that_has_grown_is_another_load(spark, tmp_path):
+    series = made_up.walk("A", 60)
+    made_up.write_table(tmp_path, "minute_bars", series[:50], part="first")
+    indicators.refresh_indicators(spark, tmp_path, tmp_path / "out")
+    revision = series[45] | {"volume": 1.0, "received_at": series[-1]["received_at"]}
+    made_up.write_table(tmp_path, "minute_bars", [*series[50:], revision], part="second")
+    refreshed = indicators.refresh_indicators(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(refreshed, Expected(tmp_path).refreshed_after(series[:50]))
+
+
+def test_a_refresh_reads_old_months_only_for_a_symbol_that_needs_them(spark, tmp_path):
+    steady, resumed = made_up.walk("A", 60), made_up.walk("B", 10)
+    first, second = made_up.walk("A", 50, start=0) + made_up.walk("B", 50, start=0) + steady[:50], steady[50:] + resumed
+    made_up.write_table(tmp_path, "minute_bars", first + second)
+    table = IndicatorTable(Store(spark, tmp_path))
+    table.apply(bar_frame(spark, first), "first")
+
+    old_files = (tmp_path / "indicators" / "period=1970-01-01").rglob("*.parquet")
+    (unneeded,) = (file for file in old_files if set(stored(file)["symbol"].to_pylist()) == {"A"})
+    content = unneeded.read_bytes()
+    # Deliberately corrupted, so that reading it would fail.
+    unneeded.write_bytes(bytes(len(content)))
+    refreshed = table.apply(bar_frame(spark, second), "second")
+    unneeded.write_bytes(content)
+    assert_same_rows(refreshed, Expected(tmp_path).refreshed_after(first))
+
+
+def test_jobs_share_a_signal_log_in_any_order_as_its_history_grows(spark, tables, data_dir, expected, pool, tmp_path):
+    made_up.write_table(tmp_path, "signal_history", tables["signal_history"][:500])
+    made_up.write_table(tmp_path, "kline_polls", tables["kline_polls"][:150])
+    early_replay, live = (signal_logs.append_signal_log, tmp_path), (live_strategy_34, data_dir)
+
+    def run(out_dir, steps):
+        for job, folder in steps:
+            job(spark, folder, out_dir)
+        return signal_logs.append_signal_log(spark, data_dir, out_dir)
+
+    for log in pool.map(run, [tmp_path / "one", tmp_path / "other"], [(early_replay, live), (live, early_replay)]):
+        assert_same_rows(log, expected.append_signal_log())
+
+
 def test_reruns_add_nothing_to_the_signal_log(spark, data_dir, expected, tmp_path):
     for _ in range(2):
         log = signal_logs.append_signal_log(spark, data_dir, str(tmp_path / "append"))
@@ -116,40 +162,6 @@ def test_a_missing_log_is_empty_but_missing_bars_are_an_error(spark, tmp_path):
         bars.load_bar_files(spark, str(tmp_path))
 
 
-def test_csv_files_are_imported_in_splits_from_the_command_line(spark, tmp_path, settings, monkeypatch):
-    settings("spark.sql.files.maxPartitionBytes", 500)
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    header = "timestamp,open,high,low,close,volume"
-    lines = [f"2025-01-01 00:{minute:02}:00,2,3,1,2,{minute}" for minute in range(60)]
-    exports = {
-        "AAA_1min_b.csv": ["\ufeff" + header, *lines[:50], "cut off", *lines[50:]],
-        "AAA_1min_a.csv": [header, "2025-01-01 00:00:00,2,3,1,2,99"],
-        "B B+.csv": [header, lines[1]],
-    }
-    (tmp_path / "csv").mkdir()
-    for age, (name, content) in enumerate(exports.items()):
-        (tmp_path / "csv" / name).write_text("\r\n".join(content), encoding="utf-8")
-        os.utime(tmp_path / "csv" / name, (1000 + age, 1000 + age))
-
-    cli.main(["import_csv_files", f"{tmp_path}/csv", "--out", f"{tmp_path}/out", "--save", f"{tmp_path}/all"])
-    volumes = [(row["symbol"], row["volume"]) for row in plain_rows(stored(tmp_path / "all"))]
-    assert sorted(volumes) == [*(("AAA", volume) for volume in [*range(1, 60), 99]), ("B B+", 1)]
-    (rejected,) = plain_rows(stored(tmp_path / "out" / "rejected_lines"))
-    assert (rejected["line_no"], rejected["line_text"], rejected["reason"]) == (52, "cut off", "bad_shape")
-
-
-def test_csv_signal_logs_are_imported_in_either_time_zone(spark, tmp_path):
-    (tmp_path / "logs").mkdir()
-    lines = ["timestamp,type,price,trigger", "1990-01-01 00:00:00,bullish,1.5,", "1990-01-01 08:00:00+08:00,bearish,,↑"]
-    (tmp_path / "logs" / "AAA_signals.csv").write_text("\r\n".join(lines), encoding="utf-8")
-    signal_logs.import_signal_csv(spark, tmp_path / "logs", tmp_path)
-    entries = signal_logs.read_signal_history(spark, tmp_path).drop("ts").collect()
-    assert sorted(map(tuple, entries)) == [
-        ("AAA", "1990-01-01 08:00:00", "bearish", None, "↑"),
-        ("AAA", "1990-01-01 08:00:00", "bullish", 1.5, ""),
-    ]
-
-
 def test_scratch_tables_are_removed_unless_the_result_reads_them(spark):
     folder = Path(spark.conf.get(SHARED_FOLDER), "wickline")
     before = set(folder.glob("scratch-*"))

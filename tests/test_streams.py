@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, land, stored
 from wickline.jobs import all_jobs
 from wickline.sources.storage import Store
 from wickline.sources.tables import MINUTE_BARS
-from wickline.streaming import bars, polls, predictions, runner
+from wickline.streaming import bars, ledger, polls, predictions, runner
 from wickline.streaming.feed import close_bars
 from wickline.streaming.runner import Pace
 
@@ -87,6 +87,23 @@ def test_state_holds_only_the_end_of_each_series(replayed):
     assert ends.to_pandas()["symbol"].value_counts().max() == 20
 
 
+def test_a_ledger_finds_old_rows_in_no_more_files_as_it_ages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_BATCHES_PER_FILING", 3)
+    layout, files_opened = runner.Output("seen", "id bigint, symbol string, ts timestamp"), []
+
+    def of_day(day):
+        return spark.sql(f"SELECT {day}L AS id, 'A' AS symbol, timestamp_seconds({day} * 86400) AS ts")
+
+    # The fifth batch, which files the earlier ones, is repeated.
+    for number in (0, 1, 2, 3, 4, 4, 5, 6, 7, 8):
+        seen = ledger.Ledger(runner.Batch(Store(spark, tmp_path), "job", number), layout, key=["id"])
+        found = seen.near(of_day(1))
+        assert [row.id for row in found.where(f"id IN (1, {number})").collect()] == [1] * (number > 1)
+        files_opened.append(len(found.inputFiles()))
+        seen.enter(of_day(number))
+    assert files_opened[-1] == files_opened[-4] == 2
+
+
 def test_a_closed_bar_is_not_rewritten_by_a_file_that_lands_out_of_order(spark, tmp_path):
     minutes = made_up.walk("A", 60)
     store = Store(spark, str(tmp_path))

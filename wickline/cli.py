@@ -3,12 +3,23 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from wickline.jobs import Job, all_jobs
 from wickline.models.classifier import Boosting
 from wickline.session import build_session
+from wickline.sources.tables import Selection
 from wickline.streaming.runner import Pace
 
+# Options that go, if they are given, to the job's argument of the same name.
+_PLAIN_OPTIONS = {
+    "train_missing": {"action": "store_true", "help": "train the models that the output folder lacks"},
+    "widths": {"type": int, "nargs": "+", "metavar": "MINUTES", "help": "the bar widths"},
+    "symbol_pattern": {"metavar": "REGEX", "help": "the start of a file's name, with its symbol as the first group"},
+    "max_training_rows": {"type": int, "help": "about the most rows that one model learns from"},
+    "load": {"metavar": "NAME", "help": "a name for this load of bars"},
+}
+
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description="Market-signal analytics on Spark.")
@@ -17,10 +28,16 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         about, takes = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command.add_argument("folder", help="the folder of the input")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder, rather than show it")
         if "out_dir" in takes:
             command.add_argument("--out", required=True, help="the folder for the job's tables, models and state")
+        if "data_dir" in takes:
+            command.add_argument("--symbols", nargs="+", metavar="SYMBOL", help="take only these symbols")
+            command.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="the first UTC day to take")
+            command.add_argument("--until", type=date.fromisoformat, metavar="DAY", help="the last UTC day to take")
+        for option in _PLAIN_OPTIONS.keys() & takes:
+            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_PLAIN_OPTIONS[option])
         if "pace" in takes:
             command.add_argument("--every", help='keep running, with a batch at this interval, such as "300 seconds"')
             command.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
@@ -34,14 +51,19 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Runs the job that the arguments name: one of ``jobs``, by default of the market jobs."""
     args = _parser(jobs or all_jobs()).parse_args(argv)
-    options = {}
+    folder, options = args.folder, {name: getattr(args, name) for name in _PLAIN_OPTIONS if name in args}
+    chosen = {name: value for name in ("symbols", "since", "until") if (value := getattr(args, name, None))}
+    if "symbols" in inspect.signature(args.job).parameters:
+        options |= chosen
+    elif chosen:
+        folder = Selection(folder, **chosen)
     if "out" in args:
         options["out_dir"] = args.out
     if "every" in args:
         options["pace"] = Pace(args.every, args.files_per_batch)
     if "trees" in args:
         options["boosting"] = Boosting(args.trees, args.depth, args.step)
-    result = args.job(build_session(), args.data_dir, **options)
+    result = args.job(build_session(), folder, **options)
     if args.save:
         result.write.parquet(args.save)
     else:

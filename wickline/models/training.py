@@ -25,9 +25,9 @@ from wickline.sources.storage import Store
 _STANDARD_SPLITS = {MODEL_24.key: split_then_balance, MODEL_25.key: balance_then_split}
 
 
-def feature_rows(bars: DataFrame, specs: tuple[ModelSpec, ...]) -> DataFrame:
+def feature_rows(bars: DataFrame, specs: tuple[ModelSpec, ...], also: tuple[str, ...] = ()) -> DataFrame:
     """The bars past the warm-up with the models' features and targets. Targets are null on a series' last bar."""
-    columns = ["bar_no", "bars_after", *feature_names(specs), *(spec.target for spec in specs)]
+    columns = ["bar_no", "bars_after", *feature_names(specs), *(spec.target for spec in specs), *also]
     return measure(bars, columns, FEATURE_FORMULAS).where(f"bar_no >= {FIRST_COMPLETE_BAR}")
 
 
@@ -48,10 +48,10 @@ def standard_split(table: DataFrame, spec: ModelSpec) -> DataFrame:
     return _STANDARD_SPLITS[spec.key](table, spec.quiet_ratio)
 
 
-def fit_and_save(store: Store, split_table: DataFrame, spec: ModelSpec, boosting: Boosting) -> SignalModel:
-    """Fits the model on the 'train' rows, and saves it."""
+def fit_and_save(store: Store, name: str, split_table: DataFrame, spec: ModelSpec, boosting: Boosting) -> SignalModel:
+    """Fits the model on the 'train' rows, and saves it under a name."""
     model = SignalModel.fit(split_table.where("split = 'train'"), spec.features, boosting)
-    model.save(store, spec.name)
+    model.save(store, name)
     return model
 
 

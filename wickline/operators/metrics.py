@@ -56,3 +56,24 @@ def classification_report(matrix: DataFrame, by: Sequence[str] = ()) -> DataFram
         {"label": "'weighted avg'", **{name: f"weighted_{name}" for name in _SCORES}},
     ]
     return classes.drop("correct").unionByName(totals.where("support > 0").selectExpr(*by, unfold(means), "support"))
+
+
+def calibration(outcomes: DataFrame, models: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per model, for each band of ``probability`` and for 'all': how often the outcomes ``fired`` and ``moved``.
+
+    Empty bands are included, with null means.
+    """
+    every_band = outcomes.sparkSession.range(bands).select(F.explode(F.lit(list(models))).alias("model"), "id")
+    banded = outcomes.withColumn("id", F.expr(f"least(floor({bands} * probability), {bands - 1})"))
+    counts = (
+        banded.unionByName(every_band, allowMissingColumns=True)
+        .withColumn("band", F.expr("explode(array(string(id), 'all'))"))
+        .groupBy("model", "band")
+        .agg(
+            F.count("probability").alias("bars"),
+            F.count_if("fired").alias("signals"),
+            F.count_if("moved").alias("moves"),
+            F.avg("probability").alias("mean_p"),
+        )
+    )
+    return counts.selectExpr("*", "try_divide(signals, bars) AS signal_rate", "try_divide(moves, bars) AS move_rate")

@@ -1,18 +1,19 @@
 """Work on decoded polls. Each poll's klines are a series of their own, so indicators restart in every poll."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.formulas import Formula
 from wickline.functions.rules import LOGGING_STRATEGIES
-from wickline.operators.bars import VALUES
+from wickline.operators.bars import KEY, VALUES
 from wickline.operators.chunks import Chunks
+from wickline.operators.folds import fold_to_tail
 from wickline.operators.joins import attach
 from wickline.operators.series import CATALOG
 from wickline.operators.windows import Recipe, add_columns
-from wickline.sources.klines import decode_polls, kline_rows
+from wickline.sources.klines import KLINE_COLUMNS, decode_polls
 from wickline.sources.scratch import stage
 
 FORMING_BAR, LAST_CLOSED_BAR = 0, 1
@@ -22,28 +23,36 @@ _MARKER_LIFT = 1.005
 _CHART_LINES = ("rsi", "atr", "mean_atr", "volume_ma20", "macd", "macd_signal")
 
 
-def measure_polls(
-    polls: DataFrame, columns: Sequence[str], last: int, formulas: Mapping[str, Formula] | None = None
-) -> DataFrame:
-    """The named columns on the ``last`` klines of each of the usable, distinct ``polls``.
+class PollEnds:
+    """Measures the klines that lie some ``bars`` before the end of their poll, by default the last closed one.
 
-    Only the columns that depend on the whole past are computed over all klines; the rest see just those they need.
+    A poll is one row, so all that depends on its whole past is folded up in place. Only the few klines that the
+    other columns look back on are kept, and just those are cached, shuffled or sorted.
     """
-    formulas = CATALOG | dict(formulas or {})
-    keys = ("poll_id",)
-    klines = kline_rows(polls)
-    state = Recipe(columns, formulas, klines.columns).state
-    klines = add_columns(Chunks(klines, keys), [*klines.columns, *state], formulas)
-    recent = klines.where(f"bars_after < {last + Recipe(columns, formulas, klines.columns).lookback()}")
-    measured = add_columns(Chunks(recent, keys), ["symbol", "bar_no", "bars_after", *columns], formulas)
-    return measured.where(f"bars_after < {last}")
 
-
-def measure_bar(
-    polls: DataFrame, columns: Sequence[str], bar: int = LAST_CLOSED_BAR, formulas: Mapping[str, Formula] | None = None
-) -> DataFrame:
-    """The named columns on one kline of each poll, the last closed bar or the forming one."""
-    return measure_polls(polls, columns, bar + 1, formulas).where(f"bars_after = {bar}")
+    def __init__(
+        self,
+        columns: Sequence[str],
+        bars: Collection[int] = (LAST_CLOSED_BAR,),
+        formulas: Mapping[str, Formula] | None = None,
+    ):
+        self._columns, self._bars, self._formulas = columns, bars, CATALOG | dict(formulas or {})
+        given = [*KEY, *VALUES, "bar_no", "bars_after"]
+        self._state = Recipe(columns, self._formulas, given).state
+        self._length = max(bars) + 1 + Recipe(columns, self._formulas, [*given, *self._state]).lookback()
+
+    def shorten(self, decoded: DataFrame) -> DataFrame:
+        """The decoded polls with only the end of their ``klines``."""
+        tail = fold_to_tail("klines", KLINE_COLUMNS, self._state, self._formulas, self._length)
+        return decoded.withColumn("klines", F.expr(tail))
+
+    def measure(self, shortened: DataFrame) -> DataFrame:
+        """The columns on the chosen klines of each of the usable, distinct, shortened polls."""
+        klines = shortened.selectExpr("poll_id", "symbol", "array_max(klines.bar_no) AS last_no", "inline(klines)")
+        timed = klines.selectExpr("*", "timestamp_millis(bigint(millis)) AS ts", "last_no - bar_no AS bars_after")
+        wanted = ["symbol", "bar_no", "bars_after", *self._columns]
+        measured = add_columns(Chunks(timed, ("poll_id",)), wanted, self._formulas)
+        return measured.where(F.col("bars_after").isin(*self._bars))
 
 
 def latest_usable_polls(polls: DataFrame, first_tries: int = 4) -> DataFrame:
@@ -67,7 +76,8 @@ def _latest(polls: DataFrame, count: int) -> DataFrame:
 def chart_rows(polls: DataFrame, bars: int = CHART_BARS) -> DataFrame:
     """What a chart of each poll shows: its last bars, their indicators, and a marker if the last closed one fired."""
     triggers = [strategy.trigger for strategy in LOGGING_STRATEGIES]
-    rows = measure_polls(polls, [*VALUES, *_CHART_LINES, *triggers], bars).selectExpr(
+    ends = PollEnds([*VALUES, *_CHART_LINES, *triggers], range(bars))
+    rows = ends.measure(ends.shorten(polls)).selectExpr(
         "symbol",
         "ts",
         *VALUES,

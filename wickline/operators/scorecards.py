@@ -29,7 +29,8 @@ from wickline.functions.rules import (
     volume_surge,
 )
 from wickline.functions.scalars import bit_mask, literal, percent_text, unfold, utc_date
-from wickline.operators.series import measure
+from wickline.operators.bars import VALUES
+from wickline.operators.series import CATALOG, measure
 
 SCORE_COLUMNS = ("signal_count", "hits", "accuracy")
 ACCURACY_TEXT = percent_text("try_divide(CAST(hits AS DECIMAL(20, 0)), signal_count)") + " AS accuracy_text"
@@ -122,10 +123,21 @@ RELAXED_COMBOS = Scorecard(
 STANDARD_SCORECARDS = (STRICT_RULES, RELAXED_RULES, STRICT_COMBOS, RELAXED_COMBOS)
 
 
-def backtest(bars: DataFrame, scorecards: Sequence[Scorecard], periods: Mapping[str, str] | None = None) -> DataFrame:
-    """Scores the scorecards' combinations per symbol, in one pass. ``periods`` adds further grouping columns."""
+def backtest(
+    bars: DataFrame,
+    scorecards: Sequence[Scorecard],
+    periods: Mapping[str, str] | None = None,
+    counted: str | None = None,
+) -> DataFrame:
+    """Scores the scorecards' combinations per symbol, in one pass. ``periods`` adds further grouping columns.
+
+    Bars that fail the condition ``counted`` are not tested, but still feed the indicators and settle the bar before.
+    """
     periods = dict(periods or {})
-    tallies = tally(bars, {card.name: rule_mask(card.rules) for card in scorecards} | periods)
+    conditions = {card.name: rule_mask(card.rules) for card in scorecards} | periods
+    if counted:
+        conditions["next_move"] = f"IF({counted}, {CATALOG['next_move']}, NULL)"
+    tallies = tally(bars, conditions)
     mask = f"CASE scorecard {' '.join(f'WHEN {literal(card.name)} THEN {card.name}' for card in scorecards)} END"
     return score(
         tallies,
@@ -136,6 +148,14 @@ def backtest(bars: DataFrame, scorecards: Sequence[Scorecard], periods: Mapping[
     )
 
 
+def backtest_widths(bars: DataFrame, scorecards: Sequence[Scorecard], counted: str | None = None) -> DataFrame:
+    """A ``backtest`` of bars of several ``width_minutes``, in one pass. Each width of a symbol is one series."""
+    series = bars.selectExpr("concat(width_minutes, ' ', symbol) AS symbol", "ts", *VALUES)
+    name = F.split("symbol", " ", 2)
+    scores = backtest(series, scorecards, counted=counted)
+    return scores.withColumns({"width_minutes": name[0].cast("int"), "symbol": name[1]})
+
+
 def accuracy_by_month(bars: DataFrame, scorecards: Sequence[Scorecard]) -> DataFrame:
     """Scores over all symbols per UTC month, with the number of ``symbols`` that fired. Silent entries give no row."""
     per_symbol = backtest(bars, scorecards, {"month_start": f"trunc({utc_date('ts')}, 'month')"})

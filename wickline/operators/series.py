@@ -48,15 +48,15 @@ class Continuation:
         recipe = Recipe(columns, self._formulas, [*KEY, *values])
         self._values = [*KEY, *values]
         self._state = recipe.state
-        self._history_bars = max(1, recipe.lookback(from_state=True))
+        self.history_bars = max(1, recipe.lookback(from_state=True))
         self.history_columns = [*self._values, "bar_no", *self._state]
-        self._formulas["is_history"] = f"bars_after < {self._history_bars}"
+        self._formulas["is_history"] = f"bars_after < {self.history_bars}"
         self._columns = [*self.history_columns, *columns, "is_history"]
 
     def history(self, measured: DataFrame) -> DataFrame:
         """The end of each series in any part of a result: all that is needed to continue from there."""
         last_numbers = measured.groupBy("symbol").agg(F.max("bar_no").alias("last_no"))
-        ends = attach(measured, last_numbers, ["symbol"]).where(f"last_no - bar_no < {self._history_bars}")
+        ends = attach(measured, last_numbers, ["symbol"]).where(f"last_no - bar_no < {self.history_bars}")
         return ends.select(*self.history_columns)
 
     def measure(self, bars: DataFrame, history: DataFrame | None) -> DataFrame:

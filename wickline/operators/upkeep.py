@@ -1,7 +1,7 @@
 """Keeps stored bar and indicator tables current as files and deliveries come in."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ _SAME_VALUES = " AND ".join(f"{name} = stored.{name}" for name in VALUES)
 
 def _beside_stored(incoming: DataFrame, table: BarTable, columns: Sequence[str]) -> DataFrame:
     """Each incoming bar with the struct ``stored``, its stored version's values and some more columns, or null."""
-    stored = table.periods_of(incoming).select(*KEY, F.struct(*VALUES, *columns).alias("stored"))
+    stored = table.cells_of(incoming).select(*KEY, F.struct(*VALUES, *columns).alias("stored"))
     return incoming.join(stored, list(KEY), "left")
 
 
@@ -36,7 +36,7 @@ class BarArchive:
     def start(self, bars: DataFrame) -> None:
         """Stores the first bars."""
         unmerged = ("bigint(NULL) AS file_id", "string(NULL) AS merge_id", "string(NULL) AS outcome")
-        self._table.replace_periods(bars.selectExpr(*KEY, *VALUES, *unmerged))
+        self._table.replace_cells(bars.selectExpr(*KEY, *VALUES, *unmerged))
 
     def bars(self) -> DataFrame:
         """All bars."""
@@ -80,10 +80,10 @@ class IndicatorTable:
         again only from its earliest change on.
         """
         if self._table.exists():
-            self._table.replace_periods(self._refreshed_periods(self._changes(deliveries, load)))
+            self._table.replace_cells(self._refreshed_cells(self._changes(deliveries, load)))
         else:
             labelled = deliveries.withColumns({"added_in": F.lit(load), "changed_in": F.lit(load)})
-            self._table.replace_periods(measure(labelled, self._columns))
+            self._table.replace_cells(measure(labelled, self._columns))
         outcome = F.when(F.col("added_in") == load, "new").when(F.col("changed_in") == load, "revised")
         return self._table.read().select(*KEY, "close", *self._indicators, outcome.otherwise("kept").alias("outcome"))
 
@@ -96,14 +96,25 @@ class IndicatorTable:
             .select(*self._bar_columns)
         )
 
-    def _refreshed_periods(self, changes: DataFrame) -> DataFrame:
-        """The periods that the changes reach. Each symbol is continued from just before its earliest change."""
+    def _refreshed_cells(self, changes: DataFrame) -> DataFrame:
+        """The cells that the changes reach. Each symbol is continued from just before its earliest change."""
         earliest = checkpoint(changes.groupBy("symbol").agg(F.min("ts").alias("first_change")))
         with_first_change = partial(attach, lookup=earliest, on=["symbol"], how="left", lookup_rows=earliest.count())
-        stored = with_first_change(self._table.read())
+        stored = with_first_change(self._from_just_before(earliest, with_first_change))
         history = stage(self._series.history(stored.where("ts < first_change")))
         unchanged = stored.where("ts >= first_change").select(*self._bar_columns).join(changes, list(KEY), "left_anti")
         outdated = stage(unchanged).unionByName(changes)
-        intact = with_first_change(self._table.periods_of(outdated)).where("first_change IS NULL OR ts < first_change")
+        intact = with_first_change(self._table.cells_of(outdated)).where("first_change IS NULL OR ts < first_change")
         recomputed = self._series.measure(outdated, history).where("is_new")
         return intact.select(*self._columns).unionByName(recomputed.select(*self._columns))
+
+    def _from_just_before(self, earliest: DataFrame, with_first_change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stored rows that hold each changed symbol from some bars before its first change on.
+
+        A day's lead is nearly always enough. Older cells are read only for the buckets of symbols where it is not.
+        """
+        starts = earliest.selectExpr("symbol", "first_change - INTERVAL 1 DAY AS ts")
+        leading = with_first_change(self._table.since(starts)).where("first_change IS NOT NULL")
+        suffices = F.expr(f"min(bar_no) = 0 OR count_if(ts < first_change) >= {self._series.history_bars} AS suffices")
+        judged = starts.join(leading.groupBy("symbol").agg(suffices), "symbol", "left")
+        return self._table.since(judged.selectExpr("symbol", "IF(suffices, ts, NULL) AS ts"))

@@ -1,11 +1,14 @@
 """Jobs that score rules and strategies by the next bar's move."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.rules import STRATEGIES
 from wickline.jobs import job
+from wickline.operators.bars import latest_bars, resample_many
 from wickline.operators.scorecards import (
     ACCURACY_TEXT,
     RELAXED_COMBOS,
@@ -17,6 +20,7 @@ from wickline.operators.scorecards import (
     Scorecard,
     accuracy_by_month,
     backtest,
+    backtest_widths,
     relax_spike_rule,
     score_spike_settings,
     score_strategies,
@@ -24,8 +28,9 @@ from wickline.operators.scorecards import (
 )
 from wickline.operators.upkeep import BarArchive
 from wickline.plans.bars import five_minute_bars, load_bar_files, merge_file_bars
+from wickline.sources.scratch import stage
 from wickline.sources.storage import Store
-from wickline.sources.tables import MINUTE_BARS
+from wickline.sources.tables import MINUTE_BARS, Selection
 
 
 def _write_scores(spark: SparkSession, data_dir: str, out_dir: str | None, card: Scorecard, *labels: str) -> DataFrame:
@@ -58,6 +63,27 @@ def backtest_relaxed_combos(spark: SparkSession, data_dir: str, out_dir: str | N
     return _write_scores(spark, data_dir, out_dir, RELAXED_COMBOS)
 
 
+@job
+def backtest_timeframes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    widths: Sequence[int] = (5, 15, 60, 240, 1440),
+    symbols: Sequence[str] | None = None,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """Runs all four scorecards on bars of several widths, in minutes, into ``timeframe_scorecards``.
+
+    The days only narrow which bars are counted: earlier bars still feed the indicators, and later ones settle them.
+    """
+    deliveries = MINUTE_BARS.read(spark, data_dir).where(Selection(data_dir, symbols).condition(None))
+    bars = stage(resample_many(latest_bars(deliveries), sorted(set(widths))))
+    scores = backtest_widths(bars, STANDARD_SCORECARDS, Selection(data_dir, None, since, until).condition("ts"))
+    rows = scores.select("symbol", "width_minutes", "scorecard", "strategy", "tested_bars", *SCORE_COLUMNS)
+    return Store(spark, out_dir, "backtest_timeframes").write("timeframe_scorecards", rows)
+
+
 @job
 def research_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads the CSV files, merges them into the archive, and writes all four scorecards to ``scorecards``.

@@ -1,6 +1,13 @@
 """What the jobs in ``backtests`` return, in plain SQL."""
 
-from wickline.operators.series_sql import FIVE_MINUTES_SQL, MINUTES_SQL, measured_sql, scores_sql, strategy_calls_sql
+from wickline.operators.series_sql import (
+    FIVE_MINUTES_SQL,
+    MINUTES_SQL,
+    measured_sql,
+    resampled_sql,
+    scores_sql,
+    strategy_calls_sql,
+)
 from wickline.plans.bars_sql import MERGED_BARS_SQL
 
 _MEASURED = measured_sql(MINUTES_SQL)
@@ -49,6 +56,12 @@ ALL_SCORECARDS_SQL = f"""
     SELECT symbol, scorecard, strategy, {_SCORES}
     FROM {_entries_sql(measured_sql(f"({MERGED_BARS_SQL})"))} GROUP BY symbol, scorecard, strategy"""
 
+TIMEFRAME_SCORECARDS_SQL = " UNION ALL ".join(
+    f"""SELECT symbol, {width} AS width_minutes, scorecard, strategy, count(next_return) AS tested_bars, {_SCORES}
+    FROM {_entries_sql(measured_sql(resampled_sql(MINUTES_SQL, width)))} GROUP BY symbol, scorecard, strategy"""
+    for width in (5, 15, 60, 240, 1440)
+)
+
 STRATEGY_SCORECARD_SQL = f"""
     SELECT symbol, strategy, {scores_sql("signal != 0", "signal * next_return > 0")},
         avg(next_return) FILTER (signal != 0) AS mean_return

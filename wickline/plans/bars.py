@@ -9,7 +9,8 @@ from wickline.operators.chunks import series_edges
 from wickline.operators.quality import quality_report
 from wickline.operators.series import measure
 from wickline.operators.upkeep import BarArchive
-from wickline.sources.bar_files import latest_exports, loaded_bars, parse_lines, read_csv_lines, rejected_lines
+from wickline.sources.bar_files import latest_exports, loaded_bars, parse_lines, rejected_lines
+from wickline.sources.imports import SYMBOL_PATTERN, import_bar_files, imported_bars
 from wickline.sources.scratch import stage
 from wickline.sources.storage import Store
 from wickline.sources.tables import BAR_CSV_LINES, MINUTE_BARS
@@ -21,12 +22,17 @@ def five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def import_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turns a folder of exported CSV files into the input tables ``bar_csv_lines`` and ``minute_bars``."""
+def import_csv_files(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, symbol_pattern: str = SYMBOL_PATTERN
+) -> DataFrame:
+    """Adds a folder's new CSV exports to the input tables ``bar_csv_lines`` and ``minute_bars``, each file once.
+
+    Of several lines for one bar, that of the latest import, then the last file name, then the last line wins. Bad
+    lines go to ``rejected_file_lines``, and names that tell no symbol to ``bar_files_left_out``. Returns all bars.
+    """
     store = Store(spark, out_dir, "import_csv_files")
-    store.write(BAR_CSV_LINES.file_name, read_csv_lines(spark, data_dir))
-    bars = latest_exports(load_bar_files(spark, store.folder, store.folder)).drop("file_id")
-    return store.write(MINUTE_BARS.file_name, bars.withColumn("received_at", F.expr("ts + INTERVAL 1 MINUTE")))
+    import_bar_files(store, str(csv_dir), symbol_pattern)
+    return imported_bars(store)
 
 
 @job

@@ -88,10 +88,16 @@ def indicator_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 @job
-def refresh_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Brings the stored table ``indicators`` up to date with one folder's load of new, late and revised bars."""
-    table = IndicatorTable(Store(spark, out_dir, "refresh_indicators"))
-    return table.apply(MINUTE_BARS.read(spark, data_dir), load=str(data_dir))
+def refresh_indicators(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load: str | None = None
+) -> DataFrame:
+    """Brings the stored table ``indicators`` up to date with a load of new, late and revised bars.
+
+    A load that is given no name is known by a checksum of its rows, so a folder that has grown is another load.
+    """
+    deliveries = MINUTE_BARS.read(spark, data_dir)
+    load = load or str(deliveries.selectExpr("sum(CAST(xxhash64(*) AS DECIMAL(28)))").first()[0])
+    return IndicatorTable(Store(spark, out_dir, "refresh_indicators")).apply(deliveries, load)
 
 
 @job

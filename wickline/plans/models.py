@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.features import MODEL_24, MODEL_25, MODELS, ModelSpec
+from wickline.functions.scalars import literal, unfold
 from wickline.jobs import job
 from wickline.models.classifier import Boosting, SignalModel
-from wickline.models.per_symbol import fit_per_symbol, score_per_symbol
+from wickline.models.per_symbol import MAX_TRAINING_ROWS, fit_per_symbol, score_per_symbol
 from wickline.models.training import (
     feature_rows,
     fit_and_save,
@@ -21,6 +22,7 @@ from wickline.models.training import (
 )
 from wickline.operators.bars import KEY
 from wickline.operators.joins import attach
+from wickline.operators.metrics import calibration
 from wickline.operators.sampling import split_then_balance, undersample
 from wickline.plans.bars import five_minute_bars
 from wickline.sources.scratch import stage
@@ -75,11 +77,11 @@ def balanced_set_25(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table.select(*KEY, "target", "shuffle_no", "split")
 
 
-def _train_and_test(store: Store, table: DataFrame, spec: ModelSpec, boosting: Boosting) -> DataFrame:
+def _train_and_test(store: Store, name: str, table: DataFrame, spec: ModelSpec, boosting: Boosting) -> DataFrame:
     """Saves the model with its test predictions, confusion matrix and report, and returns the predictions."""
-    scored = fit_and_save(store, table, spec, boosting).score(table.where("split = 'test'"))
+    scored = fit_and_save(store, name, table, spec, boosting).score(table.where("split = 'test'"))
     predictions = with_predicted(scored.select(*KEY, "target", "p_signal"), spec)
-    return write_evaluation(store, spec.name, predictions)
+    return write_evaluation(store, name, predictions)
 
 
 @job
@@ -88,7 +90,7 @@ def train_model_24(
 ) -> DataFrame:
     """Trains, tests and saves ``model_24``, which predicts the bearish 2+4 signal. Returns the scored test rows."""
     table = standard_split(stage(_training_table(spark, data_dir, MODEL_24)), MODEL_24)
-    return _train_and_test(Store(spark, out_dir, "train_model_24"), table, MODEL_24, boosting)
+    return _train_and_test(Store(spark, out_dir, "train_model_24"), MODEL_24.name, table, MODEL_24, boosting)
 
 
 @job
@@ -97,7 +99,7 @@ def train_model_25(
 ) -> DataFrame:
     """Trains, tests and saves ``model_25``, which predicts the bullish 2+5 signal. Returns every row and its split."""
     table = standard_split(stage(_training_table(spark, data_dir, MODEL_25)), MODEL_25)
-    tested = _train_and_test(Store(spark, out_dir, "train_model_25"), table, MODEL_25, boosting)
+    tested = _train_and_test(Store(spark, out_dir, "train_model_25"), MODEL_25.name, table, MODEL_25, boosting)
     others = table.where("split != 'test'").select(*KEY, "target", "split")
     return others.unionByName(tested.withColumn("split", F.lit("test")), allowMissingColumns=True)
 
@@ -106,9 +108,13 @@ def train_model_25(
 def train_model_25_time_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
 ) -> DataFrame:
-    """Trains ``model_25`` with the split before the balancing, so that it is tested on later, unbalanced rows."""
+    """Trains the bullish model with the split before the balancing, so that it is tested on later, unbalanced rows.
+
+    It is saved as ``model_25_time_split``, and so leaves the model of the live jobs alone.
+    """
+    store = Store(spark, out_dir, "train_model_25_time_split")
     table = split_then_balance(stage(_training_table(spark, data_dir, MODEL_25)), MODEL_25.quiet_ratio)
-    return _train_and_test(Store(spark, out_dir, "train_model_25_time_split"), table, MODEL_25, boosting)
+    return _train_and_test(store, f"{MODEL_25.name}_time_split", table, MODEL_25, boosting)
 
 
 @job
@@ -132,10 +138,13 @@ def walk_forward_model_24(
 
 
 @job
-def train_models_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_models_per_symbol(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Trains a bullish model for each symbol with enough signals, and scores that symbol's latest fifth.
 
     Models go to ``symbol_models``, from which a filter on symbol loads one; the rest to ``symbols_without_model``.
+    A model learns from a seeded sample of about ``max_training_rows`` if its symbol has more.
     """
     store = Store(spark, out_dir, "train_models_per_symbol")
     bars = five_minute_bars(spark, data_dir)
@@ -151,29 +160,38 @@ def train_models_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | N
     store.write("symbols_without_model", counts.where(~has_enough))
 
     table = attach(table, counts.where(has_enough), ["symbol"])
-    models = store.write("symbol_models", fit_per_symbol(table.where("split = 'train'"), MODEL_25.features))
+    models = fit_per_symbol(table.where("split = 'train'"), MODEL_25.features, max_training_rows)
+    models = store.write("symbol_models", models)
     test_rows = table.where("split = 'test'").select(*KEY, "train_signals", "target", *MODEL_25.features)
     return with_predicted(score_per_symbol(test_rows, models).drop(*MODEL_25.features), MODEL_25)
 
 
 def saved_models(
-    store: Store, data_dir: str, specs: tuple[ModelSpec, ...], boosting: Boosting = Boosting()
+    store: Store, data_dir: str, specs: tuple[ModelSpec, ...], train_missing: bool, boosting: Boosting
 ) -> list[SignalModel]:
-    """Loads models from an output folder. Those that it lacks are first trained on the archive and saved there."""
+    """Loads models from an output folder.
+
+    With ``train_missing``, those that it lacks are first trained on the archive and saved there. So they are for a
+    job that was given no folder, since it can have none. Otherwise a missing model is an error.
+    """
     missing = tuple(spec for spec in specs if not SignalModel.is_saved(store, spec.name))
+    if missing and not (train_missing or store.is_new):
+        raise FileNotFoundError(f"no saved model at {store.path(missing[0].name)}; train it, or pass train_missing")
     if missing:
         features = stage(feature_rows(five_minute_bars(store.spark, data_dir), missing))
 
         def train(spec: ModelSpec) -> None:
-            fit_and_save(store, standard_split(labelled_rows(features, spec), spec), spec, boosting)
+            fit_and_save(store, spec.name, standard_split(labelled_rows(features, spec), spec), spec, boosting)
 
         side_by_side(store.spark, train, missing)
     return side_by_side(store.spark, lambda spec: SignalModel.load(store, spec.name, spec.features), specs)
 
 
-def both_models_scorer(store: Store, data_dir: str) -> Callable[[DataFrame], DataFrame]:
+def both_models_scorer(
+    store: Store, data_dir: str, train_missing: bool = False, boosting: Boosting = Boosting()
+) -> Callable[[DataFrame], DataFrame]:
     """A function that adds ``p_signal_24`` and ``p_signal_25`` to rows of features, from the saved models."""
-    models = saved_models(store, data_dir, MODELS)
+    models = saved_models(store, data_dir, MODELS, train_missing, boosting)
 
     def score(rows: DataFrame) -> DataFrame:
         for spec, model in zip(MODELS, models, strict=True):
@@ -184,18 +202,59 @@ def both_models_scorer(store: Store, data_dir: str) -> Callable[[DataFrame], Dat
 
 
 @job
-def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_missing: bool = False,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
     """Scores every bar of the live feed with both saved models, beside what came next, into ``batch_scores``."""
     store = Store(spark, out_dir, "score_saved_models")
-    scored = both_models_scorer(store, data_dir)(feature_rows(LIVE_BARS.read(spark, data_dir), MODELS))
+    score = both_models_scorer(store, data_dir, train_missing, boosting)
+    scored = score(feature_rows(LIVE_BARS.read(spark, data_dir), MODELS))
     targets = [f"{spec.target} AS target_{spec.key}" for spec in MODELS]
     return store.write("batch_scores", scored.selectExpr(*KEY, *targets, "p_signal_24", "p_signal_25"))
 
 
 @job
-def model_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_missing: bool = False,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Checks both saved models on the live feed: per tenth of probability, how often the signal then fired.
+
+    It also tells how often the next close moved the way that the model's strategy calls.
+    """
+    store = Store(spark, out_dir, "model_calibration")
+    score = both_models_scorer(store, data_dir, train_missing, boosting)
+    scored = score(feature_rows(LIVE_BARS.read(spark, data_dir), MODELS, also=("next_move",)).where("bars_after > 0"))
+    outcomes = [
+        {
+            "model": literal(spec.name),
+            "probability": f"p_signal_{spec.key}",
+            "fired": f"{spec.target} != 0",
+            "moved": f"next_move = {spec.strategy.side}",
+        }
+        for spec in MODELS
+    ]
+    report = calibration(scored.selectExpr(unfold(outcomes)), [spec.name for spec in MODELS])
+    return store.write("model_calibration", report)
+
+
+@job
+def model_feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_missing: bool = False,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
     """Ranks each model's features by their share of the gain of its splits."""
-    models = saved_models(Store(spark, out_dir, "model_feature_importance"), data_dir, MODELS)
+    models = saved_models(Store(spark, out_dir, "model_feature_importance"), data_dir, MODELS, train_missing, boosting)
     rows = [
         (spec.strategy.name, place, feature, share)
         for spec, model in zip(MODELS, models, strict=True)

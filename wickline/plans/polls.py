@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.features import FEATURE_FORMULAS, MODELS, feature_names
+from wickline.functions.scalars import percent_text
 from wickline.jobs import job
-from wickline.operators.polls import FORMING_BAR, chart_rows, coverage, latest_usable_polls
-from wickline.sources.klines import decode_polls, kline_rows, unusable_polls, usable_polls
-from wickline.sources.scratch import cached
+from wickline.models.classifier import Boosting
+from wickline.operators.joins import attach
+from wickline.operators.polls import FORMING_BAR, LAST_CLOSED_BAR, PollEnds, chart_rows, coverage, latest_usable_polls
+from wickline.plans.models import both_models_scorer
+from wickline.sources.klines import decode_polls, distinct_polls, kline_rows
+from wickline.sources.scratch import stage
 from wickline.sources.storage import Store
 from wickline.sources.tables import KLINE_POLLS
 
@@ -15,10 +20,12 @@ from wickline.sources.tables import KLINE_POLLS
 def decode_klines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every usable poll's bars to ``klines``, and sets the other polls aside in ``rejected_polls``."""
     store = Store(spark, out_dir, "decode_klines")
-    with cached(decode_polls(KLINE_POLLS.read(spark, data_dir))) as decoded:
-        store.write("rejected_polls", unusable_polls(decoded))
-        klines = kline_rows(usable_polls(decoded)).withColumn("is_forming", F.col("bars_after") == FORMING_BAR)
-        return store.write("klines", klines.drop("bars_after"))
+    polls = KLINE_POLLS.read(spark, data_dir)
+    rows = kline_rows(decode_polls(distinct_polls(polls))).withColumn("is_forming", F.col("bars_after") == FORMING_BAR)
+    klines = store.write("klines", rows.drop("bars_after"))
+    rejected_ids = polls.select("poll_id").distinct().join(klines.where("is_forming"), "poll_id", "left_anti")
+    store.write("rejected_polls", attach(polls, rejected_ids, ["poll_id"], "left_semi", spread_by=None).distinct())
+    return klines
 
 
 @job
@@ -28,6 +35,36 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Store(spark, out_dir, "dashboard_snapshot").write("dashboard_snapshot", charts)
 
 
+@job
+def dashboard_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_missing: bool = False,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Replaces ``dashboard_snapshot`` and, from the same polls, ``dashboard_scores``, the probabilities beside it.
+
+    The bearish model scores each symbol's forming bar, and the bullish one its last closed bar.
+    """
+    store = Store(spark, out_dir, "dashboard_scores")
+    score = both_models_scorer(store, data_dir, train_missing, boosting)
+    polls = stage(latest_usable_polls(KLINE_POLLS.read(spark, data_dir)))
+    ends = PollEnds(feature_names(MODELS), (FORMING_BAR, LAST_CLOSED_BAR), FEATURE_FORMULAS)
+    scored = stage(score(ends.measure(ends.shorten(polls))))
+
+    def shown(bar: int, prefix: str, indicator: str, key: str, arrow: str) -> DataFrame:
+        label = f"IF(p_signal_{key} IS NULL, NULL, concat('P{arrow}=', {percent_text(f'p_signal_{key}')}))"
+        values = (f"{name} AS {prefix}_{name}" for name in ("ts", "close", indicator))
+        rows = scored.where(F.col("bars_after") == bar)
+        return rows.selectExpr("symbol", "poll_id", *values, f"p_signal_{key}", f"{label} AS label_{key}")
+
+    forming = shown(FORMING_BAR, "forming", "rsi", "24", "↓")
+    closed = shown(LAST_CLOSED_BAR, "closed", "macd_hist", "25", "↑")
+    store.write("dashboard_snapshot", chart_rows(polls))
+    return store.write("dashboard_scores", forming.join(closed, ["symbol", "poll_id"]))
+
+
 @job
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audits the polling: failed polls, bars tested twice, and bars never tested, whose signals were lost."""

@@ -9,18 +9,19 @@ from wickline.jobs import job
 from wickline.operators.bars import KEY
 from wickline.operators.chunks import series_edges
 from wickline.operators.joins import attach
-from wickline.operators.polls import CHART_BARS, measure_bar
+from wickline.operators.polls import CHART_BARS, PollEnds
 from wickline.operators.series import measure
 from wickline.operators.signals import strategy_columns, strategy_entries
 from wickline.session import fill_cores
+from wickline.sources.imports import import_log_files
 from wickline.sources.klines import decode_polls, usable_polls
-from wickline.sources.scratch import cached
+from wickline.sources.scratch import cached, stage
 from wickline.sources.signal_log import (
     ENTRY_COLUMNS,
+    SAME_POLL,
     SignalLog,
     export_entries,
     read_exported_entries,
-    read_symbol_logs,
     readable_entries,
     unreadable_entries,
 )
@@ -33,9 +34,13 @@ _LOGGED_COLUMNS = ["close", *strategy_columns(LOGGING_STRATEGIES)]
 
 
 @job
-def import_signal_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turns a folder of per-symbol CSV logs of timestamp, type, price and trigger into the table ``signal_history``."""
-    return Store(spark, out_dir, "import_signal_csv").write(SIGNAL_HISTORY.file_name, read_symbol_logs(spark, data_dir))
+def import_signal_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Adds the new entries of a folder's CSV signal logs to the input table ``signal_history``, and returns it.
+
+    It takes this library's own exports, and logs of timestamp, type, price and trigger that are named like
+    ``SYMBOL_signal_history.csv``. Other files go to ``log_files_left_out``, and bad records to ``rejected_records``.
+    """
+    return import_log_files(Store(spark, out_dir, "import_signal_csv"), str(csv_dir))
 
 
 @job
@@ -51,9 +56,10 @@ def append_signal_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Appends the 3+4 and 2+5 signals of every poll to ``signal_log``, each once, and returns the whole log."""
     log = SignalLog(Store(spark, out_dir, "append_signal_log"))
     log.adopt(SIGNAL_HISTORY.read(spark, data_dir))
-    with cached(decode_polls(KLINE_POLLS.read(spark, data_dir))) as decoded:
-        tested = measure_bar(usable_polls(decoded), _LOGGED_COLUMNS)
-        log.append_missing(strategy_entries(tested, LOGGING_STRATEGIES, [*KEY, "poll_id"]), ["source", "poll_id"])
+    ends = PollEnds(_LOGGED_COLUMNS)
+    with cached(ends.shorten(decode_polls(KLINE_POLLS.read(spark, data_dir)))) as decoded:
+        tested = ends.measure(usable_polls(decoded))
+        log.append_missing(strategy_entries(tested, LOGGING_STRATEGIES, [*KEY, "poll_id"]), SAME_POLL)
     return log.read().drop("poll_id")
 
 
@@ -93,3 +99,25 @@ def history_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = charts.groupBy("symbol").agg(F.min("ts").alias("chart_start"), F.max("ts").alias("chart_end"))
     entries = attach(readable_entries(SIGNAL_HISTORY.read(spark, data_dir)), spans, ["symbol"])
     return entries.where("chart_start <= ts AND ts <= chart_end").select(*ENTRY_COLUMNS)
+
+
+@job
+def signal_log_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judges the signals that were really logged by the next bar, and reports each trigger's hit rate and mean return.
+
+    A signal that was logged several times counts once. The settled ones are written to ``settled_log_signals``.
+    """
+    store = Store(spark, out_dir, "signal_log_scorecard")
+    signals = readable_entries(SIGNAL_HISTORY.read(spark, data_dir)).select(*_SAME_SIGNAL).distinct()
+    returns = measure(LIVE_BARS.read(spark, data_dir), ["bar_return"], {"bar_return": "next_return"})
+    hit = F.expr("int(IF(signal_type = 'bullish', bar_return > 0, bar_return < 0))")
+    judged = stage(signals.join(returns, list(KEY), "left").withColumn("hit", hit))
+    store.write("settled_log_signals", judged.where("hit IS NOT NULL"))
+    scorecard = judged.groupBy("symbol", "signal_type", "trigger_text").agg(
+        F.count("*").alias("signal_count"),
+        F.count("hit").alias("settled"),
+        F.expr("count_if(hit = 1) AS hits"),
+        F.expr("coalesce(avg(hit), 0) AS hit_rate"),
+        F.avg("bar_return").alias("mean_return"),
+    )
+    return store.write("signal_log_scorecard", scorecard)

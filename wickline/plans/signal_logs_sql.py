@@ -34,3 +34,10 @@ CHARTED_HISTORY_SQL = f"""
         SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts
         FROM {windowed_sql(LIVE_SQL)} WHERE bars_after < 50 GROUP BY symbol
     ) USING (symbol) WHERE ts BETWEEN first_ts AND last_ts"""
+
+LOG_SCORECARD_SQL = f"""
+    SELECT symbol, signal_type, trigger_text, count(*) AS signal_count, count(next_return) AS settled,
+        count(*) FILTER (IF(signal_type = 'bullish', next_return > 0, next_return < 0)) AS hits,
+        coalesce(hits / nullif(settled, 0), 0) AS hit_rate, avg(next_return) AS mean_return
+    FROM (SELECT DISTINCT symbol, ts, signal_type, trigger_text FROM {_ENTRIES})
+    LEFT JOIN {windowed_sql(LIVE_SQL)} USING (symbol, ts) GROUP BY symbol, signal_type, trigger_text"""

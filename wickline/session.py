@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.wickline.groupRows"
 BROADCAST_BYTES = "spark.wickline.broadcastBytes"
+SYMBOL_BUCKETS = "spark.wickline.symbolBuckets"
 
 # Chunks overlap by a few thousand bars, so much smaller ones would mostly repeat each other's work.
 _MIN_CHUNK_ROWS = 32_768
@@ -47,6 +48,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def symbol_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new table that takes upserts divides its symbols."""
+    return int(spark.conf.get(SYMBOL_BUCKETS, "8"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Tasks for a sort of this many rows: enough to fill the cores and to sort in memory, few for small inputs."""
     to_fill_cores = min(4 * spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)

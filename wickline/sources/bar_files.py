@@ -4,7 +4,7 @@ Spark's CSV reader applies one header to all files and hides where a bad line st
 table of lines, with ``file_id``, ``line_no``, ``symbol`` and ``line_text``, and every line gets a verdict.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import is_finite, matches, parse_decimal, parse_time
@@ -31,37 +31,26 @@ def _content(field: str) -> str:
     return f"""IF(startswith({bare}, '"'), trim(substring({bare}, 2, length({bare}) - 2)), {bare})"""
 
 
-def symbol_of_file() -> Column:
-    """The symbol that a row's CSV file is named for: the name up to its first underscore or its extension."""
-    # Spark reports names percent-encoded, with a plus sign standing for itself.
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return F.regexp_extract(name, r"^(.*?)(_|\.csv)", 1).alias("symbol")
+def read_csv_lines(folder: str, files: DataFrame) -> DataFrame:
+    """The numbered lines of some files of a folder, read in parallel splits, beside the columns of ``files``.
 
-
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files under a path, read in parallel splits. Files written later get greater ids."""
+    ``files`` has a ``file_name`` that needs no escaping.
+    """
+    paths = [f"{folder}/{name}" for (name,) in files.select("file_name").collect()]
     lines = stage(
-        spark.read.text(str(path), pathGlobFilter="*.csv*", recursiveFileLookup=True).select(
+        files.sparkSession.read.text(paths).select(
             F.col("value").alias("line_text"),
-            symbol_of_file(),
-            "_metadata.file_path",
-            "_metadata.file_modification_time",
+            "_metadata.file_name",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("sequence_no"),
         )
     )
-    split_key = ["file_path", "file_block_start"]
-    splits = lines.groupBy(*split_key, "file_modification_time").agg(
-        F.count("*").alias("lines"), F.max("sequence_no").alias("last_sequence_no")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    numbering = splits.select(
-        *split_key,
-        F.dense_rank().over(Window.orderBy("file_modification_time", "file_path")).cast("long").alias("file_id"),
-        (last_line_no - F.col("last_sequence_no")).alias("shift"),
-    )
-    numbered = attach(lines, numbering, split_key, spread_by=None, row_bytes=512)
-    return numbered.selectExpr("file_id", "sequence_no + shift AS line_no", "symbol", "line_text")
+    split_key = ["file_name", "file_block_start"]
+    splits = lines.groupBy(*split_key).agg(F.count("*").alias("lines"), F.max("sequence_no").alias("last_sequence_no"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    numbering = splits.select(*split_key, (last_line_no - F.col("last_sequence_no")).alias("shift"))
+    numbered = attach(lines, numbering.join(files, "file_name"), split_key, spread_by=None)
+    return numbered.selectExpr(*files.columns, "sequence_no + shift AS line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -73,7 +62,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"IF({names_each_once}, size(names), NULL) AS field_count",
         *(f"int(array_position(names, '{name}')) - 1 AS {column}_at" for column, name in _HEADER_NAMES.items()),
     )
-    line = ["file_id", "line_no", "symbol"]
+    line = lines.drop("line_text").columns
     verdict = f"""CASE
         WHEN field_count IS NULL THEN 'bad_header'
         WHEN NOT has_shape THEN 'bad_shape'

@@ -1,27 +1,32 @@
 """An exchange's answers to "give me the latest bars": JSON arrays of klines, oldest first, the last still forming."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import DECIMAL_PATTERN, is_finite, matches
 from wickline.operators.bars import VALUES
+from wickline.operators.joins import attach
 from wickline.session import fill_cores
+from wickline.sources.scratch import checkpoint
 
 # A kline has 12 fields. The first six are its start in epoch milliseconds and its five values.
 _KLINE_FIELDS = 12
-_USED_FIELDS = ("millis", *VALUES)
+KLINE_COLUMNS = ("millis", *VALUES)
 # The years 1 to 9999, in epoch milliseconds.
 _FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
-# Spark's JSON reader stops after the first value. Nesting the payload makes anything that trails it an error.
-_PARSED = """from_json(concat('[', payload, ', []]'), 'array<array<array<string>>>',
+# Spark's JSON reader stops after the first value. So the payload is nested, and must be followed at once by a seal
+# that it cannot supply itself: its own digest.
+_PARSED = """from_json(concat('[', payload, ', [["', seal, '"]]]'), 'array<array<array<string>>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 # A cast alone would also take text like '1f' or ' 1'.
-_NUMBERS = "concat(" + ", ',', ".join(f"kline[{index}]" for index in range(len(_USED_FIELDS))) + ")"
-_ARE_DECIMALS = matches(_NUMBERS, ",".join([DECIMAL_PATTERN] * len(_USED_FIELDS)))
-_BAR = ", ".join(f"try_cast(kline[{index}] AS DOUBLE) AS {name}" for index, name in enumerate(_USED_FIELDS))
-_TYPED = f"""transform(IF(size(parsed) = 2, parsed[0], NULL),
+_NUMBERS = "concat(" + ", ',', ".join(f"kline[{index}]" for index in range(len(KLINE_COLUMNS))) + ")"
+_ARE_DECIMALS = matches(_NUMBERS, ",".join([DECIMAL_PATTERN] * len(KLINE_COLUMNS)))
+_BAR = ", ".join(f"try_cast(kline[{index}] AS DOUBLE) AS {name}" for index, name in enumerate(KLINE_COLUMNS))
+_TYPED = f"""transform(IF(get(parsed, 1) = array(array(seal)), parsed[0], NULL),
     kline -> IF(size(kline) = {_KLINE_FIELDS} AND {_ARE_DECIMALS}, struct({_BAR}), NULL))"""
 
 # Every kline is a valid bar, and starts rise. Lambdas are interpreted, so whole-array functions do what they can.
@@ -41,6 +46,7 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     """
     return (
         fill_cores(polls, "poll_id")
+        .withColumn("seal", F.sha2("payload", 256))
         .withColumn("parsed", F.expr(_PARSED))
         .withColumn("klines", F.expr(_TYPED))
         .withColumn("is_usable", F.expr(_USABLE))
@@ -54,8 +60,15 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def distinct_polls(polls: DataFrame) -> DataFrame:
+    """Each poll once. Repeats are found from the ids alone, and only their payloads are shuffled."""
+    repeated = checkpoint(polls.groupBy("poll_id").count().where("count > 1").drop("count"))
+    among = partial(attach, polls, repeated, ["poll_id"], spread_by=None, lookup_rows=repeated.count())
+    return among("left_anti").unionByName(among("left_semi").distinct())
+
+
 def usable_polls(decoded: DataFrame) -> DataFrame:
-    """The polls that have klines, each once, partitioned by ``poll_id``."""
+    """The polls that have klines, each once, partitioned by ``poll_id``. Shorten long ones first."""
     return decoded.where("klines IS NOT NULL").drop("payload").dropDuplicates(["poll_id"])
 
 
@@ -66,9 +79,11 @@ def unusable_polls(decoded: DataFrame) -> DataFrame:
 
 def kline_rows(decoded: DataFrame) -> DataFrame:
     """One row per kline, numbered within its poll. ``bars_after`` is 0 on the forming bar and 1 on the last closed."""
-    return decoded.selectExpr(
-        "poll_id", "symbol", "polled_at", "size(klines) AS kline_count", "posexplode(klines) AS (bar_no, bar)"
-    ).selectExpr(
+    # For an inner explode, Spark would add a filter that parses every payload again.
+    klines = decoded.selectExpr(
+        "poll_id", "symbol", "polled_at", "size(klines) AS kline_count", "posexplode_outer(klines) AS (bar_no, bar)"
+    )
+    return klines.where("bar_no IS NOT NULL").selectExpr(
         "poll_id",
         "bar_no",
         "symbol",

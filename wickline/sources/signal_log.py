@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import local_time, parse_time
-from wickline.sources.bar_files import symbol_of_file
 from wickline.sources.storage import Store, read_csv
 
 ENTRY_COLUMNS = ("symbol", "ts", "signal_type", "price", "trigger_text")
+# Whichever job tests a poll, a strategy's verdict on it is logged once.
+SAME_POLL = ["source", "poll_id"]
 
 _READABLE = "ts IS NOT NULL AND coalesce(signal_type IN ('bullish', 'bearish'), false)"
 _CSV_TABLE = "signal_log_csv"
-# The columns of one symbol's log as CSV. An export of all symbols has the symbol before them.
-_CSV_SCHEMA = "timestamp string, type string, price double, trigger string"
+_CSV_SCHEMA = "symbol string, timestamp string, type string, price double, trigger string"
 _HISTORY_COLUMNS = ("symbol", "ts_text", *ENTRY_COLUMNS[2:])
 
 
@@ -49,24 +49,29 @@ class SignalLog:
         """All entries; none if nothing has been logged yet."""
         return self._store.read(self._TABLE, self._SCHEMA)
 
-    def append(self, entries: DataFrame, part: str | None = None) -> DataFrame:
-        """Logs entries and returns them as stored. A named part is logged only once, however often it is sent."""
-        poll_id = "poll_id" if "poll_id" in entries.columns else "bigint(NULL) AS poll_id"
-        return self._store.append(self._TABLE, entries.selectExpr(*ENTRY_COLUMNS, "source", poll_id), part)
-
     def adopt(self, history: DataFrame) -> None:
-        """Starts the log from the readable entries of an earlier history."""
-        self.append(readable_entries(history).withColumn("source", F.lit("history")), part="history")
+        """Logs the readable entries of a history, as far as it holds them more often than earlier histories did."""
+        adopted = self.read().where("source = 'history'").select(*ENTRY_COLUMNS)
+        self._append("history", readable_entries(history).exceptAll(adopted).withColumn("source", F.lit("history")))
 
     def append_missing(self, entries: DataFrame, identity: list[str]) -> DataFrame:
         """Logs and returns the entries that no logged one equals in the ``identity`` columns."""
-        return self.append(entries.join(self.read().select(*identity).distinct(), identity, "left_anti"))
+        return self._append("replays", entries.join(self.read().select(*identity).distinct(), identity, "left_anti"))
 
+    def append_live(self, entries: DataFrame, part: str) -> None:
+        """Logs a stream's batch once, however often it is sent, without the polls that a replay has logged already.
 
-def read_symbol_logs(spark: SparkSession, path: str) -> DataFrame:
-    """A history from a folder of CSV logs that each hold the entries of the symbol that they are named for."""
-    with_any_line_ends = read_csv(spark, str(path), _CSV_SCHEMA, lineSep=None)
-    return with_any_line_ends.select(symbol_of_file(), "*").toDF(*_HISTORY_COLUMNS)
+        A stream sees to it that its own batches do not overlap, so those, which are many, are not read.
+        """
+        if "poll_id" in entries.columns:
+            replayed = self._store.read(f"{self._TABLE}/writer=replays", self._SCHEMA).where("poll_id IS NOT NULL")
+            entries = entries.join(replayed, SAME_POLL, "left_anti")
+        self._append("streams", entries, part)
+
+    def _append(self, writer: str, entries: DataFrame, part: str | None = None) -> DataFrame:
+        poll_id = "poll_id" if "poll_id" in entries.columns else "bigint(NULL) AS poll_id"
+        rows = entries.selectExpr(*ENTRY_COLUMNS, "source", poll_id)
+        return self._store.append(f"{self._TABLE}/writer={writer}", rows, part)
 
 
 def export_entries(store: Store, entries: DataFrame) -> None:
@@ -83,5 +88,5 @@ def export_entries(store: Store, entries: DataFrame) -> None:
 
 def read_exported_entries(store: Store) -> DataFrame:
     """The exported entries, with ``ts_text``, the time as it was written."""
-    rows = read_csv(store.spark, store.path(_CSV_TABLE), f"symbol string, {_CSV_SCHEMA}").toDF(*_HISTORY_COLUMNS)
+    rows = read_csv(store.spark, store.path(_CSV_TABLE), _CSV_SCHEMA).toDF(*_HISTORY_COLUMNS)
     return _with_instant(rows.fillna("", ["symbol", "trigger_text"])).select("symbol", "ts_text", *ENTRY_COLUMNS[1:])

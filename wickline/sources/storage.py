@@ -1,13 +1,14 @@
 """Where jobs put their results: plain Parquet and CSV folders on shared storage, written so that a retry is safe."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions.scalars import utc_date
-from wickline.session import shared_folder
+from wickline.session import shared_folder, symbol_buckets
 
 Schema = StructType | str
 
@@ -23,6 +24,7 @@ _CSV_OPTIONS = {
 }
 # A CSV file with quoted line breaks is read by one task, so files are kept small.
 _CSV_FILE_ROWS = 500_000
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -44,10 +46,10 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
-    """CSV files like those of ``Store.export_csv``, but for ``options``. A wrong header or line is an error."""
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """CSV files like those of ``Store.export_csv``. A wrong header or line is an error."""
     reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path, **_CSV_OPTIONS | options)
+    return reader.schema(schema).csv(path, **_CSV_OPTIONS)
 
 
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -63,6 +65,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, label: str = "output"):
         self.spark = spark
+        self.is_new = not folder
         self.folder = str(folder or f"{shared_folder(spark)}/wickline/{label}-{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
@@ -109,20 +112,44 @@ class Store:
         folder = f"{name}/part={part or uuid.uuid4().hex}"
         return self.read(folder) if self.is_complete(folder) else self.write(folder, rows)
 
+    def add_missing(self, name: str, rows: DataFrame) -> None:
+        """Adds files to a table until it holds each of the rows at least as often as ``rows`` do."""
+        self._require_flat_folder(name)
+        _parquet_writer(rows.exceptAll(self.read(name, rows.schema))).mode("append").parquet(self.path(name))
+
+    def take_over(self, name: str, prepared: "Store") -> None:
+        """Adds a table that was prepared aside to that of the same name, file by file. Repeating it adds the rest."""
+        self._require_flat_folder(name)
+        file_system, table = locate(self.spark, self.path(name))
+        file_system.mkdirs(table)
+        for file in file_system.listStatus(locate(self.spark, prepared.path(name))[1]):
+            if file.getPath().getName().startswith("part-") and not file_system.rename(file.getPath(), table):
+                raise OSError(f"could not add {file.getPath()} to {self.path(name)}")
+
+    def _require_flat_folder(self, name: str) -> None:
+        file_system, table = locate(self.spark, self.path(name))
+        if file_system.isFile(table) or file_system.globStatus(table.suffix("/*=*")):
+            raise ValueError(f"rows can only be added to a folder of files without partitions: {self.path(name)}")
+
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Writes UTF-8 CSV files with a header, in place of an earlier export."""
         rows.write.mode("overwrite").options(maxRecordsPerFile=_CSV_FILE_ROWS, **_CSV_OPTIONS).csv(self.path(name))
 
 
 class BarTable:
-    """A stored table with one row per symbol and ts, partitioned by ``period``: the UTC month or, if ``daily``, day."""
+    """A stored table with one row per ``key``, by default symbol and ts.
 
-    _KEY = ["symbol", "ts"]
+    It is partitioned into *cells* by ``period``, the UTC month of ts or, if ``daily``, its day, and by ``bucket``, a
+    hash of the symbol. A change reads and rewrites only the cells that it touches.
+    """
 
-    def __init__(self, store: Store, name: str, schema: Schema, daily: bool = False):
+    def __init__(
+        self, store: Store, name: str, schema: Schema, daily: bool = False, key: Sequence[str] = ("symbol", "ts")
+    ):
         self._period = utc_date("ts") if daily else f"trunc({utc_date('ts')}, 'month')"
         self._store = store
         self._name = name
+        self._key = list(key)
         self._fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._pending = f"{name}_pending"
         self._published = f"{self._pending}/_published"
@@ -133,44 +160,68 @@ class BarTable:
 
     def read(self) -> DataFrame:
         """The whole table. An upsert that was stopped half-way is finished first."""
-        return self._with_period().drop("period") if self.exists() else empty_table(self._store.spark, self._fields)
+        return self._where("true")
 
-    def periods_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods that ``rows`` touch. Other periods' files are not opened."""
-        if not self.exists():
-            return self.read()
-        periods = rows.selectExpr(f"collect_set({self._period})").first()[0]
-        return self._with_period().where(F.col("period").isin(periods)).drop("period")
+    def since(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that ``rows`` touch, from the earliest period that they touch there on.
+
+        A null ts stands for all periods.
+        """
+        start = F.expr(f"min(coalesce(unix_date({self._period}), {_BEFORE_ALL_DAYS}))")
+        starts = rows.groupBy(F.expr(self._bucket())).agg(start).collect()
+        cells = [f"bucket = {bucket} AND unix_date(period) >= {day}" for bucket, day in starts]
+        return self._where(" OR ".join(cells) or "false")
+
+    def cells_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the cells that ``rows`` touch. Other cells are not even listed."""
+        spark, folders = self._store.spark, []
+        if self.exists():
+            self._publish_pending()
+            cell = f"concat('period=', {self._period}, '/bucket=', {self._bucket()})"
+            names = rows.selectExpr(cell).distinct().collect()
+            touched = (self._store.path(f"{self._name}/{name}") for (name,) in names)
+            folders = [folder for folder in touched if exists(spark, folder)]
+        return spark.read.schema(self._fields).parquet(*folders) if folders else empty_table(spark, self._fields)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Adds the rows, replacing stored ones of the same key. Only the periods touched are rewritten."""
-        kept = self.periods_of(rows).join(rows, self._KEY, "left_anti")
-        self.replace_periods(kept.unionByName(rows.select(*kept.columns)))
+        """Adds the rows, replacing stored ones of the same key."""
+        kept = self.cells_of(rows).join(rows, self._key, "left_anti")
+        self.replace_cells(kept.unionByName(rows.select(*kept.columns)))
 
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Makes the rows the whole content of the periods that they fall in.
+    def replace_cells(self, rows: DataFrame) -> None:
+        """Makes the rows the whole content of the cells that they fall in.
 
-        Those periods are first written aside in full, so a stop while they are swapped in loses nothing.
+        Those cells are first written aside in full, so a stop while they are swapped in loses nothing.
         """
         rows = rows.select(*self._fields.names)
         if not self.exists():
-            self._write_periods(rows, "static")
+            self._write_cells(rows, "static")
             return
         self._publish_pending()
         self._store.write(self._pending, rows)
         self._publish_pending()
 
-    def _with_period(self) -> DataFrame:
+    def _bucket(self) -> str:
+        """A symbol's bucket, as SQL. A table keeps the number of buckets that it began with, in a folder's name."""
+        file_system, record = locate(self._store.spark, self._store.path(f"{self._name}_buckets"))
+        if not (file_system.exists(record) and file_system.listStatus(record)):
+            file_system.mkdirs(record.suffix(f"/{symbol_buckets(self._store.spark)}"))
+        return f"pmod(xxhash64(symbol), {file_system.listStatus(record)[0].getPath().getName()})"
+
+    def _where(self, cells: str) -> DataFrame:
+        if not self.exists():
+            return empty_table(self._store.spark, self._fields)
         self._publish_pending()
-        schema = StructType(list(self._fields)).add("period", "date")
-        return self._store.spark.read.schema(schema).parquet(self._store.path(self._name))
+        schema = StructType(list(self._fields)).add("period", "date").add("bucket", "integer")
+        stored = self._store.spark.read.schema(schema).parquet(self._store.path(self._name))
+        return stored.where(cells).drop("period", "bucket")
 
     def _publish_pending(self) -> None:
         if self._store.is_complete(self._pending) and not self._store.is_complete(self._published):
-            self._write_periods(self._store.read(self._pending, self._fields), "dynamic")
+            self._write_cells(self._store.read(self._pending, self._fields), "dynamic")
             self._store.mark_complete(self._published)
 
-    def _write_periods(self, rows: DataFrame, overwrite_mode: str) -> None:
-        by_period = rows.withColumn("period", F.expr(self._period)).hint("rebalance", "period")
-        writer = _parquet_writer(by_period).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("period").parquet(self._store.path(self._name))
+    def _write_cells(self, rows: DataFrame, overwrite_mode: str) -> None:
+        cell = {"period": F.expr(self._period), "bucket": F.expr(self._bucket())}
+        writer = _parquet_writer(rows.withColumns(cell).hint("rebalance", *cell))
+        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*cell).parquet(self._store.path(self._name))

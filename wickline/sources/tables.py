@@ -1,23 +1,57 @@
 """The input tables and their declared schemas. A table is ``<folder>/<name>.parquet``, one file or a folder of them."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.functions.scalars import literal
 from wickline.sources.storage import empty_table, exists
 
 BAR_SCHEMA = "symbol string, ts timestamp, open double, high double, low double, close double, volume double"
 DELIVERY_SCHEMA = f"{BAR_SCHEMA}, received_at timestamp"
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Some symbols and UTC days of a folder of tables, both days included. It can stand wherever the folder can.
+
+    A job then sees no other rows, so its indicators warm up from ``since``.
+    """
+
+    folder: str
+    symbols: Sequence[str] | None = None
+    since: date | None = None
+    until: date | None = None
+
+    def __str__(self) -> str:
+        return str(self.folder)
+
+    def condition(self, time: str | None) -> str:
+        """The selected rows, as SQL that reaches the scan. The days count only if a ``time`` column is named."""
+        conditions = ["true"]
+        if self.symbols is not None:
+            conditions.append(f"symbol IN ({', '.join(map(literal, self.symbols)) or 'NULL'})")
+        if time and self.since:
+            conditions.append(f"{time} >= TIMESTAMP '{self.since} 00:00:00Z'")
+        if time and self.until:
+            conditions.append(f"{time} < TIMESTAMP '{self.until + timedelta(days=1)} 00:00:00Z'")
+        return " AND ".join(conditions)
+
+
 @dataclass(frozen=True)
 class Table:
-    """An input table. Columns beyond its schema are ignored. An optional table reads as empty when it is missing."""
+    """An input table. Columns beyond its schema are ignored. An optional table reads as empty when it is missing.
+
+    ``time`` is the column by which a ``Selection`` picks days, if the table has one.
+    """
 
     name: str
     schema: str
     optional: bool = False
+    time: str | None = "ts"
 
     @property
     def file_name(self) -> str:
@@ -32,7 +66,7 @@ class Table:
         """The whole table."""
         if self.optional and not exists(spark, self.path(folder)):
             return empty_table(spark, self.schema)
-        return self._declared(spark.read.schema(self.schema).parquet(self._existing_path(spark, folder)))
+        return self._declared(spark.read.schema(self.schema).parquet(self._existing_path(spark, folder)), folder)
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
@@ -40,25 +74,30 @@ class Table:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a path to a single file, but takes a pattern that matches it.
-        return self._declared(reader.parquet(re.sub("t$", "[t]", self._existing_path(spark, folder))))
+        return self._declared(reader.parquet(re.sub("t$", "[t]", self._existing_path(spark, folder))), folder)
 
     def _existing_path(self, spark: SparkSession, folder: str) -> str:
         if not exists(spark, self.path(folder)):
             raise FileNotFoundError(f"the input table {self.name} is missing: {self.path(folder)}")
         return self.path(folder)
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
+    def _declared(self, rows: DataFrame, folder: str | Selection) -> DataFrame:
+        if isinstance(folder, Selection):
+            rows = rows.where(folder.condition(self.time))
         return rows.select(*(field.split()[0] for field in self.schema.split(",")))
 
 
 MINUTE_BARS = Table("minute_bars", DELIVERY_SCHEMA)
 LIVE_BARS = Table("live_bars", DELIVERY_SCHEMA)
-BAR_CSV_LINES = Table("bar_csv_lines", "file_id bigint, line_no bigint, symbol string, line_text string")
-KLINE_POLLS = Table("kline_polls", "poll_id bigint, symbol string, polled_at timestamp, payload string")
+BAR_CSV_LINES = Table("bar_csv_lines", "file_id bigint, line_no bigint, symbol string, line_text string", time=None)
+KLINE_POLLS = Table(
+    "kline_polls", "poll_id bigint, symbol string, polled_at timestamp, payload string", time="polled_at"
+)
 SIGNAL_HISTORY = Table(
     "signal_history",
     "symbol string, ts_text string, signal_type string, price double, trigger_text string",
     optional=True,
+    time=None,
 )
 PREDICTION_CALLS = Table(
     "prediction_calls",

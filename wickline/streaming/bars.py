@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.features import FEATURE_FORMULAS, FIRST_COMPLETE_BAR, MODELS, feature_names
 from wickline.functions.rules import STRATEGIES
 from wickline.jobs import job
+from wickline.models.classifier import Boosting
 from wickline.operators.bars import KEY
 from wickline.operators.series import Continuation
 from wickline.operators.signals import strategy_columns, strategy_entries
@@ -93,10 +94,17 @@ def stream_minutes_to_signals(
 
 
 @job
-def stream_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    train_missing: bool = False,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
     """Scores each new bar of the feed, past the warm-up, with both saved models."""
     store = Store(spark, out_dir, "stream_scores")
-    score = both_models_scorer(store, data_dir)
+    score = both_models_scorer(store, data_dir, train_missing, boosting)
     series = Continuation(feature_names(MODELS), FEATURE_FORMULAS)
 
     def handle(deliveries: DataFrame, batch: Batch) -> None:

@@ -7,8 +7,10 @@ from wickline.functions.features import FEATURE_FORMULAS, FIRST_COMPLETE_BAR, MO
 from wickline.functions.rules import SIGNAL_TYPES, STRATEGY_25, STRATEGY_34, Strategy
 from wickline.functions.scalars import local_time, percent_text
 from wickline.jobs import job
+from wickline.models.classifier import Boosting
 from wickline.operators.bars import KEY, VALUES
-from wickline.operators.polls import FORMING_BAR, measure_bar
+from wickline.operators.joins import attach
+from wickline.operators.polls import FORMING_BAR, PollEnds
 from wickline.operators.signals import PATTERN_COLUMNS, RULE_COLUMNS, family_rows, pattern_rows, rule_entries
 from wickline.plans.models import saved_models
 from wickline.sources.klines import decode_polls, kline_rows, unusable_polls, usable_polls
@@ -16,6 +18,7 @@ from wickline.sources.scratch import cached, stage
 from wickline.sources.signal_log import SignalLog, export_entries
 from wickline.sources.storage import BarTable, Store
 from wickline.sources.tables import BAR_SCHEMA, KLINE_POLLS
+from wickline.streaming.ledger import Ledger
 from wickline.streaming.runner import Batch, Handler, Output, Pace, run_stream
 
 _TESTED_BAR = ["poll_id", *KEY]
@@ -23,6 +26,7 @@ _TESTED_BAR_SCHEMA = "poll_id bigint, symbol string, ts timestamp"
 _VERDICT_SCHEMA = "bullish_combined int, trigger_text string"
 _POLLED_BAR_SCHEMA = f"{BAR_SCHEMA}, poll_id bigint, first_seen_at timestamp, polled_at timestamp"
 
+_SEEN_POLLS = Output("seen_polls", "poll_id bigint, symbol string, ts timestamp")
 _UNUSABLE_POLLS = Output("unusable_polls", KLINE_POLLS.schema)
 _STRATEGY_34 = Output("strategy_34", f"{_TESTED_BAR_SCHEMA}, local_time string, close double, {_VERDICT_SCHEMA}")
 _STRATEGY_25 = Output(
@@ -43,31 +47,33 @@ _RULE_ALERTS = Output(
 )
 
 
-def _watch_polls(store: Store, name: str, data_dir: str, pace: Pace, handle: Handler) -> None:
-    """Hands each batch's usable polls to the handler, leaving out those that an earlier batch held.
+def _watch_polls(
+    store: Store, name: str, data_dir: str, pace: Pace, handle: Handler, ends: PollEnds | None = None
+) -> None:
+    """Hands each batch's new usable polls to the handler: their measured ``ends``, or else all their klines.
 
     Unusable polls are set aside in ``unusable_polls``. A poll can land again at any time, so no watermark could
-    bound the ids to remember. They are kept in a table, of which a batch reads only the range of its own ids.
+    bound the ids to remember. They are kept in a ledger, under the time of the poll.
     """
-    seen = Output(f"streams/{name}/seen_polls", "poll_id bigint, batch_no bigint")
 
     def handle_new(polls: DataFrame, batch: Batch) -> None:
-        with cached(decode_polls(polls)) as decoded:
+        seen = Ledger(batch, _SEEN_POLLS, key=["poll_id"])
+        decoded = decode_polls(polls).withColumn("ts", F.col("polled_at"))
+        with cached(ends.shorten(decoded) if ends else decoded) as new:
             if batch.number:
-                id_range = F.col("poll_id").between(*decoded.agg(F.min("poll_id"), F.max("poll_id")).first())
-                earlier = seen.read(store).where(id_range & (F.col("batch_no") < batch.number))
-                decoded = decoded.join(earlier, "poll_id", "left_anti")
-            batch.append(seen, decoded.select("poll_id").distinct().withColumn("batch_no", F.lit(batch.number)))
-            batch.append(_UNUSABLE_POLLS, unusable_polls(decoded))
-            handle(usable_polls(decoded), batch)
+                again = seen.near(new).join(new, "poll_id", "left_semi").select("poll_id")
+                new = attach(new, again, ["poll_id"], "left_anti", spread_by=None)
+            seen.enter(_SEEN_POLLS.conform(new).distinct())
+            batch.append(_UNUSABLE_POLLS, unusable_polls(new))
+            handle(ends.measure(usable_polls(new)) if ends else kline_rows(new), batch)
 
     run_stream(store, name, KLINE_POLLS.stream(store.spark, data_dir, pace.files_per_batch), handle_new, pace)
 
 
-def _verdicts(polls: DataFrame, strategy: Strategy, also: tuple[str, ...]) -> DataFrame:
+def _verdicts(strategy: Strategy, also: tuple[str, ...]) -> PollEnds:
     """The strategy's verdict on the last closed bar of each poll."""
     verdict = {"bullish_combined": strategy.signal, "trigger_text": strategy.trigger}
-    return measure_bar(polls, [*also, *verdict], formulas=verdict)
+    return PollEnds([*also, *verdict], formulas=verdict)
 
 
 def _log_fired(batch: Batch, verdicts: DataFrame, strategy: Strategy) -> None:
@@ -80,43 +86,56 @@ def live_strategy_34(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Tests 3+4 on each poll's last closed bar, logs what fires, and exports the signal log as CSV on stopping."""
     store = Store(spark, out_dir, "live_strategy_34")
 
-    def handle(polls: DataFrame, batch: Batch) -> None:
-        verdicts = _verdicts(polls, STRATEGY_34, ("close",)).withColumn("local_time", F.expr(local_time("ts")))
+    def handle(tested: DataFrame, batch: Batch) -> None:
+        verdicts = tested.withColumn("local_time", F.expr(local_time("ts")))
         _log_fired(batch, batch.append(_STRATEGY_34, verdicts), STRATEGY_34)
 
     try:
-        _watch_polls(store, "live_strategy_34", data_dir, pace, handle)
+        _watch_polls(store, "live_strategy_34", data_dir, pace, handle, _verdicts(STRATEGY_34, ("close",)))
     finally:
         export_entries(store, SignalLog(store).read())
     return _STRATEGY_34.read(store)
 
 
 @job
-def live_strategy_25(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def live_strategy_25(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    train_missing: bool = False,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
     """Tests 2+5 on each poll's last closed bar, logs what fires, and scores the bar with the saved bullish model."""
     store = Store(spark, out_dir, "live_strategy_25")
-    (model,) = saved_models(store, data_dir, (MODEL_25,))
+    (model,) = saved_models(store, data_dir, (MODEL_25,), train_missing, boosting)
 
-    def handle(polls: DataFrame, batch: Batch) -> None:
-        verdicts = model.score(_verdicts(polls, STRATEGY_25, MODEL_25.features))
-        _log_fired(batch, batch.append(_STRATEGY_25, verdicts), STRATEGY_25)
+    def handle(tested: DataFrame, batch: Batch) -> None:
+        _log_fired(batch, batch.append(_STRATEGY_25, model.score(tested)), STRATEGY_25)
 
-    _watch_polls(store, "live_strategy_25", data_dir, pace, handle)
+    _watch_polls(store, "live_strategy_25", data_dir, pace, handle, _verdicts(STRATEGY_25, MODEL_25.features))
     return _STRATEGY_25.read(store)
 
 
 @job
-def live_strategy_24(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def live_strategy_24(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    train_missing: bool = False,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
     """Scores the forming bar of each poll that is long enough with the saved bearish model."""
     store = Store(spark, out_dir, "live_strategy_24")
-    (model,) = saved_models(store, data_dir, (MODEL_24,))
+    (model,) = saved_models(store, data_dir, (MODEL_24,), train_missing, boosting)
+    ends = PollEnds(MODEL_24.features, (FORMING_BAR,), FEATURE_FORMULAS)
 
-    def handle(polls: DataFrame, batch: Batch) -> None:
-        features = measure_bar(polls, MODEL_24.features, FORMING_BAR, FEATURE_FORMULAS)
+    def handle(features: DataFrame, batch: Batch) -> None:
         scores = model.score(features.where(f"bar_no >= {FIRST_COMPLETE_BAR}"))
         batch.append(_STRATEGY_24, scores.withColumn("p_text", F.expr(percent_text("p_signal"))))
 
-    _watch_polls(store, "live_strategy_24", data_dir, pace, handle)
+    _watch_polls(store, "live_strategy_24", data_dir, pace, handle, ends)
     return _STRATEGY_24.read(store)
 
 
@@ -125,10 +144,10 @@ def live_pattern_scan(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Tests each poll's last closed bar for the 15 candle patterns, and gives each a signal and a direction."""
     store = Store(spark, out_dir, "live_pattern_scan")
 
-    def handle(polls: DataFrame, batch: Batch) -> None:
-        batch.append(_PATTERN_SCAN, pattern_rows(measure_bar(polls, PATTERN_COLUMNS), _TESTED_BAR))
+    def handle(tested: DataFrame, batch: Batch) -> None:
+        batch.append(_PATTERN_SCAN, pattern_rows(tested, _TESTED_BAR))
 
-    _watch_polls(store, "live_pattern_scan", data_dir, pace, handle)
+    _watch_polls(store, "live_pattern_scan", data_dir, pace, handle, PollEnds(PATTERN_COLUMNS))
     return _PATTERN_SCAN.read(store)
 
 
@@ -137,12 +156,12 @@ def live_rule_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Tests the strict and the relaxed rules on each poll's last closed bar, and logs every rule that fires."""
     store = Store(spark, out_dir, "live_rule_alerts")
 
-    def handle(polls: DataFrame, batch: Batch) -> None:
-        tested = stage(measure_bar(polls, RULE_COLUMNS))
+    def handle(measured: DataFrame, batch: Batch) -> None:
+        tested = stage(measured)
         batch.append(_RULE_ALERTS, family_rows(tested, [*_TESTED_BAR, "close"]))
         batch.log_signals(rule_entries(tested, _TESTED_BAR).withColumnRenamed("family", "source"))
 
-    _watch_polls(store, "live_rule_alerts", data_dir, pace, handle)
+    _watch_polls(store, "live_rule_alerts", data_dir, pace, handle, PollEnds(RULE_COLUMNS))
     return _RULE_ALERTS.read(store)
 
 
@@ -161,12 +180,12 @@ def stream_poll_upsert(
     store = Store(spark, out_dir, "stream_poll_upsert")
     table = BarTable(store, "polled_bars", _POLLED_BAR_SCHEMA, daily=True)
 
-    def handle(polls: DataFrame, batch: Batch) -> None:
-        closed = kline_rows(polls).where(f"bars_after != {FORMING_BAR}").withColumn("first_seen_at", F.col("polled_at"))
+    def handle(klines: DataFrame, batch: Batch) -> None:
+        closed = klines.where(f"bars_after != {FORMING_BAR}").withColumn("first_seen_at", F.col("polled_at"))
         bars = _latest_sightings(closed)
         if table.exists():
             bars = stage(bars)
-            stored = table.periods_of(bars).join(bars, list(KEY), "left_semi")
+            stored = table.cells_of(bars).join(bars, list(KEY), "left_semi")
             bars = stage(_latest_sightings(bars.unionByName(stored)))
         table.upsert(bars)
 

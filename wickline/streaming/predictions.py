@@ -7,13 +7,14 @@ from wickline.functions.rules import STRATEGIES
 from wickline.functions.scalars import literal, unfold
 from wickline.jobs import job
 from wickline.operators import predictions
-from wickline.operators.joins import attach
+from wickline.operators.bars import KEY
 from wickline.operators.series import Continuation
 from wickline.operators.signals import direction
 from wickline.sources.scratch import stage
 from wickline.sources.storage import Store
 from wickline.sources.tables import LIVE_BARS, PENDING_PREDICTIONS
-from wickline.streaming.feed import measure_feed, reached_before
+from wickline.streaming.feed import measure_feed
+from wickline.streaming.ledger import Ledger
 from wickline.streaming.runner import Batch, Output, Pace, run_stream
 
 _SETTLED_SIGNALS = Output(
@@ -24,7 +25,8 @@ _HIT_RATES = Output(
     "symbol string, strategy string, settled bigint, hits bigint, hit_rate double, is_waiting boolean",
 )
 _MOVES = Output("bar_moves", "symbol string, ts timestamp, close_prev double, close_now double")
-_PREDICTION_LOG = Output("prediction_log", f"{predictions.SETTLED_SCHEMA}, batch_no bigint")
+_CALLS = Output("seen_predictions", PENDING_PREDICTIONS.schema)
+_PREDICTION_LOG = Output("prediction_log", predictions.SETTLED_SCHEMA)
 
 # A new bar completes the move of the bar before it.
 _PREVIOUS_BAR = ["ts_lag1", "close_lag1"]
@@ -88,7 +90,7 @@ def stream_settle_predictions(
     """Matches the stream of predictions with the feed, and appends each to ``prediction_log`` once it is settled.
 
     A prediction may land any time before or after its bars, so no watermark could bound a stream-to-stream join.
-    Every completed move is kept in ``bar_moves`` instead, of which a batch joins only as far back as it must.
+    Both sides are kept in ledgers instead, and a batch's new rows look up only their own days on the other side.
     """
     store = Store(spark, out_dir, "stream_settle_predictions")
     series = Continuation(_PREVIOUS_BAR, values=["close"])
@@ -97,25 +99,15 @@ def stream_settle_predictions(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         new_bars = measure_feed(rows.where("prediction_id IS NULL").select(*bars.columns), series, batch)
-        moves = batch.append(_MOVES, new_bars.where("ts_lag1 IS NOT NULL").selectExpr(*_COMPLETED_MOVE))
-        unsettled = predictions.directional(rows.where("prediction_id IS NOT NULL").select(*pending.columns))
-        if batch.number:
-            oldest = unsettled.select("ts").union(moves.select("ts")).selectExpr("min(unix_micros(ts))").first()[0]
-            is_recent = F.col("ts") >= F.timestamp_micros(F.lit(oldest))
-            logged = _PREDICTION_LOG.read(store).where(is_recent & (F.col("batch_no") < batch.number))
-            unlogged = unsettled.join(logged, "prediction_id", "left_anti")
-            unsettled = unlogged.unionByName(_still_waiting(batch)).distinct()
-            moves = _MOVES.read(store).where(is_recent)
-        matched = stage(predictions.settle(unsettled, moves))
-        batch.remember("waiting", predictions.unsettled(matched).where("ts IS NOT NULL"))
-        batch.append(_PREDICTION_LOG, predictions.settled(matched).withColumn("batch_no", F.lit(batch.number)))
+        moves = new_bars.where("ts_lag1 IS NOT NULL").selectExpr(*_COMPLETED_MOVE)
+        calls = rows.where("prediction_id IS NOT NULL AND ts IS NOT NULL").select(*pending.columns)
+        all_moves, all_calls = Ledger(batch, _MOVES, key=KEY), Ledger(batch, _CALLS, key=["prediction_id"])
+        calls = stage(predictions.directional(calls).join(all_calls.near(calls), "prediction_id", "left_anti"))
+        of_new_calls = predictions.settle(calls, moves.unionByName(all_moves.near(calls)))
+        of_new_moves = predictions.settle(all_calls.near(moves), moves)
+        batch.append(_PREDICTION_LOG, predictions.settled(of_new_calls.unionByName(of_new_moves)))
+        all_moves.enter(moves)
+        all_calls.enter(calls)
 
     run_stream(store, "stream_settle_predictions", bars.unionByName(pending, allowMissingColumns=True), handle, pace)
-    return _PREDICTION_LOG.read(store).drop("batch_no")
-
-
-def _still_waiting(batch: Batch) -> DataFrame:
-    """The waiting predictions that can yet be settled. A bar that the series has passed over will never be accepted."""
-    waiting = batch.recall("waiting")
-    beside_series = attach(waiting, reached_before(batch), ["symbol"], "left", spread_by="prediction_id")
-    return beside_series.where("reached IS NULL OR ts >= reached").select(*waiting.columns)
+    return _PREDICTION_LOG.read(store)

@@ -67,7 +67,7 @@ class Batch:
 
     def log_signals(self, entries: DataFrame) -> None:
         """Adds this batch's entries to the signal log."""
-        SignalLog(self.store).append(entries, self._part)
+        SignalLog(self.store).append_live(entries, self._part)
 
     def recall(self, name: str) -> DataFrame | None:
         """What the previous batch remembered; None in the first."""
