@@ -26,7 +26,7 @@ def smallest_reachable_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """The ``root``, or smallest node, of each linked ``node``'s component. Roots themselves have no row.
 
-    Links point to their smaller end and are dealt into shards by their larger end. In each round, a shard learns
+    Links point to their smaller end and are dealt into shards by their larger end. In each pass, a shard learns
     where the nodes that it points to point in turn, and contracts all that it knows into stars. It asks once per
     node, so the centre of a huge star is no hot key. Path lengths shrink geometrically.
     """

@@ -25,7 +25,7 @@ _PATH = [*_SOURCE, "path"]
 # A visit covers ``edges`` of a fragment, after ``skipped`` ones. Visits that may be its source spell it out as well.
 _VISIT_SCHEMA = """home long, fragment long, doc_id long, variant long, start long, skipped long, edges long,
     head long, tail long, words binary"""
-# A path begins anew after this many words of its source, which bounds its row and the rounds of gluing.
+# A path begins anew after this many words of its source, which bounds its row and the passes of gluing.
 _PATH_WORDS = 1024
 
 
@@ -59,7 +59,7 @@ def _glue(fragments: DataFrame) -> DataFrame:
     """For each fragment that continues another: their ``path``, and where it starts in the source.
 
     A fragment continues another if no third touches the node between them and they are neighbours in their source.
-    Every round of self-joins doubles the distance over which a fragment knows its predecessors.
+    Every self-join doubles the distance over which a fragment knows its predecessors.
     """
     ends = fragments.selectExpr(
         "stack(2, head, 1, source_start, tail, 0, source_start + edges) AS (node, leaves, place)",

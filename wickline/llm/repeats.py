@@ -168,8 +168,7 @@ def _pack_by(groups: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Ar
 
 
 def _list_anchors(block: pa.Table, windows: Windows, buckets: int) -> pa.Table:
-    anchors = (windows.anchors(windows.split(text)) for text in block["data"].to_pylist())
-    by_document = [each[opens_run(each)] for each in anchors]
+    by_document = [windows.anchor_runs(windows.split(text))[1] for text in block["data"].to_pylist()]
     keys = _keys(np.concatenate(by_document), buckets)
     order = np.argsort(keys)
     keys, holders = keys[order], np.repeat(np.arange(len(block)), [len(each) for each in by_document])[order]
@@ -208,14 +207,13 @@ def _cut_pieces(block: pa.Table, answers: pa.Table, windows: Windows, buckets: i
     shared_keys, shared_homes = shared["key"][order], shared["home"][order]
     for doc_id, variant, text in zip(*(block[name].to_pylist() for name in ("doc_id", "variant", "data"))):
         units = windows.split(text)
-        anchors = windows.anchors(units)
-        starts = np.flatnonzero(opens_run(anchors))
-        places, found = find_sorted(shared_keys, _keys(anchors[starts], buckets))
+        starts, anchors = windows.anchor_runs(units)
+        places, found = find_sorted(shared_keys, _keys(anchors, buckets))
         if not found.any():
             continue
         homes = np.where(found, shared_homes.take(places, mode="clip"), -1)
         changes = opens_run(homes)
-        bounds = itertools.pairwise([*starts[changes].tolist(), len(anchors)])
+        bounds = itertools.pairwise([*starts[changes].tolist(), len(units) - windows.size + 1])
         for home, (first, last) in zip(homes[changes].tolist(), bounds):
             for start in range(first, last, _PIECE_WINDOWS) if home >= 0 else ():
                 end = min(last, start + _PIECE_WINDOWS) + windows.size - 1

@@ -4,7 +4,7 @@ import numpy as np
 
 from wickline.llm.arrays import eight_bytes_at, opens_run
 
-# Two ranks and a position fit one 64-bit word, so that a round of refinement is a single plain sort.
+# Two ranks and a position fit one 64-bit word, so that a step of refinement is a single plain sort.
 _BITS = 21
 MAX_BYTES = (1 << _BITS) - 1
 _FIRST_BYTES = 5
@@ -13,7 +13,7 @@ _FIRST_BYTES = 5
 def sort_suffixes(text: bytes, depth: int) -> np.ndarray:
     """The positions of the suffixes in order of their first ``depth`` bytes (five at least), then of position.
 
-    This is Larsson and Sadakane's refinement. A suffix's rank is the place of its group in the array. Each round
+    This is Larsson and Sadakane's refinement. A suffix's rank is the place of its group in the array. Each step
     sorts the groups that are not yet single by the rank of the suffix further on, and so doubles the bytes known.
     """
     if len(text) > MAX_BYTES:

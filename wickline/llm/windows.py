@@ -10,9 +10,10 @@ from collections.abc import Sequence
 import numpy as np
 import xxhash
 
-from wickline.llm.arrays import eight_bytes_at, scramble
+from wickline.llm.arrays import eight_bytes_at, opens_run, scramble
 
 _BASE = np.uint64(0xC2B2AE3D27D4EB4F)
+_WINDOWS_AT_ONCE = 1 << 17
 
 
 class Windows(ABC):
@@ -48,6 +49,16 @@ class Windows(ABC):
             smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
         return smallest
 
+    def anchor_runs(self, units: Sequence) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of windows with one anchor start, and their anchors. A long text is taken a part at a time."""
+        starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for first in range(0, len(units), _WINDOWS_AT_ONCE):
+            part = self.anchors(units[first : first + _WINDOWS_AT_ONCE + self.size - 1])
+            changes = np.flatnonzero(opens_run(part))
+            starts.append(first + changes)
+            anchors.append(part[changes])
+        return np.concatenate(starts), np.concatenate(anchors)
+
 
 class ByteWindows(Windows):
     """Windows of bytes."""
