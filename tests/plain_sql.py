@@ -1,9 +1,10 @@
 """Which plain SQL statement goes with which job, and a way to run it."""
 
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
 
-from tests.made_up import SCHEMAS
 from wickline.plans import (
     backtests_sql,
     bars_sql,
@@ -103,6 +104,6 @@ STATEMENTS = {
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Runs a statement in DuckDB, with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
