@@ -2,6 +2,7 @@ import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
@@ -10,18 +11,20 @@ from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from wickline.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_patterns
-from wickline.llm.tokens import Encoder, encodes_words_alone, read_definition
+from wickline.llm.tokens import Encoder, read_vocabulary
+
+SCRAPS = [*" \n\t\x1c\x85\xa0\u2003\u180e.7éж😀", "  ", "'s", "'", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_str(read_definition())
+    return Tokenizer.from_str(read_vocabulary().definition)
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    assert encodes_words_alone(read_definition())
-    return Encoder(read_definition(), by_word=True)
+    assert read_vocabulary().ranks
+    return Encoder(read_vocabulary())
 
 
 @pytest.fixture(scope="module")
@@ -91,12 +94,25 @@ def test_a_piece_that_is_too_long_is_refused():
         plan_patterns({9: 1}, 8)
 
 
+def assert_same_ids(encoder, tokenizer, texts):
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(["cut off", *texts])[1:]).to_pylist() == expected
+
+
 @examples(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*" \n\t\x1c\x85\xa0\u2003\u180e.7é😀", "  ", "'s", "'", "the", "<|endoftext|>"])))
-def test_words_encode_as_they_do_in_their_text(tokenizer, encoder, parts):
-    text = "".join(parts)
-    assert encoder.encode([text], 1)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)).map("".join)))
+def test_words_encode_as_they_do_in_their_texts(tokenizer, encoder, texts):
+    assert_same_ids(encoder, tokenizer, texts)
+
+
+def test_every_token_and_every_simple_character_encodes_alike(tokenizer, encoder):
+    tokens = [token.decode(errors="ignore") for token in read_vocabulary().ranks]
+    assert_same_ids(encoder, tokenizer, [" ".join(tokens), "".join(tokens)])
+    places = "a {0} a{0}s 1{0}1 .{0}. {0}{0}  {0}"
+    assert_same_ids(encoder, tokenizer, [places.format(chr(code)) for code in range(0x600)])
 
 
 def test_other_tokenizers_get_whole_texts():
-    assert not encodes_words_alone(read_definition(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    vocabulary = read_vocabulary(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert vocabulary.ranks is None
+    assert_same_ids(Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition), ["", "Some  WORDS, é"])

@@ -17,7 +17,7 @@ from tests.llm import brute_force
 from wickline import llm
 from wickline.jobs import all_jobs
 from wickline.llm import queries, queries_sql
-from wickline.llm.tokens import read_definition
+from wickline.llm.tokens import read_vocabulary
 from wickline.sources.scratch import stage
 
 SQL = {
@@ -76,7 +76,7 @@ def test_every_vector_has_a_verdict(result, database):
 
 
 def test_piece_checksums(result, texts):
-    tokenizer = Tokenizer.from_str(read_definition())
+    tokenizer = Tokenizer.from_str(read_vocabulary().definition)
     ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in texts.items()}
     assert sum(piece.length for piece in result("packed_pieces")) == sum(map(len, ids.values()))
     for piece in result("packed_pieces"):

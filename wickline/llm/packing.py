@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import ranges
 from wickline.llm.texts import in_portions, whole_row, whole_text
-from wickline.llm.tokens import Encoder, encodes_words_alone, read_definition
+from wickline.llm.tokens import Encoder, read_vocabulary
 from wickline.llm.totals import total_before
 from wickline.session import fill_cores
 from wickline.sources.scratch import stage
 
 SEQUENCE_LENGTH = 2048
 
-_PORTION_BYTES = 1 << 18
+_PORTION_BYTES = 16 << 20
 _SLOT_COLUMNS = ["length", "first_rank", "pieces", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -50,14 +50,12 @@ def cut_pieces(
     Returns per piece: doc_id, ``start`` in the document, length, doc_tokens and ``ids``. A null or empty text is the
     end id alone. Repeated rows and null ids are cut like any other, and other columns are ignored.
     """
-    definition = read_definition(tokenizer_path)
-    by_word = encodes_words_alone(definition)
+    vocabulary = read_vocabulary(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = Encoder(vocabulary)
         for batch in in_portions(batches, "text", _PORTION_BYTES):
-            encoder = encoder or Encoder(definition, by_word)
-            yield _as_pieces(batch["doc_id"], encoder.encode(batch["text"].to_pylist(), end_id), sequence_length)
+            yield _as_pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, sequence_length)
 
     texts = fill_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), "doc_id")
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids array<int>")
@@ -128,12 +126,13 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
-def _as_pieces(doc_ids: pa.Array, encoded: list[np.ndarray], sequence_length: int) -> pa.RecordBatch:
-    sizes = np.array([len(ids) for ids in encoded])
+def _as_pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, sequence_length: int) -> pa.RecordBatch:
+    bounds = encoded.offsets.to_numpy().astype(np.int64)
+    ended, sizes = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
     counts = -(-sizes // sequence_length)
     owners = np.repeat(np.arange(len(sizes)), counts)
     starts = ranges(np.zeros_like(counts), counts) * sequence_length
     lengths = np.minimum(sizes[owners] - starts, sequence_length)
-    ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), np.concatenate(encoded))
+    ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), ended)
     columns = {"start": starts, "length": lengths, "doc_tokens": sizes[owners], "ids": ids}
     return pa.record_batch({"doc_id": doc_ids.take(owners)} | columns)

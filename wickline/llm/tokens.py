@@ -1,61 +1,149 @@
-"""Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
+"""Token ids of whole texts, exactly as a tokenizer file of the ``tokenizers`` library gives them.
 
+That library manages about a megabyte a second. For a plain byte-level vocabulary there is a faster way to the same
+ids. No token reaches across a space that follows a visible character, so texts are cut into words there, and each
+distinct word of a batch is encoded once. Most of those are merged by ``tiktoken``, with the file's own vocabulary.
+"""
+
+import itertools
 import json
 import os
-import re
-from array import array
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A text up to the next space that follows a visible character. No byte-level token reaches across such a place.
-_WORD = re.compile(r"\s*+\S++(?:[^\S ]\s*+\S*+)*+|\s++")
-_CACHED_WORDS = 600_000
-_WORDS_AT_ONCE = 2_000
+# How byte-level tokenizers split a text, and the bytes that stand for themselves in their vocabularies.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Words that can be strung together without affecting each other, in alphabets that all Unicode versions class alike.
+_SIMPLE_WORD = r"^ [\t\n\r -~\xA1-\x{4FF}]*[!-~\xA1-\x{4FF}]$"
+_TEXTS_AT_ONCE = 100
+
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's JSON and its added tokens. A plain byte-level one also has ``ranks``: each token's id."""
 
-def read_definition(path: str | None = None) -> str:
-    """A tokenizer's JSON, by default that of ``DEFAULT_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
+    definition: str
+    added: tuple[str, ...]
+    ranks: dict[bytes, int] | None
 
 
-def encodes_words_alone(definition: str) -> bool:
-    """Whether a word has the same ids wherever it stands, as in plain byte-level vocabularies."""
+@cache
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """A tokenizer file, by default ``DEFAULT_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
+    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
     parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    added = tuple(token["content"] for token in parts["added_tokens"])
+    if not _splits_plainly(parts):
+        return Vocabulary(definition, added, None)
+    ids = {token: number for token, number in parts["model"]["vocab"].items() if token not in added}
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    as_byte = dict(zip(itertools.count(256), hidden))
+    ranks = {token.translate(as_byte).encode("latin-1"): number for token, number in ids.items()}
+    return Vocabulary(definition, added, ranks if _merges_by_rank(definition, parts["model"]["merges"], ids) else None)
+
+
+class Encoder:
+    """Encodes texts within one task."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's ids, without added special tokens."""
+        if self._vocabulary.ranks is None:
+            return self._by_tokenizer(texts)
+        words, first_words = _cut_words(texts)
+        coded = words.dictionary_encode()
+        by_word = self._distinct_words(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+
+    def _distinct_words(self, words: pa.Array) -> pa.ListArray:
+        is_simple = pc.match_substring_regex(words, _SIMPLE_WORD)
+        for token in self._vocabulary.added:
+            is_simple = pc.and_not(is_simple, pc.match_substring(words, token))
+        others, simple = self._by_tokenizer(words.filter(pc.invert(is_simple))), self._by_rank(words.filter(is_simple))
+        return pc.scatter(pa.concat_arrays([others, simple]), pc.sort_indices(is_simple).cast(pa.int64()))
+
+    def _by_rank(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = _flat(words)
+        ids = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=()).astype(np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"), ids)
+
+    def _by_tokenizer(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for some in itertools.batched(texts.to_pylist(), _TEXTS_AT_ONCE):
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+        return pa.concat_arrays(parts)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._vocabulary.ranks, special_tokens={})
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        ranks = self._vocabulary.ranks
+        return np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+
+def _splits_plainly(parts: dict) -> bool:
+    """Whether a tokenizer is byte-level BPE in which a word has the same ids wherever it stands."""
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model["type"] == "BPE"
     looks_around = any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
         for token in parts["added_tokens"]
     )
-    return is_byte_level and not (splitter["add_prefix_space"] or parts["normalizer"] or looks_around)
+    changes_text = splitter.get("add_prefix_space") or parts["normalizer"]
+    return is_byte_level and not (changes_text or model["dropout"] or looks_around)
 
 
-class Encoder:
-    """Encodes texts within one task. With ``by_word``, each distinct word goes through the tokenizer only once."""
+def _merges_by_rank(definition: str, merges: list, ids: dict[str, int]) -> bool:
+    """Whether always forming the token with the lowest id equals following the merge list.
 
-    def __init__(self, definition: str, by_word: bool):
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
-        """Each text's ids, without added special tokens, followed by ``end_id``."""
-        if not self._by_word or len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        split = [_WORD.findall(text) if self._by_word else [text] for text in texts]
-        unknown = list(set().union(*split).difference(self._known))
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            words = unknown[start : start + _WORDS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self._known.update(zip(words, (array("i", encoding.ids).tobytes() for encoding in encodings)))
-        end = array("i", [end_id]).tobytes()
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)) + end, np.int32) for words in split]
+    It does if ids rise along that list and every token is its own encoding: two neighbours that spell a token can
+    then only be the pair that the list has for it.
+    """
+    merged = [ids.get("".join(pair).replace(" ", ""), -1) for pair in merges]
+    tokenize = Tokenizer.from_str(definition).model.tokenize
+    return len(ids) == 256 + len(merged) and merged == sorted(set(merged)) and all(len(tokenize(t)) == 1 for t in ids)
+
+
+def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each starts, with their end as the last entry."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    return np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1]), offsets
+
+
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the number of each text's first, with their count as the last entry."""
+    data, offsets = _flat(texts)
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    # None of the two-byte characters from U+00C0 on is white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets)
