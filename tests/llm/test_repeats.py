@@ -7,11 +7,14 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
+from tests.support import physical_plan
 from wickline.llm.de_bruijn import remove_repeated_words
-from wickline.llm.repeats import cut_spans
+from wickline.llm.repeats import cut_spans, shared_pieces
 from wickline.llm.suffix_arrays import common_prefixes, sort_suffixes
 from wickline.llm.suffix_dedup import remove_repeated_bytes
+from wickline.llm.texts import as_bytes
 from wickline.llm.windows import ByteWindows, WordWindows
+from wickline.sources.scratch import stage
 
 # The small shards spread the large groups of copies over many shards. The short windows repeat by chance and branch.
 WORD_CASES = {"words": (13, 2_000_000), "words_in_small_shards": (13, 20_000), "short_words": (3, 50_000)}
@@ -78,3 +81,10 @@ def test_an_anchor_depends_on_its_window_alone(text, windows):
     units = windows.split(text.encode())
     starts = range(len(units) - windows.size + 1)
     assert windows.anchors(units).tolist() == [windows.anchors(units[at : at + windows.size]).item() for at in starts]
+
+
+def test_the_search_for_shared_anchors_shuffles_the_texts_once(docs):
+    pieces = shared_pieces(stage(as_bytes(docs).dropna()), ByteWindows(50))
+    pieces.collect()
+    plan = physical_plan(pieces).partition("Initial Plan")[0]
+    assert (plan.count("- Exchange "), plan.count("- ReusedExchange ")) == (3, 1)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import find_sorted, opens_run, run_bounds
@@ -67,7 +67,7 @@ class Shards:
     """All the text of some documents that may be repeated, in shards of about ``shard_bytes`` at most."""
 
     def __init__(self, docs: DataFrame, windows: Windows, shard_bytes: int = SHARD_BYTES):
-        pieces = _shared_pieces(as_bytes(docs).where("doc_id IS NOT NULL"), windows)
+        pieces = shared_pieces(as_bytes(docs).where("doc_id IS NOT NULL"), windows)
         staged = _stage_and_free_shuffles(pieces.withColumn("size", F.length("data")))
         self.count = math.ceil((staged.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
         self._pieces, self._shard_bytes = staged.select(*Piece._fields), shard_bytes
@@ -132,17 +132,22 @@ def _stage_and_free_shuffles(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, "false")
 
 
-def _shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
+def shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     """The pieces of windows whose anchor occurs in several documents.
 
     Texts are dealt into blocks, and anchors into as many buckets. A block lists an anchor once, however many of its
     documents hold it, and its bucket answers with the home if the anchor is shared.
     """
-    size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    count = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_BYTES))
+    spark, size = texts.sparkSession, texts.agg(F.sum(F.length("data"))).first()[0] or 0
+    count = max(spark.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_BYTES))
+    tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
     long_enough = texts.where(F.length("data") >= windows.size)
     dealt = long_enough.withColumn("block", F.pmod(F.xxhash64("doc_id", "variant"), F.lit(count)))
 
+    def grouped_by(number: str, rows: DataFrame) -> GroupedData:
+        # The groups are few and equally large, so they go to the tasks in turn. A hash would give some task several.
+        return rows.withColumn("turn", F.col(number).cast("int")).repartitionById(tasks, "turn").groupBy("turn")
+
     def list_anchors(block: pa.Table) -> pa.Table:
         return _list_anchors(block, windows, count)
 
@@ -150,10 +155,10 @@ def _shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
         *numbers, data = list(zip(*_cut_pieces(block, answers, windows, count))) or [[]] * len(Piece._fields)
         return pa.table([*np.array(numbers, np.int64), pa.array(data, pa.binary())], names=Piece._fields)
 
-    listed = dealt.groupBy("block").applyInArrow(list_anchors, "bucket long, block long, anchors binary")
-    shared = listed.groupBy("bucket").applyInArrow(_find_homes, "block long, homes binary")
+    listed = grouped_by("block", dealt).applyInArrow(list_anchors, "bucket long, block long, anchors binary")
+    shared = grouped_by("bucket", listed).applyInArrow(_find_homes, "block long, homes binary")
     schema = "home long, doc_id long, variant long, start long, data binary"
-    return dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(cut_pieces, schema)
+    return grouped_by("block", dealt).cogroup(grouped_by("block", shared)).applyInArrow(cut_pieces, schema)
 
 
 def _keys(anchors: np.ndarray, buckets: int) -> np.ndarray:
