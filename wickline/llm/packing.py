@@ -7,7 +7,7 @@ says which ranks among the pieces of a length go where, and each piece finds its
 import heapq
 import itertools
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from wickline.sources.scratch import stage
 
 SEQUENCE_LENGTH = 2048
 
-_PORTION_BYTES = 16 << 20
+_PORTION_BYTES = 8 << 20
 _SLOT_COLUMNS = ["length", "first_rank", "pieces", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -43,22 +43,30 @@ class Pattern(NamedTuple):
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, sequence_length: int = SEQUENCE_LENGTH, end_id: int = 1
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    sequence_length: int = SEQUENCE_LENGTH,
+    end_id: int = 1,
+    digest: Callable[[pa.ListArray], pa.Array] | None = None,
 ) -> DataFrame:
     """Tokenizes each row of ``docs``, ends it with ``end_id``, and cuts it after every ``sequence_length`` ids.
 
     Returns per piece: doc_id, ``start`` in the document, length, doc_tokens and ``ids``. A null or empty text is the
     end id alone. Repeated rows and null ids are cut like any other, and other columns are ignored.
+
+    A caller that needs only one number for each piece's ids passes ``digest``. The ids then never leave their task.
     """
     vocabulary = read_vocabulary(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in in_portions(batches, "text", _PORTION_BYTES):
-            yield _as_pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, sequence_length)
+            pieces = _as_pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, sequence_length)
+            yield pa.record_batch(pieces | {"ids": digest(pieces["ids"])} if digest else pieces)
 
     texts = fill_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), "doc_id")
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids array<int>")
+    ids_type = "long" if digest else "array<int>"
+    return texts.mapInArrow(cut, f"doc_id long, start long, length long, doc_tokens long, ids {ids_type}")
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -126,7 +134,7 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
-def _as_pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, sequence_length: int) -> pa.RecordBatch:
+def _as_pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, sequence_length: int) -> dict:
     bounds = encoded.offsets.to_numpy().astype(np.int64)
     ended, sizes = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
     counts = -(-sizes // sequence_length)
@@ -134,5 +142,5 @@ def _as_pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, sequence_l
     starts = ranges(np.zeros_like(counts), counts) * sequence_length
     lengths = np.minimum(sizes[owners] - starts, sequence_length)
     ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), ended)
-    columns = {"start": starts, "length": lengths, "doc_tokens": sizes[owners], "ids": ids}
-    return pa.record_batch({"doc_id": doc_ids.take(owners)} | columns)
+    places = {"doc_id": doc_ids.take(owners), "start": starts, "length": lengths}
+    return places | {"doc_tokens": sizes[owners], "ids": ids}

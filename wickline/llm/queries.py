@@ -49,7 +49,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The placed pieces of some documents, with the CRC-32 of their ids, as little-endian words, in place of these."""
-    pieces = cut_pieces(docs).withColumn("ids_crc32", F.arrow_udf(_checksums, "long")("ids")).drop("ids")
+    pieces = cut_pieces(docs, digest=_checksums).withColumnRenamed("ids", "ids_crc32")
     return place_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -128,7 +128,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_bytes", "n_removed", spans, "sha2(kept, 256) AS kept_sha256")
 
 
-def _checksums(ids: pa.Array) -> pa.Array:
+def _checksums(ids: pa.ListArray) -> pa.Array:
     words = ids.flatten().to_numpy().astype("<u4")
     ends = np.cumsum(ids.value_lengths().to_numpy())
     return pa.array([zlib.crc32(piece) for piece in np.split(words, ends)[:-1]], pa.int64())
