@@ -16,7 +16,7 @@ from wickline.functions.features import (
     ModelSpec,
     feature_names,
 )
-from wickline.models.classifier import Boosting, SignalModel
+from wickline.models.classifier import Boosting, SignalModel, default_boosting
 from wickline.operators.metrics import classification_report, confusion_matrix
 from wickline.operators.sampling import balance_then_split, split_then_balance
 from wickline.operators.series import measure
@@ -48,9 +48,11 @@ def standard_split(table: DataFrame, spec: ModelSpec) -> DataFrame:
     return _STANDARD_SPLITS[spec.key](table, spec.quiet_ratio)
 
 
-def fit_and_save(store: Store, name: str, split_table: DataFrame, spec: ModelSpec, boosting: Boosting) -> SignalModel:
+def fit_and_save(
+    store: Store, name: str, split_table: DataFrame, spec: ModelSpec, boosting: Boosting | None
+) -> SignalModel:
     """Fits the model on the 'train' rows, and saves it under a name."""
-    model = SignalModel.fit(split_table.where("split = 'train'"), spec.features, boosting)
+    model = SignalModel.fit(split_table.where("split = 'train'"), spec.features, boosting or default_boosting(store))
     model.save(store, name)
     return model
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickline.functions.features import MODEL_24, MODEL_25, MODELS, ModelSpec
 from wickline.functions.scalars import literal, unfold
 from wickline.jobs import job
-from wickline.models.classifier import Boosting, SignalModel
+from wickline.models.classifier import Boosting, SignalModel, default_boosting
 from wickline.models.per_symbol import MAX_TRAINING_ROWS, fit_per_symbol, score_per_symbol
 from wickline.models.training import (
     feature_rows,
@@ -77,7 +77,7 @@ def balanced_set_25(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table.select(*KEY, "target", "shuffle_no", "split")
 
 
-def _train_and_test(store: Store, name: str, table: DataFrame, spec: ModelSpec, boosting: Boosting) -> DataFrame:
+def _train_and_test(store: Store, name: str, table: DataFrame, spec: ModelSpec, boosting: Boosting | None) -> DataFrame:
     """Saves the model with its test predictions, confusion matrix and report, and returns the predictions."""
     scored = fit_and_save(store, name, table, spec, boosting).score(table.where("split = 'test'"))
     predictions = with_predicted(scored.select(*KEY, "target", "p_signal"), spec)
@@ -86,7 +86,7 @@ def _train_and_test(store: Store, name: str, table: DataFrame, spec: ModelSpec,
 
 @job
 def train_model_24(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting | None = None
 ) -> DataFrame:
     """Trains, tests and saves ``model_24``, which predicts the bearish 2+4 signal. Returns the scored test rows."""
     table = standard_split(stage(_training_table(spark, data_dir, MODEL_24)), MODEL_24)
@@ -95,7 +95,7 @@ def train_model_24(
 
 @job
 def train_model_25(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting | None = None
 ) -> DataFrame:
     """Trains, tests and saves ``model_25``, which predicts the bullish 2+5 signal. Returns every row and its split."""
     table = standard_split(stage(_training_table(spark, data_dir, MODEL_25)), MODEL_25)
@@ -106,7 +106,7 @@ def train_model_25(
 
 @job
 def train_model_25_time_split(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting | None = None
 ) -> DataFrame:
     """Trains the bullish model with the split before the balancing, so that it is tested on later, unbalanced rows.
 
@@ -119,10 +119,11 @@ def train_model_25_time_split(
 
 @job
 def walk_forward_model_24(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, boosting: Boosting | None = None
 ) -> DataFrame:
     """Cuts each series into five folds, and scores each later fold with a bearish model trained on those before it."""
     store = Store(spark, out_dir, "walk_forward_model_24")
+    boosting = boosting or default_boosting(store)
     table = _training_table(spark, data_dir, MODEL_24)
     table = stage(table.withColumn("fold", F.expr(f"int({_FOLDS} * row_no DIV row_count)")))
     later_folds = F.expr(f"explode(sequence(fold + 1, {_FOLDS - 1}))")
@@ -167,7 +168,7 @@ def train_models_per_symbol(
 
 
 def saved_models(
-    store: Store, data_dir: str, specs: tuple[ModelSpec, ...], train_missing: bool, boosting: Boosting
+    store: Store, data_dir: str, specs: tuple[ModelSpec, ...], train_missing: bool, boosting: Boosting | None
 ) -> list[SignalModel]:
     """Loads models from an output folder.
 
@@ -188,7 +189,7 @@ def saved_models(
 
 
 def both_models_scorer(
-    store: Store, data_dir: str, train_missing: bool = False, boosting: Boosting = Boosting()
+    store: Store, data_dir: str, train_missing: bool = False, boosting: Boosting | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that adds ``p_signal_24`` and ``p_signal_25`` to rows of features, from the saved models."""
     models = saved_models(store, data_dir, MODELS, train_missing, boosting)
@@ -207,7 +208,7 @@ def score_saved_models(
     data_dir: str,
     out_dir: str | None = None,
     train_missing: bool = False,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Scores every bar of the live feed with both saved models, beside what came next, into ``batch_scores``."""
     store = Store(spark, out_dir, "score_saved_models")
@@ -223,7 +224,7 @@ def model_calibration(
     data_dir: str,
     out_dir: str | None = None,
     train_missing: bool = False,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Checks both saved models on the live feed: per tenth of probability, how often the signal then fired.
 
@@ -251,7 +252,7 @@ def model_feature_importance(
     data_dir: str,
     out_dir: str | None = None,
     train_missing: bool = False,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Ranks each model's features by their share of the gain of its splits."""
     models = saved_models(Store(spark, out_dir, "model_feature_importance"), data_dir, MODELS, train_missing, boosting)

@@ -41,7 +41,7 @@ def dashboard_scores(
     data_dir: str,
     out_dir: str | None = None,
     train_missing: bool = False,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Replaces ``dashboard_snapshot`` and, from the same polls, ``dashboard_scores``, the probabilities beside it.
 

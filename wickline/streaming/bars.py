@@ -100,7 +100,7 @@ def stream_scores(
     out_dir: str | None = None,
     pace: Pace = Pace(),
     train_missing: bool = False,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Scores each new bar of the feed, past the warm-up, with both saved models."""
     store = Store(spark, out_dir, "stream_scores")

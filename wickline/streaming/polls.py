@@ -104,7 +104,7 @@ def live_strategy_25(
     out_dir: str | None = None,
     pace: Pace = Pace(),
     train_missing: bool = False,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Tests 2+5 on each poll's last closed bar, logs what fires, and scores the bar with the saved bullish model."""
     store = Store(spark, out_dir, "live_strategy_25")
@@ -124,7 +124,7 @@ def live_strategy_24(
     out_dir: str | None = None,
     pace: Pace = Pace(),
     train_missing: bool = False,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting | None = None,
 ) -> DataFrame:
     """Scores the forming bar of each poll that is long enough with the saved bearish model."""
     store = Store(spark, out_dir, "live_strategy_24")
