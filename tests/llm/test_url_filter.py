@@ -2,7 +2,6 @@ import random
 from collections import Counter
 
 import pyarrow as pa
-import pytest
 
 from tests.llm import brute_force, made_up
 from wickline.llm.queries import URL_RULES
