@@ -14,7 +14,7 @@ def fold_to_tail(
 ) -> str:
     """SQL for the last ``length`` elements of the array ``bars``, each with its ``bar_no`` and the ``state`` columns.
 
-    ``fields`` are the elements' own columns, all doubles. The recurrences may look at those of one bar earlier.
+    ``fields`` are the elements' own columns. The recurrences may look at those of one bar earlier.
     """
 
     def expand(sql: str) -> str:
@@ -24,8 +24,8 @@ def fold_to_tail(
         formula, before = formulas.get(name), f"so_far.latest.{name}"
         if name in fields:
             return f"bar.{name}"
-        if name.removesuffix("_lag1") in fields:
-            return before.removesuffix("_lag1")
+        if (field := name.removesuffix("_lag1")) in fields:
+            return f"get({bars}, so_far.latest.bar_no).{field}"
         if name == "bar_no":
             return f"coalesce({before} + 1, 0)"
         if isinstance(formula, str):
@@ -37,10 +37,14 @@ def fold_to_tail(
             return f"(coalesce({kept}, 0) + coalesce({expand(formula.term)}, 0))"
         raise ValueError(f"a recurrence over an array cannot use {name}")
 
-    names = [*fields, *state]
-    element = f"STRUCT<bar_no: INT, {', '.join(f'{name}: DOUBLE' for name in names)}>"
-    latest = f"struct({value('bar_no')} AS bar_no, {', '.join(f'double({value(name)}) AS {name}' for name in names)})"
+    # Spark copies the accumulator at every step, so it holds only the state. The bars' own fields join it at the end.
+    types = {"bar_no": "INT"} | dict.fromkeys(state, "DOUBLE")
+    element = f"STRUCT<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+    start = f"CAST(struct(NULL, array()) AS STRUCT<latest: {element}, tail: ARRAY<{element}>>)"
+    latest = ", ".join(f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in types.items())
     grown = "array_append(so_far.tail, so_far.latest)"
     tail = f"IF(so_far.latest.bar_no >= size({bars}) - {length}, {grown}, so_far.tail)"
-    start = f"CAST(struct(NULL, array()) AS STRUCT<latest: {element}, tail: ARRAY<{element}>>)"
-    return f"aggregate({bars}, {start}, (so_far, bar) -> struct({latest} AS latest, {tail} AS tail), so_far -> {grown})"
+    step = f"(so_far, bar) -> struct(struct({latest}) AS latest, {tail} AS tail)"
+    columns = [f"kept.{name} AS {name}" for name in types]
+    columns += [f"get({bars}, kept.bar_no).{name} AS {name}" for name in fields]
+    return f"transform(aggregate({bars}, {start}, {step}, so_far -> {grown}), kept -> struct({', '.join(columns)}))"

@@ -1,7 +1,6 @@
 """Jobs that load, clean, merge, resample and inspect bars."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickline.jobs import job
 from wickline.operators.bars import KEY, VALUES, invalid_rows, latest_bars, resample, resample_many

@@ -27,6 +27,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Every window frame is a few generated classes. Those that fall out of this cache have to warm up again.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column costs several calls to the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("wickline").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
