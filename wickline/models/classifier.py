@@ -28,12 +28,12 @@ class Boosting:
     trees: int = 100
     depth: int = 5
     step: float = 0.1
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 5
     bins: int = 255
 
 
-# A tenth of the passes, for about 0.02 less area under the ROC curve.
-TRIAL = Boosting(trees=15, depth=3, step=0.3, min_leaf_rows=5, bins=64)
+# A tenth of the passes, for up to 0.02 less area under the ROC curve.
+TRIAL = Boosting(trees=15, depth=3, step=0.3, bins=64)
 
 
 def default_boosting(store: Store) -> Boosting:
