@@ -11,7 +11,7 @@ from wickline.operators.polls import PollEnds
 from wickline.operators.signals import RULE_COLUMNS
 from wickline.plans import backtests, volume
 from wickline.session import GROUP_ROWS
-from wickline.sources.klines import decode_polls, distinct_polls, kline_rows
+from wickline.sources.klines import decode_polls, kline_rows
 from wickline.sources.tables import KLINE_POLLS, MINUTE_BARS, Selection
 
 FIRST_DAY = range(instant("2025-02-01 00:00:00"), instant("2025-02-02 00:00:00"))
@@ -36,7 +36,7 @@ def test_days_narrow_a_backtest_but_not_its_history(spark, data_dir, expected):
 
 def test_only_repeated_polls_are_shuffled_and_each_payload_is_parsed_once(spark, data_dir, settings):
     settings("spark.sql.files.maxPartitionBytes", 1000)
-    plan = physical_plan(kline_rows(decode_polls(distinct_polls(KLINE_POLLS.read(spark, data_dir)))))
+    plan = physical_plan(kline_rows(decode_polls(KLINE_POLLS.read(spark, data_dir), each_once=True)))
     assert plan.count("- Exchange ") == 1
     assert plan.index("LeftAnti") < plan.index("- Exchange ") < plan.index("LeftSemi")
     assert plan.count("from_json") == plan.count("FileScan") == 2

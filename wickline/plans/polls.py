@@ -10,7 +10,7 @@ from wickline.models.classifier import Boosting
 from wickline.operators.joins import attach
 from wickline.operators.polls import FORMING_BAR, LAST_CLOSED_BAR, PollEnds, chart_rows, coverage, latest_usable_polls
 from wickline.plans.models import both_models_scorer
-from wickline.sources.klines import decode_polls, distinct_polls, kline_rows
+from wickline.sources.klines import decode_polls, kline_rows
 from wickline.sources.scratch import stage
 from wickline.sources.storage import Store
 from wickline.sources.tables import KLINE_POLLS
@@ -21,7 +21,7 @@ def decode_klines(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Writes every usable poll's bars to ``klines``, and sets the other polls aside in ``rejected_polls``."""
     store = Store(spark, out_dir, "decode_klines")
     polls = KLINE_POLLS.read(spark, data_dir)
-    rows = kline_rows(decode_polls(distinct_polls(polls))).withColumn("is_forming", F.col("bars_after") == FORMING_BAR)
+    rows = kline_rows(decode_polls(polls, each_once=True)).withColumn("is_forming", F.col("bars_after") == FORMING_BAR)
     klines = store.write("klines", rows.drop("bars_after"))
     rejected_ids = polls.select("poll_id").distinct().join(klines.where("is_forming"), "poll_id", "left_anti")
     store.write("rejected_polls", attach(polls, rejected_ids, ["poll_id"], "left_semi", spread_by=None).distinct())

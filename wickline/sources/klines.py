@@ -39,13 +39,14 @@ _USABLE = f"""size(klines) >= 2
         AND bar.low <= bar.open AND bar.open <= bar.high AND bar.low <= bar.close AND bar.close <= bar.high)"""
 
 
-def decode_polls(polls: DataFrame) -> DataFrame:
+def decode_polls(polls: DataFrame, each_once: bool = False) -> DataFrame:
     """Each poll with its typed ``klines``. One fault makes them null, and only then is the ``payload`` kept.
 
     Parsing is the costly part of every poll job, so cache or stage the result before filtering it.
     """
+    spread = fill_cores(polls, "poll_id")
     return (
-        fill_cores(polls, "poll_id")
+        (_without_repeats(spread, polls.select("poll_id")) if each_once else spread)
         .withColumn("seal", F.sha2("payload", 256))
         .withColumn("parsed", F.expr(_PARSED))
         .withColumn("klines", F.expr(_TYPED))
@@ -60,9 +61,9 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Each poll once. Repeats are found from the ids alone, and only their payloads are shuffled."""
-    repeated = checkpoint(polls.groupBy("poll_id").count().where("count > 1").drop("count"))
+def _without_repeats(polls: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each poll once. Repeats are found from the ``ids`` alone, and only their payloads are shuffled."""
+    repeated = checkpoint(ids.groupBy("poll_id").count().where("count > 1").drop("count"))
     among = partial(attach, polls, repeated, ["poll_id"], spread_by=None, lookup_rows=repeated.count())
     return among("left_anti").unionByName(among("left_semi").distinct())
 
