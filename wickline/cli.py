@@ -21,7 +21,7 @@ _PLAIN_OPTIONS = {
 }
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job], selectable: bool) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description="Market-signal analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs.items():
@@ -32,7 +32,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder, rather than show it")
         if "out_dir" in takes:
             command.add_argument("--out", required=True, help="the folder for the job's tables, models and state")
-        if "data_dir" in takes:
+        if selectable and "data_dir" in takes:
             command.add_argument("--symbols", nargs="+", metavar="SYMBOL", help="take only these symbols")
             command.add_argument("--since", type=date.fromisoformat, metavar="DAY", help="the first UTC day to take")
             command.add_argument("--until", type=date.fromisoformat, metavar="DAY", help="the last UTC day to take")
@@ -50,7 +50,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Runs the job that the arguments name: one of ``jobs``, by default of the market jobs."""
-    args = _parser(jobs or all_jobs()).parse_args(argv)
+    args = _parser(jobs or all_jobs(), selectable=jobs is None).parse_args(argv)
     folder, options = args.folder, {name: getattr(args, name) for name in _PLAIN_OPTIONS if name in args}
     chosen = {name: value for name in ("symbols", "since", "until") if (value := getattr(args, name, None))}
     if "symbols" in inspect.signature(args.job).parameters:
