@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import run_bounds
 from wickline.llm.components import smallest_reachable_id, star_links
+from wickline.llm.samples import draw_sample
 from wickline.operators.joins import attach, join_salted
 from wickline.sources.scratch import checkpoint, stage
 
@@ -113,12 +114,11 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.95, index:
     distinct = usable.groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
-    distinct = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-    sample = distinct.orderBy("key").limit(index.sample_rows).select("embedding").toArrow()
+    sample = draw_sample(usable, F.col("key"), index.sample_rows, rows).select("embedding").toArrow()
     balls = _Balls.fit(sample["embedding"].combine_chunks(), threshold)
     signature = F.arrow_udf(lambda vectors: index.signatures(vectors), "array<int>")("embedding")
     ball = F.arrow_udf(lambda vectors: balls.locate(vectors), "int")("embedding")
-    nodes = stage(distinct.withColumns({"signature": signature, "ball": ball}))
+    nodes = stage(distinct.withColumns({"node": F.monotonically_increasing_id(), "signature": signature, "ball": ball}))
     found = stage(_verify(_candidates(nodes, index), nodes, index, threshold, width).union(_links_in_balls(nodes)))
 
     labels = smallest_reachable_id(nodes.select("node", "id", "key", "copies"), found.select("node", "other"))
