@@ -29,6 +29,8 @@ _TILE = ["list", "low", "high"]
 # Spark sorts NaN above infinity.
 _IS_USABLE = "coalesce(forall(embedding, x -> abs(x) < double('Infinity')) AND exists(embedding, x -> x != 0), false)"
 _MIN_BALL_SAMPLES = 4
+# Long lists are looked for among so few nodes that a full tile holds about this many of them.
+_PROBES_PER_TILE = 32
 _SCORES_AT_ONCE = 1 << 21
 _GROUP_COMPONENTS = 1 << 21
 
@@ -158,7 +160,8 @@ def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
 
     There is a tile for any two parts that are not of the same ball. A short list is one part and one tile.
     """
-    sections = postings.groupBy("list", "ball").count().withColumn("parts", F.expr(f"int(ceil(count / {tile_rows}))"))
+    in_long = attach(postings, _possibly_long_lists(postings, tile_rows), ["list"], "left_semi", spread_by="node")
+    sections = in_long.groupBy("list", "ball").count().withColumn("parts", F.expr(f"int(ceil(count / {tile_rows}))"))
     layout = sections.selectExpr(
         "*",
         "sum(parts) OVER (PARTITION BY list ORDER BY ball) - parts AS first_part",
@@ -176,6 +179,13 @@ def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
+def _possibly_long_lists(postings: DataFrame, tile_rows: int) -> DataFrame:
+    """The lists worth counting. This only shapes the tiles: a list that is overlooked is still compared in full."""
+    stride = max(1, tile_rows // _PROBES_PER_TILE)
+    probes = postings.where(f"pmod(xxhash64(node), {stride}) = 0").groupBy("list").count()
+    return probes.where(F.col("count") * stride > tile_rows / 4).select("list")
+
+
 def _verify(candidates: DataFrame, nodes: DataFrame, index: PivotIndex, threshold: float, width: int) -> DataFrame:
     """Rows of a linked ``node``, an ``other`` of its component, and ``partners`` that no other row counts."""
 
@@ -185,7 +195,8 @@ def _verify(candidates: DataFrame, nodes: DataFrame, index: PivotIndex, threshol
     candidates = checkpoint(candidates)
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     groups = max(4 * cores, math.ceil(candidates.count() * width / _GROUP_COMPONENTS))
-    fetched = candidates.join(nodes.select("node", "copies", "signature", "embedding"), "node")
+    wanted = attach(nodes, candidates.select("node").distinct(), ["node"], "left_semi", spread_by=None)
+    fetched = candidates.join(wanted.select("node", "copies", "signature", "embedding"), "node")
     dealt = fetched.withColumn("group", F.pmod(F.xxhash64(*_TILE), F.lit(groups))).repartition(groups, "group")
     return dealt.groupBy("group").applyInArrow(verify, "node long, other long, partners long")
 
