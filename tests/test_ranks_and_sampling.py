@@ -22,6 +22,7 @@ def samples():
         "even": [rng.random() for _ in range(3001)],
         "clustered": [0.0, 100.0] + [50 + 1e-9 * rng.random() for _ in range(2000)],
         "tied": [float(rng.randrange(3)) for _ in range(1000)],
+        "signed": [0.0, *(rng.choice((-1, 1)) * 10 ** rng.uniform(-300, 300) for _ in range(1500))],
         "holes": [None, 4.0, None, 1.0],
         "single": [7.0],
         "none": [None],

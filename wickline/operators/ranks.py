@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.scalars import literal
@@ -10,36 +10,34 @@ from wickline.operators.joins import attach
 from wickline.session import group_rows
 from wickline.sources.scratch import checkpoint
 
+# The first bins know no range, so they widen with the values, by about 3 percent each. NaN falls into the highest.
+_FIRST_BIN = "floor(32 * least(sign(value) * log1p(abs(double(value))), 1000))"
 _BIN = "floor(sqrt(inside) * try_divide(value / 2 - low / 2, high / 2 - low / 2))"
 
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], counts: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per group, with ``value_count`` and the non-null ``value`` at each named rank, or null if there is none.
 
-    A rank counts from 0 and is an aggregate over the group, such as ``count(value) DIV 2``. Each pass over the rows
-    builds histograms of the ranges known to hold a rank, and keeps only the bins that do. Two passes are usual.
+    A rank counts from 0, like ``value_count DIV 2``. It may also use the named ``counts``, each that of the group's
+    rows that meet a condition. Each pass over the rows builds histograms of the ranges known to hold a rank, and
+    keeps only the bins that do. Two passes are enough for groups of a few million rows, and three for far larger.
     """
-    groups = checkpoint(
-        rows.groupBy(*keys).agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.expr(f"array({', '.join(ranks.values())})").alias("ranks"),
-        )
-    )
-    sought = groups.drop("low", "high")
-    ranges = groups.selectExpr(*keys, "low", "high", "0L AS below", "value_count AS inside")
+    holds_any = f"exists(ranks, rank -> {_holds('rank')})"
+    first_bins = _first_bins(rows, keys, {"value_count": "value IS NOT NULL", **(counts or {})})
+    first_bins = first_bins.withColumn("ranks", F.array(*map(F.expr, ranks.values())))
+    first_bins = checkpoint(first_bins.where(f"is_lowest OR {holds_any}"))
+    sought = first_bins.where("is_lowest").select(*keys, "value_count", "ranks")
+    ranges = first_bins.where(holds_any).select(*keys, "low", "high", "below", "inside")
     values = rows.select(*keys, "ts", "value").where("value IS NOT NULL")
-    # The first pass bins the values unless all ranges together are small; later ones, unless each is.
-    workload = "sum"
     while True:
-        count, load = ranges.selectExpr("count(*)", f"{workload}(IF(low < high, inside, 0))").first()
+        count, fullest = ranges.selectExpr("count(*)", "max(IF(low < high, inside, 0))").first()
         in_range = attach(values, ranges, keys, lookup_rows=count).where("low <= value AND value <= high")
-        if (load or 0) <= group_rows(rows.sparkSession):
+        if (fullest or 0) <= group_rows(rows.sparkSession):
             break
         bins = _histograms(in_range, keys, _BIN).join(sought, list(keys))
-        ranges = checkpoint(bins.where(f"exists(ranks, rank -> {_holds('rank')})").select(*ranges.columns))
-        workload = "max"
+        ranges = checkpoint(bins.where(holds_any).select(*ranges.columns))
     found = [F.expr(f"max(IF({_holds(f'ranks[{at}]')}, low, NULL)) AS {name}") for at, name in enumerate(ranks)]
     distinct_values = sought.join(_histograms(in_range, keys, "value").hint("merge"), list(keys), "left")
     return distinct_values.groupBy(*keys, "value_count").agg(*found)
@@ -49,11 +47,24 @@ def _holds(rank: str) -> str:
     return f"below <= {rank} AND {rank} < below + inside"
 
 
+def _first_bins(rows: DataFrame, keys: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
+    """Bins of whole groups, each with its group's ``counts``. Nulls get a bin with nothing inside."""
+    tallies = (F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items())
+    bins = rows.groupBy(*keys, F.expr(_FIRST_BIN).alias("bin")).agg(*_contents(), *tallies)
+    group = Window.partitionBy(*keys)
+    columns = {name: F.sum(name).over(group) for name in counts}
+    columns["below"] = F.sum("inside").over(group.orderBy("bin")) - F.col("inside")
+    columns["is_lowest"] = F.row_number().over(group.orderBy("bin")) == 1
+    return bins.withColumns(columns)
+
+
+def _contents() -> list[Column]:
+    return [F.count("value").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")]
+
+
 def _histograms(in_range: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
     """Cuts ranges into bins, each with its extremes and how many values lie ``inside`` and ``below`` it, by group."""
-    bins = in_range.groupBy(*keys, "below", F.expr(bin_of_value).alias("bin")).agg(
-        F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
+    bins = in_range.groupBy(*keys, "below", F.expr(bin_of_value).alias("bin")).agg(*_contents())
     through_bin = F.sum("inside").over(Window.partitionBy(*keys, "below").orderBy("bin"))
     return bins.repartition(*keys).withColumn("below", F.col("below") + through_bin - F.col("inside"))
 
@@ -65,8 +76,8 @@ def quantiles(rows: DataFrame, column: str, shares: Mapping[str, float]) -> Data
     """
     ranks, results = {}, []
     for name, share in shares.items():
-        ranks[f"{name}_below"] = f"floor({literal(share)} * (count(value) - 1))"
-        ranks[f"{name}_above"] = f"ceil({literal(share)} * (count(value) - 1))"
+        ranks[f"{name}_below"] = f"floor({literal(share)} * (value_count - 1))"
+        ranks[f"{name}_above"] = f"ceil({literal(share)} * (value_count - 1))"
         fraction = f"({literal(share)} * (value_count - 1)) % 1"
         results.append(f"{name}_below + ({name}_above - {name}_below) * ({fraction}) AS {name}")
     neighbours = values_at_ranks(rows.selectExpr("symbol", "ts", f"{column} AS value"), ["symbol"], ranks)

@@ -32,8 +32,8 @@ def undersample(
     """
     lot = F.expr(f"IF(({eligible}) AND target = 0, xxhash64({seed}, 'draw', symbol, ts), NULL)")
     lots = rows.withColumn("value", lot)
-    last_drawn = f"least(count(value), {ratio} * count_if(({eligible}) AND target != 0)) - 1"
-    cutoffs = values_at_ranks(lots, keys, {"cutoff": last_drawn}).drop("value_count")
+    last_drawn = {"cutoff": f"least(value_count, {ratio} * signals) - 1"}
+    cutoffs = values_at_ranks(lots, keys, last_drawn, {"signals": f"({eligible}) AND target != 0"}).drop("value_count")
     is_kept = F.expr(f"({eligible}) AND (target != 0 OR coalesce(value <= cutoff, false))")
     return attach(lots, cutoffs, keys).withColumn("is_kept", is_kept).drop("value", "cutoff")
 
