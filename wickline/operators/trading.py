@@ -28,6 +28,8 @@ from wickline.operators.series import measure
 from wickline.session import group_rows
 from wickline.sources.scratch import stage
 
+_LOG_GAIN = "IF(was_long_{0}, log_return, 0)"
+
 
 def measure_volume(bars: DataFrame, also: Sequence[str] = (), stride: int = STRIDE) -> DataFrame:
     """Each bar with its money flow index and the four volume signals that need no thresholds."""
@@ -57,9 +59,26 @@ def positions(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS) -> D
 
 def trades(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS) -> DataFrame:
     """Every buy and sell, numbered per symbol and indicator. A sell has the return since the buy before it."""
+    return _trades(stage(_follow(_eventful(signals, names), names).drop("log_return")), names)
+
+
+def balances(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH) -> DataFrame:
+    """Per symbol and indicator, the trade counts and the final balance, an open position at the last close."""
+    return _balances(_follow(_eventful(signals, names), names), names, cash)
+
+
+def trades_and_balances(
+    signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH
+) -> tuple[DataFrame, DataFrame]:
+    """Both ``trades`` and ``balances``, from following the signals once."""
+    followed = stage(_follow(_eventful(signals, names), names))
+    return _trades(followed, names), _balances(followed, names, cash)
+
+
+def _trades(followed: DataFrame, names: Sequence[str]) -> DataFrame:
     change = _per_indicator(names, lambda key: {"buys": f"long_{key}", "is_trade": f"long_{key} != was_long_{key}"})
-    changes = _follow(_eventful(signals, names), names).selectExpr(*KEY, "chunk", "close AS price", change)
-    made = stage(changes.where("is_trade").withColumn("trades", F.lit(1).cast("long")).drop("is_trade"))
+    changes = followed.selectExpr(*KEY, "chunk", "close AS price", change)
+    made = changes.where("is_trade").withColumn("trades", F.lit(1).cast("long")).drop("is_trade")
     series = ["symbol", "indicator"]
     so_far = _in_chunk(series).rowsBetween(Window.unboundedPreceding, 0)
     entry_price = F.lag("price").over(_in_chunk(series))
@@ -74,16 +93,11 @@ def trades(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS) -> Data
     return numbered.where("ts IS NOT NULL")
 
 
-def balances(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH) -> DataFrame:
-    """Per symbol and indicator, the trade counts and the final balance, an open position at the last close."""
-    totals = (
-        _follow(_eventful(signals, names), names)
-        .groupBy("symbol")
-        .agg(
-            *_each(names, "sum(log_gain_{0}) AS log_equity_{0}"),
-            *_each(names, "count_if(long_{0} AND NOT was_long_{0}) AS buys_{0}"),
-            *_each(names, "count_if(was_long_{0} AND NOT long_{0}) AS sells_{0}"),
-        )
+def _balances(followed: DataFrame, names: Sequence[str], cash: float) -> DataFrame:
+    totals = followed.groupBy("symbol").agg(
+        *_each(names, f"sum({_LOG_GAIN}) AS log_equity_{{0}}"),
+        *_each(names, "count_if(long_{0} AND NOT was_long_{0}) AS buys_{0}"),
+        *_each(names, "count_if(was_long_{0} AND NOT long_{0}) AS sells_{0}"),
     )
     summary = _per_indicator(
         names,
@@ -96,24 +110,6 @@ def balances(signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash:
     return totals.selectExpr("symbol", summary)
 
 
-def balances_after(
-    made: DataFrame, signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH
-) -> DataFrame:
-    """The same as ``balances``, from the ``trades`` that were made. Of the signals, only each last bar is read."""
-    indicators = F.explode(F.lit(list(names))).alias("indicator")
-    ends = signals.where("bars_after = 0").select("symbol", indicators, F.col("close").alias("last_close"))
-    open_gain = "IF(max(trade_no) % 2 = 1, max(last_close) / max_by(price, trade_no), 1)"
-    return (
-        made.unionByName(ends, allowMissingColumns=True)
-        .groupBy("symbol", "indicator")
-        .agg(
-            F.expr(f"{literal(cash)} * exp(coalesce(sum(log1p(trade_return)), 0)) * {open_gain} AS final_balance"),
-            F.expr("count_if(side = 'buy') AS buy_count"),
-            F.expr("count_if(side = 'sell') AS sell_count"),
-        )
-    )
-
-
 def daily_equity(
     signals: DataFrame, names: Sequence[str] = VOLUME_INDICATORS, cash: float = STARTING_CASH
 ) -> DataFrame:
@@ -125,12 +121,12 @@ def daily_equity(
     so_far = "OVER (PARTITION BY symbol ORDER BY trade_date, chunk ROWS UNBOUNDED PRECEDING)"
     stretches = (
         _follow(signals, names)
-        .select("*", *_each(names, f"sum(log_gain_{{0}}) {in_chunk} AS risen_{{0}}"))
+        .select("*", *_each(names, f"sum({_LOG_GAIN}) {in_chunk} AS risen_{{0}}"))
         .groupBy("symbol", "chunk", F.expr(f"{utc_date('ts')} AS trade_date"))
         .agg(
             F.min_by("close", "ts").alias("opening"),
             F.max_by("close", "ts").alias("last_close"),
-            *_each(names, "sum(log_gain_{0}) AS gain_{0}"),
+            *_each(names, f"sum({_LOG_GAIN}) AS gain_{{0}}"),
             *_each(names, "max(risen_{0}) - max_by(risen_{0}, ts) AS off_peak_{0}"),
         )
     )
@@ -174,7 +170,7 @@ def _eventful(signals: DataFrame, names: Sequence[str]) -> DataFrame:
 def _follow(signals: DataFrame, names: Sequence[str]) -> DataFrame:
     """What comes of trading each signal at the close, with all cash and without fees, from the second bar on.
 
-    Each bar gets ``was_long_<name>``, ``long_<name>`` and ``log_gain_<name>``. Bars are numbered already, so they find
+    Each bar gets its ``log_return``, ``was_long_<name>`` and ``long_<name>``. Bars are numbered already, so they find
     their chunks without a census, and are shuffled once.
     """
     chunk = F.expr(f"bar_no DIV {group_rows(signals.sparkSession)} AS chunk")
@@ -182,13 +178,11 @@ def _follow(signals: DataFrame, names: Sequence[str]) -> DataFrame:
     bars = signals.select(*KEY, chunk, "close", *calls)
     rows = _with_handovers(bars, ["symbol"], latest=bars.drop(*KEY, "chunk").columns)
     before = _in_chunk(["symbol"]).rowsBetween(Window.unboundedPreceding, -1)
-    log_return = F.ln(F.col("close") / F.lag("close").over(_in_chunk(["symbol"])))
-    columns = {}
+    columns = {"log_return": F.ln(F.col("close") / F.lag("close").over(_in_chunk(["symbol"])))}
     for key in map(str.lower, names):
         was_long = columns[f"was_long_{key}"] = F.last(f"call_{key}", True).over(before).eqNullSafe(True)
         columns[f"long_{key}"] = F.coalesce(f"call_{key}", was_long)
-        columns[f"log_gain_{key}"] = F.when(was_long, log_return).otherwise(0.0)
-    return rows.withColumns(columns).where("ts IS NOT NULL")
+    return rows.withColumns(columns).where("ts IS NOT NULL").select(*KEY, "chunk", "close", *columns)
 
 
 def _with_handovers(

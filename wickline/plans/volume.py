@@ -33,8 +33,9 @@ def volume_study(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     thresholds = store.write("mfi_thresholds", trading.fit_mfi_thresholds(measured))
     signals = trading.apply_mfi_thresholds(measured, thresholds, thresholds.count())
     signals = store.write("volume_bars", signals.select(*KEY, "bar_no", "bars_after", *VALUES, *_INDICATORS, *_SIGNALS))
-    trades = store.write("trades", trading.trades(signals))
-    return trading.best_balances(store.write("balances", trading.balances_after(trades, signals)))
+    trades, balances = trading.trades_and_balances(signals)
+    store.write("trades", trades)
+    return trading.best_balances(store.write("balances", balances))
 
 
 @job
