@@ -4,6 +4,7 @@ from collections import Counter
 import pyarrow as pa
 
 from tests.llm import brute_force, made_up
+from tests.support import physical_plan
 from wickline.llm.queries import URL_RULES
 from wickline.llm.url_filter import judge_urls, rule_table
 from wickline.session import BROADCAST_BYTES
@@ -32,6 +33,11 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_verdicts(spark, rule_table(spark, URL_RULES), URL_RULES)
 
 
+def test_pages_are_not_shuffled(spark):
+    judged = judge_urls(made_up.frame(spark, pages(), PAGE), rule_table(spark, URL_RULES))
+    assert "- Exchange " not in physical_plan(judged)
+
+
 def test_a_long_list_in_an_overfull_filter_gives_exact_verdicts(spark, settings):
     settings(BROADCAST_BYTES, "100")
     chance = random.Random(7)

@@ -2,6 +2,9 @@
 
 A page's URL is reduced to the few canonical forms under which a list could hold it. A blocked Bloom filter of the
 list discards nearly all of them on the spot, and an exact join with the list removes the false positives.
+
+No rule looks beyond a URL's *stem*: its host's last labels and its path's first characters. Verdicts are reached per
+stem, so a hot site is judged once, and pages are not shuffled as long as the stems with a rule can be broadcast.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_STEM = ["host_end", "path_start"]
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -43,16 +47,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     url = F.coalesce(F.col("url"), F.lit(""))
     parsed = pages.select(
-        F.struct("page_id", "url").alias("page"),
+        "page_id",
+        "url",
         _lower_case(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+    ).select(
+        "*",
+        F.substring_index("host", ".", -max(depths, default=0)).alias("host_end"),
+        F.substring("path", 1, max(lengths, default=0)).alias("path_start"),
     )
     possible = bloom.probe(_listable_forms(parsed, depths, lengths), "rule").where("possible_hit")
-    fitting = attach(possible, listed.select("rule", "verdict"), ["rule"], spread_by="page")
-    best = fitting.groupBy("page").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
-    return parsed.join(best, "page", "left").select(
-        "page.*", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    )
+    fitting = attach(possible, listed.select("rule", "verdict"), ["rule"], spread_by="stem")
+    best = fitting.groupBy("stem").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
+    judged = attach(parsed, best.select("stem.*", "best.rule", "best.verdict"), _STEM, "left", spread_by="page_id")
+    return judged.select("page_id", "url", "host", "path", "rule", "verdict").fillna({"verdict": default})
 
 
 def _lower_case(host: Column) -> Column:
@@ -70,16 +78,16 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 
 
 def _listable_forms(parsed: DataFrame, depths: Sequence[int], lengths: Sequence[int]) -> DataFrame:
-    """Each page under every end of its host and start of its path that has the size of some rule's."""
+    """Each page's stem under every end of its host and start of its path that has the size of some rule's."""
 
     def each(sizes: Sequence[int]) -> Column:
         return F.explode(F.lit(sorted(sizes)).cast("array<int>"))
 
     by_domain = (
-        parsed.withColumn("labels", F.size(F.split("host", r"\.")))
+        parsed.withColumn("labels", F.size(F.split("host_end", r"\.")))
         .withColumn("depth", each(depths))
         .where("depth <= labels")
-        .selectExpr("page", "substring_index(host, '.', -depth) AS domain", "path")
+        .selectExpr(*_STEM, "substring_index(host_end, '.', -depth) AS domain")
     )
-    by_prefix = by_domain.withColumn("path_length", each(lengths)).where("path_length <= length(path)")
-    return by_prefix.selectExpr("page", "domain || left(path, path_length) AS rule")
+    by_prefix = by_domain.withColumn("path_length", each(lengths)).where("path_length <= length(path_start)")
+    return by_prefix.select(F.struct(*_STEM).alias("stem"), F.expr("domain || left(path_start, path_length) AS rule"))
