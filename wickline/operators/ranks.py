@@ -22,7 +22,7 @@ def values_at_ranks(
 
     A rank counts from 0, like ``value_count DIV 2``. It may also use the named ``counts``, each that of the group's
     rows that meet a condition. Each pass over the rows builds histograms of the ranges known to hold a rank, and
-    keeps only the bins that do. Two passes are enough for groups of a few million rows, and three for far larger.
+    keeps only the bins that do. Groups of up to a few million values that are spread out take two passes.
     """
     holds_any = f"exists(ranks, rank -> {_holds('rank')})"
     first_bins = _first_bins(rows, keys, {"value_count": "value IS NOT NULL", **(counts or {})})
