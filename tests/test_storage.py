@@ -9,10 +9,11 @@ import pytest
 from tests import made_up
 from tests.brute_force.jobs import Expected
 from tests.brute_force.series import MINUTE
-from tests.support import assert_same_rows, bar_frame, plain_rows, stored
+from tests.support import assert_same_rows, bar_frame, physical_plan, plain_rows, stored
 from wickline.operators.upkeep import IndicatorTable
 from wickline.plans import backtests, bars, indicators, predictions, signal_logs
 from wickline.session import GROUP_ROWS, SHARED_FOLDER, SYMBOL_BUCKETS, shared_folder
+from wickline.sources import storage
 from wickline.sources.scratch import run_and_tidy, stage
 from wickline.sources.storage import BarTable, Store
 from wickline.sources.tables import BAR_SCHEMA
@@ -82,6 +83,38 @@ def test_a_refresh_equals_a_rebuild_and_leaves_earlier_bars_alone(spark, tables,
     assert everything == files(tmp_path / "indicators")
 
 
+def test_a_refresh_resumes_from_sparse_state_wherever_the_change_lies(spark, tmp_path):
+    first, second = [], []
+    # The hourly series changes days into February, and its last saved state lies in January.
+    for changed, minutes in [(0, 1), (1, 1), (63, 1), (64, 1), (65, 1), (129, 1), (140, 1), (60, 60)]:
+        series = made_up.walk(f"S{changed}", 150, minutes=minutes)
+        revision = series[changed] | {"volume": 1.0, "received_at": series[-1]["received_at"]}
+        first += series[:130]
+        second += [*series[125:], series[145], revision]
+    made_up.write_table(tmp_path, "minute_bars", first + second)
+    table = IndicatorTable(Store(spark, tmp_path))
+    table.apply(bar_frame(spark, first), "first")
+    assert_same_rows(table.apply(bar_frame(spark, second), "second"), Expected(tmp_path).refreshed_after(first))
+    rows = plain_rows(stored(tmp_path / "indicators"))
+    assert {row["bar_no"] for row in rows if row["mean_gain"] is not None} == {0, 64, 128}
+
+
+def test_a_refresh_stores_bars_unshuffled_and_spares_the_month_that_it_resumes_from(spark, tmp_path, monkeypatch):
+    plans, writer = [], storage._parquet_writer
+    monkeypatch.setattr(storage, "_parquet_writer", lambda rows: plans.append(physical_plan(rows)) or writer(rows))
+    # February begins with bar 90.
+    series = made_up.walk("A", 120, start=made_up.START + 810 * MINUTE)
+    made_up.write_table(tmp_path, "minute_bars", series)
+    table = IndicatorTable(Store(spark, tmp_path))
+    table.apply(bar_frame(spark, series[:100]), "first")
+    january = files(tmp_path / "indicators" / "period=2025-01-01")
+
+    refreshed = table.apply(bar_frame(spark, series[100:]), "second")
+    assert_same_rows(refreshed, Expected(tmp_path).refreshed_after(series[:100]))
+    assert january and january == files(tmp_path / "indicators" / "period=2025-01-01")
+    assert plans and not any("REBALANCE" in plan for plan in plans)
+
+
 def test_a_folder_that_has_grown_is_another_load(spark, tmp_path):
     series = made_up.walk("A", 60)
     made_up.write_table(tmp_path, "minute_bars", series[:50], part="first")

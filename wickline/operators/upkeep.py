@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.bars import KEY, VALUES, latest_bars
+from wickline.operators.bars import KEY, VALUES, latest_bars, valid_rows
 from wickline.operators.joins import attach
 from wickline.operators.series import Continuation, measure
 from wickline.sources.scratch import checkpoint, stage
@@ -15,11 +15,16 @@ from wickline.sources.storage import BarTable, Store
 from wickline.sources.tables import BAR_SCHEMA
 
 _SAME_VALUES = " AND ".join(f"{name} = stored.{name}" for name in VALUES)
+# The averages behind the indicators would be half of a table's bytes, so they are saved only once in this many bars.
+_STATE_EVERY = 64
+_LAST_SAVED_NO = f"max(IF(ts < first_change AND bar_no % {_STATE_EVERY} = 0, bar_no, -1))"
 
 
 def _beside_stored(incoming: DataFrame, table: BarTable, columns: Sequence[str]) -> DataFrame:
     """Each incoming bar with the struct ``stored``, its stored version's values and some more columns, or null."""
-    stored = table.cells_of(incoming).select(*KEY, F.struct(*VALUES, *columns).alias("stored"))
+    spans = incoming.groupBy("symbol").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    in_span = attach(table.cells_of(incoming), spans, ["symbol"]).where("ts BETWEEN first_ts AND last_ts")
+    stored = in_span.select(*KEY, F.struct(*VALUES, *columns).alias("stored"))
     return incoming.join(stored, list(KEY), "left")
 
 
@@ -57,7 +62,7 @@ class BarArchive:
 
 
 class IndicatorTable:
-    """Stored bars with numeric indicators, and the state from which those can be continued at any bar.
+    """Stored bars with numeric indicators, and every few bars the state from which those can be continued.
 
     ``added_in`` and ``changed_in`` name the loads that brought a bar and that last changed its values.
     """
@@ -67,54 +72,77 @@ class IndicatorTable:
     def __init__(self, store: Store, indicators: Sequence[str] = ("rsi", "atr", "macd_hist", "obv", "adosc")):
         self._indicators = list(indicators)
         self._bar_columns = [*KEY, *VALUES, *self._LINEAGE]
-        self._series = Continuation(indicators, values=[*VALUES, *self._LINEAGE])
+        self._series = Continuation(indicators, values=[*VALUES, *self._LINEAGE, "is_intact"])
         self._columns = list(dict.fromkeys([*self._series.history_columns, *indicators]))
+        self._columns.remove("is_intact")
         types = {"symbol": "string", "ts": "timestamp", "bar_no": "bigint", **self._LINEAGE}
         schema = ", ".join(f"{name} {types.get(name, 'double')}" for name in self._columns)
-        self._table = BarTable(store, "indicators", schema)
+        self._table = BarTable(store, "indicators", schema, in_runs=True)
 
     def apply(self, deliveries: DataFrame, load: str) -> DataFrame:
         """Brings the table up to date with a named load. Returns all bars, each 'new', 'revised' or 'kept' by it.
 
-        Loads are applied in the order in which they landed; applying one twice changes nothing. A symbol is computed
-        again only from its earliest change on.
+        Loads are applied in the order in which they landed; applying one twice changes nothing. A symbol's rows are
+        replaced only from its earliest change on.
         """
         if self._table.exists():
             self._table.replace_cells(self._refreshed_cells(self._changes(deliveries, load)))
         else:
             labelled = deliveries.withColumns({"added_in": F.lit(load), "changed_in": F.lit(load)})
-            self._table.replace_cells(measure(labelled, self._columns))
+            self._table.replace_cells(self._as_stored(measure(labelled, self._columns)))
         outcome = F.when(F.col("added_in") == load, "new").when(F.col("changed_in") == load, "revised")
         return self._table.read().select(*KEY, "close", *self._indicators, outcome.otherwise("kept").alias("outcome"))
 
+    def _as_stored(self, measured: DataFrame) -> DataFrame:
+        """The table's columns. State that is no indicator itself stays only on bars that a refresh may resume from."""
+        is_saved = F.expr(f"pmod(-bar_no, {_STATE_EVERY}) < {self._series.history_bars}")
+        on_every_bar = {*self._bar_columns, "bar_no", *self._indicators}
+        state = {name: F.when(is_saved, F.col(name)) for name in self._columns if name not in on_every_bar}
+        return measured.withColumns(state).select(*self._columns)
+
     def _changes(self, deliveries: DataFrame, load: str) -> DataFrame:
-        """The load's bars that are new, or that were received after the stored version and differ from it."""
-        return stage(
-            _beside_stored(stage(latest_bars(deliveries)), self._table, ["received_at", "added_in"])
+        """The load's deliveries of new bars, and its bars that came after the stored version and differ from it.
+
+        What lies beyond a symbol's stored bars is new without a join. Its repeats are dropped when it is measured.
+        """
+        incoming = stage(valid_rows(deliveries).select(*KEY, *VALUES, "received_at"))
+        ends = self._table.cells_of(incoming).groupBy("symbol").agg(F.max("ts").alias("last_stored"))
+        placed, may_be_stored = attach(incoming, ends, ["symbol"], "left"), F.expr("(ts <= last_stored) IS TRUE")
+        late = stage(latest_bars(placed.where(may_be_stored).drop("last_stored")))
+        amended = stage(
+            _beside_stored(late, self._table, ["received_at", "added_in"])
             .where(f"stored IS NULL OR received_at > stored.received_at AND NOT ({_SAME_VALUES})")
             .withColumns({"added_in": F.coalesce("stored.added_in", F.lit(load)), "changed_in": F.lit(load)})
             .select(*self._bar_columns)
         )
+        appended = placed.where(~may_be_stored).withColumns({"added_in": F.lit(load), "changed_in": F.lit(load)})
+        return amended.unionByName(appended.select(*self._bar_columns))
 
     def _refreshed_cells(self, changes: DataFrame) -> DataFrame:
-        """The cells that the changes reach. Each symbol is continued from just before its earliest change."""
+        """The cells that the changes reach. Each symbol resumes from the last state saved before its earliest change.
+
+        A revised bar is measured in place of its stored version because it was received later.
+        """
         earliest = checkpoint(changes.groupBy("symbol").agg(F.min("ts").alias("first_change")))
         with_first_change = partial(attach, lookup=earliest, on=["symbol"], how="left", lookup_rows=earliest.count())
-        stored = with_first_change(self._from_just_before(earliest, with_first_change))
-        history = stage(self._series.history(stored.where("ts < first_change")))
-        unchanged = stored.where("ts >= first_change").select(*self._bar_columns).join(changes, list(KEY), "left_anti")
-        outdated = stage(unchanged).unionByName(changes)
-        intact = with_first_change(self._table.cells_of(outdated)).where("first_change IS NULL OR ts < first_change")
-        recomputed = self._series.measure(outdated, history).where("is_new")
-        return intact.select(*self._columns).unionByName(recomputed.select(*self._columns))
+        nearby = with_first_change(self._from_just_before(earliest, with_first_change))
+        saved = nearby.where("first_change IS NOT NULL").groupBy("symbol").agg(F.expr(f"{_LAST_SAVED_NO} AS saved_no"))
+        stored = attach(nearby, saved, ["symbol"]).withColumn("is_intact", F.expr("ts < first_change"))
+        history = stage(self._series.history(stored.where("bar_no <= saved_no")))
+        following = stage(stored.where("bar_no > saved_no").select(*self._bar_columns, "is_intact"))
+        bars = following.unionByName(changes.withColumn("is_intact", F.lit(False)))
+        reached = self._table.cells_of(bars.where("NOT is_intact"))
+        intact = with_first_change(reached).where("first_change IS NULL OR ts < first_change")
+        recomputed = self._series.measure(bars, history).where("is_new AND NOT is_intact")
+        return intact.select(*self._columns).unionByName(self._as_stored(recomputed))
 
     def _from_just_before(self, earliest: DataFrame, with_first_change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Stored rows that hold each changed symbol from some bars before its first change on.
+        """Stored rows that hold each changed symbol from the last state saved before its first change on.
 
         A day's lead is nearly always enough. Older cells are read only for the buckets of symbols where it is not.
         """
         starts = earliest.selectExpr("symbol", "first_change - INTERVAL 1 DAY AS ts")
         leading = with_first_change(self._table.since(starts)).where("first_change IS NOT NULL")
-        suffices = F.expr(f"min(bar_no) = 0 OR count_if(ts < first_change) >= {self._series.history_bars} AS suffices")
+        suffices = F.expr(f"min(bar_no) <= greatest({_LAST_SAVED_NO} - {self._series.history_bars - 1}, 0) AS suffices")
         judged = starts.join(leading.groupBy("symbol").agg(suffices), "symbol", "left")
         return self._table.since(judged.selectExpr("symbol", "IF(suffices, ts, NULL) AS ts"))
