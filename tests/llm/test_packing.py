@@ -69,6 +69,15 @@ def test_assembled_sequences_agree_with_another_run(result, by_sequence):
         assert (sequence.n_tokens, sequence.ids) == (len(ids), ids + [0] * (2048 - len(ids)))
 
 
+def test_a_large_batch_is_encoded_in_small_portions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    in_one_task = spark.range(1500 * cores, numPartitions=cores).where("id < 1500")
+    docs = in_one_task.selectExpr("id AS doc_id", "repeat(' word', 1000) AS text")
+    pieces = cut_pieces(docs, digest=lambda ids: pa.array([len(ids.values)] * len(ids)))
+    total, most_at_once = pieces.selectExpr("sum(length)", "max(ids)").first()
+    assert total == 1500 * 1001 and most_at_once < 500_000
+
+
 def test_no_documents(result):
     assert result("none") == []
 

@@ -149,3 +149,11 @@ def test_the_pipeline_is_its_stages(result, stage_outputs):
 
 def test_the_pipeline_without_documents(stage_outputs):
     assert stage_outputs["none"].result() == [[]] * 5
+
+
+def test_the_pipeline_hands_texts_to_python_in_small_batches(spark, no_docs, settings):
+    settings("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    corpus_pipeline.packing(spark, no_docs, "")
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat(' word', 1000) AS text")
+    first_rows = texts.mapInArrow(lambda batches: (batch.slice(0, 1) for batch in batches), texts.schema)
+    assert len(first_rows.collect()) == 3

@@ -24,7 +24,8 @@ from wickline.sources.scratch import stage
 
 SEQUENCE_LENGTH = 2048
 
-_PORTION_BYTES = 8 << 20
+# Encoding takes over ten times the size of the text that is encoded at once.
+_PORTION_BYTES = 2 << 20
 _SLOT_COLUMNS = ["length", "first_rank", "pieces", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -59,10 +60,14 @@ def cut_pieces(
     vocabulary = read_vocabulary(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         encoder = Encoder(vocabulary)
         for batch in in_portions(batches, "text", _PORTION_BYTES):
             pieces = _as_pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, sequence_length)
             yield pa.record_batch(pieces | {"ids": digest(pieces["ids"])} if digest else pieces)
+            _release_freed_memory()
+        del encoder
+        _release_freed_memory()
 
     texts = fill_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), "doc_id")
     ids_type = "long" if digest else "array<int>"
@@ -134,6 +139,12 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow and the C library each hold on to freed memory that the other needs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, sequence_length: int) -> dict:
     bounds = encoded.offsets.to_numpy().astype(np.int64)
     ended, sizes = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
